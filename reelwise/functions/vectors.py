@@ -5,7 +5,7 @@ code generation. They add from left to right in double precision, as the task ke
 give the same score to the last bit.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Derived scores are compared at this many decimals, so that float noise cannot break a tie.
@@ -36,3 +36,9 @@ def distance(left: str, right: str, length: int) -> Column:
 def has_direction(vector: str) -> Column:
     """Whether an array column holds anything but zeros."""
     return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
+
+
+def with_direction(rows: DataFrame, length: int) -> DataFrame:
+    """The rows whose `features` are not all zeros, with those scaled to length 1 as `direction`."""
+    measured = rows.where(has_direction("features")).withColumn("norm", norm("features", length))
+    return measured.select(*rows.columns, F.expr("transform(features, x -> x / norm) AS direction"))

@@ -41,6 +41,12 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions covered by the given stretches, one stretch after the other."""
+    jumps = np.repeat(starts - starts_of(lengths), lengths)
+    return jumps + np.arange(len(jumps))
+
+
 def locate(sorted_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of `ids` occur in the non-empty `sorted_ids`, and at what positions."""
     places = np.minimum(np.searchsorted(sorted_ids, ids), len(sorted_ids) - 1)

@@ -60,7 +60,7 @@ def best_targets(
         offset = span.start * len(targets)
         low, high = np.searchsorted(barred_cells, (offset, offset + rough.size))
         rough.flat[barred_cells[low:high] - offset] = -np.inf
-        rows, columns = _shortlist(rough, k, slack[span])
+        rows, columns = shortlist(rough, k, slack[span])
         rows += span.start
         scores = row_dots(queries[rows], targets[columns])
         keep = first_per_group(rows, k, -(scores if decimals is None else scores.round(decimals)))
@@ -85,8 +85,8 @@ def _product_errors(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return PRODUCT_ERROR * np.linalg.norm(queries, axis=1) * np.linalg.norm(targets, axis=1).max()
 
 
-def _shortlist(rough: np.ndarray, k: int, slack: np.ndarray) -> Pairs:
-    """The cells that can be among a row's `k` highest.
+def shortlist(rough: np.ndarray, k: int, slack: np.ndarray | float) -> Pairs:
+    """The cells that can be among a row's `k` highest, give or take `slack`; never minus infinity.
 
     The k-th highest of the maxima of a few column ranges is a cheap floor for the k-th highest.
     """

@@ -50,12 +50,9 @@ class MovieBlocks:
             self.count = max(2, -(-self.size // BROADCAST_ROWS.get(spark)))
 
     def ids(self) -> DataFrame:
-        """Each block's sorted movie_ids. A block is named by the lowest of them."""
-        return (
-            self.movies.groupBy(_part("movie_id", self.count))
-            .agg(F.sort_array(F.collect_list("movie_id")).alias("movie_ids"))
-            .select(F.col("movie_ids")[0].alias("block"), "movie_ids")
-        )
+        """One row per block, with its sorted movie `ids`."""
+        ids = F.sort_array(F.collect_list("movie_id")).alias("ids")
+        return self.movies.groupBy(_part("movie_id", self.count)).agg(ids).select("ids")
 
     def meet(
         self, rows: DataFrame, key: str, kernel: Kernel, schema: str, tile_rows: int = TILE_ROWS

@@ -60,12 +60,12 @@ def _lowest_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest neighbour."""
     onward = _lowest_roots(links).withColumnRenamed("node", "root")
-    moved = SaltedRows(links, ["root"]).join(onward, "left")
+    moved = SaltedRows.of(links, ["root"]).join(onward, "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node, and its lower neighbours, on to its lowest neighbour."""
     lowest = _lowest_roots(links)
-    handed_on = SaltedRows(links, ["node"]).join(lowest).select("root", "lowest")
+    handed_on = SaltedRows.of(links, ["node"]).join(lowest).select("root", "lowest")
     return handed_on.union(lowest).toDF("node", "root")

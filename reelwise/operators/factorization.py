@@ -15,26 +15,17 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.vectors import norm
-from reelwise.kernels.arrays import Batches, from_matrix, owners_of, to_matrix
-from reelwise.kernels.least_squares import gravity_moments, list_moments, moment_count, solve
+from reelwise.functions.vectors import with_direction
 from reelwise.model import PRODUCTION, FactorModel, Settings
 from reelwise.operators.joins import collect_if_small
 from reelwise.operators.ratings import matrix_cells, usable, watched_pairs
-from reelwise.operators.regression import (
-    SOLVED_COLUMNS,
-    side_moments,
-    solve_moments,
-    solved_batch,
-    square_sums,
-)
+from reelwise.operators.regression import side_moments, solve_moments, square_sums
+from reelwise.operators.user_blocks import solve_users, solve_users_then_movies, user_blocks
 from reelwise.sources.scratch import materialize, written_copy
 
 # How much more a watched pair counts than an unwatched one when rating values are ignored.
@@ -64,19 +55,20 @@ class RatingMatrix:
             .groupBy("movie_id")
             .agg(F.count("*").alias("rows"), F.sum(F.col("rating") ** 2).alias("squares"))
         )
-        table = collect_if_small(movies)
-        self._broadcast_movies = table is not None
-        if self._broadcast_movies:
-            self._movies = self._spark.createDataFrame(table, movies.schema)
-            self.rating_rows, self._squares = _column_sums(table, "rows", "squares")
-        else:
+        self._table = collect_if_small(movies)
+        if self._table is None:
             self._movies = materialize(movies)
-            totals = self._movies.agg(F.sum("rows"), F.sum("squares"))
-            self.rating_rows, self._squares = totals.first()
+            totals = self._movies.agg(F.sum("rows"), F.sum("squares")).first()
+        else:
+            self._movies = self._spark.createDataFrame(self._table, movies.schema)
+            totals = _column_sums(self._table, "rows", "squares")
+        self.rating_rows, self._squares = totals
         if not self.rating_rows:
             raise NoRatingsError("cannot train: no row has a user, a movie and a finite rating")
-        cells = matrix_cells(ratings)
-        self._cells = materialize(_by_user(cells)) if self._broadcast_movies else written_copy(cells)
+        if self._table is None:
+            self._cells = written_copy(matrix_cells(ratings))
+        else:
+            self._cells = user_blocks(matrix_cells(ratings), self._table["movie_id"].sort())
 
     def iterate(
         self, settings: Settings = PRODUCTION, start: DataFrame | None = None
@@ -93,7 +85,7 @@ class RatingMatrix:
             movies = self._movies.join(start, "movie_id", "left").select(
                 "movie_id", F.coalesce("features", zeros).alias("features")
             )
-        method = self._iterate_in_place if self._broadcast_movies else self._iterate_by_joins
+        method = self._iterate_by_joins if self._table is None else self._iterate_in_place
         return method(movies, settings)
 
     def fit(self, settings: Settings = PRODUCTION, start: DataFrame | None = None) -> Iteration:
@@ -103,8 +95,8 @@ class RatingMatrix:
     def _iterate_in_place(self, start: DataFrame, settings: Settings) -> Iterator[Iteration]:
         def model(fixed: Broadcast, solved: pa.Table) -> FactorModel:
             movies = solved.select(["movie_id", "rating_rows", "features"])
-            users = _user_vectors(self._cells, fixed, settings)
-            return FactorModel(users, self._spark.createDataFrame(movies), settings.rank)
+            users = solve_users(self._cells, fixed, settings)
+            return FactorModel(users, self._spark.createDataFrame(movies).coalesce(1), settings.rank)
 
         # These tables have a row per movie, and the movies were counted against the limit above.
         table = start.toArrow()
@@ -112,7 +104,7 @@ class RatingMatrix:
             fixed = self._spark.sparkContext.broadcast(
                 table.select(["movie_id", "features"]).sort_by("movie_id")
             )
-            table = _next_movie_vectors(self._cells, fixed, settings).toArrow()
+            table = solve_users_then_movies(self._cells, fixed, settings).toArrow()
             explained, penalty = _column_sums(table, "explained", "penalty")
             yield self._iteration(explained, penalty, partial(model, fixed, table))
 
@@ -157,84 +149,12 @@ def _column_sums(table: pa.Table, *names: str) -> list[float]:
     return [table[name].to_numpy().sum().item() for name in names]
 
 
-def _by_user(cells: DataFrame) -> DataFrame:
-    """One row per user with their `cells`, at most one for each of the counted movies."""
-    cell = F.struct("movie_id", F.col("rating_rows").cast("double"), "rating_sum")
-    return cells.groupBy("user_id").agg(F.collect_list(cell).alias("cells"))
-
-
 def _random_vectors(movies: DataFrame, settings: Settings) -> DataFrame:
     """Unit vectors hashed from the ids. All-positive ones converge faster on positive ratings."""
     draw = f"double(pmod(xxhash64({settings.seed:d}, movie_id, i), 1000000) + 1)"
-    drawn = movies.withColumn("drawn", F.expr(f"transform(sequence(1, {settings.rank}), i -> {draw})"))
-    length = norm("drawn", settings.rank)
-    return drawn.select("movie_id", F.transform("drawn", lambda x: x / length).alias("features"))
-
-
-class _UserBatch:
-    """A batch of `_by_user` rows, solved against fixed movie vectors."""
-
-    def __init__(self, batch: pa.RecordBatch, movies: pa.Table, settings: Settings):
-        movie_ids, counts, totals = batch["cells"].flatten().flatten()
-        self.counts, self.totals = counts.to_numpy(), totals.to_numpy()
-        self.lengths = batch["cells"].value_lengths().to_numpy()
-        self.places = pc.index_in(movie_ids, movies["movie_id"].combine_chunks()).to_numpy()
-        fixed = to_matrix(movies["features"])
-        moments = list_moments(fixed, self.places, self.counts, self.totals, self.lengths)
-        moments += gravity_moments(fixed, settings.gravity)
-        self.rating_rows = moments[:, 0].astype(np.int64)
-        self.vectors = solve(moments, settings.rank, settings.reg)
-
-    def add_movie_moments(self, moments: np.ndarray, gravity: float) -> None:
-        """Add what these users contribute to each movie's row of `moments`."""
-        by_movie = np.argsort(self.places.astype(np.min_scalar_type(len(moments))), kind="stable")
-        raters = np.bincount(self.places)
-        rated = np.flatnonzero(raters)
-        cells = (column[by_movie] for column in (owners_of(self.lengths), self.counts, self.totals))
-        moments[rated] += list_moments(self.vectors, *cells, raters[rated])
-        moments += gravity_moments(self.vectors, gravity)
-
-
-def _user_vectors(users: DataFrame, movies: Broadcast, settings: Settings) -> DataFrame:
-    def solve_users(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            solved = _UserBatch(batch, movies.value, settings)
-            yield pa.record_batch(
-                [batch["user_id"], solved.rating_rows, from_matrix(solved.vectors)],
-                ["user_id", "rating_rows", "features"],
-            )
-
-    return users.mapInArrow(solve_users, "user_id long, rating_rows long, features array<double>")
-
-
-def _next_movie_vectors(users: DataFrame, movies: Broadcast, settings: Settings) -> DataFrame:
-    """One whole iteration. Its shuffle grows with cores and movies, but not with the ratings."""
-    cores = users.sparkSession.sparkContext.defaultParallelism
-    width = moment_count(settings.rank)
-
-    def sum_per_movie(batches: Batches) -> Batches:
-        moments = np.zeros((movies.value.num_rows, width))
-        for batch in filter(len, batches):
-            _UserBatch(batch, movies.value, settings).add_movie_moments(moments, settings.gravity)
-        step = -(-len(moments) // cores)
-        firsts = range(0, len(moments), step)
-        stripes = [moments[first : first + step].tobytes() for first in firsts]
-        yield pa.record_batch({"first": firsts, "moments": stripes})
-
-    def solve_stripe(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        parts = (np.frombuffer(part.as_py()) for batch in batches for part in batch["moments"])
-        moments = sum(parts).reshape(-1, width)
-        ids = movies.value["movie_id"].slice(key[0].as_py(), len(moments)).combine_chunks()
-        yield solved_batch("movie_id", ids, moments, settings.rank, settings.reg)
-
-    return (
-        users.coalesce(2 * cores)
-        .mapInArrow(sum_per_movie, "first long, moments binary")
-        .groupBy("first")
-        .applyInArrow(solve_stripe, f"movie_id long, {SOLVED_COLUMNS}")
-    )
+    drawn = F.expr(f"transform(sequence(1, {settings.rank}), i -> {draw})")
+    scaled = with_direction(movies.withColumn("features", drawn), settings.rank)
+    return scaled.select("movie_id", F.col("direction").alias("features"))
 
 
 def _solve_by_join(cells: DataFrame, key: str, fixed: DataFrame, settings: Settings) -> DataFrame:

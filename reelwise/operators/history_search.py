@@ -27,6 +27,7 @@ from reelwise.sources.scratch import materialize
 SIMILAR = Fraction(1, 2)
 NEAR_COPY = Fraction(4, 5)
 
+ENDS = ("history_id", "other_history_id")
 SKETCH = ("sketch_0", "sketch_1", "sketch_2", "sketch_3")
 # The exact search knows the popularity of this many movies and takes all others for rare.
 POPULAR_MOVIES = 50_000
@@ -104,20 +105,19 @@ def may_reach(threshold: Fraction) -> Column:
     )
 
 
-def candidates(filed: DataFrame, threshold: Fraction, probes: DataFrame | None = None) -> DataFrame:
-    """Distinct (history_id < other_history_id) that share a bucket and may reach `threshold`.
+def candidates(filed: SaltedRows, wanted: Column, probes: DataFrame | None = None) -> DataFrame:
+    """Distinct (history_id < other_history_id) whose postings share a bucket and are `wanted`.
 
     With `probes`, a subset of the `filed` postings, at least one of a pair must be among them.
     """
     own, other = F.col("history_id"), F.col("other_history_id")
-    return (
-        SaltedRows(filed, ["bucket"], PAIR_SLICE_ROWS)
-        .join(as_other(filed if probes is None else probes, "bucket"))
-        .where((own < other if probes is None else own != other) & may_reach(threshold))
-        .select(F.least(own, other), F.greatest(own, other))
-        .toDF("history_id", "other_history_id")
-        .distinct()
-    )
+    met = filed.join(as_other(filed.rows if probes is None else probes, "bucket"))
+    return distinct_pairs(met.where((own < other if probes is None else own != other) & wanted))
+
+
+def distinct_pairs(pairs: DataFrame) -> DataFrame:
+    """Each pair of histories once, as (history_id < other_history_id)."""
+    return pairs.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS).distinct()
 
 
 def verified(pairs: DataFrame, histories: DataFrame, threshold: Fraction) -> DataFrame:
@@ -137,20 +137,22 @@ def verified(pairs: DataFrame, histories: DataFrame, threshold: Fraction) -> Dat
     )
 
 
-def search_keys(histories: DataFrame, threshold: Fraction, exact: bool) -> KeyMaker:
-    """Keys that miss no pair if `exact`, else MinHash bands, which are cheaper at low thresholds."""
+def file_histories(histories: DataFrame, threshold: Fraction, exact: bool) -> SaltedRows:
+    """Postings under keys that miss no pair if `exact`, else under MinHash bands."""
     if exact:
-        return exact_keys(histories, threshold)
-    return Banding.for_search(histories.count(), threshold).keys
+        keys = exact_keys(histories, threshold)
+    else:
+        keys = Banding.for_search(histories.count(), threshold).keys
+    return SaltedRows.of(materialize(postings(histories, keys)), ["bucket"], PAIR_SLICE_ROWS)
 
 
 def similar_histories(
     histories: DataFrame, threshold: Fraction, exact: bool, involving: DataFrame | None = None
 ) -> DataFrame:
-    """The pairs among materialized `histories` that reach `threshold`, each once.
+    """The `verified` pairs among materialized `histories`, each once.
 
     `involving` narrows the search to pairs with one of its history_ids.
     """
-    filed = materialize(postings(histories, search_keys(histories, threshold, exact)))
-    probes = None if involving is None else filed.join(involving, "history_id", "left_semi")
-    return verified(candidates(filed, threshold, probes), histories, threshold)
+    filed = file_histories(histories, threshold, exact)
+    probes = None if involving is None else filed.rows.join(involving, "history_id", "left_semi")
+    return verified(candidates(filed, may_reach(threshold), probes), histories, threshold)

@@ -5,8 +5,10 @@ derived tables, whose size Spark can only guess before it has shuffled the large
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,6 +17,9 @@ from pyspark.sql import functions as F
 from reelwise.session import BROADCAST_BYTES, BROADCAST_ROWS, JOIN_SLICE_ROWS, Limit
 from reelwise.sources.scratch import materialize
 
+# Hot keys are sized from a sample that holds about this many rows of each slice.
+SAMPLED_PER_SLICE = 50
+
 
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
     """All the rows if they are within the broadcast limits, else None.
@@ -37,27 +42,40 @@ def join_lookup(
     """Join a lookup table onto many rows: broadcast if it proves small, else a salted shuffle."""
     table = collect_if_small(lookup)
     if table is None:
-        return SaltedRows(rows, on).join(materialize(lookup), how)
+        return SaltedRows.of(rows, on).join(materialize(lookup), how)
     return rows.join(_broadcast(table, lookup), list(on), how)
 
 
+def find_hot_keys(rows: DataFrame, on: Sequence[str], slice_rows: Limit) -> DataFrame | None:
+    """The keys with more than about `slice_rows` rows and the `slices` each needs, if any.
+
+    The estimate only decides how work is spread. No result depends on it.
+    """
+    most = slice_rows.get(rows.sparkSession)
+    share = min(1.0, SAMPLED_PER_SLICE / most)
+    slices = F.ceil(F.count("*") / (most * share)).alias("slices")
+    hot = rows.select(*on).sample(share, seed=0).groupBy(*on).agg(slices).where("slices > 1")
+    table = collect_if_small(hot)
+    if table is None:
+        return materialize(hot)
+    return _broadcast(table, hot) if table.num_rows else None
+
+
+@dataclass(frozen=True)
 class SaltedRows:
-    """Rows whose hot keys have been counted, ready to be joined on those keys.
+    """Rows whose hot keys are known, ready to be joined on those keys.
 
-    A key with more rows than `slice_rows` is cut into slices by a hash of the whole row, which a
-    retried task repeats exactly. Only the other side's rows for those keys are copied per slice.
+    A hot key is cut into slices by a hash of the whole row, which a retried task repeats exactly.
+    Only the other side's rows for those keys are copied per slice.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str], slice_rows: Limit = JOIN_SLICE_ROWS):
-        self.rows = rows
-        self.on = list(on)
-        slices = F.ceil(F.count("*") / slice_rows.get(rows.sparkSession)).alias("slices")
-        hot = rows.groupBy(*on).agg(slices).where("slices > 1")
-        table = collect_if_small(hot)
-        if table is None:
-            self.hot_keys = materialize(hot)
-        else:
-            self.hot_keys = _broadcast(table, hot) if table.num_rows else None
+    rows: DataFrame
+    on: list[str]
+    hot_keys: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str], slice_rows: Limit = JOIN_SLICE_ROWS) -> Self:
+        return cls(rows, list(on), find_hot_keys(rows, on, slice_rows))
 
     def join(self, others: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of the rows with `others`."""

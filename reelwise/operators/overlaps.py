@@ -13,14 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.vectors import TIE_DECIMALS
-from reelwise.kernels.arrays import Batches, locate, owners_of, regroup, starts_of, to_ragged
+from reelwise.kernels.arrays import Batches, locate, owners_of, regroup, spans, starts_of, to_ragged
 from reelwise.model import LIST_LENGTH
 from reelwise.operators.blocks import MovieBlocks
-from reelwise.operators.joins import join_lookup
 from reelwise.operators.ranking import top_k_per_group
-from reelwise.operators.ratings import watch_histories
-from reelwise.sources.scratch import materialize
 
 # Baskets multiplied at a time, and stripes handed to Spark at a time.
 RUN_BASKETS = 500_000
@@ -36,9 +32,10 @@ def top_overlaps(
     """Each movie's `k` others by Jaccard similarity: (movie_id, rank, other_id, shared, jaccard).
 
     A basket is a row with distinct `movies`, such as one user's; a movie's set is its baskets.
-    `sources` and `targets` optionally name the movie_ids to keep on either side.
+    They are read twice, so they should be materialized. `sources` and `targets` optionally name
+    the movie_ids to keep on either side.
     """
-    baskets = materialize(baskets.select("movies"))
+    baskets = baskets.select("movies")
     sizes = baskets.select(F.explode("movies").alias("movie_id")).groupBy("movie_id").count()
     stripes = baskets.mapInArrow(_stripes, "movie_id long, size long, others binary, shared binary")
     if sources is not None:
@@ -71,8 +68,7 @@ def _stripes(batches: Batches) -> Batches:
             span = slice(first, min(first + BATCH_STRIPES, len(movie_ids)))
             others, shared = [], []
             for held in holders[span]:
-                jumps = np.repeat(starts[held] - starts_of(lengths[held]), lengths[held])
-                counts = np.bincount(codes.take(jumps + np.arange(len(jumps))))
+                counts = np.bincount(codes.take(spans(starts[held], lengths[held])))
                 met = np.flatnonzero(counts)
                 others.append(movie_ids[met].tobytes())
                 shared.append(counts[met].astype(np.int32).tobytes())
@@ -100,28 +96,3 @@ def _closest_per_movie(batches: Batches, block: pa.Table, k: int) -> Iterator[pa
             [np.full(len(near), movie_id), other_ids[near], shared[near], jaccard[near]],
             ["movie_id", "other_id", "shared", "jaccard"],
         )
-
-
-def recommend_co_watched(ratings: DataFrame, k: int = LIST_LENGTH, neighbours: int = 20) -> DataFrame:
-    """Per user, the `k` unseen movies closest to their history: (user_id, rank, movie_id, weight).
-
-    Each watched movie lends its similarity to each of its `neighbours` most co-watched movies.
-    """
-    histories = materialize(watch_histories(ratings))
-    offers = (
-        top_overlaps(histories, neighbours)
-        .groupBy("movie_id")
-        .agg(F.collect_list(F.struct("other_id", "jaccard")).alias("offers"))
-    )
-    watched = histories.repartition("user_id").select("user_id", F.explode("movies").alias("movie_id"))
-    # A watched movie offers itself at minus infinity, which takes it out of the user's candidates.
-    veto = F.struct(F.col("movie_id").alias("other_id"), F.lit(float("-inf")).alias("jaccard"))
-    weights = (
-        join_lookup(watched, offers.withColumn("offers", F.array_append("offers", veto)), ["movie_id"])
-        .select("user_id", F.inline("offers"))
-        .groupBy("user_id", F.col("other_id").alias("movie_id"))
-        .agg(F.sum("jaccard").alias("weight"))
-        .where("weight > 0")
-    )
-    order = [F.round("weight", TIE_DECIMALS).desc(), "movie_id"]
-    return top_k_per_group(weights, ["user_id"], order, k)

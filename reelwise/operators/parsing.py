@@ -1,11 +1,10 @@
 """Turning the lines of delivered CSV files into typed rows.
 
-Every function takes (file_name, line_no, line). A file's first line is taken for its header, and
-so is each later line equal to it, which is what files glued together look like.
+A parser takes (file_name, line_no, line) and labels every line with its `kind`. A good line gets
+its typed fields in place of the text. A file's first line is taken for its header, and so is each
+later line equal to it, which is what files glued together look like.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,62 +22,80 @@ CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 CSV_RECORD = rf"\A{CSV_FIELD}(?:,{CSV_FIELD})*+\z"
 
 
-@dataclass(frozen=True)
-class ParsedLines:
-    """Lines labelled with their `kind`, and the expressions that read a good line's fields."""
-
-    lines: DataFrame
-    fields: dict[str, Column]
+def good_rows(parsed: DataFrame) -> DataFrame:
+    """The typed rows among parsed lines, each with its file_name and line_no."""
+    return parsed.where(F.col("kind") == "good").drop("kind", "line")
 
-    @property
-    def good(self) -> DataFrame:
-        """The typed rows, each with its file_name and line_no."""
-        rows = self.lines.where(F.col("kind") == "good").withColumns(self.fields)
-        return rows.select("file_name", "line_no", *self.fields)
 
-    @property
-    def bad(self) -> DataFrame:
-        """The lines that give no row, with their place and the reason."""
-        rejected = self.lines.where(~F.col("kind").isin("good", "header"))
-        return rejected.select("file_name", "line_no", "line", F.col("kind").alias("reason"))
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that give no row, with their place and the reason."""
+    rejected = parsed.where((F.col("kind") != "good") & (F.col("kind") != "header"))
+    return rejected.select("file_name", "line_no", "line", F.col("kind").alias("reason"))
 
 
-def _classify(lines: DataFrame, well_formed: Column, faults: dict[str, Column]) -> DataFrame:
-    """Add first_line and kind. A line with none of the named faults has a bad number."""
+def _parse(
+    lines: DataFrame, well_formed: Column, faults: dict[str, Column], fields: dict[str, Column]
+) -> DataFrame:
+    """A line that is not well formed but has none of the named faults has a bad number."""
     first_lines = lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("first_line"))
     kind = F.when(F.col("line") == F.col("first_line"), "header").when(well_formed, "good")
     for reason, fault in {"blank": F.trim("line") == "", **faults}.items():
         kind = kind.when(fault, reason)
-    labelled = join_lookup(lines, first_lines, ["file_name"])
-    return labelled.withColumn("kind", kind.otherwise("bad_number"))
+    is_good = F.col("kind") == "good"
+    return (
+        join_lookup(lines, first_lines, ["file_name"])
+        .withColumn("kind", kind.otherwise("bad_number"))
+        .select(
+            "file_name",
+            "line_no",
+            "kind",
+            F.when(~is_good, F.col("line")).alias("line"),
+            *(F.when(is_good, value).alias(name) for name, value in fields.items()),
+        )
+    )
 
 
-def parse_ratings(lines: DataFrame) -> ParsedLines:
+def parse_ratings(lines: DataFrame) -> DataFrame:
     """Read user_id, movie_id, rating and an optional rated_at; further fields are ignored.
 
     Quotes mean nothing in these files, and the rating scale is not checked.
     """
-    fields = F.split("line", ",", 5)
-    return ParsedLines(
-        _classify(lines, F.col("line").rlike(RATING_RECORD), {"short": F.size(fields) < 3}),
-        {
-            "user_id": F.get(fields, 0).try_cast("long"),
-            "movie_id": F.get(fields, 1).try_cast("long"),
-            "rating": F.get(fields, 2).try_cast("double"),
-            "rated_at": integer_or_null(F.get(fields, 3)),
+    line = F.col("line")
+    return _parse(
+        lines,
+        well_formed=line.rlike(RATING_RECORD),
+        faults={"short": ~_has_field(line, 2)},
+        fields={
+            "user_id": _plain_field(line, 0).try_cast("long"),
+            "movie_id": _plain_field(line, 1).try_cast("long"),
+            "rating": _plain_field(line, 2).try_cast("double"),
+            "rated_at": F.when(_has_field(line, 3), integer_or_null(_plain_field(line, 3))),
         },
     )
 
 
-def parse_movies(lines: DataFrame) -> ParsedLines:
+def _has_field(line: Column, index: int) -> Column:
+    return F.substring_index(line, ",", index) != line
+
+
+def _plain_field(line: Column, index: int) -> Column:
+    """A field that the line has. Unlike `split`, this scans bytes and decodes nothing."""
+    return F.substring_index(F.substring_index(line, ",", index + 1), ",", -1)
+
+
+def parse_movies(lines: DataFrame) -> DataFrame:
     """Read movie_id, title and genres as real CSV, keeping commas, quotes and spaces."""
     line = F.col("line")
     quotes_close = line.rlike(CSV_RECORD)
-    opens_with_id = line.rlike(rf'\A("?) *{INTEGER} *\1,')
-    faults = {"bad_quoting": ~quotes_close, "short": ~line.rlike(rf"\A{CSV_FIELD},")}
-    return ParsedLines(
-        _classify(lines, quotes_close & opens_with_id, faults),
-        {"movie_id": _csv_field(0).try_cast("long"), "title": _csv_field(1), "genres": _csv_field(2)},
+    return _parse(
+        lines,
+        well_formed=quotes_close & line.rlike(rf'\A("?) *{INTEGER} *\1,'),
+        faults={"bad_quoting": ~quotes_close, "short": ~line.rlike(rf"\A{CSV_FIELD},")},
+        fields={
+            "movie_id": _csv_field(0).try_cast("long"),
+            "title": _csv_field(1),
+            "genres": _csv_field(2),
+        },
     )
 
 
@@ -89,30 +106,30 @@ def _csv_field(index: int) -> Column:
     return F.nullif(F.when(raw.startswith('"'), unquoted).otherwise(raw), F.lit(""))
 
 
-def parse_short_titles(lines: DataFrame) -> ParsedLines:
+def parse_short_titles(lines: DataFrame) -> DataFrame:
     """Read movie_id and title by the rule that existing consumers of the mapping rely on.
 
     All quotes are deleted before the line is split, so a title ends at its first comma.
     """
     bare = F.replace("line", F.lit('"'))
-    fields = F.split(bare, ",", 3)
-    return ParsedLines(
-        _classify(lines, bare.rlike(rf"\A *{INTEGER} *,"), {"short": ~bare.contains(",")}),
-        {"movie_id": F.get(fields, 0).try_cast("long"), "title": trimmed_or_null(F.get(fields, 1))},
+    return _parse(
+        lines,
+        well_formed=bare.rlike(rf"\A *{INTEGER} *,"),
+        faults={"short": ~_has_field(bare, 1)},
+        fields={
+            "movie_id": _plain_field(bare, 0).try_cast("long"),
+            "title": trimmed_or_null(_plain_field(bare, 1)),
+        },
     )
 
 
-def rating_file_report(parsed: ParsedLines) -> DataFrame:
+def rating_file_report(parsed: DataFrame) -> DataFrame:
     """Per rating file: its lines by kind, its off-scale ratings and whether it lacks a header."""
     kind = F.col("kind")
     kinds = ("header", "blank", "short", "bad_number", "good")
-    return (
-        parsed.lines.withColumn("rating", F.when(kind == "good", parsed.fields["rating"]))
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("total_lines"),
-            *(F.count_if(kind == name).alias(f"{name}_lines") for name in kinds),
-            F.count_if(is_off_scale()).alias("off_scale_lines"),
-            F.bool_or(F.col("first_line") != RATING_HEADER).alias("header_missing"),
-        )
+    return parsed.groupBy("file_name").agg(
+        F.count("*").alias("total_lines"),
+        *(F.count_if(kind == name).alias(f"{name}_lines") for name in kinds),
+        F.count_if(is_off_scale()).alias("off_scale_lines"),
+        F.bool_or((kind == "header") & (F.col("line") != RATING_HEADER)).alias("header_missing"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.functions.vectors import TIE_DECIMALS, dot, has_direction, norm
+from reelwise.functions.vectors import TIE_DECIMALS, dot, with_direction
 from reelwise.model import FactorModel
 from reelwise.operators.ranking import top_k_per_group
 from reelwise.operators.ratings import liked_pairs
@@ -14,10 +14,7 @@ def with_reasons(recommendations: DataFrame, ratings: DataFrame, model: FactorMo
 
     Both are null if the user likes no other movie that has a non-zero vector.
     """
-    length = norm("features", model.rank)
-    directions = model.movie_vectors.where(has_direction("features")).select(
-        "movie_id", F.transform("features", lambda value: value / length).alias("direction")
-    )
+    directions = with_direction(model.movie_vectors, model.rank).drop("features")
     likes = liked_pairs(ratings).toDF("user_id", "liked_id")
     other_movie = F.col("liked_id") != F.col("movie_id")
     nearness = F.when(other_movie, dot("direction", "liked_direction", model.rank))

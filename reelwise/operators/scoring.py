@@ -1,4 +1,4 @@
-"""Predicted ratings: for given pairs, for whole rows of the matrix, and as top lists per user."""
+"""Predicted ratings: for given pairs, and as top lists per user."""
 
 from collections.abc import Sequence
 
@@ -12,7 +12,6 @@ from reelwise.functions.text import genre_names
 from reelwise.functions.vectors import TIE_DECIMALS, dot, has_direction
 from reelwise.kernels.arrays import (
     Batches,
-    from_matrix,
     from_ragged,
     locate,
     owners_of,
@@ -20,7 +19,7 @@ from reelwise.kernels.arrays import (
     to_ragged,
     unit_rows,
 )
-from reelwise.kernels.top_scores import Pairs, ScoredPairs, best_targets, score_chunks
+from reelwise.kernels.top_scores import Pairs, ScoredPairs, best_targets
 from reelwise.model import LIST_LENGTH, FactorModel
 from reelwise.operators.blocks import MovieBlocks, spread
 from reelwise.operators.joins import SaltedRows
@@ -40,31 +39,13 @@ def score_pairs(
     users = model.users.select("user_id", F.col("features").alias("user_vector"))
     movies = model.movies.select("movie_id", F.col("features").alias("movie_vector"))
     if salted:
-        with_users = SaltedRows(pairs, ["user_id"]).join(users, "left")
+        with_users = SaltedRows.of(pairs, ["user_id"]).join(users, "left")
     else:
         with_users = pairs.join(users, "user_id", "left")
     score = dot("user_vector", "movie_vector", model.rank).alias(name)
     return with_users.join(movies, "movie_id", "left").select(*pairs.columns, score)
 
 
-def score_rows(users: DataFrame, blocks: MovieBlocks) -> DataFrame:
-    """Every user's single-precision `scores` for each `block` of movies, in order of movie_id."""
-
-    def score(batches: Batches, block: pa.Table) -> Batches:
-        movies = to_matrix(block["features"])
-        for batch in batches:
-            for span, scores in score_chunks(to_matrix(batch["features"]), movies):
-                yield pa.record_batch(
-                    {
-                        "user_id": batch["user_id"][span],
-                        "block": pa.repeat(block["movie_id"][0], len(scores)),
-                        "scores": from_matrix(scores.astype(np.float32)),
-                    }
-                )
-
-    return blocks.meet(users, "user_id", score, "user_id long, block long, scores array<float>")
-
-
 def with_seen(users: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add each user's watch history as `barred`, which keeps those movies out of top lists."""
     seen = watch_histories(ratings).withColumnRenamed("movies", "barred")

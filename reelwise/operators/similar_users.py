@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from reelwise.model import LIST_LENGTH
 from reelwise.operators.components import connected_components
+from reelwise.operators.crowds import closest_links, spanning_links
 from reelwise.operators.history_search import NEAR_COPY, SIMILAR, similar_histories
 from reelwise.operators.joins import SaltedRows, join_lookup
 from reelwise.operators.ranking import flatten_ranked, in_rank_order, top_k_per_group, top_n
 from reelwise.operators.ratings import for_user, liked_pairs, watch_histories, watched_pairs
-from reelwise.session import PAIR_SLICE_ROWS
+from reelwise.session import PAIR_SLICE_ROWS, run_together
 from reelwise.sources.scratch import materialize
 
 
@@ -28,11 +29,13 @@ class Viewers:
     def __init__(self, histories: DataFrame):
         digest = F.unhex(F.sha2(F.col("movies").cast("string"), 256))
         self._users = materialize(histories.withColumn("digest", digest))
-        self._members = SaltedRows(self._users.drop("movies"), ["digest"], PAIR_SLICE_ROWS)
-        self._histories = materialize(
-            self._users.groupBy("digest", "movies").agg(
-                F.min("user_id").alias("history_id"), F.count("*").alias("copies")
-            )
+        distinct = self._users.groupBy("digest", "movies").agg(
+            F.min("user_id").alias("history_id"), F.count("*").alias("copies")
+        )
+        self._histories, self._members = run_together(
+            histories.sparkSession,
+            lambda: materialize(distinct),
+            lambda: SaltedRows.of(self._users.drop("movies"), ["digest"], PAIR_SLICE_ROWS),
         )
 
     @classmethod
@@ -46,15 +49,17 @@ class Viewers:
         The figures are always exact, and equal histories are always paired. Unless `exact` is set,
         some pairs close to the threshold are missed.
         """
-        pairs = self._between(self._members, self._links(threshold, exact))
+        links = self._with_copies(similar_histories(self._histories, threshold, exact))
+        pairs = self._between(self._members, links)
         return _ordered(pairs.where("history_id != other_history_id OR first_id < user_id"))
 
     def pairs_involving(self, users: DataFrame, threshold: Fraction = SIMILAR) -> DataFrame:
         """The `pairs` with at least one user_id of `users`; nobody else is searched for."""
         wanted = materialize(self._members.rows.join(users, "user_id", "left_semi"))
         theirs = self._histories.join(wanted, "digest", "left_semi").select("history_id")
-        links = _both_ways(self._links(threshold, exact=False, involving=theirs))
-        pairs = self._between(SaltedRows(wanted, ["digest"], PAIR_SLICE_ROWS), links)
+        found = similar_histories(self._histories, threshold, exact=False, involving=theirs)
+        links = _both_ways(self._with_copies(found))
+        pairs = self._between(SaltedRows.of(wanted, ["digest"], PAIR_SLICE_ROWS), links)
         return _ordered(pairs.where("first_id != user_id")).distinct()
 
     def nearest(self, k: int = LIST_LENGTH, threshold: Fraction = SIMILAR) -> DataFrame:
@@ -62,7 +67,7 @@ class Viewers:
 
         One list of k + 1 users is drawn up per history; each member then leaves themself out.
         """
-        links = _both_ways(self._links(threshold, exact=False))
+        links = _both_ways(self._with_copies(closest_links(self._histories, threshold, k)))
         near = top_k_per_group(links, ["digest"], [F.desc("jaccard"), "other_history_id"], k + 1)
         heads = top_k_per_group(self._members.rows, ["digest"], ["user_id"], k + 1)
         offers = near.drop("rank").join(
@@ -79,21 +84,20 @@ class Viewers:
 
     def groups(self, threshold: Fraction = NEAR_COPY) -> DataFrame:
         """(user_id, group_id, group_size) for groups joined by chains of exact links."""
-        links = similar_histories(self._histories, threshold, exact=True)
-        roots = connected_components(links.select("history_id", "other_history_id"))
+        roots = connected_components(spanning_links(self._histories, threshold))
         labelled = self._histories.join(roots.toDF("history_id", "root"), "history_id", "left")
         labelled = materialize(
             labelled.select("digest", "copies", F.coalesce("root", "history_id").alias("group_id"))
         )
         sizes = labelled.groupBy("group_id").agg(F.sum("copies").alias("group_size"))
-        sized = SaltedRows(labelled, ["group_id"]).join(sizes)
+        sized = SaltedRows.of(labelled, ["group_id"]).join(sizes)
         return self._members.join(sized).select("user_id", "group_id", "group_size")
 
     def recommend(self, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Per user with `neighbours`, the `k` unseen `movie_ids` that most of them liked."""
         nearest = materialize(self.nearest(k))
         likes = liked_pairs(ratings).groupBy("user_id").agg(F.collect_list("movie_id"))
-        liked = SaltedRows(nearest, ["other_id"]).join(likes.toDF("other_id", "liked"), "left")
+        liked = SaltedRows.of(nearest, ["other_id"]).join(likes.toDF("other_id", "liked"), "left")
         votes = (
             liked.join(self._users.hint("merge"), "user_id")
             .select("user_id", F.explode(F.array_except("liked", "movies")).alias("movie_id"))
@@ -117,9 +121,7 @@ class Viewers:
         halves = first.join(links).withColumnRenamed("user_id", "first_id")
         return self._members.join(halves.drop("digest").withColumnRenamed("other_digest", "digest"))
 
-    def _links(
-        self, threshold: Fraction, exact: bool, involving: DataFrame | None = None
-    ) -> DataFrame:
+    def _with_copies(self, similar: DataFrame) -> DataFrame:
         """Similar pairs of histories, and each history that several users share with itself."""
         shared = self._histories.where("copies > 1").selectExpr(
             "history_id",
@@ -129,8 +131,7 @@ class Viewers:
             "bigint(size(movies)) AS shared_movies",
             "1d AS jaccard",
         )
-        similar = similar_histories(self._histories.drop("copies"), threshold, exact, involving)
-        return similar.unionByName(shared)
+        return similar.drop("copies", "other_copies").unionByName(shared)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from reelwise.functions.ratings import has_ids
 from reelwise.model import LIST_LENGTH
 from reelwise.operators.overlaps import top_overlaps
 from reelwise.operators.ranking import top_k_per_group
+from reelwise.sources.scratch import materialize
 
 
 def normalised(tags: DataFrame) -> DataFrame:
@@ -23,7 +24,8 @@ def top_tags(tags: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 
 def tag_matches(tags: DataFrame, modelled: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each tagged movie outside `modelled`, the `k` movies in it with the most alike tags."""
-    cleaned, known = normalised(tags), modelled.select("movie_id")
-    baskets = cleaned.groupBy("tag").agg(F.collect_set("movie_id").alias("movies"))
-    unknown = cleaned.select("movie_id").distinct().join(known, "movie_id", "left_anti")
+    movies = F.collect_set("movie_id").alias("movies")
+    baskets = materialize(normalised(tags).groupBy("tag").agg(movies))
+    known, tagged = modelled.select("movie_id"), baskets.select(F.explode("movies").alias("movie_id"))
+    unknown = tagged.distinct().join(known, "movie_id", "left_anti")
     return top_overlaps(baskets, k, unknown, known).withColumnRenamed("shared", "shared_tags")

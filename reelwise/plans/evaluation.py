@@ -26,7 +26,7 @@ from reelwise.operators.ratings import counted_ratings
 from reelwise.operators.scoring import recommend, score_pairs
 from reelwise.plans import sql
 from reelwise.plans.training import train
-from reelwise.session import run_together
+from reelwise.session import run_together, small_frame
 from reelwise.sources.models import load_model, save_model
 from reelwise.sources.scratch import materialize, scratch_folder, written_copy
 from reelwise.sources.tables import Tables
@@ -35,6 +35,10 @@ from reelwise.sources.versions import Versions
 log = logging.getLogger(__name__)
 
 GRID = tuple(Settings(rank=rank, reg=reg) for rank in (5, 10, 20) for reg in (0.01, 0.1))
+TRIAL_SCHEMA = (
+    "vector_length int, reg double, train_rows long, scored_rows long,"
+    " train_rmse double, holdout_rmse double, best boolean"
+)
 # The saved model dates from 2023-10-01 UTC.
 MODEL_SAVED_AT = 1_696_118_400
 
@@ -70,14 +74,11 @@ def tune(ratings: DataFrame, model_path: str, grid: Sequence[Settings] = GRID) -
     fit, measured = trials[best]
     errors = {"train_rmse": fit.rmse, "holdout_rmse": measured.rmse}
     save_model(fit.model(), model_path, **asdict(best), **errors)
-    return spark.createDataFrame(
-        [
-            (each.rank, each.reg, matrix.rating_rows, held.scored_rows, own.rmse, held.rmse, each == best)
-            for each, (own, held) in trials.items()
-        ],
-        "vector_length int, reg double, train_rows long, scored_rows long,"
-        " train_rmse double, holdout_rmse double, best boolean",
-    )
+    rows = [
+        (s.rank, s.reg, matrix.rating_rows, held.scored_rows, own.rmse, held.rmse, s == best)
+        for s, (own, held) in trials.items()
+    ]
+    return small_frame(spark, rows, TRIAL_SCHEMA)
 
 
 class ModelService:
@@ -146,13 +147,11 @@ def promote_better_model(spark: SparkSession, data_dir: str, since: str = "2023-
     recent = F.col("loaded_on") >= since
     service.challenge(tables.ratings.where(~recent), tables.ratings.where(recent))
     record = service.record
-    return spark.createDataFrame(
-        [
-            (name, record["test_rows"], error, name == record["in_service"])
-            for name, error in record["rmse"].items()
-        ],
-        "model string, test_rows long, rmse double, promoted boolean",
-    )
+    rows = [
+        (name, record["test_rows"], error, name == record["in_service"])
+        for name, error in record["rmse"].items()
+    ]
+    return small_frame(spark, rows, "model string, test_rows long, rmse double, promoted boolean")
 
 
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

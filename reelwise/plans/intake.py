@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelwise.operators.parsing import parse_movies, parse_ratings, rating_file_report
 from reelwise.plans import sql
 from reelwise.sources.lines import LineSource, read_lines
-from reelwise.sources.quarantine import accept
+from reelwise.sources.quarantine import accept, screen
 from reelwise.sources.scratch import scratch_folder
 from reelwise.sources.tables import Tables
 
@@ -27,9 +27,7 @@ def read_catalogue(
 
 def check_rating_files(spark: SparkSession, files: LineSource, quarantine: str) -> DataFrame:
     """Write the bad lines of rating files to `quarantine` and return a report per file."""
-    parsed = parse_ratings(read_lines(spark, files))
-    accept(parsed, quarantine)
-    return rating_file_report(parsed)
+    return rating_file_report(screen(parse_ratings(read_lines(spark, files)), quarantine))
 
 
 def validate_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:

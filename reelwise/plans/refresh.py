@@ -68,21 +68,16 @@ def refresh(
         parsed = parse_short_titles(read_lines(spark, movie_files))
         MAPPING.write(accept(parsed, f"{folder}/quarantine/movies", strict), f"{folder}/mapping")
 
-    def export_recommendations() -> None:
-        RESULT.write(recommend(train(ratings, f"{folder}/model", settings)), f"{folder}/result")
-
-    ratings, _ = run_together(
-        spark,
-        lambda: read_ratings(spark, rating_files, f"{folder}/quarantine/ratings", strict),
-        export_titles,
-    )
-    ratings = ratings.drop("rated_at").persist()
-    try:
-        run_together(
-            spark, export_recommendations, lambda: HISTORY.write(ratings, f"{folder}/history")
+    def export_from_ratings() -> None:
+        ratings = read_ratings(spark, rating_files, f"{folder}/quarantine/ratings", strict)
+        model, _ = run_together(
+            spark,
+            lambda: train(ratings, f"{folder}/model", settings),
+            lambda: HISTORY.write(ratings, f"{folder}/history"),
         )
-    finally:
-        ratings.unpersist()
+        RESULT.write(recommend(model), f"{folder}/result")
+
+    run_together(spark, export_from_ratings, export_titles)
     versions.commit(earlier, [folder])
     if database:
         load_exports(spark, folder, database)

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelwise.operators.overlaps import recommend_co_watched, top_overlaps
-from reelwise.operators.ratings import watch_histories
+from reelwise.operators.co_watching import co_watched, recommend_co_watched
 from reelwise.operators.scoring import nearest_movies
 from reelwise.operators.tags import tag_matches, top_tags
 from reelwise.plans import sql
@@ -46,8 +45,7 @@ FROM cosines QUALIFY rank <= 5
 
 def co_watched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every movie, the five whose audiences overlap most with its own."""
-    histories = watch_histories(Tables(spark, data_dir).ratings)
-    return top_overlaps(histories).withColumnRenamed("shared", "shared_users")
+    return co_watched(Tables(spark, data_dir).ratings)
 
 
 CO_WATCHED_MOVIES_SQL = f"""

@@ -10,6 +10,7 @@ from reelwise.model import PRODUCTION, FactorModel, Settings
 from reelwise.operators.factorization import RatingMatrix, factorize_watching
 from reelwise.operators.regression import fit_newcomers
 from reelwise.plans.intake import read_ratings
+from reelwise.session import small_frame
 from reelwise.sources.lines import LineSource
 from reelwise.sources.models import save_model
 from reelwise.sources.scratch import scratch_folder
@@ -90,7 +91,7 @@ def convergence_report(
             break
         previous = fit.objective
     schema = "iteration int, objective double, rmse double, converged boolean"
-    return ratings.sparkSession.createDataFrame(rows, schema)
+    return small_frame(ratings.sparkSession, rows, schema)
 
 
 def extend_model(ratings: DataFrame, model: FactorModel, model_path: str) -> FactorModel:

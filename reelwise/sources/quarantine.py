@@ -2,19 +2,27 @@
 
 from pyspark.sql import DataFrame
 
-from reelwise.operators.parsing import ParsedLines
+from reelwise.operators.parsing import bad_lines, good_rows
+from reelwise.sources.scratch import written_copy
 
 
 class BadLinesError(ValueError):
     """Raised in strict mode when the input holds a line that cannot be parsed."""
 
 
-def accept(parsed: ParsedLines, quarantine: str, strict: bool = False) -> DataFrame:
-    """Return the good rows, after replacing `quarantine` with the bad lines and their reasons.
+def screen(parsed: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
+    """Replace `quarantine` with the bad lines and their reasons, and return all parsed lines.
 
-    In strict mode a bad line raises instead, before anything has been written.
+    They are stored on the way, so no later pass parses them again. In strict mode a bad line
+    raises instead, before any output has been touched.
     """
-    if strict and (bad := parsed.bad.orderBy("file_name", "line_no").first()):
+    stored = written_copy(parsed)
+    if strict and (bad := bad_lines(stored).orderBy("file_name", "line_no").first()):
         raise BadLinesError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
-    parsed.bad.write.parquet(quarantine, mode="overwrite")
-    return parsed.good
+    bad_lines(stored).write.parquet(quarantine, mode="overwrite")
+    return stored
+
+
+def accept(parsed: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
+    """The good rows that are left after `screen`."""
+    return good_rows(screen(parsed, quarantine, strict))

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelwise.session import small_frame
 from reelwise.sources.files import list_names
 from reelwise.sources.versions import Version, Versions
 
@@ -14,11 +15,6 @@ from reelwise.sources.versions import Version, Versions
 COMPACT_AFTER = 16
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
-
-
 @dataclass(frozen=True)
 class BatchTable:
     """An append-only table with one folder per micro-batch, so a replayed batch is stored once."""
@@ -35,7 +31,7 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         if not self.batch_count():
-            return no_rows(self.spark, self.schema)
+            return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).drop("batch_id")
 
 
@@ -92,7 +88,7 @@ class KeyedTable:
 
     def _resolve(self, version: Version | None) -> DataFrame:
         if version is None:
-            return no_rows(self.spark, self.schema)
+            return small_frame(self.spark, [], self.schema)
         base_folder, *change_folders = version.folders
         base = self.spark.read.schema(self.schema).parquet(base_folder)
         if not change_folders:

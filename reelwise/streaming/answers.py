@@ -29,7 +29,7 @@ def answer(requests: DataFrame, lists: DataFrame) -> DataFrame:
     empty_if_missing = {
         name: F.coalesce(name, F.array()) for name in lists.columns if name != "user_id"
     }
-    return SaltedRows(requests, ["user_id"]).join(lists, "left").withColumns(empty_if_missing)
+    return SaltedRows.of(requests, ["user_id"]).join(lists, "left").withColumns(empty_if_missing)
 
 
 class LookupAnswers(StreamJob):
@@ -59,7 +59,7 @@ def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     dashboards, lookups = run_together(
         spark,
         lambda: written_copy(user_dashboard(spark, data_dir)),
-        lambda: replay(Tables(spark, data_dir).lookups, "requested_at"),
+        lambda: replay(Tables(spark, data_dir), "lookups"),
     )
     job = LookupAnswers(spark, scratch_folder(spark, "answers"), dashboards)
     job.run(lookups)

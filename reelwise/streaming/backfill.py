@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.sources.scratch import scratch_folder
+from reelwise.sources.tables import Tables
+
+# The most rows in a copied file, so that a batch has files enough for many cores.
+FILE_ROWS = 250_000
 
 
 def periods(rows: DataFrame, arrived_on: str, count: int) -> list[DataFrame]:
@@ -14,15 +18,33 @@ def periods(rows: DataFrame, arrived_on: str, count: int) -> list[DataFrame]:
     return [rows.where(period == number) for number in range(count)]
 
 
-def replay(rows: DataFrame, arrived_on: str, batches: int = 3) -> DataFrame:
-    """All `rows`, unchanged, as a stream of about `batches` batches in order of arrival.
+def replay(tables: Tables, name: str, batches: int = 3) -> DataFrame:
+    """All rows of a stored table, unchanged, as a stream of about `batches` batches.
+
+    A batch is made of whole files. A table with enough of them is streamed where it lies, and only
+    one with too few is copied into smaller files first.
+    """
+    rows, folder = tables.read(name), tables.path(name)
+    if len(rows.inputFiles()) < batches:
+        folder = scratch_folder(tables.spark, "replay")
+        file_rows = min(-(-rows.count() // batches), FILE_ROWS)
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(folder, mode="append")
+    return _in_batches(rows, folder, batches)
+
+
+def replay_in_order(rows: DataFrame, arrived_on: str, batches: int = 3) -> DataFrame:
+    """Like `replay`, but from the earliest period of arrival to the latest.
 
     A file stream takes the oldest files first, so the periods are written one after the other.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
+    folder = scratch_folder(rows.sparkSession, "replay")
     for period in periods(rows, arrived_on, batches):
         period.write.parquet(folder, mode="append")
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", -(-files // batches))
-    return reader.parquet(folder)
+    return _in_batches(rows, folder, batches)
+
+
+def _in_batches(like: DataFrame, folder: str, batches: int) -> DataFrame:
+    spark = like.sparkSession
+    files = len(spark.read.schema(like.schema).parquet(folder).inputFiles())
+    reader = spark.readStream.schema(like.schema)
+    return reader.option("maxFilesPerTrigger", -(-files // batches)).parquet(folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.operators.parsing import BAD_LINE_SCHEMA, parse_ratings
+from reelwise.operators.parsing import BAD_LINE_SCHEMA, bad_lines, good_rows, parse_ratings
 from reelwise.plans import sql
 from reelwise.session import run_together
 from reelwise.sources.lines import (
@@ -16,7 +16,7 @@ from reelwise.sources.lines import (
 from reelwise.sources.scratch import scratch_folder
 from reelwise.sources.stored_tables import BatchTable
 from reelwise.sources.tables import Tables
-from reelwise.streaming.job import StreamJob
+from reelwise.streaming.job import StreamJob, cached
 
 RATING_SCHEMA = "file_name string, user_id long, movie_id long, rating double, rated_at long"
 
@@ -39,13 +39,12 @@ class RatingIngest(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # A batch's splits are fixed, so each pass over it sees the same positions.
         parsed = parse_ratings(number_lines(with_positions(batch)))
-        name = delivery_name(F.col("file_name"))
-        good, bad = (rows.withColumn("file_name", name) for rows in (parsed.good, parsed.bad))
-        run_together(
-            batch.sparkSession,
-            lambda: self.ratings.append(good.drop("line_no"), batch_id),
-            lambda: self.quarantine.append(bad, batch_id),
-        )
+        with cached(parsed.withColumn("file_name", delivery_name(F.col("file_name")))) as lines:
+            run_together(
+                batch.sparkSession,
+                lambda: self.ratings.append(good_rows(lines).drop("line_no"), batch_id),
+                lambda: self.quarantine.append(bad_lines(lines), batch_id),
+            )
 
 
 def ingest_rating_files(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:

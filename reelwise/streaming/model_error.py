@@ -61,7 +61,7 @@ def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's error and coverage per day, after streaming the whole rating store."""
     tables = Tables(spark, data_dir)
     job = ModelError(spark, scratch_folder(spark, "model-error"), tables.model)
-    job.run(replay(tables.ratings, "loaded_on"))
+    job.run(replay(tables, "ratings"))
     return job.read()
 
 

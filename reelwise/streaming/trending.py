@@ -11,7 +11,7 @@ from reelwise.session import run_together
 from reelwise.sources.scratch import scratch_folder
 from reelwise.sources.stored_tables import BatchTable, KeyedTable
 from reelwise.sources.tables import SCHEMAS, Tables
-from reelwise.streaming.backfill import replay
+from reelwise.streaming.backfill import replay_in_order
 from reelwise.streaming.job import StreamJob
 
 WINDOW_DAYS = 7
@@ -80,7 +80,7 @@ class TrendingMovies(StreamJob):
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most rated movies of every seven-day window, after streaming the rating store."""
     job = TrendingMovies(spark, scratch_folder(spark, "trending"))
-    job.run(replay(Tables(spark, data_dir).ratings, "loaded_on"))
+    job.run(replay_in_order(Tables(spark, data_dir).ratings, "loaded_on"))
     return job.charts.read()
 
 

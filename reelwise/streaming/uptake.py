@@ -100,8 +100,8 @@ def stream_recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFram
     recommendations, lookups, ratings = run_together(
         spark,
         lambda: written_copy(recommend(tables.model)),
-        lambda: replay(tables.lookups, "requested_at"),
-        lambda: replay(tables.ratings, "loaded_on"),
+        lambda: replay(tables, "lookups"),
+        lambda: replay(tables, "ratings"),
     )
     job = RecommendationUptake(spark, scratch_folder(spark, "uptake"), recommendations)
     job.run(search_and_rating_events(lookups, ratings))

@@ -102,7 +102,7 @@ def stream_current_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten best-rated movies after the whole rating store has been streamed."""
     tables = Tables(spark, data_dir)
     job = CurrentFavourites(spark, scratch_folder(spark, "favourites"), tables.movies)
-    job.run(replay(tables.ratings, "loaded_on"))
+    job.run(replay(tables, "ratings"))
     return job.lists.read()
 
 
@@ -119,14 +119,14 @@ def stream_live_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
     """Every user's top five under a vector that followed their ratings as they were streamed."""
     tables = Tables(spark, data_dir)
     job = LiveRecommendations(spark, scratch_folder(spark, "live-lists"), tables.model)
-    job.run(replay(tables.ratings, "loaded_on"))
+    job.run(replay(tables, "ratings"))
     return job.lists.read()
 
 
 def stream_history_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index for similar-user search after the whole rating store has been streamed."""
     job = HistorySignatures(spark, scratch_folder(spark, "signatures"))
-    job.run(replay(Tables(spark, data_dir).ratings, "loaded_on"))
+    job.run(replay(Tables(spark, data_dir), "ratings"))
     return job.index.read()
 
 
