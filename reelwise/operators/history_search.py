@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 
 from reelwise.kernels.arrays import Batches, locate, to_ragged
 from reelwise.kernels.set_keys import Keys, minhash_band_keys, parity_sketches, partition_keys
-from reelwise.operators.joins import SaltedRows
+from reelwise.operators.joins import SaltedRows, find_hot_keys
 from reelwise.session import PAIR_SLICE_ROWS
-from reelwise.sources.scratch import materialize
+from reelwise.sources.scratch import written_copy
 
 # Jaccard similarities from which two users count as similar, and as near copies.
 SIMILAR = Fraction(1, 2)
 NEAR_COPY = Fraction(4, 5)
 
 ENDS = ("history_id", "other_history_id")
-SKETCH = ("sketch_0", "sketch_1", "sketch_2", "sketch_3")
+# 512 bits tell unrelated histories apart up to a length of some 250 movies.
+SKETCH = tuple(f"sketch_{word}" for word in range(8))
 # The exact search knows the popularity of this many movies and takes all others for rare.
 POPULAR_MOVIES = 50_000
 
@@ -143,7 +144,12 @@ def file_histories(histories: DataFrame, threshold: Fraction, exact: bool) -> Sa
         keys = exact_keys(histories, threshold)
     else:
         keys = Banding.for_search(histories.count(), threshold).keys
-    return SaltedRows.of(materialize(postings(histories, keys)), ["bucket"], PAIR_SLICE_ROWS)
+    filed = postings(histories, keys)
+    hot = find_hot_keys(histories, lambda some: postings(some, keys)[["bucket"]], PAIR_SLICE_ROWS)
+    if hot is None:
+        # Shuffled here, once, the postings serve as both sides of the bucket join.
+        return SaltedRows(filed.repartition("bucket"), ["bucket"], None)
+    return SaltedRows(written_copy(filed), ["bucket"], hot)
 
 
 def similar_histories(

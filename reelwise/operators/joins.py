@@ -4,7 +4,7 @@ Stored tables need none of this: Spark knows their size and picks the join. Thes
 derived tables, whose size Spark can only guess before it has shuffled the large side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -36,25 +36,34 @@ def _broadcast(table: pa.Table, like: DataFrame) -> DataFrame:
     return F.broadcast(like.sparkSession.createDataFrame(table, like.schema))
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
+    """The rows, computed once and marked for broadcast, if they are within the limits."""
+    table = collect_if_small(rows)
+    return None if table is None else _broadcast(table, rows)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join a lookup table onto many rows: broadcast if it proves small, else a salted shuffle."""
-    table = collect_if_small(lookup)
-    if table is None:
+    small = broadcast_if_small(lookup)
+    if small is None:
         return SaltedRows.of(rows, on).join(materialize(lookup), how)
-    return rows.join(_broadcast(table, lookup), list(on), how)
+    return rows.join(small, list(on), how)
 
 
-def find_hot_keys(rows: DataFrame, on: Sequence[str], slice_rows: Limit) -> DataFrame | None:
+def find_hot_keys(
+    rows: DataFrame, keys_of: Callable[[DataFrame], DataFrame], slice_rows: Limit
+) -> DataFrame | None:
     """The keys with more than about `slice_rows` rows and the `slices` each needs, if any.
 
     The estimate only decides how work is spread. No result depends on it.
     """
     most = slice_rows.get(rows.sparkSession)
     share = min(1.0, SAMPLED_PER_SLICE / most)
+    keys = keys_of(rows.sample(share, seed=0))
     slices = F.ceil(F.count("*") / (most * share)).alias("slices")
-    hot = rows.select(*on).sample(share, seed=0).groupBy(*on).agg(slices).where("slices > 1")
+    hot = keys.groupBy(keys.columns).agg(slices).where("slices > 1")
     table = collect_if_small(hot)
     if table is None:
         return materialize(hot)
@@ -75,7 +84,7 @@ class SaltedRows:
 
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str], slice_rows: Limit = JOIN_SLICE_ROWS) -> Self:
-        return cls(rows, list(on), find_hot_keys(rows, on, slice_rows))
+        return cls(rows, list(on), find_hot_keys(rows, lambda some: some.select(*on), slice_rows))
 
     def join(self, others: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of the rows with `others`."""

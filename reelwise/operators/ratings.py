@@ -57,12 +57,17 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return current.select(*PAIR, "latest.rating", "latest.rated_at")
 
 
-def newer_ratings(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Of two `latest_ratings` tables, the incoming rows that are new or beat the stored one."""
-    version = F.struct("rated_at", "rating")
-    known = stored.select(*PAIR, version.alias("stored"))
-    wins = F.col("stored").isNull() | (version > F.col("stored"))
-    return incoming.join(known, PAIR, "left").where(wins).drop("stored")
+def merged_ratings(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `latest_ratings` of both tables, `changed` where an incoming row is new or newer."""
+
+    def marked(rows: DataFrame, is_stored: bool) -> DataFrame:
+        version = F.struct("rated_at", "rating", F.lit(is_stored).alias("stored"))
+        return usable(rows).select(*PAIR, version.alias("version"))
+
+    versions = marked(incoming, False).union(marked(stored, True))
+    current = versions.groupBy(*PAIR).agg(F.max("version").alias("latest"))
+    changed = (~F.col("latest.stored")).alias("changed")
+    return current.select(*PAIR, "latest.rating", "latest.rated_at", changed)
 
 
 def for_user(rows: DataFrame, user_id: int) -> DataFrame:

@@ -8,13 +8,19 @@ from reelwise.operators.searches import searched_titles
 from reelwise.operators.taste import segment_users
 from reelwise.plans import sql
 from reelwise.sources.scratch import scratch_folder
+from reelwise.sources.stored_tables import KeyedTable
 from reelwise.sources.tables import Tables
 
 
-def build_segments(model: FactorModel, centres_path: str, segments: int = 20) -> DataFrame:
+def centres_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The saved centres of the taste segments."""
+    return KeyedTable(spark, path, "segment int, users long, features array<double>", ("segment",))
+
+
+def build_segments(model: FactorModel, centres: KeyedTable, segments: int = 20) -> DataFrame:
     """Segment the model's users, replace the saved centres and return a row per user."""
     found = segment_users(model, segments)
-    found.centres.write.parquet(centres_path, mode="overwrite")
+    centres.replace(found.centres)
     return found.members
 
 
@@ -70,5 +76,5 @@ def approx_audience_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the modelled users into 20 segments, each with its own top five."""
-    centres_path = f"{scratch_folder(spark, 'segments')}/centres"
-    return build_segments(Tables(spark, data_dir).model, centres_path)
+    centres = centres_table(spark, scratch_folder(spark, "segments"))
+    return build_segments(Tables(spark, data_dir).model, centres)

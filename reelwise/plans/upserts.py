@@ -9,7 +9,7 @@ from reelwise.functions.vectors import TIE_DECIMALS
 from reelwise.model import FactorModel
 from reelwise.operators.blocks import MovieBlocks
 from reelwise.operators.ranking import flatten_ranked, top_k_per_group
-from reelwise.operators.ratings import PAIR, latest_ratings, matrix_cells, newer_ratings, usable
+from reelwise.operators.ratings import PAIR, latest_ratings, matrix_cells, merged_ratings, usable
 from reelwise.operators.regression import fit_side
 from reelwise.operators.scoring import recommend, top_lists
 from reelwise.plans import sql
@@ -28,8 +28,8 @@ def current_ratings_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def merge_ratings(table: KeyedTable, ratings: DataFrame) -> None:
     """Upsert the ratings that are newer than the stored ones; late, older ones change nothing."""
-    incoming = latest_ratings(ratings)
-    table.upsert(newer_ratings(incoming, table.rows_for(incoming.select(*PAIR))))
+    merged = merged_ratings(ratings, table.rows_for(ratings.select("user_id").distinct()))
+    table.upsert(merged.where("changed").drop("changed"))
 
 
 def catalogue_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -17,6 +17,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state grows with users and requests, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -37,7 +42,7 @@ BROADCAST_BYTES = Limit("spark.reelwise.broadcastBytes", 128 * 2**20)
 # A join key with more rows than this is cut into slices that run in different tasks.
 JOIN_SLICE_ROWS = Limit("spark.reelwise.joinSliceRows", 1_000_000)
 # The same for many-to-many joins, whose work grows with the square of a key's rows.
-PAIR_SLICE_ROWS = Limit("spark.reelwise.pairSliceRows", 500)
+PAIR_SLICE_ROWS = Limit("spark.reelwise.pairSliceRows", 1_000)
 
 
 def build_session(

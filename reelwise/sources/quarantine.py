@@ -1,6 +1,7 @@
 """Setting bad input lines aside, or refusing them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelwise.operators.parsing import bad_lines, good_rows
 from reelwise.sources.scratch import written_copy
@@ -11,7 +12,7 @@ class BadLinesError(ValueError):
 
 
 def screen(parsed: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
-    """Replace `quarantine` with the bad lines and their reasons, and return all parsed lines.
+    """Add the bad lines and their reasons to `quarantine`, and return all parsed lines.
 
     They are stored on the way, so no later pass parses them again. In strict mode a bad line
     raises instead, before any output has been touched.
@@ -19,7 +20,8 @@ def screen(parsed: DataFrame, quarantine: str, strict: bool = False) -> DataFram
     stored = written_copy(parsed)
     if strict and (bad := bad_lines(stored).orderBy("file_name", "line_no").first()):
         raise BadLinesError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
-    bad_lines(stored).write.parquet(quarantine, mode="overwrite")
+    dated = bad_lines(stored).withColumn("rejected_at", F.current_timestamp())
+    dated.write.parquet(quarantine, mode="append")
     return stored
 
 

@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelwise.operators.joins import broadcast_if_small
 from reelwise.session import small_frame
 from reelwise.sources.files import list_names
 from reelwise.sources.versions import Version, Versions
@@ -57,8 +58,9 @@ class KeyedTable:
         return self._resolve(self.versions.latest())
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match `keys` on the columns of `keys`."""
-        return self.read().join(keys, keys.columns, "left_semi")
+        """The current rows that match `keys` on its columns. For few keys, nothing is shuffled."""
+        few = broadcast_if_small(keys)
+        return self.read().join(keys if few is None else few, keys.columns, "left_semi")
 
     def replace(self, rows: DataFrame, **facts: Any) -> None:
         """Make `rows` the whole table."""

@@ -7,7 +7,7 @@ from reelwise.functions.vectors import TIE_DECIMALS
 from reelwise.model import HISTORY_LENGTH, PRODUCTION, FactorModel
 from reelwise.operators.blocks import MovieBlocks
 from reelwise.operators.ranking import flatten_ranked, top_k_per_group
-from reelwise.operators.ratings import latest_ratings, newer_ratings, usable
+from reelwise.operators.ratings import PAIR, merged_ratings, usable
 from reelwise.operators.regression import solve_moments, summed_moments
 from reelwise.operators.scoring import top_lists
 from reelwise.operators.signatures import history_signatures
@@ -35,15 +35,15 @@ class CurrentFavourites(StreamJob):
         self.lists = KeyedTable(spark, f"{folder}/lists", schema, ("user_id",))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(latest_ratings(batch.join(self._movies, "movie_id", "left_semi"))) as incoming:
-            known = self._current.rows_for(incoming.select("user_id").distinct())
-            current = latest_ratings(known.unionByName(incoming)).drop("rated_at")
+        incoming = usable(batch).join(self._movies, "movie_id", "left_semi")
+        known = self._current.rows_for(incoming.select("user_id").distinct())
+        with cached(merged_ratings(incoming, known)) as current:
             order = [F.desc("rating"), "movie_id"]
-            lists = top_k_per_group(current, ["user_id"], order, HISTORY_LENGTH)
+            rated = current.select(*PAIR, "rating")
             run_together(
                 batch.sparkSession,
-                lambda: self.lists.upsert(lists),
-                lambda: self._current.upsert(newer_ratings(incoming, known)),
+                lambda: self.lists.upsert(top_k_per_group(rated, ["user_id"], order, HISTORY_LENGTH)),
+                lambda: self._current.upsert(current.where("changed").drop("changed")),
             )
 
 

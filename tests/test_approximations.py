@@ -136,9 +136,11 @@ def test_segments_are_tight_and_described_by_their_means(spark, sample):
     assert all(row.segment_movies == lists[row.segment] for row in rows)
 
 
-def test_fewer_distinct_users_than_segments(spark, odd, tmp_path):
-    few = FactorModel(odd.model.users.where("user_id BETWEEN 6 AND 16"), odd.model.movies)
-    rows = audiences.build_segments(few, str(tmp_path)).collect()
-    assert len(rows) == 11
+@pytest.mark.parametrize(("last_user", "sizes"), [(6, [1]), (7, [1, 1]), (16, [1, 1, 9])])
+def test_fewer_distinct_users_than_segments(spark, odd, tmp_path, last_user, sizes):
+    few = FactorModel(odd.model.users.where(f"user_id BETWEEN 6 AND {last_user}"), odd.model.movies)
+    centres = audiences.centres_table(spark, str(tmp_path))
+    rows = audiences.build_segments(few, centres).collect()
+    assert len(rows) == sum(sizes)
     assert max(row.distance for row in rows) < 1e-9
-    assert sorted(row.users for row in spark.read.parquet(str(tmp_path)).collect()) == [1, 1, 9]
+    assert sorted(row.users for row in centres.read().collect()) == sizes

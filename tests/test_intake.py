@@ -42,7 +42,7 @@ def test_rating_lines_are_typed_or_quarantined_with_place_and_reason(spark, tmp_
         ],
     )
     assert_same_rows(
-        spark.read.parquet(quarantine),
+        spark.read.parquet(quarantine).drop("rejected_at"),
         [(f"file:{path}", n, *bad) for n, bad in enumerate(BAD_RATING_LINES.items(), 2)],
     )
 
