@@ -156,7 +156,8 @@ def sql(spark: SparkSession, args: Args) -> None:
 @command("inbox", "output", "--every")
 def ingest(spark: SparkSession, args: Args) -> None:
     """Append newly delivered rating files to a typed table."""
-    RatingIngest(spark, args.output).start(watch_inbox(spark, args.inbox), args.every).awaitTermination()
+    job = RatingIngest(spark, args.output)
+    job.start(watch_inbox(spark, args.inbox), args.every).awaitTermination()
 
 
 @command("tables", "inbox", "output", "--every", *TRAINING)

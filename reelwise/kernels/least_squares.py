@@ -64,7 +64,7 @@ def solve(moments: np.ndarray, rank: int, reg: float) -> np.ndarray:
 
 
 def fit_terms(moments: np.ndarray, solved: np.ndarray, reg: float) -> tuple[np.ndarray, np.ndarray]:
-    """Per solved vector: how much it takes off the sum of squared ratings, and its ratings' penalty.
+    """Per solved vector: what it takes off the sum of squared ratings, and its ratings' penalty.
 
     The penalty covers both sides, since the trace of the squares sums the other side's lengths.
     """

@@ -48,9 +48,9 @@ def partition_keys(
     """Keys of which any two sets with Jaccard similarity `threshold` or more share at least one.
 
     Such sets differ in at most d = smaller size * (1 - threshold) / threshold ids. With all ids
-    hashed into more than d parts, the two agree entirely on all but d parts (Deng et al., 2015), and
-    the rarest of those is among the d + 1 rarest of either. So only these need keys. `rarity` gives
-    each id an integer weight; it affects how full the buckets get, never which pairs are found.
+    hashed into more than d parts, the two agree entirely on all but d parts (Deng et al., 2015),
+    and the rarest of those is among the d + 1 rarest of either. So only these need keys. `rarity`
+    gives each id an integer weight; it affects how full buckets get, never which pairs are found.
 
     The number of parts goes by the smaller set's size class, so a set takes part in each class
     that a smaller partner of it could be in.

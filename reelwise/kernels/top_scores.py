@@ -10,6 +10,8 @@ import numpy as np
 
 # Scores computed at a time; 2 MB of them stay in a core's cache.
 CHUNK_SCORES = 2**18
+# How many of the longest targets every query is tried against.
+FIRST_SHELF = 400
 # A safe bound on a matrix product's error, relative to the two vectors' lengths.
 PRODUCT_ERROR = 1e-12
 
@@ -49,8 +51,41 @@ def best_targets(
 
     Ties go to the earlier target. `barred` holds (query, target) positions that may not be chosen.
     With `decimals`, scores are compared rounded and still returned in full.
+
+    A score is at most the product of the two lengths (Teflioudi et al., 2015). So the longest
+    targets are tried first, and a query moves on only while a shorter one could make its list.
     """
-    slack = _product_errors(queries, targets) + (0 if decimals is None else 10.0**-decimals)
+    lengths, query_lengths = np.linalg.norm(targets, axis=1), np.linalg.norm(queries, axis=1)
+    longest_first = np.argsort(-lengths)
+    slack = _slack(queries, targets, decimals)
+    width = FIRST_SHELF if lengths.max() > 1.1 * np.median(lengths) else len(targets)
+    waiting, found = np.arange(len(queries)), []
+    while len(waiting):
+        shelf = np.sort(longest_first[:width])
+        off_limits = barred and _among(barred, waiting, shelf)
+        rows, columns, scores = _try_all(queries[waiting], targets[shelf], k, off_limits, decimals)
+        settled = np.ones(len(waiting), bool)
+        if width < len(targets):
+            rest_at_most = query_lengths[waiting] * lengths[longest_first[width]] + slack[waiting]
+            settled = np.bincount(rows, scores > rest_at_most[rows], len(waiting)) == k
+        final = settled[rows]
+        found.append((waiting[rows[final]], shelf[columns[final]], scores[final]))
+        waiting, width = waiting[~settled], 4 * width
+    rows, columns, scores = map(np.concatenate, zip(*found))
+    by_query = np.argsort(rows, kind="stable")
+    return rows[by_query], columns[by_query], scores[by_query]
+
+
+def _among(pairs: Pairs, rows: np.ndarray, columns: np.ndarray) -> Pairs:
+    """The pairs within the sorted `rows` and `columns`, renumbered to positions in those."""
+    inside = np.isin(pairs[0], rows) & np.isin(pairs[1], columns)
+    return np.searchsorted(rows, pairs[0][inside]), np.searchsorted(columns, pairs[1][inside])
+
+
+def _try_all(
+    queries: np.ndarray, targets: np.ndarray, k: int, barred: Pairs | None, decimals: int | None
+) -> ScoredPairs:
+    slack = _slack(queries, targets, decimals)
     indifferent = ~queries.any(axis=1)
     barred_cells = np.sort(barred[0] * len(targets) + barred[1]) if barred else np.empty(0, int)
     found = []
@@ -70,7 +105,7 @@ def best_targets(
 
 def count_from(queries: np.ndarray, targets: np.ndarray, threshold: float) -> np.ndarray:
     """For each query, the exact number of targets that score `threshold` or more."""
-    slack = _product_errors(queries, targets)[:, None]
+    slack = _slack(queries, targets)[:, None]
     counts = np.zeros(len(queries), np.int64)
     for span, rough in score_chunks(queries, targets):
         above = rough > threshold + slack[span]
@@ -81,8 +116,10 @@ def count_from(queries: np.ndarray, targets: np.ndarray, threshold: float) -> np
     return counts
 
 
-def _product_errors(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    return PRODUCT_ERROR * np.linalg.norm(queries, axis=1) * np.linalg.norm(targets, axis=1).max()
+def _slack(queries: np.ndarray, targets: np.ndarray, decimals: int | None = None) -> np.ndarray:
+    """Per query, how far apart two scores must be for their order to be beyond doubt."""
+    largest = np.linalg.norm(queries, axis=1) * np.linalg.norm(targets, axis=1).max()
+    return PRODUCT_ERROR * largest + (0 if decimals is None else 10.0**-decimals)
 
 
 def shortlist(rough: np.ndarray, k: int, slack: np.ndarray | float) -> Pairs:

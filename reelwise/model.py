@@ -25,8 +25,10 @@ class Settings:
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if self.rank < 1 or self.iterations < 1 or self.reg <= 0 or self.gravity < 0:
-            raise ValueError(f"rank, iterations and reg must be positive, gravity 0 or more: {self}")
+        if min(self.rank, self.iterations, self.reg) <= 0:
+            raise ValueError(f"rank, iterations and reg must be positive: {self}")
+        if self.gravity < 0:
+            raise ValueError(f"gravity must not be negative: {self}")
 
 
 PRODUCTION = Settings()

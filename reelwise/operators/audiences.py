@@ -32,16 +32,17 @@ def top_users(users: DataFrame, blocks: MovieBlocks, k: int = LIST_LENGTH) -> Da
 
     def keenest(batches: Batches, block: pa.Table) -> Batches:
         movie_ids, movies = block["movie_id"].to_numpy(), to_matrix(block["features"])
-        best = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        rows, user_ids, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
         for batch in (unsorted.sort_by("user_id") for unsorted in batches):
             barred = barred_pairs(batch, movie_ids)
-            vectors = to_matrix(batch["features"])
-            rows, columns, scores = best_targets(movies, vectors, k, barred and barred[::-1])
-            found = (rows, batch["user_id"].to_numpy()[columns], scores)
-            rows, user_ids, scores = map(np.concatenate, zip(best, found))
+            new_rows, columns, new_scores = best_targets(
+                movies, to_matrix(batch["features"]), k, barred and barred[::-1]
+            )
+            rows, scores = np.append(rows, new_rows), np.append(scores, new_scores)
+            user_ids = np.append(user_ids, batch["user_id"].to_numpy()[columns])
             keep = first_per_group(rows, k, -scores, user_ids)
-            best = (rows[keep], user_ids[keep], scores[keep])
-        yield pa.record_batch({"movie_id": movie_ids[best[0]], "user_id": best[1], "score": best[2]})
+            rows, user_ids, scores = rows[keep], user_ids[keep], scores[keep]
+        yield pa.record_batch({"movie_id": movie_ids[rows], "user_id": user_ids, "score": scores})
 
     schema = "movie_id long, user_id long, score double"
     per_task = blocks.meet(spread(users, "user_id"), "user_id", keenest, schema)
@@ -97,8 +98,9 @@ def new_audiences(
         .groupBy("movie_id")
         .agg(in_rank_order("user_id").alias("best"))
     )
+    interested = interested_users(model.user_vectors, blocks, threshold)
     return (
-        model.movies.join(interested_users(model.user_vectors, blocks, threshold), "movie_id", "left")
+        model.movies.join(interested, "movie_id", "left")
         .join(won, "movie_id", "left")
         .join(best, "movie_id", "left")
         .select(
@@ -126,15 +128,17 @@ def score_quantiles(
     stride = max(1, int(0.8 * rank_error * user_count / (runs + 0.5)))
 
     def thin_out(batches: Batches, block: pa.Table) -> Batches:
-        movie_ids, movies = block["movie_id"].to_numpy(), to_matrix(block["features"])
         for run in regroup(batches, 2 * RUN_USERS):
-            chunks = score_chunks(movies, to_matrix(run["features"]))
-            kept = ((span, np.sort(scores)[:, stride // 2 :: stride]) for span, scores in chunks)
-            parts = ({"movie_id": movie_ids[span], "kept": from_matrix(rows)} for span, rows in kept)
-            yield from regroup(map(pa.record_batch, parts), 1000)
+            vectors = to_matrix(run["features"])
+            for movies in block.combine_chunks().to_batches(1_000):
+                chunks = score_chunks(to_matrix(movies["features"]), vectors)
+                kept = [np.sort(scores)[:, stride // 2 :: stride].copy() for _, scores in chunks]
+                columns = [movies["movie_id"], from_matrix(np.vstack(kept))]
+                yield pa.record_batch(columns, ["movie_id", "kept"])
 
     users = model.user_vectors.repartition(runs, "user_id")
-    thinned = blocks.meet(users, "user_id", thin_out, "movie_id long, kept array<double>", RUN_USERS)
+    schema = "movie_id long, kept array<double>"
+    thinned = blocks.meet(users, "user_id", thin_out, schema, tile_rows=RUN_USERS)
     sketch = F.percentile_approx("score", list(quantiles.values()), int(10 / rank_error))
     return (
         thinned.select("movie_id", F.explode("kept").alias("score"))

@@ -31,10 +31,10 @@ def fit_offsets(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) ->
     try:
         overall = cells.agg(F.sum(weight * mean) / F.sum(weight)).first()[0] or 0.0
         same_user = Window.partitionBy("user_id")
-        movie_bias = F.sum(weight * (mean - overall - F.col("user_bias"))) / (F.sum(weight) + damping)
-        user_bias = F.sum(weight * (mean - overall - F.col("movie_bias"))).over(same_user) / (
-            F.sum(weight).over(same_user) + damping
-        )
+        left_for_movie = F.sum(weight * (mean - overall - F.col("user_bias")))
+        left_for_user = F.sum(weight * (mean - overall - F.col("movie_bias"))).over(same_user)
+        movie_bias = left_for_movie / (F.sum(weight) + damping)
+        user_bias = left_for_user / (F.sum(weight).over(same_user) + damping)
         fitted = cells.withColumns({"user_bias": F.lit(0.0), "movie_bias": F.lit(0.0)})
         for _ in range(sweeps):
             movies = fitted.groupBy("movie_id").agg(movie_bias.alias("movie_bias"))

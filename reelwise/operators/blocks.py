@@ -87,12 +87,10 @@ class MovieBlocks:
                 return arrow_schema.empty_table()
             return pa.Table.from_batches(results).cast(arrow_schema)
 
-        tiled = rows.select(
-            "*", _part(key, tiles).alias("tile_no"), _every_part(self.count).alias("block_no")
-        )
-        blocked = self.movies.select(
-            "*", _every_part(tiles).alias("tile_no"), _part("movie_id", self.count).alias("block_no")
-        )
+        tiled = rows.withColumn("tile_no", _part(key, tiles))
+        tiled = tiled.withColumn("block_no", _every_part(self.count))
+        blocked = self.movies.withColumn("block_no", _part("movie_id", self.count))
+        blocked = blocked.withColumn("tile_no", _every_part(tiles))
         meetings = tiled.groupBy(*place).cogroup(blocked.groupBy(*place))
         return meetings.applyInArrow(with_one_block, schema)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import TIE_DECIMALS
-from reelwise.kernels.arrays import Batches, locate, owners_of, regroup, spans, to_ragged
+from reelwise.kernels.arrays import Batches, locate, owners_of, regroup, spans, starts_of, to_ragged
 from reelwise.kernels.top_scores import CHUNK_SCORES, first_per_group, shortlist
 from reelwise.model import LIST_LENGTH
 from reelwise.operators.blocks import MovieBlocks
@@ -19,7 +19,7 @@ from reelwise.sources.scratch import materialize
 
 def co_watched(ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For every movie, the `k` whose audiences have the highest Jaccard similarity to its own."""
-    closest = top_overlaps(materialize(watch_histories(ratings)), k)
+    closest = _most_co_watched(materialize(watch_histories(ratings)), k)
     return closest.withColumnRenamed("shared", "shared_users")
 
 
@@ -37,7 +37,7 @@ def recommend_co_watched(
 
     histories = materialize(watch_histories(ratings))
     lenders = F.collect_list(F.struct("lender_id", "jaccard")).alias("lenders")
-    links = top_overlaps(histories, neighbours).withColumnRenamed("movie_id", "lender_id")
+    links = _most_co_watched(histories, neighbours).withColumnRenamed("movie_id", "lender_id")
     blocks = MovieBlocks(links.groupBy(F.col("other_id").alias("movie_id")).agg(lenders))
     users = histories.withColumnRenamed("movies", "barred")
     lists = blocks.meet(users, "user_id", choose, f"user_id long, {BEST_COLUMN}")
@@ -46,11 +46,16 @@ def recommend_co_watched(
     return flatten_ranked(lists, "best").withColumnRenamed("score", "weight")
 
 
+def _most_co_watched(histories: DataFrame, k: int) -> DataFrame:
+    return top_overlaps(histories.selectExpr("movies AS sources", "movies AS targets"), k)
+
+
 def _heaviest_candidates(batches: Batches, block: pa.Table, k: int) -> Batches:
+    """Each user's `best` among the block's movies. A user's history comes as `barred`."""
     movie_ids, lists = block["movie_id"].to_numpy(), block["lenders"].combine_chunks()
     lender_ids, jaccards = (field.to_numpy() for field in lists.flatten().flatten())
-    by_lender = np.argsort(lender_ids)
-    lenders, starts, counts = np.unique(lender_ids[by_lender], return_index=True, return_counts=True)
+    lenders, counts = np.unique(lender_ids, return_counts=True)
+    by_lender, starts = np.argsort(lender_ids), starts_of(counts)
     borrowers, loans = owners_of(lists.value_lengths().to_numpy())[by_lender], jaccards[by_lender]
     step = max(CHUNK_SCORES // len(movie_ids), 1)
     for users in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):

@@ -27,6 +27,7 @@ from reelwise.operators.history_search import (
 )
 from reelwise.operators.joins import SaltedRows, join_lookup
 from reelwise.operators.ranking import top_k_per_group
+from reelwise.session import shuffle_tasks
 from reelwise.sources.scratch import materialize
 
 PIVOTS_PER_BUCKET = 4
@@ -77,8 +78,9 @@ def _crowd_members(filed: SaltedRows, histories: DataFrame, threshold: Fraction)
     crowded = filed.rows.join(filed.hot_keys, "bucket").select("bucket", "history_id")
     pivots = top_k_per_group(crowded, ["bucket"], [F.xxhash64("history_id")], PIVOTS_PER_BUCKET)
     tried = join_lookup(crowded, pivots.withColumnRenamed(*ENDS), ["bucket"])
-    roots = connected_components(verified(distinct_pairs(tried), histories, threshold).select(*ENDS))
-    return roots.union(roots.select("root").distinct().select("root", "root")).toDF(ENDS[0], "crowd")
+    links = verified(distinct_pairs(tried), histories, threshold)
+    followers = connected_components(links.select(*ENDS)).toDF("history_id", "crowd")
+    return followers.union(followers.selectExpr("crowd AS history_id", "crowd").distinct())
 
 
 def _closest_within_crowds(members: DataFrame, histories: DataFrame, k: int) -> DataFrame:
@@ -94,17 +96,18 @@ def _closest_within_crowds(members: DataFrame, histories: DataFrame, k: int) ->
     sized = join_lookup(members, sizes, ["crowd"]).join(histories, "history_id")
     own_part = F.pmod(F.xxhash64("history_id"), "parts")
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left, right = (
         sized.select("history_id", "movies", "crowd", across, down)
         .toDF("history_id", "movies", "crowd", "across", "down")
-        .repartition(tasks, "crowd", "across", "down")
+        .repartition(shuffle_tasks(members.sparkSession), "crowd", "across", "down")
         .groupBy("crowd", "across", "down")
         for across, down in ((own_part, every_part), (every_part, own_part))
     )
     schema = "history_id long, other_history_id long, jaccard double"
-    found = left.cogroup(right).applyInArrow(closest, schema).where("history_id != other_history_id")
-    return distinct_pairs(top_k_per_group(found, [ENDS[0]], [F.desc("jaccard"), ENDS[1]], k))
+    found = left.cogroup(right).applyInArrow(closest, schema)
+    others = found.where("history_id != other_history_id")
+    order = [F.desc("jaccard"), "other_history_id"]
+    return distinct_pairs(top_k_per_group(others, ["history_id"], order, k))
 
 
 def _highest_jaccards(

@@ -11,7 +11,7 @@ are shuffled. With too many movies to broadcast, both sides are fitted through j
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
 
@@ -94,9 +94,9 @@ class RatingMatrix:
 
     def _iterate_in_place(self, start: DataFrame, settings: Settings) -> Iterator[Iteration]:
         def model(fixed: Broadcast, solved: pa.Table) -> FactorModel:
-            movies = solved.select(["movie_id", "rating_rows", "features"])
+            movies = self._spark.createDataFrame(solved.drop_columns(["explained", "penalty"]))
             users = solve_users(self._cells, fixed, settings)
-            return FactorModel(users, self._spark.createDataFrame(movies).coalesce(1), settings.rank)
+            return FactorModel(users, movies.coalesce(1), settings.rank)
 
         # These tables have a row per movie, and the movies were counted against the limit above.
         table = start.toArrow()
@@ -139,10 +139,7 @@ def factorize_watching(
     """
     extra = confidence - 1
     targets = watched_pairs(ratings).withColumn("rating", F.lit(confidence / extra))
-    return factorize(
-        targets,
-        Settings(settings.rank, settings.iterations, settings.reg / extra, 1 / extra, settings.seed),
-    )
+    return factorize(targets, replace(settings, reg=settings.reg / extra, gravity=1 / extra))
 
 
 def _column_sums(table: pa.Table, *names: str) -> list[float]:

@@ -76,18 +76,17 @@ def exact_keys(histories: DataFrame, threshold: Fraction) -> KeyMaker:
 
 def postings(histories: DataFrame, make_keys: KeyMaker) -> DataFrame:
     """One short row for each bucket of each history: (bucket, history_id, size, sketch_*)."""
+    names = ["bucket", "history_id", "size", *SKETCH]
 
     def file_away(batches: Batches) -> Batches:
         for batch in filter(len, batches):
             movies, sizes = to_ragged(batch["movies"])
             rows, buckets = make_keys(movies, sizes)
             sketches = parity_sketches(movies, sizes, len(SKETCH))
-            yield pa.record_batch(
-                [buckets, batch["history_id"].take(rows), sizes[rows], *(s[rows] for s in sketches)],
-                ["bucket", "history_id", "size", *SKETCH],
-            )
+            facts = (batch["history_id"].to_numpy(), sizes, *sketches)
+            yield pa.record_batch([buckets, *(fact[rows] for fact in facts)], names)
 
-    schema = ", ".join(f"{name} long" for name in ("bucket", "history_id", "size", *SKETCH))
+    schema = ", ".join(f"{name} long" for name in names)
     return histories.select("history_id", "movies").mapInArrow(file_away, schema)
 
 
@@ -130,7 +129,7 @@ def verified(pairs: DataFrame, histories: DataFrame, threshold: Fraction) -> Dat
     return (
         pairs.join(histories.hint("merge"), "history_id")
         .join(as_other(histories).hint("merge"), "other_history_id")
-        .withColumn("shared_movies", F.size(F.array_intersect("movies", "other_movies")).cast("long"))
+        .withColumn("shared_movies", F.expr("bigint(size(array_intersect(movies, other_movies)))"))
         .withColumn("both_sizes", F.size("movies") + F.size("other_movies"))
         .where(shared * threshold.denominator >= either * threshold.numerator)
         .withColumn("jaccard", shared / either)

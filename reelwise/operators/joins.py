@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.session import BROADCAST_BYTES, BROADCAST_ROWS, JOIN_SLICE_ROWS, Limit
+from reelwise.session import BROADCAST_BYTES, BROADCAST_ROWS, JOIN_SLICE_ROWS, Limit, shuffle_tasks
 from reelwise.sources.scratch import materialize
 
 # Hot keys are sized from a sample that holds about this many rows of each slice.
@@ -90,7 +90,7 @@ class SaltedRows:
         """An inner, left, semi or anti join of the rows with `others`."""
         if self.hot_keys is None:
             return self.rows.join(others.hint("merge"), self.on, how)
-        tasks = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(self.rows.sparkSession)
         slices = F.coalesce("slices", F.lit(1))
         # A null key matches nothing, so its rows may go anywhere.
         keyless = reduce(or_, (F.col(name).isNull() for name in self.on))

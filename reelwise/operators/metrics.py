@@ -80,8 +80,10 @@ def error_by_movie(ratings: DataFrame, model: FactorModel) -> DataFrame:
     )
 
 
-def list_quality(ratings: DataFrame, model: FactorModel, cut: int, k: int = LIST_LENGTH) -> DataFrame:
-    """Per user, hits, recall and NDCG of the `k` best movies that were unseen at epoch second `cut`.
+def list_quality(
+    ratings: DataFrame, model: FactorModel, cut: int, k: int = LIST_LENGTH
+) -> DataFrame:
+    """Per user, hits, recall and NDCG of the `k` best movies unseen at the epoch second `cut`.
 
     A movie is relevant if the user first rated it from the cut on and liked it.
     """

@@ -1,11 +1,11 @@
 """Movies compared by the sets they have: their audiences, or their tags.
 
-Counting what two movies share is a sparse matrix product. A self-join would emit every pair of
-movies in every history. Here each task multiplies its own histories and emits one packed stripe of
-counts per movie (Lin and Dyer, 2010), so neither a long history nor a hit makes a hot key.
+A *basket* holds the movies of one user or tag, and two movies overlap by the baskets that hold
+both. A self-join would emit every pair in every basket. Here each task counts within its own
+baskets and emits one packed stripe of counts per movie (Lin and Dyer, 2010). So a hit is no hot
+key, and a very long basket is shared out between tasks beforehand.
 """
 
-from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -17,35 +17,29 @@ from reelwise.kernels.arrays import Batches, locate, owners_of, regroup, spans,
 from reelwise.model import LIST_LENGTH
 from reelwise.operators.blocks import MovieBlocks
 from reelwise.operators.ranking import top_k_per_group
+from reelwise.session import shuffle_tasks
 
-# Baskets multiplied at a time, and stripes handed to Spark at a time.
-RUN_BASKETS = 500_000
+# Baskets counted at a time, and stripes handed to Spark at a time.
+RUN_BASKETS = 200_000
 BATCH_STRIPES = 200
+# A basket with more pairs than this is cut into pieces.
+PIECE_PAIRS = 10_000_000
 
 
-def top_overlaps(
-    baskets: DataFrame,
-    k: int = LIST_LENGTH,
-    sources: DataFrame | None = None,
-    targets: DataFrame | None = None,
-) -> DataFrame:
+def top_overlaps(baskets: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each movie's `k` others by Jaccard similarity: (movie_id, rank, other_id, shared, jaccard).
 
-    A basket is a row with distinct `movies`, such as one user's; a movie's set is its baskets.
-    They are read twice, so they should be materialized. `sources` and `targets` optionally name
-    the movie_ids to keep on either side.
+    A basket lists its movies that need neighbours as `sources`, and those that can be one as
+    `targets`. The baskets are read several times, so they should be materialized.
     """
-    baskets = baskets.select("movies")
-    sizes = baskets.select(F.explode("movies").alias("movie_id")).groupBy("movie_id").count()
-    stripes = baskets.mapInArrow(_stripes, "movie_id long, size long, others binary, shared binary")
-    if sources is not None:
-        stripes = stripes.join(sources, "movie_id", "left_semi")
-    if targets is not None:
-        sizes = sizes.join(targets, "movie_id", "left_semi")
 
     def closest(batches: Batches, block: pa.Table) -> Batches:
         yield from regroup(_closest_per_movie(batches, block, k), 10_000)
 
+    sizes = baskets.select(F.explode("targets").alias("movie_id")).groupBy("movie_id").count()
+    stripes = _in_even_pieces(baskets).mapInArrow(
+        _stripes, "movie_id long, size long, others binary, shared binary"
+    )
     best = MovieBlocks(sizes).meet(
         stripes.repartition("movie_id").sortWithinPartitions("movie_id"),
         "movie_id",
@@ -56,28 +50,40 @@ def top_overlaps(
     return top_k_per_group(best, ["movie_id"], [F.desc("jaccard"), "other_id"], k)
 
 
+def _in_even_pieces(baskets: DataFrame) -> DataFrame:
+    """Deal the sources of each long basket out to several tasks; the others stay in place."""
+    step = F.ceil(PIECE_PAIRS / (F.size("targets") + 1)).cast("int")
+    is_long = F.size("sources") > step
+    pieces = (
+        baskets.where(is_long)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("sources"), step)))
+        .select(F.slice("sources", "first", step).alias("sources"), "targets")
+        .repartition(shuffle_tasks(baskets.sparkSession), "sources")
+    )
+    return baskets.where(~is_long).select("sources", "targets").union(pieces)
+
+
 def _stripes(batches: Batches) -> Batches:
-    """Per run of baskets and movie: its baskets, the movies in them and how often each occurs."""
+    """Per run of baskets and source: its baskets, their targets, and how often each occurs."""
     for run in regroup(batches, RUN_BASKETS):
-        entries, lengths = to_ragged(run["movies"])
-        movie_ids, codes, sizes = np.unique(entries, return_inverse=True, return_counts=True)
-        codes = codes.astype(np.min_scalar_type(len(movie_ids)))
-        starts = starts_of(lengths)
-        holders = np.split(owners_of(lengths)[np.argsort(codes, kind="stable")], np.cumsum(sizes))
+        sources, source_lengths = to_ragged(run["sources"])
+        targets, lengths = to_ragged(run["targets"])
+        movie_ids, sizes = np.unique(sources, return_counts=True)
+        holders = np.split(owners_of(source_lengths)[np.argsort(sources)], starts_of(sizes)[1:])
+        other_ids, codes = np.unique(targets, return_inverse=True)
+        codes, starts = codes.astype(np.min_scalar_type(len(other_ids))), starts_of(lengths)
         for first in range(0, len(movie_ids), BATCH_STRIPES):
-            span = slice(first, min(first + BATCH_STRIPES, len(movie_ids)))
-            others, shared = [], []
+            span = slice(first, first + BATCH_STRIPES)
+            stripes = {"movie_id": movie_ids[span], "size": sizes[span], "others": [], "shared": []}
             for held in holders[span]:
                 counts = np.bincount(codes.take(spans(starts[held], lengths[held])))
                 met = np.flatnonzero(counts)
-                others.append(movie_ids[met].tobytes())
-                shared.append(counts[met].astype(np.int32).tobytes())
-            yield pa.record_batch(
-                {"movie_id": movie_ids[span], "size": sizes[span], "others": others, "shared": shared}
-            )
+                stripes["others"].append(other_ids[met].tobytes())
+                stripes["shared"].append(counts[met].astype(np.int32).tobytes())
+            yield pa.record_batch(stripes)
 
 
-def _closest_per_movie(batches: Batches, block: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+def _closest_per_movie(batches: Batches, block: pa.Table, k: int) -> Batches:
     """Add up each movie's stripes, one at a time, and keep its `k` closest movies in the block."""
     other_ids, other_sizes = block["movie_id"].to_numpy(), block["count"].to_numpy()
     rows = (row for batch in batches for row in batch.sort_by("movie_id").to_pylist())

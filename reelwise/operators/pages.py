@@ -25,13 +25,10 @@ def best_rated(ratings: DataFrame, movies: DataFrame, n: int = HISTORY_LENGTH) -
 
 def page_sections(recommendations: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Both lists as rows of (user_id, section, rank, movie_id, title, rating)."""
-    recommended = with_titles(recommendations, movies).withColumn("rating", F.lit(None).cast("double"))
-
-    def section(name: str, rows: DataFrame) -> DataFrame:
-        label = F.lit(name).alias("section")
-        return rows.select("user_id", label, "rank", "movie_id", "title", "rating")
-
-    return section("recommended", recommended).union(section("history", best_rated(ratings, movies)))
+    recommended = with_titles(recommendations, movies).withColumn("section", F.lit("recommended"))
+    history = best_rated(ratings, movies).withColumn("section", F.lit("history"))
+    both = recommended.unionByName(history, allowMissingColumns=True)
+    return both.select("user_id", "section", "rank", "movie_id", "title", "rating")
 
 
 def dashboards(recommendations: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -40,7 +37,8 @@ def dashboards(recommendations: DataFrame, ratings: DataFrame, movies: DataFrame
     def entries(section: str, *fields: str) -> Column:
         # A repeated catalogue id repeats a rank; its titles then go in order, a missing one last.
         ties = (F.isnull("title"), "title")
-        return in_rank_order(F.struct(*fields), ties, where=F.col("section") == section).alias(section)
+        in_section = F.col("section") == section
+        return in_rank_order(F.struct(*fields), ties, where=in_section).alias(section)
 
     return (
         page_sections(recommendations, ratings, movies)

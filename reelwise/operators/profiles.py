@@ -38,9 +38,8 @@ def movie_profiles(ratings: DataFrame) -> DataFrame:
     """
     histogram = latest_ratings(ratings).groupBy("movie_id", "rating").agg(F.count("*").alias("n"))
     same_movie = Window.partitionBy("movie_id")
-    counted = histogram.withColumns(
-        {"up_to": F.sum("n").over(same_movie.orderBy("rating")), "total": F.sum("n").over(same_movie)}
-    )
+    up_to = F.sum("n").over(same_movie.orderBy("rating"))
+    counted = histogram.withColumns({"up_to": up_to, "total": F.sum("n").over(same_movie)})
     in_the_middle = F.expr("2 * up_to >= total AND 2 * (up_to - n) <= total")
     raters = F.sum("n")
     return counted.groupBy("movie_id").agg(
@@ -65,7 +64,8 @@ def store_quality(ratings: DataFrame) -> DataFrame:
         F.count_if(F.col("rated_at").isNull()).alias("no_time_rows"),
         F.count_if(is_late(F.col("loaded_on"), F.col("rated_at"), 1)).alias("late_rows"),
     )
-    originals = ratings.groupBy(*PAIR, "rating", "rated_at").agg(F.min("loaded_on").alias("loaded_on"))
+    copies = ratings.groupBy(*PAIR, "rating", "rated_at")
+    originals = copies.agg(F.min("loaded_on").alias("loaded_on"))
     repeats = F.col("total_rows") - F.zeroifnull("count")
     with_originals = days.join(originals.groupBy("loaded_on").count(), "loaded_on", "left")
     return with_originals.select(*days.columns, repeats.alias("repeated_rows"))
@@ -79,8 +79,9 @@ def catalogue_gaps(ratings: DataFrame, movies: DataFrame, modelled: DataFrame) -
         .groupBy("movie_id")
         .agg(F.count("*").alias("rating_rows"), F.count_distinct("user_id").alias("raters"))
     )
+    with_vector = modelled.select("movie_id", F.lit(True).alias("has_vector"))
     return (
-        listed.join(modelled.select("movie_id", F.lit(True).alias("has_vector")), "movie_id", "full")
+        listed.join(with_vector, "movie_id", "full")
         .join(rated, "movie_id", "full")
         .fillna({"catalogue_rows": 0, "has_vector": False, "rating_rows": 0, "raters": 0})
         .where("catalogue_rows != 1 OR NOT has_vector")

@@ -54,7 +54,8 @@ def with_running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Col
     row per range goes through the step that works out where each range starts.
     """
     # The checkpoint fixes the ranges, whose borders Spark draws from a sample.
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    ranges = materialize(ranges)
     sums = ranges.groupBy("range").agg(*(F.sum(a).alias(name) for name, a in amounts.items()))
     all_ranges = Window.partitionBy()
     starts = sums.select(

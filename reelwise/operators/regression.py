@@ -4,6 +4,7 @@ Spark sums each regression's moments in an ordinary aggregate, partly before the
 or movie with a third of all ratings reaches the solver as one short row like any other.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from reelwise.kernels.arrays import Batches, from_matrix, to_matrix
 from reelwise.kernels.least_squares import fit_terms, solve
 from reelwise.model import PRODUCTION, FactorModel
 from reelwise.operators.ratings import matrix_cells
+from reelwise.session import run_together
 from reelwise.sources.scratch import materialize
 
 SOLVED_COLUMNS = "rating_rows long, features array<double>, explained double, penalty double"
@@ -33,7 +35,9 @@ def summed_moments(rank: int) -> Column:
     return F.expr(f"array({', '.join(sums)})").alias("moments")
 
 
-def solved_batch(key: str, ids: pa.Array, moments, rank: int, reg: float) -> pa.RecordBatch:
+def solved_batch(
+    key: str, ids: pa.Array, moments: np.ndarray, rank: int, reg: float
+) -> pa.RecordBatch:
     """The ids with `SOLVED_COLUMNS`, from a matrix that has one row of moments for each."""
     vectors = solve(moments, rank, reg)
     explained, penalty = fit_terms(moments, vectors, reg)
@@ -72,7 +76,9 @@ def fit_side(
     return solved.select(key, "rating_rows", "features")
 
 
-def fit_newcomers(ratings: DataFrame, model: FactorModel, reg: float = PRODUCTION.reg) -> FactorModel:
+def fit_newcomers(
+    ratings: DataFrame, model: FactorModel, reg: float = PRODUCTION.reg
+) -> FactorModel:
     """Vectors for the users and movies that `model` lacks, each fitted against saved ones only."""
     cells = matrix_cells(ratings)
 
@@ -80,8 +86,9 @@ def fit_newcomers(ratings: DataFrame, model: FactorModel, reg: float = PRODUCTIO
         unknown = cells.join(known.select(key), key, "left_anti")
         return materialize(fit_side(unknown, key, fixed, model.rank, reg))
 
-    return FactorModel(
-        newcomers("user_id", model.users, model.movies),
-        newcomers("movie_id", model.movies, model.users),
-        model.rank,
+    users, movies = run_together(
+        ratings.sparkSession,
+        lambda: newcomers("user_id", model.users, model.movies),
+        lambda: newcomers("movie_id", model.movies, model.users),
     )
+    return FactorModel(users, movies, model.rank)

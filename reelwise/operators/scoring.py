@@ -102,7 +102,8 @@ def top_lists(
     def choose(batches: Batches, block: pa.Table) -> Batches:
         movie_ids, movies = block["movie_id"].to_numpy(), vectors(block)
         for batch in batches:
-            found = best_targets(vectors(batch), movies, k, barred_pairs(batch, movie_ids), decimals)
+            barred = barred_pairs(batch, movie_ids)
+            found = best_targets(vectors(batch), movies, k, barred, decimals)
             yield batch.select(keep).append_column("best", best_lists(found, movie_ids, len(batch)))
 
     schema = f"{queries.select(*keep).schema.toNullable().toDDL()}, {BEST_COLUMN}"

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import has_ids
@@ -13,16 +13,18 @@ SIGNATURE_SEED = 42
 SIGNATURE_LENGTH = 64
 
 
+def _movie_hash(h: Column) -> Column:
+    digest = F.md5(F.concat_ws(":", F.lit(SIGNATURE_SEED), h, "movie_id"))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
+
+
 def history_signatures(ratings: DataFrame) -> DataFrame:
     """Per user, the `signature`: each hash's minimum over the movies they have seen.
 
     Every distinct movie is hashed once, however many rows name it.
     """
     watched = ratings.where(has_ids()).select("user_id", "movie_id")
-    digest = f"md5(concat_ws(':', '{SIGNATURE_SEED}', string(h), string(movie_id)))"
-    hashes = F.expr(
-        f"transform(sequence(0, {SIGNATURE_LENGTH - 1}), h -> bigint(conv(left({digest}, 8), 16, 10)))"
-    )
+    hashes = F.transform(F.sequence(F.lit(0), F.lit(SIGNATURE_LENGTH - 1)), _movie_hash)
     movies = watched.select("movie_id").distinct().withColumn("hashes", hashes)
     minima = ", ".join(f"min(hashes[{h}])" for h in range(SIGNATURE_LENGTH))
     return (
@@ -39,9 +41,10 @@ def band_costs(signatures: DataFrame, widths: Sequence[int] = (2, 4, 8)) -> Data
         for width in widths
         for band in range(SIGNATURE_LENGTH // width)
     )
+    bucket = F.expr("slice(signature, band * band_width + 1, band_width)")
     return (
         signatures.selectExpr("signature", f"inline(array({bands}))")
-        .groupBy("band_width", "band", F.expr("slice(signature, band * band_width + 1, band_width)"))
+        .groupBy("band_width", "band", bucket)
         .agg(F.count("*").alias("users"))
         .groupBy("band_width", "band")
         .agg(

@@ -18,14 +18,21 @@ def normalised(tags: DataFrame) -> DataFrame:
 
 def top_tags(tags: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Each movie's `k` tags with the most distinct `taggers`, ties in code point order."""
-    counts = normalised(tags).distinct().groupBy("movie_id", "tag").agg(F.count("*").alias("taggers"))
+    given = normalised(tags).groupBy("movie_id", "tag")
+    counts = given.agg(F.count_distinct("user_id").alias("taggers"))
     return top_k_per_group(counts, ["movie_id"], [F.desc("taggers"), "tag"], k)
 
 
 def tag_matches(tags: DataFrame, modelled: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """For each tagged movie outside `modelled`, the `k` movies in it with the most alike tags."""
-    movies = F.collect_set("movie_id").alias("movies")
-    baskets = materialize(normalised(tags).groupBy("tag").agg(movies))
-    known, tagged = modelled.select("movie_id"), baskets.select(F.explode("movies").alias("movie_id"))
-    unknown = tagged.distinct().join(known, "movie_id", "left_anti")
-    return top_overlaps(baskets, k, unknown, known).withColumnRenamed("shared", "shared_tags")
+    known = modelled.select("movie_id", F.col("movie_id").alias("modelled_id"))
+    baskets = (
+        normalised(tags)
+        .join(known, "movie_id", "left")
+        .groupBy("tag")
+        .agg(
+            F.collect_set(F.nullif("movie_id", "modelled_id")).alias("sources"),
+            F.collect_set("modelled_id").alias("targets"),
+        )
+    )
+    return top_overlaps(materialize(baskets), k).withColumnRenamed("shared", "shared_tags")

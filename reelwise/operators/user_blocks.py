@@ -33,8 +33,11 @@ def user_blocks(cells: DataFrame, movie_ids: pa.ChunkedArray) -> DataFrame:
             movies, counts, totals = batch["cells"].flatten().flatten()
             places = pc.index_in(movies, movie_ids.combine_chunks())
             arrays = (batch["user_id"], batch["cells"].value_lengths(), places, counts, totals)
-            packed = (a.to_numpy().astype(kind).tobytes() for a, kind in zip(arrays, LAYOUT.values()))
-            yield pa.record_batch([[value] for value in packed], list(LAYOUT))
+            packed = {
+                name: [array.to_numpy().astype(kind).tobytes()]
+                for array, (name, kind) in zip(arrays, LAYOUT.items())
+            }
+            yield pa.record_batch(packed)
 
     # A user has at most one cell for each of `movie_ids`, which bounds the list.
     cell = F.struct("movie_id", "rating_rows", "rating_sum")

@@ -63,8 +63,10 @@ WITH {sql.SCORES}, {sql.WATCHED}, marked AS (
     SELECT scores.*, score >= 4 AND watched.user_id IS NULL AS prospect
     FROM scores LEFT JOIN watched USING (user_id, movie_id)
 )
-SELECT movie_id, count(*) FILTER (score >= 4) AS interested, count(*) FILTER (prospect) AS prospects,
-       coalesce(list(user_id ORDER BY score DESC, user_id) FILTER (prospect), [])[:5] AS best_prospects
+SELECT movie_id, count(*) FILTER (score >= 4) AS interested,
+       count(*) FILTER (prospect) AS prospects,
+       coalesce(list(user_id ORDER BY score DESC, user_id) FILTER (prospect), [])[:5]
+           AS best_prospects
 FROM marked GROUP BY movie_id
 """
 

@@ -29,7 +29,7 @@ from reelwise.plans.training import train
 from reelwise.session import run_together, small_frame
 from reelwise.sources.models import load_model, save_model
 from reelwise.sources.scratch import materialize, scratch_folder, written_copy
-from reelwise.sources.tables import Tables
+from reelwise.sources.tables import MODEL_SAVED_AT, NEWEST_LOADS, Tables
 from reelwise.sources.versions import Versions
 
 log = logging.getLogger(__name__)
@@ -39,8 +39,6 @@ TRIAL_SCHEMA = (
     "vector_length int, reg double, train_rows long, scored_rows long,"
     " train_rmse double, holdout_rmse double, best boolean"
 )
-# The saved model dates from 2023-10-01 UTC.
-MODEL_SAVED_AT = 1_696_118_400
 
 
 def predict_holdout(
@@ -139,7 +137,9 @@ def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune(Tables(spark, data_dir).ratings, scratch_folder(spark, "model"))
 
 
-def promote_better_model(spark: SparkSession, data_dir: str, since: str = "2023-12-01") -> DataFrame:
+def promote_better_model(
+    spark: SparkSession, data_dir: str, since: str = NEWEST_LOADS
+) -> DataFrame:
     """Test a newly trained model against the saved one on the ratings loaded `since`."""
     tables = Tables(spark, data_dir)
     service = ModelService(spark, scratch_folder(spark, "models"))
@@ -194,8 +194,8 @@ def model_error_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MODEL_ERROR_BY_MOVIE_SQL = f"""
 WITH {sql.SCORED_ROWS}
-SELECT movie_id, count(*) AS rating_rows, count(miss) AS scored_rows, sqrt(avg(miss * miss)) AS rmse,
-       avg(abs(miss)) AS mae, avg(miss) AS mean_error
+SELECT movie_id, count(*) AS rating_rows, count(miss) AS scored_rows,
+       sqrt(avg(miss * miss)) AS rmse, avg(abs(miss)) AS mae, avg(miss) AS mean_error
 FROM scored_rows GROUP BY movie_id
 """
 

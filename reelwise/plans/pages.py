@@ -10,18 +10,24 @@ from reelwise.operators.factorization import factorize
 from reelwise.operators.pages import best_rated, dashboards, page_sections, with_titles
 from reelwise.operators.ratings import for_user
 from reelwise.operators.scoring import recommend
-from reelwise.plans import sql
+from reelwise.plans import exports, sql
+from reelwise.session import run_together
 from reelwise.sources.database import Database
 from reelwise.sources.exports import typed
+from reelwise.sources.scratch import scratch_folder
 from reelwise.sources.tables import Tables
 
 
+def served_pages(result: DataFrame, history: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Pages from the three all-text serving tables, which store no ranks for recommendations."""
+    unranked = typed(result).withColumn("rank", F.lit(None).cast("int"))
+    return page_sections(unranked, typed(history), typed(mapping))
+
+
 def page_from_database(spark: SparkSession, database: Database, user_id: int) -> DataFrame:
-    """One user's page from the serving database, which stores no ranks for recommendations."""
-    result, history = (typed(database.read_table(spark, t, user_id)) for t in ("result", "history"))
-    unranked = result.withColumn("rank", F.lit(None).cast("int"))
-    mapping = typed(database.read_table(spark, "mapping"))
-    return page_sections(unranked, history, mapping).drop("user_id")
+    """One user's page from the serving database."""
+    result, history = (database.read_table(spark, name, user_id) for name in ("result", "history"))
+    return served_pages(result, history, database.read_table(spark, "mapping")).drop("user_id")
 
 
 def _titled_recommendations(model: FactorModel, movies: DataFrame) -> DataFrame:
@@ -91,3 +97,29 @@ WITH {sql.TOP_FIVE}, {sql.BEST_RATED}, offers AS (
 SELECT user_id, coalesce(recommended, []) AS recommended, coalesce(history, []) AS history
 FROM offers FULL JOIN favourites USING (user_id)
 """
+
+
+def pages_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's page as the exports of the saved model and the raw files would serve it."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "export")
+    exported = run_together(
+        spark,
+        lambda: exports.write_result(spark, tables.model, folder),
+        lambda: exports.write_history(spark, tables.rating_lines, folder),
+        lambda: exports.write_mapping(spark, tables.movie_lines, folder),
+    )
+    return served_pages(*exported)
+
+
+PAGES_FROM_EXPORTS_SQL = f"""
+WITH result AS ({exports.EXPORT_RESULT_SQL}), history AS ({exports.EXPORT_HISTORY_SQL}),
+     mapping AS ({exports.EXPORT_MAPPING_SQL})
+SELECT user_id::BIGINT AS user_id, 'history' AS section, (row_number() OVER (
+           PARTITION BY user_id ORDER BY rating::DOUBLE DESC, movie_id::BIGINT, title
+       ))::INT AS rank,
+       movie_id::BIGINT AS movie_id, title, rating::DOUBLE AS rating
+FROM history JOIN mapping USING (movie_id) QUALIFY rank <= 10
+UNION ALL
+SELECT user_id::BIGINT, 'recommended', NULL, movie_id::BIGINT, title, NULL
+FROM result JOIN mapping USING (movie_id)
+"""

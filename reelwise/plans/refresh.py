@@ -89,15 +89,16 @@ def release_summary(release: Release) -> DataFrame:
     model = release.model
     result, mapping, history = map(typed, map(release.table, (RESULT, MAPPING, HISTORY)))
 
-    def counts(rows: DataFrame, key: str, name: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.count("*").alias(name))
+    def with_count(side: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+        key = side.columns[0]
+        return side.join(rows.groupBy(key).agg(F.count("*").alias(name)), key, "left").fillna(0)
 
     lists = F.sort_array(F.collect_list("movie_id")).alias("recommended")
-    users = model.user_vectors.join(counts(history, "user_id", "history_rows"), "user_id", "left")
-    movies = model.movie_vectors.join(counts(history, "movie_id", "history_rows"), "movie_id", "left")
+    users = with_count(model.user_vectors, history, "history_rows")
+    movies = with_count(model.movie_vectors, history, "history_rows")
     return stack_sides(
         users.join(result.groupBy("user_id").agg(lists), "user_id", "left"),
-        movies.join(counts(mapping, "movie_id", "mapping_rows"), "movie_id", "left").fillna(0),
+        with_count(movies, mapping, "mapping_rows"),
     ).select("side", "id", "features", "history_rows", "mapping_rows", "recommended")
 
 

@@ -13,13 +13,15 @@ _MOVIE_OVERLAPS = f"""{sql.WATCHED}, sized_audiences AS (
 ), movie_overlaps AS (
     SELECT a.movie_id, b.movie_id AS other_id, count(*) AS shared_users,
            count(*) / (a.size + b.size - count(*)) AS jaccard,
-           (row_number() OVER (PARTITION BY a.movie_id ORDER BY jaccard DESC, other_id))::INT AS rank
+           (row_number() OVER (
+               PARTITION BY a.movie_id ORDER BY jaccard DESC, other_id))::INT AS rank
     FROM sized_audiences a JOIN sized_audiences b USING (user_id)
     WHERE a.movie_id <> b.movie_id GROUP BY a.movie_id, b.movie_id, a.size, b.size
 )"""
 
 _TAGS = """tags AS (
-    SELECT movie_id, lower(trim(tag, ' ')) AS tag, count(DISTINCT user_id) AS taggers FROM movie_tags
+    SELECT movie_id, lower(trim(tag, ' ')) AS tag, count(DISTINCT user_id) AS taggers
+    FROM movie_tags
     WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND trim(tag, ' ') <> '' GROUP BY 1, 2
 )"""
 
@@ -78,7 +80,8 @@ def movie_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MOVIE_TOP_TAGS_SQL = f"""
 WITH {_TAGS}
-SELECT movie_id, (row_number() OVER (PARTITION BY movie_id ORDER BY taggers DESC, tag))::INT AS rank,
+SELECT movie_id,
+       (row_number() OVER (PARTITION BY movie_id ORDER BY taggers DESC, tag))::INT AS rank,
        tag, taggers
 FROM tags QUALIFY rank <= 5
 """

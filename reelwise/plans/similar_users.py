@@ -11,7 +11,7 @@ from reelwise.operators.taste import nearest_users
 from reelwise.plans import sql
 from reelwise.sources.scratch import materialize, scratch_folder
 from reelwise.sources.stored_tables import KeyedTable
-from reelwise.sources.tables import Tables
+from reelwise.sources.tables import NEWEST_LOADS, Tables
 
 
 class SimilarUserTable:
@@ -136,7 +136,7 @@ FROM user_overlaps WHERE user_id = 5 QUALIFY rank <= 5
 
 
 def update_similar_user_pairs(
-    spark: SparkSession, data_dir: str, since: str = "2023-12-01"
+    spark: SparkSession, data_dir: str, since: str = NEWEST_LOADS
 ) -> DataFrame:
     """Store the similar users as of `since`, then bring them up to date with the later ratings."""
     ratings = Tables(spark, data_dir).ratings

@@ -78,8 +78,8 @@ ONLY_LATEST = """QUALIFY row_number() OVER (
 SIGNATURES = f"""{WATCHED}, hashes AS (
     SELECT movie_id, h, ('0x' || md5('42:' || h || ':' || movie_id)[:8])::BIGINT AS hash
     FROM (SELECT DISTINCT movie_id FROM watched), range(64) AS positions(h)
+), minima AS (
+    SELECT user_id, h, min(hash) AS hash FROM watched JOIN hashes USING (movie_id) GROUP BY ALL
 ), signatures AS (
-    SELECT user_id, list(hash ORDER BY h) AS signature
-    FROM (SELECT user_id, h, min(hash) AS hash FROM watched JOIN hashes USING (movie_id) GROUP BY ALL)
-    GROUP BY user_id
+    SELECT user_id, list(hash ORDER BY h) AS signature FROM minima GROUP BY user_id
 )"""

@@ -36,7 +36,8 @@ def train_from_files(
     strict: bool = False,
 ) -> FactorModel:
     """`train` on rating files. Their bad lines are set aside in `model_path`/quarantine."""
-    return train(read_ratings(spark, files, f"{model_path}/quarantine", strict), model_path, settings)
+    ratings = read_ratings(spark, files, f"{model_path}/quarantine", strict)
+    return train(ratings, model_path, settings)
 
 
 def continue_training(

@@ -16,7 +16,7 @@ from reelwise.plans import sql
 from reelwise.plans.intake import read_catalogue, read_ratings
 from reelwise.sources.scratch import materialize, scratch_folder
 from reelwise.sources.stored_tables import KeyedTable
-from reelwise.sources.tables import Tables
+from reelwise.sources.tables import NEWEST_LOADS, Tables
 
 
 def current_ratings_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -66,7 +66,7 @@ def lists_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def publish_lists(table: KeyedTable, model: FactorModel) -> None:
     """Replace the table with every user's list under `model`."""
-    table.replace(recommend(model).withColumns({"refreshed": F.lit(False), "old_rank": F.col("rank")}))
+    table.replace(recommend(model).selectExpr("*", "false AS refreshed", "rank AS old_rank"))
 
 
 def refresh_lists(table: KeyedTable, ratings: DataFrame, model: FactorModel, since: str) -> None:
@@ -127,7 +127,9 @@ FROM s FULL JOIN r USING (movie_id)
 """
 
 
-def refresh_changed_users(spark: SparkSession, data_dir: str, since: str = "2023-12-01") -> DataFrame:
+def refresh_changed_users(
+    spark: SparkSession, data_dir: str, since: str = NEWEST_LOADS
+) -> DataFrame:
     """The published lists after refreshing only those of users with ratings loaded `since`."""
     tables = Tables(spark, data_dir)
     table = lists_table(spark, scratch_folder(spark, "lists"))

@@ -55,6 +55,14 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The configured width of a shuffle.
+
+    Naming it in `repartition` keeps Spark from merging partitions that are small but costly.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows, such as a report, as a frame that needs no Python workers to be read."""
     fields = StructType.fromDDL(schema)

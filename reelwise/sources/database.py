@@ -40,6 +40,8 @@ class Database:
         """An in-memory Derby database for trying jobs out. Only this JVM can see it."""
         if not is_local(spark):
             raise ValueError(f"on a cluster, name a shared database in {SETTING_PREFIX}url")
+        # Derby would otherwise leave a log file in the working directory.
+        spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
         # Writers to one Derby table block each other, so more of them only slow the load down.
         return cls(f"jdbc:derby:memory:{name};create=true", writers=1)
 

@@ -1,6 +1,5 @@
 """Saving and loading factor models."""
 
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ def save_model(model: FactorModel, path: str, **facts: Any) -> FactorModel:
         precise = side.withColumn("features", F.col("features").cast("array<double>"))
         precise.write.option("parquet.enable.dictionary", False).parquet(f"{folder}/{name}")
 
-    run_together(spark, partial(write, model.users, "users"), partial(write, model.movies, "movies"))
+    run_together(spark, lambda: write(model.users, "users"), lambda: write(model.movies, "movies"))
     versions.commit(earlier, [folder], **{**facts, "rank": model.rank})
     return load_model(spark, path)
 

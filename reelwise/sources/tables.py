@@ -18,6 +18,11 @@ SCHEMAS = {
     "movie_tags": "user_id long, movie_id long, tag string, tagged_at long",
 }
 
+# The saved model dates from this epoch second, 2023-10-01 UTC.
+MODEL_SAVED_AT = 1_696_118_400
+# Jobs that set the newest ratings apart take those loaded from this day on, unless told otherwise.
+NEWEST_LOADS = "2023-12-01"
+
 
 @dataclass(frozen=True)
 class Tables:

@@ -78,8 +78,9 @@ class Retraining(RatingIngest):
     def edition(self) -> Edition:
         """The last finished edition. It stays readable while later ones are published."""
         version = self._editions.current()
-        result = self._spark.read.schema(RESULT_SCHEMA).parquet(f"{version.folders[0]}/result")
-        return Edition(version.number, load_model(self._spark, f"{version.folders[0]}/model"), result)
+        (folder,) = version.folders
+        result = self._spark.read.schema(RESULT_SCHEMA).parquet(f"{folder}/result")
+        return Edition(version.number, load_model(self._spark, f"{folder}/model"), result)
 
 
 class EditionAnswers(StreamJob):

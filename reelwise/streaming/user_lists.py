@@ -40,9 +40,10 @@ class CurrentFavourites(StreamJob):
         with cached(merged_ratings(incoming, known)) as current:
             order = [F.desc("rating"), "movie_id"]
             rated = current.select(*PAIR, "rating")
+            lists = top_k_per_group(rated, ["user_id"], order, HISTORY_LENGTH)
             run_together(
                 batch.sparkSession,
-                lambda: self.lists.upsert(top_k_per_group(rated, ["user_id"], order, HISTORY_LENGTH)),
+                lambda: self.lists.upsert(lists),
                 lambda: self._current.upsert(current.where("changed").drop("changed")),
             )
 
@@ -88,7 +89,7 @@ class HistorySignatures(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.index.rows_for(batch.select("user_id").distinct())
-        lowest = F.zip_with("signature", F.coalesce("stored", "signature"), lambda a, b: F.least(a, b))
+        lowest = F.expr("zip_with(signature, coalesce(stored, signature), (a, b) -> least(a, b))")
         self.index.upsert(
             history_signatures(batch)
             .join(stored.toDF("user_id", "stored"), "user_id", "left")

@@ -177,6 +177,6 @@ def _lookups(ratings: list[tuple]) -> list[tuple]:
 def _tags(random: np.random.Generator) -> list[tuple]:
     words = ["fun", "Fun ", " FUN", "é", "É", "é", "two  words", "🎬", "￮", "x" * 5000]
     words += ["", "  ", None, *(f"tag {n}" for n in range(12))]
-    draws = zip(random.choice(USERS[:9], 600), random.choice(MOVIES, 600), random.choice(words, 600))
+    draws = zip(*(random.choice(values, 600) for values in (USERS[:9], MOVIES, words)))
     rows = [(int(user), int(movie), tag, None) for user, movie, tag in draws]
     return rows + rows[:30] + [(None, 1, "nobody's", 5), (1, None, "of nothing", 5)]

@@ -21,7 +21,8 @@ def duck(tables: Tables) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(tables.path(name))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -43,8 +44,9 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
         sorted(map(_flat, rows.collect() if isinstance(rows, DataFrame) else rows), key=sort_key)
         for rows in (actual, expected)
     )
-    for found_row, row in zip(found, wanted):
-        assert found_row == [pytest.approx(v, 1e-8, 1e-8) if isinstance(v, float) else v for v in row]
+    for found_row, wanted_row in zip(found, wanted):
+        close = [pytest.approx(v, 1e-8, 1e-8) if isinstance(v, float) else v for v in wanted_row]
+        assert found_row == close
     assert len(found) == len(wanted)
 
 

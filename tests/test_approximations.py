@@ -73,7 +73,8 @@ def test_taste_neighbours_on_the_sample_tables(spark, sample):
 
 
 def test_taste_neighbours_with_equal_and_zero_vectors(spark, odd, either_plan):
-    assert neighbour_recall(similar_users.similar_users_by_taste(spark, odd.folder), odd.model) >= 0.95
+    rows = similar_users.similar_users_by_taste(spark, odd.folder)
+    assert neighbour_recall(rows, odd.model) >= 0.95
 
 
 def test_taste_neighbours_in_a_model_without_structure(shapeless):
@@ -92,7 +93,8 @@ def assert_quantiles(rows, model):
 
 
 def test_cutoffs_on_the_sample_tables(spark, sample):
-    assert_quantiles(audiences.approx_audience_cutoffs(spark, sample.folder).collect(), sample.model)
+    rows = audiences.approx_audience_cutoffs(spark, sample.folder).collect()
+    assert_quantiles(rows, sample.model)
 
 
 def test_cutoffs_with_equal_and_zero_vectors(spark, odd):
@@ -107,7 +109,8 @@ def test_cutoffs_merged_from_several_runs(shapeless, monkeypatch, either_plan):
 
 def test_growth_estimates_are_within_five_percent(spark, sample, odd):
     statement = f"""
-    WITH {sql.USABLE}, dated AS (SELECT *, date_trunc('month', loaded_on)::DATE AS month FROM usable)
+    WITH {sql.USABLE},
+    dated AS (SELECT *, date_trunc('month', loaded_on)::DATE AS month FROM usable)
     SELECT start, count(*) FILTER (month = start), count(DISTINCT user_id) FILTER (month = start),
            count(DISTINCT user_id), count(DISTINCT movie_id), count(DISTINCT (user_id, movie_id))
     FROM (SELECT DISTINCT month AS start FROM dated) JOIN dated ON month <= start GROUP BY start
@@ -129,7 +132,7 @@ def test_segments_are_tight_and_described_by_their_means(spark, sample):
     assert centres.keys() <= set(range(20))
     distances = np.linalg.norm(points - [centres[segment] for segment in segments], axis=1)
     assert [row.distance for row in rows] == pytest.approx(distances)
-    nearest = np.min([np.linalg.norm(points - centre, axis=1) for centre in centres.values()], axis=0)
+    nearest = np.linalg.norm(points[:, None] - list(centres.values()), axis=2).min(axis=1)
     assert np.mean(distances <= nearest + 1e-9) >= 0.95
     assert (distances**2).sum() < 0.65 * ((points - points.mean(axis=0)) ** 2).sum()
     lists = {key: [movie for _, movie, _ in top_movies(centres[key], movies)] for key in centres}

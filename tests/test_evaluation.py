@@ -29,7 +29,8 @@ def plain_offsets(ratings, sweeps):
 
 
 def test_offsets_equal_a_plain_loop(spark, odd):
-    assert_same_rows(evaluation.bias_baseline(spark, odd.folder), plain_offsets(usable_rows(odd), 10))
+    offsets = evaluation.bias_baseline(spark, odd.folder)
+    assert_same_rows(offsets, plain_offsets(usable_rows(odd), 10))
 
 
 def test_offsets_beyond_the_size_limits(odd, tight_limits):
@@ -79,7 +80,7 @@ def test_tuning_saves_the_model_with_the_lowest_held_out_error(spark, odd, tmp_p
 
 
 def test_both_models_are_judged_on_the_rows_both_can_score(spark, odd):
-    verdict = {row.model: row for row in evaluation.promote_better_model(spark, odd.folder).collect()}
+    new, saved = sorted(evaluation.promote_better_model(spark, odd.folder).collect())
     users, movies = vectors_of(odd.model.users), vectors_of(odd.model.movies)
     raters, rated, _ = map(set, zip(*usable_rows(odd, "loaded_on < '2023-12-01'")))
     tests = [
@@ -87,7 +88,7 @@ def test_both_models_are_judged_on_the_rows_both_can_score(spark, odd):
         for user, movie, rating in usable_rows(odd, "loaded_on >= '2023-12-01'")
         if user in raters & users.keys() and movie in rated & movies.keys()
     ]
-    saved, new = verdict["saved"], verdict["new"]
+    assert (saved.model, new.model) == ("saved", "new")
     assert saved.test_rows == new.test_rows == len(tests)
     assert saved.rmse == pytest.approx(rmse_of(tests, users, movies))
     assert (saved.promoted, new.promoted) == (saved.rmse <= new.rmse, new.rmse < saved.rmse)
@@ -101,13 +102,13 @@ def test_only_a_finished_and_better_model_enters_service(spark, odd, tmp_path, m
     assert service.record["rmse"] == {"saved": None, "new": None}
     commit = Versions.commit
 
-    def stop_before_the_verdict(versions, *arguments, **facts):
+    def stop_before_the_switch(versions, *arguments, **facts):
         if "in_service" in facts:
             raise InterruptedError
         return commit(versions, *arguments, **facts)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Versions, "commit", stop_before_the_verdict)
+        patch.setattr(Versions, "commit", stop_before_the_switch)
         service.challenge(odd.ratings, odd.ratings, QUICK)
     assert_same_vectors(vectors_of(service.model.users), saved)
     service.challenge(odd.ratings, odd.ratings, QUICK)

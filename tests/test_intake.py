@@ -27,7 +27,8 @@ def test_lines_are_numbered_per_file_across_splits(spark, tmp_path, configure):
 
 def test_rating_lines_are_typed_or_quarantined_with_place_and_reason(spark, tmp_path):
     path, quarantine = tmp_path / "ratings.csv", str(tmp_path / "quarantine")
-    path.write_text("\n".join([RATING_HEADER, *BAD_RATING_LINES, RATING_HEADER, *GOOD_RATING_LINES]))
+    lines = [RATING_HEADER, *BAD_RATING_LINES, RATING_HEADER, *GOOD_RATING_LINES]
+    path.write_text("\n".join(lines))
     assert_same_rows(
         read_ratings(spark, str(path), quarantine),
         [
@@ -65,5 +66,5 @@ def test_catalogue_is_read_as_real_csv(spark, tmp_path):
 
 
 def test_short_titles_end_at_their_first_comma(odd):
-    titles = {row.movie_id: row.title for row in good_rows(parse_short_titles(odd.movie_lines)).collect()}
+    titles = dict(good_rows(parse_short_titles(odd.movie_lines))[["movie_id", "title"]].collect())
     assert [titles[movie] for movie in (1, 2, 4, 5)] == ["Harbor", "Say Hi (2001)", "Padded", None]

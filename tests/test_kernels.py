@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from fractions import Fraction
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -50,7 +51,9 @@ def test_best_targets_are_exact_with_ties_to_the_earlier(queries, targets, k, ba
     for row, query in enumerate(queries):
         allowed = [(-ordered_dot(query, targets[c]), c) for c in np.flatnonzero(~barred[row])]
         expected += [(row, column, -score) for score, column in sorted(allowed)[:k]]
-    assert list(zip(*best_targets(queries, targets, k, barred.nonzero()))) == expected
+    for first_shelf in (2, len(targets)):
+        with patch("reelwise.kernels.top_scores.FIRST_SHELF", first_shelf):
+            assert list(zip(*best_targets(queries, targets, k, barred.nonzero()))) == expected
 
 
 def test_best_targets_across_many_chunks():
@@ -74,7 +77,7 @@ def test_regressions_on_folded_cells_equal_those_on_single_ratings(lengths, rank
     vectors = random.normal(size=(9, rank))
     picks, counts = random.integers(9, size=sum(lengths)), random.integers(1, 4, sum(lengths))
     ratings = random.normal(3, 1, sum(lengths))
-    moments = list_moments(vectors, picks, counts.astype(float), counts * ratings, np.array(lengths))
+    moments = list_moments(vectors, picks, 1.0 * counts, counts * ratings, np.array(lengths))
     solved = solve(moments, rank, 0.05)
     explained, penalty = fit_terms(moments, solved, 0.05)
     for n, cells in enumerate(np.split(np.arange(sum(lengths)), np.cumsum(lengths)[:-1])):

@@ -23,7 +23,12 @@ MOVIES_CSV = """movieId,title,genres
 20,"Harbor, The (1995)",Drama
 30,,Drama
 """
-HISTORY_ROWS = [("1", "10", "10.0"), ("1", "20", "9.5"), ("1", "99", "4.5"), ("5000000000", "10", "4.0")]
+HISTORY_ROWS = [
+    ("1", "10", "10.0"),
+    ("1", "20", "9.5"),
+    ("1", "99", "4.5"),
+    ("5000000000", "10", "4.0"),
+]
 QUICK = Settings(iterations=1)
 
 
@@ -103,7 +108,9 @@ def test_a_refresh_publishes_what_its_own_model_recommends(spark, odd):
     )
 
 
-def test_a_stopped_refresh_leaves_the_last_release(spark, odd, files, database, tmp_path, monkeypatch):
+def test_a_stopped_refresh_leaves_the_last_release(
+    spark, odd, files, database, tmp_path, monkeypatch
+):
     output, write = str(tmp_path / "output"), ServingTable.write
     first = refresh.refresh(spark, *files, output, database, QUICK)
 
@@ -131,7 +138,9 @@ def test_one_user_is_filtered_in_the_scan(spark, odd):
         pages.user_page(spark, odd.folder, user_id="5 OR 1=1")
 
 
-def test_the_commands_lead_from_raw_files_to_a_page(spark, files, database, configure, tmp_path, capsys):
+def test_the_commands_lead_from_raw_files_to_a_page(
+    spark, files, database, configure, tmp_path, capsys
+):
     configure("spark.reelwise.jdbc.url", database.url)
     model, output, page = (str(tmp_path / name) for name in ("model", "output", "page"))
     main(["train", files[0], model, "--iterations", "1", "--rank", "3"])

@@ -32,7 +32,8 @@ def crowd(spark, configure):
     """300 near copies of one history, each with a movie of its own, and 100 unrelated histories."""
     configure(PAIR_SLICE_ROWS.setting, 30)
     random = np.random.default_rng(3)
-    histories = {n: {*np.flatnonzero(random.random(40) > 0.02).tolist(), 100 + n} for n in range(300)}
+    kept = random.random((300, 40)) > 0.02
+    histories = {n: {*np.flatnonzero(kept[n]).tolist(), 100 + n} for n in range(300)}
     histories |= {n: set(random.choice(400, 25).tolist()) for n in range(300, 400)}
     rows = [(number, sorted(movies)) for number, movies in histories.items()]
     return histories, materialize(small_frame(spark, rows, "history_id long, movies array<long>"))
@@ -94,7 +95,8 @@ def test_pairs_on_awkward_rows(spark, odd, either_plan):
 
 
 def test_nearest_users_on_the_sample_tables(spark, sample, sample_truth):
-    assert_good_lists(similar_users.similar_users_top5(spark, sample.folder).collect(), *sample_truth)
+    rows = similar_users.similar_users_top5(spark, sample.folder).collect()
+    assert_good_lists(rows, *sample_truth)
 
 
 def test_nearest_users_on_awkward_rows(spark, odd, either_plan):

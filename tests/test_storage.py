@@ -53,7 +53,8 @@ def test_upserts_replace_insert_and_delete_whole_keys(spark, table):
     table.upsert(small_frame(spark, [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e")], SCHEMA))
     first = table.read()
     table.upsert(small_frame(spark, [(1, "f"), (5, "g"), (5, None)], SCHEMA))
-    table.upsert(small_frame(spark, [(3, "h")], SCHEMA), small_frame(spark, [(2,), (3,)], "key long"))
+    deleted = small_frame(spark, [(2,), (3,)], "key long")
+    table.upsert(small_frame(spark, [(3, "h")], SCHEMA), deleted)
     assert_same_rows(table.read(), [(1, "f"), (3, "h"), (4, "e"), (5, "g"), (5, None)])
     assert_same_rows(first, [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e")])
 

@@ -10,7 +10,15 @@ from reelwise.model import Settings
 from reelwise.operators.scoring import recommend
 from reelwise.plans.pages import user_dashboard
 from reelwise.sources.scratch import written_copy
-from reelwise.streaming import answers, ingest, model_error, retraining, trending, uptake, user_lists
+from reelwise.streaming import (
+    answers,
+    ingest,
+    model_error,
+    retraining,
+    trending,
+    uptake,
+    user_lists,
+)
 from reelwise.streaming.backfill import periods
 from tests.odd_tables import RATING_HEADER
 from tests.support import (
@@ -64,8 +72,8 @@ def assert_as_stated(rows, tables, statement):
 def live_lists(tables):
     movies, ratings = vectors_of(tables.model.movies), usable_rows(tables)
     counts = Counter(user for user, movie, _ in ratings if movie in movies)
-    vectors = ridge(ratings, movies)
-    return [(user, *row, counts[user]) for user in vectors for row in top_movies(vectors[user], movies)]
+    lists = {user: top_movies(vector, movies) for user, vector in ridge(ratings, movies).items()}
+    return [(user, *row, counts[user]) for user in lists for row in lists[user]]
 
 
 def test_live_lists_equal_a_fit_of_all_ratings(spark, odd):
@@ -101,7 +109,9 @@ def test_model_error_resumes(spark, odd, shuffled, tmp_path):
 
 
 def test_trending_resumes_and_sets_late_rows_aside(spark, odd, shuffled, tmp_path):
-    job = run_with_a_stop(lambda: trending.TrendingMovies(spark, str(tmp_path)), shuffled["ratings"])
+    job = run_with_a_stop(
+        lambda: trending.TrendingMovies(spark, str(tmp_path)), shuffled["ratings"]
+    )
     assert_as_stated(job.charts.read(), odd, trending.STREAM_TRENDING_MOVIES_SQL)
     late = usable_rows(odd, "(loaded_on - DATE '1970-01-01') - floor(rated_at / 86400) > 14")
     assert late
@@ -119,7 +129,9 @@ def test_answers_resume(spark, odd, shuffled, tmp_path):
 def test_uptake_resumes(spark, odd, shuffled, tmp_path):
     offered = written_copy(recommend(odd.model))
     events = uptake.search_and_rating_events(shuffled["lookups"], shuffled["ratings"])
-    job = run_with_a_stop(lambda: uptake.RecommendationUptake(spark, str(tmp_path), offered), events)
+    job = run_with_a_stop(
+        lambda: uptake.RecommendationUptake(spark, str(tmp_path), offered), events
+    )
     assert_as_stated(job.matches.read(), odd, uptake.STREAM_RECOMMENDATION_UPTAKE_SQL)
 
 

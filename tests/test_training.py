@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from reelwise.model import FactorModel, Settings
 from reelwise.operators import factorization
-from reelwise.operators.factorization import NoRatingsError, RatingMatrix, factorize, factorize_watching
+from reelwise.operators.factorization import (
+    NoRatingsError,
+    RatingMatrix,
+    factorize,
+    factorize_watching,
+)
 from reelwise.plans import pages, training
 from reelwise.session import small_frame
 from reelwise.sources.models import load_model
@@ -50,7 +55,7 @@ def test_the_trained_model_covers_every_good_line(spark, odd):
     rows = training.train_model(spark, odd.folder).collect()
     users, movies = sides_of(rows)
     assert_same_vectors(movies, ridge(by_movie(ratings), users))
-    counts = Counter(key for user, movie, _ in ratings for key in (("user", user), ("movie", movie)))
+    counts = Counter(key for row in ratings for key in zip(("user", "movie"), row))
     assert {(row.side, row.id): row.rating_rows for row in rows} == counts
     assert rmse_of(ratings, users, movies) < 0.5
 
@@ -85,7 +90,8 @@ def test_planted_structure_is_recovered_as_well_as_by_mllib(spark):
         return [(user, movie, truth[user, movie]) for user, movie in np.argwhere(chosen).tolist()]
 
     known, held_out = small_frame(spark, cells(draws < 0.4), RATINGS), cells(draws > 0.9)
-    stock = ALS(regParam=0.01, userCol="user_id", itemCol="movie_id", seed=1).setNumBlocks(2).fit(known)
+    als = ALS(regParam=0.01, userCol="user_id", itemCol="movie_id", seed=1)
+    stock = als.setNumBlocks(2).fit(known)
     own_error, stock_error = (
         rmse_of(held_out, vectors_of(model.users), vectors_of(model.movies))
         for model in (factorize(known), FactorModel(stock.userFactors, stock.itemFactors))
@@ -99,15 +105,17 @@ def test_convergence_is_reported_up_to_the_first_small_step(odd):
         error = rmse_of(ratings, users, movies)
         penalty = sum(users[u] @ users[u] + movies[m] @ movies[m] for u, m, _ in ratings)
         objective = float(len(ratings) * error**2 + 0.01 * penalty)
-        expected.append((number, objective, error, number > 1 and objective > 0.98 * expected[-1][1]))
-        if expected[-1][3]:
+        converged = number > 1 and objective > 0.98 * expected[-1][1]
+        expected.append((number, objective, error, converged))
+        if converged:
             break
     report = training.convergence_report(odd.ratings, odd.model.movie_vectors, tolerance=0.02)
     assert_same_rows(report, expected)
 
 
 def test_the_objective_never_rises(spark, odd):
-    objectives = [row.objective for row in training.training_convergence(spark, odd.folder).collect()]
+    report = training.training_convergence(spark, odd.folder)
+    objectives = [row.objective for row in report.orderBy("iteration").collect()]
     assert 2 <= len(objectives) <= 20
     assert objectives == sorted(objectives, reverse=True)
 

@@ -34,7 +34,8 @@ def test_refreshing_twice_gives_the_same_lists(spark, odd, tmp_path):
 def test_an_older_rating_never_replaces_a_newer_one(spark, tmp_path):
     table = upserts.current_ratings_table(spark, str(tmp_path))
     first = [(1, 1, 2.0, 100), (1, 2, 2.0, None), (1, 3, 2.0, 100), (1, 4, 2.0, -5)]
-    second = [(1, 1, 5.0, 99), (1, 2, 1.0, 0), (1, 3, 2.5, 100), (1, 4, 5.0, None), (2, 1, 3.0, None)]
+    second = [(1, 1, 5.0, 99), (1, 2, 1.0, 0), (1, 3, 2.5, 100), (1, 4, 5.0, None)]
+    second.append((2, 1, 3.0, None))
     for rows in (first, second, first):
         upserts.merge_ratings(table, small_frame(spark, rows, table.schema))
     assert_same_rows(table.read(), [first[0], second[1], second[2], first[3], second[4]])
