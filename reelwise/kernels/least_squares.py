@@ -11,6 +11,9 @@ from reelwise.kernels.arrays import starts_of
 
 # Vector entries gathered at a time.
 CHUNK_VALUES = 2**17
+# Relative to the squares. Beside an absurdly large rating, a smaller penalty would be rounded away
+# and leave the system singular.
+SMALLEST_PENALTY = 1e-13
 
 
 def moment_count(rank: int) -> int:
@@ -59,7 +62,8 @@ def solve(moments: np.ndarray, rank: int, reg: float) -> np.ndarray:
     """The vectors x that minimise the sum over ratings of (rating - x.y)^2 + reg * |x|^2."""
     ratings, pulls, squares = _unpack(moments, rank)
     diagonal = np.arange(rank)
-    squares[:, diagonal, diagonal] += reg * ratings[:, None]
+    penalty = np.maximum(reg * ratings, SMALLEST_PENALTY * np.trace(squares, axis1=1, axis2=2))
+    squares[:, diagonal, diagonal] += penalty[:, None]
     return np.linalg.solve(squares, pulls[:, :, None])[:, :, 0]
 
 

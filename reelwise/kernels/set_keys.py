@@ -32,13 +32,26 @@ def parity_sketches(ids: np.ndarray, sizes: np.ndarray, words: int) -> np.ndarra
     return np.stack(list(flips)).view(np.int64)
 
 
+def minwise_sketches(ids: np.ndarray, sizes: np.ndarray, words: int) -> np.ndarray:
+    """Per set, `words` integers with one bit for each bin of ids, taken from its lowest hash.
+
+    A bin that either of two sets uses gets different bits with chance (1 - Jaccard) / 2, however
+    large the sets are (Li et al., 2012).
+    """
+    hashes, bins = scramble(ids, seed=-3), 64 * words
+    lowest = np.full(len(sizes) * bins, np.iinfo(np.uint64).max)
+    np.minimum.at(lowest, owners_of(sizes) * bins + ((hashes >> 1) % bins).astype(np.int64), hashes)
+    return np.packbits(lowest & 1 == 1).view(np.int64).reshape(-1, words).T
+
+
 def minhash_band_keys(ids: np.ndarray, sizes: np.ndarray, bands: int, width: int) -> Keys:
     """One key per band. Sets with Jaccard similarity J share a given one with chance J^width."""
     distinct, picks = np.unique(ids, return_inverse=True)
     starts = starts_of(sizes)
     keys = np.zeros((bands, len(sizes)), np.uint64)
     for seed in range(bands * width):
-        keys[seed // width] += np.minimum.reduceat(scramble(distinct, seed).take(picks), starts)
+        minima = np.minimum.reduceat(scramble(distinct, seed).astype(np.uint32).take(picks), starts)
+        keys[seed // width] += scramble(minima, seed)
     return np.tile(np.arange(len(sizes)), bands), keys.ravel().view(np.int64)
 
 

@@ -124,7 +124,7 @@ def score_quantiles(
     blocks = MovieBlocks(model.movie_vectors)
     user_count = model.users.count()
     cores = model.users.sparkSession.sparkContext.defaultParallelism
-    runs = max(1, -(-user_count // RUN_USERS), min(cores, 5 * user_count // RUN_USERS))
+    runs = max(1, -(-user_count // RUN_USERS), min(cores, 20 * user_count // RUN_USERS))
     stride = max(1, int(0.8 * rank_error * user_count / (runs + 0.5)))
 
     def thin_out(batches: Batches, block: pa.Table) -> Batches:

@@ -62,7 +62,7 @@ def closest_links(histories: DataFrame, threshold: Fraction, k: int) -> DataFram
 def _split_off_crowds(histories: DataFrame, threshold: Fraction, exact: bool) -> _Split:
     filed = file_histories(histories, threshold, exact)
     if filed.hot_keys is None:
-        return _Split(None, candidates(filed, may_reach(threshold)))
+        return _Split(None, candidates(filed, may_reach(threshold, exact)))
     members = _crowd_members(filed, histories, threshold)
     labelled = filed.rows.join(members, "history_id", "left")
     labelled = materialize(labelled.withColumn("crowd", F.coalesce("crowd", "history_id")))
@@ -70,7 +70,7 @@ def _split_off_crowds(histories: DataFrame, threshold: Fraction, exact: bool) ->
     shares = labelled.join(filed.hot_keys, "bucket").groupBy("bucket", "crowd").count()
     largest = top_k_per_group(shares, ["bucket"], [F.desc("count"), "crowd"], 1)
     probes = join_lookup(labelled, largest, ["bucket", "crowd"], "left_anti")
-    wanted = (F.col("crowd") != F.col("other_crowd")) & may_reach(threshold)
+    wanted = (F.col("crowd") != F.col("other_crowd")) & may_reach(threshold, exact)
     return _Split(members, candidates(replace(filed, rows=labelled), wanted, probes))
 
 

@@ -55,20 +55,19 @@ class RatingMatrix:
             .groupBy("movie_id")
             .agg(F.count("*").alias("rows"), F.sum(F.col("rating") ** 2).alias("squares"))
         )
-        self._table = collect_if_small(movies)
-        if self._table is None:
+        table = collect_if_small(movies)
+        self._few_movies = table is not None
+        if not self._few_movies:
             self._movies = materialize(movies)
             totals = self._movies.agg(F.sum("rows"), F.sum("squares")).first()
-        else:
-            self._movies = self._spark.createDataFrame(self._table, movies.schema)
-            totals = _column_sums(self._table, "rows", "squares")
-        self.rating_rows, self._squares = totals
-        if not self.rating_rows:
-            raise NoRatingsError("cannot train: no row has a user, a movie and a finite rating")
-        if self._table is None:
             self._cells = written_copy(matrix_cells(ratings))
+        elif table.num_rows:
+            self._movies = self._spark.createDataFrame(table, movies.schema)
+            totals = _column_sums(table, "rows", "squares")
+            self._cells = user_blocks(matrix_cells(ratings), table["movie_id"].sort())
         else:
-            self._cells = user_blocks(matrix_cells(ratings), self._table["movie_id"].sort())
+            raise NoRatingsError("nothing to train on: no good line or usable rating is left")
+        self.rating_rows, self._squares = totals
 
     def iterate(
         self, settings: Settings = PRODUCTION, start: DataFrame | None = None
@@ -85,7 +84,7 @@ class RatingMatrix:
             movies = self._movies.join(start, "movie_id", "left").select(
                 "movie_id", F.coalesce("features", zeros).alias("features")
             )
-        method = self._iterate_by_joins if self._table is None else self._iterate_in_place
+        method = self._iterate_in_place if self._few_movies else self._iterate_by_joins
         return method(movies, settings)
 
     def fit(self, settings: Settings = PRODUCTION, start: DataFrame | None = None) -> Iteration:

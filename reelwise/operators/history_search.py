@@ -1,8 +1,8 @@
 """Finding watch histories of high Jaccard similarity without comparing every pair.
 
 Histories are filed under bucket keys and meet only others in their buckets. A bucket join emits
-just the pairs that pass two cheap tests which no similar pair can fail, on sizes and on a short
-sketch. Those few are then compared in full. Crowded buckets are sliced across tasks, never cut.
+just the pairs that pass cheap tests on their sizes and on short sketches. Those few are then
+compared in full. Crowded buckets are sliced across tasks, never cut.
 
 A table of histories has `history_id`, unique, and the list of `movies`.
 """
@@ -18,7 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.kernels.arrays import Batches, locate, to_ragged
-from reelwise.kernels.set_keys import Keys, minhash_band_keys, parity_sketches, partition_keys
+from reelwise.kernels.set_keys import (
+    Keys,
+    minhash_band_keys,
+    minwise_sketches,
+    parity_sketches,
+    partition_keys,
+)
 from reelwise.operators.joins import SaltedRows, find_hot_keys
 from reelwise.session import PAIR_SLICE_ROWS
 from reelwise.sources.scratch import written_copy
@@ -28,8 +34,9 @@ SIMILAR = Fraction(1, 2)
 NEAR_COPY = Fraction(4, 5)
 
 ENDS = ("history_id", "other_history_id")
-# 512 bits tell unrelated histories apart up to a length of some 250 movies.
-SKETCH = tuple(f"sketch_{word}" for word in range(8))
+# The columns of the two 256-bit sketches.
+PARITY = tuple(f"parity_{word}" for word in range(4))
+MINWISE = tuple(f"minwise_{word}" for word in range(4))
 # The exact search knows the popularity of this many movies and takes all others for rare.
 POPULAR_MOVIES = 50_000
 
@@ -47,10 +54,11 @@ class Banding:
     def for_search(cls, histories: int, threshold: Fraction, recall: float = 0.8) -> "Banding":
         """Bands that find a pair right at the threshold with chance `recall`.
 
-        Chance collisions grow with the square of the number of histories, so bands get wider as
-        that grows. With the defaults, pairs from 0.7 up are found more than 99.9% of the time.
+        With the defaults, pairs from 0.7 up are found more than 99.9% of the time. One more hash
+        per band doubles the postings and leaves about a sixth of the chance meetings. As those grow
+        with the square of the histories, it pays at a million and again at every fifteenfold.
         """
-        width = max(4, math.ceil(math.log(max(histories, 1), 20)))
+        width = 4 + math.ceil(math.log(max(histories / 1_000_000, 1), 15))
         return cls(math.ceil(-math.log(1 - recall) / threshold**width), width)
 
     def keys(self, movies: np.ndarray, sizes: np.ndarray) -> Keys:
@@ -75,15 +83,16 @@ def exact_keys(histories: DataFrame, threshold: Fraction) -> KeyMaker:
 
 
 def postings(histories: DataFrame, make_keys: KeyMaker) -> DataFrame:
-    """One short row for each bucket of each history: (bucket, history_id, size, sketch_*)."""
-    names = ["bucket", "history_id", "size", *SKETCH]
+    """One short row for each bucket of each history: bucket, history_id, size and sketches."""
+    names = ["bucket", "history_id", "size", *PARITY, *MINWISE]
 
     def file_away(batches: Batches) -> Batches:
         for batch in filter(len, batches):
             movies, sizes = to_ragged(batch["movies"])
             rows, buckets = make_keys(movies, sizes)
-            sketches = parity_sketches(movies, sizes, len(SKETCH))
-            facts = (batch["history_id"].to_numpy(), sizes, *sketches)
+            parity = parity_sketches(movies, sizes, len(PARITY))
+            minwise = minwise_sketches(movies, sizes, len(MINWISE))
+            facts = (batch["history_id"].to_numpy(), sizes, *parity, *minwise)
             yield pa.record_batch([buckets, *(fact[rows] for fact in facts)], names)
 
     schema = ", ".join(f"{name} long" for name in names)
@@ -95,14 +104,28 @@ def as_other(rows: DataFrame, *shared: str) -> DataFrame:
     return rows.toDF(*(name if name in shared else f"other_{name}" for name in rows.columns))
 
 
-def may_reach(threshold: Fraction) -> Column:
-    """False only for two postings whose histories are sure to fall short of `threshold`."""
+def may_reach(threshold: Fraction, exact: bool) -> Column:
+    """Whether the histories of two postings are worth comparing in full.
+
+    Sizes and parity sketches rule out only what is sure to fall short, but they say little about
+    long histories. Unless `exact`, minwise sketches rule those out too, along with about two in a
+    thousand of the pairs that lie right at the threshold.
+    """
+
+    def flipped(sketch: tuple[str, ...]) -> str:
+        return " + ".join(f"bit_count({word} ^ other_{word})" for word in sketch)
+
     keep, whole = threshold.numerator, threshold.denominator
-    flipped = " + ".join(f"bit_count({word} ^ other_{word})" for word in SKETCH)
-    return F.expr(
-        f"least(size, other_size) * {whole} >= greatest(size, other_size) * {keep}"
-        f" AND ({flipped}) * {whole + keep} <= (size + other_size) * {whole - keep}"
-    )
+    tests = [
+        f"least(size, other_size) * {whole} >= greatest(size, other_size) * {keep}",
+        f"({flipped(PARITY)}) * {whole + keep} <= (size + other_size) * {whole - keep}",
+    ]
+    if not exact:
+        bins, chance = 64 * len(MINWISE), float(1 - threshold) / 2
+        used_bins = f"{bins} * -expm1(-(size + other_size) * {whole} / {(whole + keep) * bins})"
+        mean = f"{chance}d * {used_bins}"
+        tests.append(f"{flipped(MINWISE)} <= {mean} + 3 * sqrt({mean} * {1 - chance}d)")
+    return F.expr(" AND ".join(tests))
 
 
 def candidates(filed: SaltedRows, wanted: Column, probes: DataFrame | None = None) -> DataFrame:
@@ -160,4 +183,4 @@ def similar_histories(
     """
     filed = file_histories(histories, threshold, exact)
     probes = None if involving is None else filed.rows.join(involving, "history_id", "left_semi")
-    return verified(candidates(filed, may_reach(threshold), probes), histories, threshold)
+    return verified(candidates(filed, may_reach(threshold, exact), probes), histories, threshold)

@@ -1,7 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Stored tables need none of this: Spark knows their size and picks the join. These helpers are for
-derived tables, whose size Spark can only guess before it has shuffled the large side.
+Whether a table may be broadcast is decided by fetching it under a limit, not from an estimate.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,6 +18,7 @@ from reelwise.sources.scratch import materialize
 
 # Hot keys are sized from a sample that holds about this many rows of each slice.
 SAMPLED_PER_SLICE = 50
+STREAM_SLICES = 32
 
 
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
@@ -36,20 +36,31 @@ def _broadcast(table: pa.Table, like: DataFrame) -> DataFrame:
     return F.broadcast(like.sparkSession.createDataFrame(table, like.schema))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
-    """The rows, computed once and marked for broadcast, if they are within the limits."""
-    table = collect_if_small(rows)
-    return None if table is None else _broadcast(table, rows)
+class Lookup:
+    """A table to join onto many rows: broadcast if it proves small, else by a salted shuffle."""
+
+    def __init__(self, table: DataFrame):
+        fetched = collect_if_small(table)
+        self._is_small = fetched is not None
+        self._table = _broadcast(fetched, table) if self._is_small else materialize(table)
+
+    def onto(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join of `rows` with the table."""
+        if self._is_small:
+            return rows.join(self._table, list(on), how)
+        if rows.isStreaming:
+            # A stream's hot keys cannot be known beforehand, so every key is sliced.
+            slices = F.lit(STREAM_SLICES)
+            sides = (side.withColumn("slices", slices) for side in (rows, self._table))
+            return _join_in_slices(*sides, on, how)
+        return SaltedRows.of(rows, on).join(self._table, how)
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a lookup table onto many rows: broadcast if it proves small, else a salted shuffle."""
-    small = broadcast_if_small(lookup)
-    if small is None:
-        return SaltedRows.of(rows, on).join(materialize(lookup), how)
-    return rows.join(small, list(on), how)
+    """Join with a `Lookup` that is needed only once."""
+    return Lookup(table).onto(rows, on, how)
 
 
 def find_hot_keys(
@@ -90,16 +101,20 @@ class SaltedRows:
         """An inner, left, semi or anti join of the rows with `others`."""
         if self.hot_keys is None:
             return self.rows.join(others.hint("merge"), self.on, how)
-        tasks = shuffle_tasks(self.rows.sparkSession)
-        slices = F.coalesce("slices", F.lit(1))
-        # A null key matches nothing, so its rows may go anywhere.
-        keyless = reduce(or_, (F.col(name).isNull() for name in self.on))
-        salt = F.pmod(F.xxhash64(*self.rows.columns), F.when(keyless, tasks).otherwise(slices))
-        every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
-        salted, copied = (
-            side.join(self.hot_keys, self.on, "left")
-            .select(*side.columns, value.alias("salt"))
-            .repartition(tasks, *self.on, "salt")
-            for side, value in ((self.rows, salt), (others, every_salt))
-        )
-        return salted.join(copied.hint("merge"), [*self.on, "salt"], how).drop("salt")
+        sides = (side.join(self.hot_keys, self.on, "left") for side in (self.rows, others))
+        return _join_in_slices(*sides, self.on, how)
+
+
+def _join_in_slices(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Both sides carry their key's number of `slices`, where null stands for one."""
+    tasks = shuffle_tasks(rows.sparkSession)
+    slices = F.coalesce("slices", F.lit(1)).cast("long")
+    # A null key matches nothing, so its rows may go anywhere.
+    keyless = reduce(or_, (F.col(name).isNull() for name in on))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.when(keyless, tasks).otherwise(slices))
+    every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
+    salted, copied = (
+        side.withColumn("salt", value).drop("slices").repartition(tasks, *on, "salt")
+        for side, value in ((rows, salt), (others, every_salt))
+    )
+    return salted.join(copied.hint("merge"), [*on, "salt"], how).drop("salt")

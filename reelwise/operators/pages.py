@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.model import HISTORY_LENGTH
+from reelwise.operators.joins import join_lookup
 from reelwise.operators.ranking import in_rank_order, top_k_per_group
 from reelwise.operators.ratings import usable
 
 
 def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Pair each row with every catalogue row of its movie. Unlisted movies drop out."""
-    return rows.join(movies.select("movie_id", "title"), "movie_id").select(*rows.columns, "title")
+    titled = join_lookup(rows, movies.select("movie_id", "title"), ["movie_id"])
+    return titled.select(*rows.columns, "title")
 
 
 def best_rated(ratings: DataFrame, movies: DataFrame, n: int = HISTORY_LENGTH) -> DataFrame:

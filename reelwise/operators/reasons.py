@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import TIE_DECIMALS, dot, with_direction
 from reelwise.model import FactorModel
+from reelwise.operators.joins import Lookup
 from reelwise.operators.ranking import top_k_per_group
 from reelwise.operators.ratings import liked_pairs
 
@@ -14,22 +15,24 @@ def with_reasons(recommendations: DataFrame, ratings: DataFrame, model: FactorMo
 
     Both are null if the user likes no other movie that has a non-zero vector.
     """
-    directions = with_direction(model.movie_vectors, model.rank).drop("features")
-    likes = liked_pairs(ratings).toDF("user_id", "liked_id")
-    other_movie = F.col("liked_id") != F.col("movie_id")
-    nearness = F.when(other_movie, dot("direction", "liked_direction", model.rank))
-    compared = (
-        recommendations.select("user_id", F.col("rank").alias("place"), "movie_id")
-        .join(likes.hint("merge"), "user_id", "left")
-        .join(directions, "movie_id", "left")
-        .join(directions.toDF("liked_id", "liked_direction"), "liked_id", "left")
-        .select("user_id", "place", "movie_id", "liked_id", nearness.alias("cosine"))
+    directions = Lookup(with_direction(model.movie_vectors, model.rank).drop("features"))
+
+    def add_direction(rows: DataFrame, role: str) -> DataFrame:
+        found = directions.onto(rows.withColumn("movie_id", F.col(role)), ["movie_id"], "left")
+        return found.drop("movie_id").withColumnRenamed("direction", f"{role}_direction")
+
+    offers = recommendations.selectExpr("user_id", "rank AS place", "movie_id AS offered")
+    likes = liked_pairs(ratings).toDF("user_id", "liked")
+    pairs = offers.join(likes.hint("merge"), "user_id", "left")
+    nearness = dot("offered_direction", "liked_direction", model.rank)
+    compared = add_direction(add_direction(pairs, "offered"), "liked").select(
+        *pairs.columns, F.when(F.col("liked") != F.col("offered"), nearness).alias("cosine")
     )
-    order = [F.round("cosine", TIE_DECIMALS).desc_nulls_last(), "liked_id"]
+    order = [F.round("cosine", TIE_DECIMALS).desc_nulls_last(), "liked"]
     return top_k_per_group(compared, ["user_id", "place"], order, 1).select(
         "user_id",
         F.col("place").alias("rank"),
-        "movie_id",
-        F.when(F.col("cosine").isNotNull(), F.col("liked_id")).alias("because_movie_id"),
+        F.col("offered").alias("movie_id"),
+        F.when(F.col("cosine").isNotNull(), F.col("liked")).alias("because_movie_id"),
         "cosine",
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelwise.kernels.arrays import Batches, from_matrix, to_matrix
 from reelwise.kernels.least_squares import fit_terms, solve
 from reelwise.model import PRODUCTION, FactorModel
+from reelwise.operators.joins import join_lookup
 from reelwise.operators.ratings import matrix_cells
 from reelwise.session import run_together
 from reelwise.sources.scratch import materialize
@@ -64,8 +65,11 @@ def solve_moments(moments: DataFrame, key: str, rank: int, reg: float) -> DataFr
 
 def side_moments(cells: DataFrame, key: str, fixed: DataFrame, rank: int) -> DataFrame:
     """The `moments` of each `key` over its matrix cells whose other id has a `fixed` vector."""
-    other = "movie_id" if key == "user_id" else "user_id"
-    return cells.join(fixed.select(other, "features"), other).groupBy(key).agg(summed_moments(rank))
+    if key == "user_id":
+        paired = join_lookup(cells, fixed.select("movie_id", "features"), ["movie_id"])
+    else:
+        paired = cells.join(fixed.select("user_id", "features"), "user_id")
+    return paired.groupBy(key).agg(summed_moments(rank))
 
 
 def fit_side(
@@ -81,14 +85,11 @@ def fit_newcomers(
 ) -> FactorModel:
     """Vectors for the users and movies that `model` lacks, each fitted against saved ones only."""
     cells = matrix_cells(ratings)
-
-    def newcomers(key: str, known: DataFrame, fixed: DataFrame) -> DataFrame:
-        unknown = cells.join(known.select(key), key, "left_anti")
-        return materialize(fit_side(unknown, key, fixed, model.rank, reg))
-
+    of_new_users = cells.join(model.users.select("user_id"), "user_id", "left_anti")
+    of_new_movies = join_lookup(cells, model.movies.select("movie_id"), ["movie_id"], "left_anti")
     users, movies = run_together(
         ratings.sparkSession,
-        lambda: newcomers("user_id", model.users, model.movies),
-        lambda: newcomers("movie_id", model.movies, model.users),
+        lambda: materialize(fit_side(of_new_users, "user_id", model.movies, model.rank, reg)),
+        lambda: materialize(fit_side(of_new_movies, "movie_id", model.users, model.rank, reg)),
     )
     return FactorModel(users, movies, model.rank)

@@ -22,7 +22,7 @@ from reelwise.kernels.arrays import (
 from reelwise.kernels.top_scores import Pairs, ScoredPairs, best_targets
 from reelwise.model import LIST_LENGTH, FactorModel
 from reelwise.operators.blocks import MovieBlocks, spread
-from reelwise.operators.joins import SaltedRows
+from reelwise.operators.joins import SaltedRows, join_lookup
 from reelwise.operators.ranking import flatten_ranked
 from reelwise.operators.ratings import watch_histories
 
@@ -43,7 +43,7 @@ def score_pairs(
     else:
         with_users = pairs.join(users, "user_id", "left")
     score = dot("user_vector", "movie_vector", model.rank).alias(name)
-    return with_users.join(movies, "movie_id", "left").select(*pairs.columns, score)
+    return join_lookup(with_users, movies, ["movie_id"], "left").select(*pairs.columns, score)
 
 
 def with_seen(users: DataFrame, ratings: DataFrame) -> DataFrame:

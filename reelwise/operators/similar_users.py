@@ -69,10 +69,10 @@ class Viewers:
         """
         links = _both_ways(self._with_copies(closest_links(self._histories, threshold, k)))
         near = top_k_per_group(links, ["digest"], [F.desc("jaccard"), "other_history_id"], k + 1)
-        heads = top_k_per_group(self._members.rows, ["digest"], ["user_id"], k + 1)
-        offers = near.drop("rank").join(
-            heads.drop("rank").toDF("other_digest", "other_id"), "other_digest"
-        )
+        heads = top_k_per_group(self._members.rows, ["digest"], ["user_id"], k + 1).drop("rank")
+        # The original of many near copies is near to them all.
+        near = SaltedRows.of(materialize(near.drop("rank")), ["other_digest"])
+        offers = near.join(heads.toDF("other_digest", "other_id"))
         lists = (
             top_k_per_group(offers, ["digest"], [F.desc("jaccard"), "other_id"], k + 1)
             .groupBy("digest")

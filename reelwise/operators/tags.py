@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import has_ids
 from reelwise.model import LIST_LENGTH
+from reelwise.operators.joins import join_lookup
 from reelwise.operators.overlaps import top_overlaps
 from reelwise.operators.ranking import top_k_per_group
 from reelwise.sources.scratch import materialize
@@ -27,8 +28,7 @@ def tag_matches(tags: DataFrame, modelled: DataFrame, k: int = LIST_LENGTH) -> D
     """For each tagged movie outside `modelled`, the `k` movies in it with the most alike tags."""
     known = modelled.select("movie_id", F.col("movie_id").alias("modelled_id"))
     baskets = (
-        normalised(tags)
-        .join(known, "movie_id", "left")
+        join_lookup(normalised(tags), known, ["movie_id"], "left")
         .groupBy("tag")
         .agg(
             F.collect_set(F.nullif("movie_id", "modelled_id")).alias("sources"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.vectors import TIE_DECIMALS
 from reelwise.model import FactorModel
 from reelwise.operators.blocks import MovieBlocks
+from reelwise.operators.joins import join_lookup
 from reelwise.operators.ranking import flatten_ranked, top_k_per_group
 from reelwise.operators.ratings import PAIR, latest_ratings, matrix_cells, merged_ratings, usable
 from reelwise.operators.regression import fit_side
@@ -74,9 +75,10 @@ def refresh_lists(table: KeyedTable, ratings: DataFrame, model: FactorModel, sin
 
     old_rank is a movie's place under the user's saved vector, so it is the same on a rerun.
     """
-    counted = usable(ratings).join(model.movies, "movie_id", "left_semi")
-    changed = counted.where(F.col("loaded_on") >= since).select("user_id").distinct()
-    cells = matrix_cells(counted).join(changed, "user_id", "left_semi")
+    recent = usable(ratings).where(F.col("loaded_on") >= since)
+    counted = join_lookup(recent, model.movies.select("movie_id"), ["movie_id"], "left_semi")
+    changed = counted.select("user_id").distinct()
+    cells = matrix_cells(ratings).join(changed, "user_id", "left_semi")
     vectors = fit_side(cells, "user_id", model.movies, model.rank)
     new = top_lists(vectors, MovieBlocks(model.movie_vectors), decimals=TIE_DECIMALS)
     old = recommend(replace(model, users=model.users.join(changed, "user_id", "left_semi")))

@@ -1,5 +1,6 @@
 """Parquet tables that jobs append to or upsert into, safely across stops and reruns."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -7,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelwise.operators.joins import broadcast_if_small
+from reelwise.operators.joins import Lookup
 from reelwise.session import small_frame
 from reelwise.sources.files import list_names
 from reelwise.sources.versions import Version, Versions
@@ -58,9 +59,14 @@ class KeyedTable:
         return self._resolve(self.versions.latest())
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match `keys` on its columns. For few keys, nothing is shuffled."""
-        few = broadcast_if_small(keys)
-        return self.read().join(keys if few is None else few, keys.columns, "left_semi")
+        """The current rows that match `keys`, which has some or all of the key columns.
+
+        For few keys, the table is scanned but only the matching rows are shuffled.
+        """
+        wanted = Lookup(keys)
+        return self._resolve(
+            self.versions.latest(), lambda rows: wanted.onto(rows, keys.columns, "left_semi")
+        )
 
     def replace(self, rows: DataFrame, **facts: Any) -> None:
         """Make `rows` the whole table."""
@@ -88,11 +94,13 @@ class KeyedTable:
         rows.write.parquet(folder)
         return folder
 
-    def _resolve(self, version: Version | None) -> DataFrame:
+    def _resolve(
+        self, version: Version | None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         if version is None:
             return small_frame(self.spark, [], self.schema)
         base_folder, *change_folders = version.folders
-        base = self.spark.read.schema(self.schema).parquet(base_folder)
+        base = narrow(self.spark.read.schema(self.schema).parquet(base_folder))
         if not change_folders:
             return base
         reader = self.spark.read.schema(f"{self.schema}, deleted boolean")
@@ -100,7 +108,7 @@ class KeyedTable:
             reader.parquet(folder).withColumn("upsert", F.lit(number))
             for number, folder in enumerate(change_folders)
         ]
-        changes = reduce(DataFrame.unionByName, numbered)
+        changes = narrow(reduce(DataFrame.unionByName, numbered))
         untouched = base.join(changes.select(*self.key), list(self.key), "left_anti")
         if len(numbered) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("upsert"))

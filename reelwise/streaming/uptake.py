@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.dates import DAY_SECONDS, epoch_second
+from reelwise.operators.joins import SaltedRows
 from reelwise.operators.ratings import PAIR, usable
 from reelwise.operators.scoring import recommend
 from reelwise.operators.searches import user_searches
@@ -47,8 +48,8 @@ def first_ratings_after(requests: DataFrame, hits: DataFrame) -> DataFrame:
         .withColumn("hour", F.explode(F.sequence(hour(F.col("since")), hour(rated_at))))
     )
     return (
-        requests.withColumn("hour", hour(F.col("second")))
-        .join(spans.hint("merge"), ["user_id", "hour"])
+        SaltedRows.of(requests.withColumn("hour", hour(F.col("second"))), ["user_id", "hour"])
+        .join(spans)
         .where((F.col("second") >= F.col("since")) & (F.col("second") < rated_at))
         .select("request_id", "movie_id", "user_id", "rank", "first_rated_at")
         .distinct()
@@ -74,14 +75,18 @@ class RecommendationUptake(StreamJob):
             spark, f"{folder}/matches", f"request_id long, {hit}", ("request_id", "movie_id")
         )
 
+    def _hits_in(self, batch: DataFrame) -> DataFrame:
+        """The batch's ratings of movies that are recommended to the rater."""
+        rated = batch.where("movie_id IS NOT NULL").selectExpr(*PAIR, "second AS first_rated_at")
+        return SaltedRows.of(rated, PAIR).join(self._offered).distinct()
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         requests = batch.where("request_id IS NOT NULL").drop("movie_id")
-        rated = batch.select(*PAIR, F.col("second").alias("first_rated_at"))
         (first, last), *_ = run_together(
             batch.sparkSession,
             lambda: batch.agg(F.min("second"), F.max("second")).first(),
             lambda: self._requests.append(requests, batch_id),
-            lambda: self._hits.append(rated.join(self._offered, PAIR).distinct(), batch_id),
+            lambda: self._hits.append(self._hits_in(batch), batch_id),
         )
         if first is None:
             return

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.vectors import TIE_DECIMALS
 from reelwise.model import HISTORY_LENGTH, PRODUCTION, FactorModel
 from reelwise.operators.blocks import MovieBlocks
+from reelwise.operators.joins import Lookup, join_lookup
 from reelwise.operators.ranking import flatten_ranked, top_k_per_group
 from reelwise.operators.ratings import PAIR, merged_ratings, usable
 from reelwise.operators.regression import solve_moments, summed_moments
@@ -29,13 +30,13 @@ class CurrentFavourites(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, movies: DataFrame):
         super().__init__(folder)
-        self._movies = movies
+        self._listed = Lookup(movies.select("movie_id"))
         self._current = current_ratings_table(spark, f"{folder}/ratings")
         schema = "user_id long, rank int, movie_id long, rating double"
         self.lists = KeyedTable(spark, f"{folder}/lists", schema, ("user_id",))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        incoming = usable(batch).join(self._movies, "movie_id", "left_semi")
+        incoming = self._listed.onto(usable(batch), ["movie_id"], "left_semi")
         known = self._current.rows_for(incoming.select("user_id").distinct())
         with cached(merged_ratings(incoming, known)) as current:
             order = [F.desc("rating"), "movie_id"]
@@ -65,9 +66,8 @@ class LiveRecommendations(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            usable(stream)
+            join_lookup(usable(stream), self._model.movie_vectors, ["movie_id"])
             .withColumns({"rating_rows": F.lit(1), "rating_sum": F.col("rating")})
-            .join(self._model.movie_vectors, "movie_id")
             .groupBy("user_id")
             .agg(summed_moments(self._model.rank))
         )

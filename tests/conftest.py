@@ -10,6 +10,18 @@ from reelwise.sources.database import Database
 from reelwise.sources.tables import Tables
 from tests.odd_tables import write_odd_tables
 
+RATINGS_CSV = """userId,movieId,rating,timestamp
+1,10,10.0,1000
+1,20,9.5,1001
+1,99,4.50,1002
+5000000000,10,4,1003
+"""
+MOVIES_CSV = """movieId,title,genres
+10,Paper Moonrise (1995),Comedy
+20,"Harbor, The (1995)",Drama
+30,,Drama
+"""
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -23,11 +35,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            # Hundreds of tiny jobs gain nothing from the optimising compiler or from call sites.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.python.unix.domain.socket.enabled": "true",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             # No result may depend on the zone or on where an Arrow batch ends.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
@@ -91,3 +98,11 @@ def either_plan(request) -> None:
 @pytest.fixture
 def database(spark) -> Database:
     return Database.embedded(spark, uuid.uuid4().hex)
+
+
+@pytest.fixture
+def files(tmp_path) -> tuple[str, str]:
+    """The paths of a tiny rating file and a tiny catalogue file."""
+    (tmp_path / "ratings.csv").write_text(RATINGS_CSV)
+    (tmp_path / "movies.csv").write_text(MOVIES_CSV)
+    return str(tmp_path / "ratings.csv"), str(tmp_path / "movies.csv")

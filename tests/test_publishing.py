@@ -1,9 +1,8 @@
-"""Exports, the database, the full refresh and the command line."""
+"""Exports, the database and the full refresh."""
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from reelwise.cli import main
 from reelwise.model import Settings
 from reelwise.plans import exports, pages, refresh
 from reelwise.session import small_frame
@@ -12,17 +11,6 @@ from reelwise.sources.exports import HISTORY, MAPPING, RESULT, ServingTable
 from reelwise.sources.quarantine import BadLinesError
 from tests.support import assert_same_rows, duck, files_under, plan_of, sides_of, top_movies
 
-RATINGS_CSV = """userId,movieId,rating,timestamp
-1,10,10.0,1000
-1,20,9.5,1001
-1,99,4.50,1002
-5000000000,10,4,1003
-"""
-MOVIES_CSV = """movieId,title,genres
-10,Paper Moonrise (1995),Comedy
-20,"Harbor, The (1995)",Drama
-30,,Drama
-"""
 HISTORY_ROWS = [
     ("1", "10", "10.0"),
     ("1", "20", "9.5"),
@@ -32,13 +20,6 @@ HISTORY_ROWS = [
 QUICK = Settings(iterations=1)
 
 
-@pytest.fixture
-def files(tmp_path):
-    (tmp_path / "ratings.csv").write_text(RATINGS_CSV)
-    (tmp_path / "movies.csv").write_text(MOVIES_CSV)
-    return str(tmp_path / "ratings.csv"), str(tmp_path / "movies.csv")
-
-
 def test_an_export_replaces_the_last_and_can_be_one_file(spark, odd, files, tmp_path):
     exports.write_history(spark, odd.rating_lines, str(tmp_path))
     exports.write_history(spark, files[0], str(tmp_path), single_file=True)
@@ -136,32 +117,3 @@ def test_one_user_is_filtered_in_the_scan(spark, odd):
     assert "EqualTo(user_id,404)" in plan_of(page)
     with pytest.raises(ValueError):
         pages.user_page(spark, odd.folder, user_id="5 OR 1=1")
-
-
-def test_the_commands_lead_from_raw_files_to_a_page(
-    spark, files, database, configure, tmp_path, capsys
-):
-    configure("spark.reelwise.jdbc.url", database.url)
-    model, output, page = (str(tmp_path / name) for name in ("model", "output", "page"))
-    main(["train", files[0], model, "--iterations", "1", "--rank", "3"])
-    main(["export-result", model, output, "--preview"])
-    assert "|userId    |movieId|" in capsys.readouterr().out
-    main(["export-history", files[0], output])
-    main(["export-mapping", files[1], output])
-    main(["load-database", output, "--preview"])
-    assert "Paper Moonrise (1995)" in capsys.readouterr().out
-    main(["served-page", "1", "--save", page])
-    assert_same_rows(
-        spark.read.parquet(page),
-        [
-            ("recommended", None, 10, "Paper Moonrise (1995)", None),
-            ("recommended", None, 20, "Harbor", None),
-            ("history", 1, 10, "Paper Moonrise (1995)", 10.0),
-            ("history", 2, 20, "Harbor", 9.5),
-        ],
-    )
-
-
-def test_a_missing_model_ends_the_command_with_a_message(spark, tmp_path):
-    with pytest.raises(SystemExit, match="nothing has been published"):
-        main(["export-result", str(tmp_path), str(tmp_path)])

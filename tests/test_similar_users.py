@@ -77,7 +77,7 @@ def assert_good_lists(rows, histories, truth):
 
 
 def test_banding_keeps_its_recall_as_bands_widen():
-    bandings = [Banding.for_search(10**digits, SIMILAR) for digits in (0, 6, 10)]
+    bandings = [Banding.for_search(10**digits, SIMILAR) for digits in (0, 7, 10)]
     assert bandings[0].width < bandings[1].width < bandings[2].width
     assert all(1 - (1 - 0.5**each.width) ** each.bands >= 0.8 for each in bandings)
 
@@ -89,6 +89,19 @@ def test_pairs_on_the_sample_tables(spark, sample, sample_truth):
     assert all(shared == len(histories[a] & histories[b]) for a, b, shared, _ in rows)
 
 
+@pytest.mark.parametrize("exact", [False, True])
+def test_pairs_right_at_the_threshold_are_found_whatever_their_length(spark, exact):
+    histories = {}
+    for n, third in enumerate([1, 3, 10, 40, 150, 600] * 20):
+        histories[2 * n] = range(2000 * n, 2000 * n + 3 * third)
+        histories[2 * n + 1] = range(2000 * n + third, 2000 * n + 4 * third)
+    rows = Viewers.of(watched(spark, histories)).pairs(SIMILAR, exact).collect()
+    assert {(row.other_id - row.user_id, row.jaccard) for row in rows} == {(1, 0.5)}
+    found = Counter(row.shared_movies for row in rows)
+    assert len(found) == 6
+    assert min(found.values()) >= (20 if exact else 12)
+
+
 def test_pairs_on_awkward_rows(spark, odd, either_plan):
     rows = similar_users.similar_user_pairs(spark, odd.folder).collect()
     assert_most_true_pairs(rows, true_pairs(histories_of(odd.ratings), 0.5))

@@ -1,7 +1,5 @@
 """Versioned outputs, stored tables, models and the score matrix."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from reelwise.sources.models import load_model, model_facts, save_model
 from reelwise.sources.score_matrix import ScoreMatrix
 from reelwise.sources.stored_tables import BatchTable, KeyedTable
 from reelwise.sources.versions import Versions
-from tests.support import assert_same_rows, assert_same_vectors, plan_of, vectors_of
+from tests.support import assert_same_rows, assert_same_vectors, vectors_of
 
 SCHEMA = "key long, value string"
 
@@ -113,6 +111,6 @@ def test_one_user_is_read_from_one_folder(spark, sample, tmp_path):
     matrix.write(sample.model)
     user, vector = max(vectors_of(sample.model.users).items())
     row = matrix.scores(user)
-    assert re.search(r"PartitionFilters: \[[^\]]*\(bucket#\d+ = \d+\)", plan_of(row))
+    assert len([path for path in row.inputFiles() if "/scores/" in path]) == 1
     expected = {movie: vector @ other for movie, other in vectors_of(sample.model.movies).items()}
     assert {movie: score for _, movie, score in row.collect()} == pytest.approx(expected, rel=1e-6)

@@ -76,7 +76,7 @@ def live_lists(tables):
     return [(user, *row, counts[user]) for user in lists for row in lists[user]]
 
 
-def test_live_lists_equal_a_fit_of_all_ratings(spark, odd):
+def test_live_lists_equal_a_fit_of_all_ratings(spark, odd, either_plan):
     assert_same_rows(user_lists.stream_live_recommendations(spark, odd.folder), live_lists(odd))
 
 

@@ -207,6 +207,13 @@ def test_bad_input_leaves_the_earlier_model_alone(spark, tmp_path):
     assert list(vectors_of(load_model(spark, str(model)).users)) == [1]
 
 
+def test_absurdly_large_ratings_still_give_finite_vectors(spark):
+    rows = [(user, movie, 3.0) for user in range(9) for movie in range(9)]
+    rows += [(user, user, 1e18) for user in range(5, 30)]
+    model = factorize(small_frame(spark, rows, RATINGS), Settings(iterations=3))
+    assert np.isfinite([row.features for row in model.as_table().collect()]).all()
+
+
 def test_settings_that_cannot_be_solved_are_refused():
     with pytest.raises(ValueError, match="positive"):
         Settings(reg=0)
