@@ -15,10 +15,11 @@ from reelwise.functions.ratings import LIKED_FROM
 from reelwise.kernels.arrays import Batches, from_matrix, regroup, to_matrix
 from reelwise.kernels.top_scores import best_targets, count_from, first_per_group, score_chunks
 from reelwise.model import LIST_LENGTH, FactorModel
-from reelwise.operators.blocks import MovieBlocks, spread
+from reelwise.operators.blocks import MovieBlocks
 from reelwise.operators.ranking import in_rank_order, top_k_per_group
 from reelwise.operators.ratings import watched_pairs
 from reelwise.operators.scoring import barred_pairs, score_pairs, with_seen
+from reelwise.session import spread
 
 # Users whose scores are sorted together before they are thinned out for a quantile sketch.
 RUN_USERS = 100_000

@@ -24,12 +24,6 @@ TILE_ROWS = 100_000
 Kernel = Callable[[Batches, pa.Table], Batches]
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of rows that are costly to process but stored in few files."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 0 < len(rows.inputFiles()) < cores else rows
-
-
 class MovieBlocks:
     """A per-movie table, cut into as many blocks as it takes for one to fit in a task.
 

@@ -85,8 +85,9 @@ def find_hot_keys(
 class SaltedRows:
     """Rows whose hot keys are known, ready to be joined on those keys.
 
-    A hot key is cut into slices by a hash of the whole row, which a retried task repeats exactly.
-    Only the other side's rows for those keys are copied per slice.
+    A hot key is cut into slices by a hash of the row and the partition it comes from. That parts
+    even exact copies, and a retried task repeats it exactly. Only the other side's rows for the hot
+    keys are copied per slice.
     """
 
     rows: DataFrame
@@ -111,7 +112,8 @@ def _join_in_slices(rows: DataFrame, others: DataFrame, on: Sequence[str], how:
     slices = F.coalesce("slices", F.lit(1)).cast("long")
     # A null key matches nothing, so its rows may go anywhere.
     keyless = reduce(or_, (F.col(name).isNull() for name in on))
-    salt = F.pmod(F.xxhash64(*rows.columns), F.when(keyless, tasks).otherwise(slices))
+    draw = F.xxhash64(*rows.columns, F.spark_partition_id())
+    salt = F.pmod(draw, F.when(keyless, tasks).otherwise(slices))
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
     salted, copied = (
         side.withColumn("salt", value).drop("slices").repartition(tasks, *on, "salt")

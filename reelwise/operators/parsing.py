@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelwise.functions.ratings import is_off_scale
 from reelwise.functions.text import DECIMAL, INTEGER, integer_or_null, trimmed_or_null
 from reelwise.operators.joins import join_lookup
+from reelwise.session import spread
 
 RATING_HEADER = "userId,movieId,rating,timestamp"
 BAD_LINE_SCHEMA = "file_name string, line_no long, line string, reason string"
@@ -43,7 +44,7 @@ def _parse(
         kind = kind.when(fault, reason)
     is_good = F.col("kind") == "good"
     return (
-        join_lookup(lines, first_lines, ["file_name"])
+        join_lookup(spread(lines, "line_no"), first_lines, ["file_name"])
         .withColumn("kind", kind.otherwise("bad_number"))
         .select(
             "file_name",

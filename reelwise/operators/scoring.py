@@ -21,10 +21,11 @@ from reelwise.kernels.arrays import (
 )
 from reelwise.kernels.top_scores import Pairs, ScoredPairs, best_targets
 from reelwise.model import LIST_LENGTH, FactorModel
-from reelwise.operators.blocks import MovieBlocks, spread
+from reelwise.operators.blocks import MovieBlocks
 from reelwise.operators.joins import SaltedRows, join_lookup
 from reelwise.operators.ranking import flatten_ranked
 from reelwise.operators.ratings import watch_histories
+from reelwise.session import spread
 
 BEST_COLUMN = "best array<struct<movie_id: long, score: double>>"
 

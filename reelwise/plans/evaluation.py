@@ -159,6 +159,31 @@ def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_offsets(Tables(spark, data_dir).ratings)
 
 
+_OFFSET_SWEEP = """, movies_{next} AS MATERIALIZED (
+    SELECT movie_id, sum(rest - bias) / (count(*) + 10) AS bias
+    FROM centred JOIN users_{last} USING (user_id) GROUP BY movie_id
+), users_{next} AS MATERIALIZED (
+    SELECT user_id, sum(rest - bias) / (count(*) + 10) AS bias
+    FROM centred JOIN movies_{next} USING (movie_id) GROUP BY user_id
+)"""
+
+BIAS_BASELINE_SQL = f"""
+WITH {sql.USABLE}, centred AS (
+    SELECT user_id, movie_id, rating - avg(rating) OVER () AS rest FROM usable
+), users_0 AS (
+    SELECT DISTINCT user_id, 0 AS bias FROM usable
+){"".join(_OFFSET_SWEEP.format(last=n, next=n + 1) for n in range(10))}, fitted AS (
+    SELECT user_id, movie_id, u.bias AS user_bias, m.bias AS movie_bias,
+           pow(u.bias + m.bias - rest, 2) AS square
+    FROM centred JOIN users_10 u USING (user_id) JOIN movies_10 m USING (movie_id)
+)
+SELECT 'user' AS side, user_id AS id, count(*) AS rating_rows, user_bias AS bias,
+       sqrt(avg(square)) AS rmse
+FROM fitted GROUP BY ALL
+UNION ALL SELECT 'movie', movie_id, count(*), movie_bias, sqrt(avg(square)) FROM fitted GROUP BY ALL
+"""
+
+
 def ranking_quality(spark: SparkSession, data_dir: str, cut: int = MODEL_SAVED_AT) -> DataFrame:
     """How well each user's top five foretold the movies they liked after the model was saved."""
     tables = Tables(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Session defaults, the size limits that steer plans, and concurrent Spark actions."""
+"""Session settings, the size limits that steer plans, and ways to keep all cores busy."""
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -48,11 +48,11 @@ PAIR_SLICE_ROWS = Limit("spark.reelwise.pairSliceRows", 1_000)
 def build_session(
     app_name: str = "reelwise", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the library's defaults; `settings` override them."""
+    """Start a session with `SESSION_SETTINGS`, which only `settings` can override."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -63,6 +63,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of rows that are costly to process but stored in few files."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if 0 < len(rows.inputFiles()) < cores else rows
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows, such as a report, as a frame that needs no Python workers to be read."""
     fields = StructType.fromDDL(schema)

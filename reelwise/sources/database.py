@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
+from string import digits
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,11 @@ LOAD_ATTEMPTS = 3
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address, its connection properties and the most writers it should get per table."""
+    """A JDBC address, its properties, and the most connections to open per table."""
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    writers: int = 16
+    connections: int = 16
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
@@ -42,8 +43,8 @@ class Database:
             raise ValueError(f"on a cluster, name a shared database in {SETTING_PREFIX}url")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
-        # Writers to one Derby table block each other, so more of them only slow the load down.
-        return cls(f"jdbc:derby:memory:{name};create=true", writers=1)
+        # Connections to one Derby table block each other, so more of them only slow it down.
+        return cls(f"jdbc:derby:memory:{name};create=true", connections=1)
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
         """Replace a table with `rows`.
@@ -54,7 +55,7 @@ class Database:
         types = [f"{column} {COLUMN_TYPES[column]}" for column in rows.columns if column != "title"]
         writer = rows.write.options(
             createTableColumnTypes=", ".join(types),
-            numPartitions=self.writers,
+            numPartitions=self.connections,
             batchsize=INSERT_BATCH_ROWS,
         )
         expected = rows.count()
@@ -71,15 +72,16 @@ class Database:
     def read_table(self, spark: SparkSession, name: str, user_id: int | None = None) -> DataFrame:
         """A table's rows for one user, or all of them. The database does the filtering.
 
-        Ids are text, which rules out numeric ranges, so a whole table is read in ten parallel
-        slices by the last digit of its movie id.
+        Ids are text, which rules out numeric ranges, so a whole table is read in up to ten
+        parallel slices by the last digit of its movie id.
         """
         table = self._read(spark, name)
         if user_id is not None:
             return table.where(F.col("userId") == str(user_id))
-        slices = [F.col("movieId").endswith(digit) for digit in "123456789"]
-        slices.append(F.col("movieId").isNull() | ~reduce(or_, slices))
-        return reduce(DataFrame.union, map(table.where, slices))
+        count, movie_id = min(self.connections, len(digits)), F.col("movieId")
+        slices = [reduce(or_, map(movie_id.endswith, digits[n::count])) for n in range(1, count)]
+        rest = movie_id.isNull() | ~reduce(or_, slices, F.lit(False))
+        return reduce(DataFrame.union, map(table.where, [*slices, rest]))
 
     def _read(self, spark: SparkSession, table: str) -> DataFrame:
         reader = spark.read.option("fetchsize", INSERT_BATCH_ROWS)

@@ -1,5 +1,8 @@
 """Small-file operations on whatever file system a path names, through Spark's Hadoop client."""
 
+from bisect import bisect_left
+from collections.abc import Callable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -15,6 +18,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many of the paths 0, 1, 2, ... exist, given that they have no gaps.
+
+    A stream adds one with every batch, so they are bisected instead of listed.
+    """
+    bound = 1
+    while exists(spark, path_of(bound - 1)):
+        bound *= 2
+    return bisect_left(range(bound), True, bound // 2, key=lambda n: not exists(spark, path_of(n)))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
     file_system, location = hadoop_path(spark, folder)

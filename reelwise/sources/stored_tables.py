@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.joins import Lookup
 from reelwise.session import small_frame
-from reelwise.sources.files import list_names
+from reelwise.sources.files import count_numbered, exists
 from reelwise.sources.versions import Version, Versions
 
 # After this many upserts a keyed table is rewritten, so that reads do not keep getting slower.
@@ -26,16 +26,19 @@ class BatchTable:
     schema: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
+        rows.write.parquet(self._batch_folder(batch_id), mode="overwrite")
 
     def batch_count(self) -> int:
-        return len(list_names(self.spark, self.path))
+        return count_numbered(self.spark, self._batch_folder)
 
     def read(self) -> DataFrame:
-        if not self.batch_count():
+        if not exists(self.spark, self.path):
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).drop("batch_id")
 
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
 
 @dataclass(frozen=True)
 class KeyedTable:

@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from reelwise.sources.files import list_names, publish_text, read_text
+from reelwise.sources.files import count_numbered, list_names, publish_text, read_text
 
 
 @dataclass(frozen=True)
@@ -36,10 +36,10 @@ class Versions:
 
     def latest(self) -> Version | None:
         """The version that readers should use, if there is one."""
-        names = list_names(self.spark, f"{self.path}/commits")
-        if not names:
+        number = count_numbered(self.spark, lambda index: self._record_path(index + 1))
+        if not number:
             return None
-        record = json.loads(read_text(self.spark, f"{self.path}/commits/{names[-1]}"))
+        record = json.loads(read_text(self.spark, self._record_path(number)))
         folders = [f"{self.path}/data/{name}" for name in record["folders"]]
         return Version(record["number"], folders, record["facts"])
 
@@ -58,7 +58,7 @@ class Versions:
             self.spark,
             json.dumps({"number": number, "folders": names, "facts": facts}, indent=2),
             draft=f"{self.path}/commits/_{uuid.uuid4().hex}",
-            path=f"{self.path}/commits/{number:010}.json",
+            path=self._record_path(number),
         )
         return Version(number, folders, facts)
 
@@ -67,3 +67,6 @@ class Versions:
         version = self.latest()
         held = (f"{self.path}/data/{name}" for name in list_names(self.spark, f"{self.path}/data"))
         return [folder for folder in held if not version or folder not in version.folders]
+
+    def _record_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:010}.json"

@@ -10,6 +10,17 @@ from reelwise.sources.database import Database
 from reelwise.sources.tables import Tables
 from tests.odd_tables import write_odd_tables
 
+# Thousands of tiny jobs spend their time compiling and connecting; these settings halve that.
+LIGHT_SESSION = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 RATINGS_CSV = """userId,movieId,rating,timestamp
 1,10,10.0,1000
 1,20,9.5,1001
@@ -30,6 +41,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "reelwise-tests",
         "local[*]",
         {
+            **LIGHT_SESSION,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

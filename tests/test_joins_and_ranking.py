@@ -41,6 +41,15 @@ def test_salting_spreads_hot_and_null_keys_over_all_tasks(skewed, lookup, config
     assert max(sizes) < sum(sizes) / 4
 
 
+def test_salting_parts_exact_copies(spark, lookup, configure):
+    configure(JOIN_SLICE_ROWS.setting, 20)
+    copies = spark.range(0, 2000, numPartitions=40).selectExpr("id div 2000 AS key")
+    joined = SaltedRows.of(copies, ["key"]).join(lookup)
+    sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000
+    assert max(sizes) < 4000 / 3
+
+
 def test_groups_are_cut_to_k_before_the_shuffle(skewed):
     top = top_k_per_group(skewed, ["key"], [F.desc("id")], 2)
     assert_same_rows(top.where("key IS NULL"), [(None, 1, 2999), (None, 2, 2996)])

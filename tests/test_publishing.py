@@ -1,5 +1,7 @@
 """Exports, the database and the full refresh."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -50,6 +52,16 @@ def test_one_table_is_loaded_on_its_own_and_read_by_user(spark, files, database,
     assert "*EqualTo(userId,5000000000)" in plan_of(one_user)
 
 
+@pytest.mark.parametrize(("connections", "slices"), [(3, 3), (16, 10)])
+def test_parallel_connections_move_every_row_once(spark, database, connections, slices):
+    database = replace(database, connections=connections)
+    rows = [(str(movie), "Title") for movie in range(-5, 30)] + [("odd", None)]
+    database.replace_table("mapping", small_frame(spark, rows, "movieId string, title string"))
+    table = database.read_table(spark, "mapping")
+    assert_same_rows(table, rows)
+    assert plan_of(table).count("Scan JDBCRelation") == slices
+
+
 def test_rows_inserted_twice_by_a_retried_task_are_noticed(spark, database, monkeypatch):
     write = DataFrameWriter.jdbc
 

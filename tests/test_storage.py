@@ -37,6 +37,13 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
         scratch.shared_folder(spark)
 
 
+def test_the_latest_of_many_versions_is_found(spark, tmp_path):
+    versions, last = Versions(spark, str(tmp_path)), None
+    for _ in range(20):
+        assert versions.latest() == last
+        last = versions.commit(last, [versions.new_folder()])
+
+
 def test_only_one_of_two_competing_commits_wins(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     first = versions.commit(None, [], writer="first")
