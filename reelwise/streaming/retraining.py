@@ -1,11 +1,13 @@
 """Retraining as rating files arrive: once per scheduled run, or continuously beside serving."""
 
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.model import PRODUCTION, FactorModel, Settings, stack_sides
+from reelwise.operators.factorization import NoRatingsError
 from reelwise.operators.pages import with_titles
 from reelwise.operators.ranking import in_rank_order
 from reelwise.operators.scoring import recommend
@@ -55,7 +57,9 @@ class Retraining(RatingIngest):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        self.publish_if_stale()
+        # A failed batch is replayed before any other, so bad first files would block the rest.
+        with suppress(NoRatingsError):
+            self.publish_if_stale()
 
     def catch_up(self, inbox: str) -> None:
         """One scheduled run. With no new files and a current edition it changes nothing."""

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelwise.model import Settings
+from reelwise.operators.factorization import NoRatingsError
 from reelwise.operators.scoring import recommend
 from reelwise.plans.pages import user_dashboard
 from reelwise.sources.scratch import written_copy
@@ -146,6 +147,7 @@ def test_periods_hold_every_row_in_order_of_arrival(odd):
 
 @pytest.fixture
 def inbox(tmp_path):
+    """An inbox with one file, whose broken line is made up for the tests."""
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "first.csv").write_text(f"{RATING_HEADER}\n1,10,4.0,7\nbroken\n")
     return tmp_path / "inbox"
@@ -189,6 +191,16 @@ def test_a_run_stopped_after_ingest_is_published_by_the_next(spark, inbox, tmp_p
     assert_same_rows(job.edition().model.users.select("user_id", "rating_rows"), [(1, 1), (2, 1)])
 
 
+def test_a_first_file_without_good_lines_does_not_block_later_ones(spark, inbox, tmp_path):
+    job = retraining.Retraining(spark, str(tmp_path / "job"), settings=Settings(iterations=1))
+    (inbox / "first.csv").write_text(f"{RATING_HEADER}\nbroken\n")
+    with pytest.raises(NoRatingsError):
+        job.catch_up(str(inbox))
+    (inbox / "second.csv").write_text(f"{RATING_HEADER}\n2,20,3.5\n")
+    job.catch_up(str(inbox))
+    assert_same_rows(job.edition().result.select("user_id", "movie_id"), [(2, 20)])
+
+
 def test_the_scheduled_run_trains_on_store_and_files(spark, odd):
     delivered = [row[1:4] for row in duck(odd).sql(ingest.INGEST_RATING_FILES_SQL).fetchall()]
     store = usable_rows(odd) + delivered
