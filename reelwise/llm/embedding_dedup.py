@@ -102,12 +102,14 @@ class EmbeddingDedup:
 
         items = written_copy(self._assign(distinct, self._fit_cells(vectors)))
         linked = link_within_groups(items, self._compare)
-        outcomes = spread_over_copies(rows.select("id", "fingerprint"), distinct, linked)
-        vec_id = F.col("vec_id").cast("long")
-        alone = table.where(vec_id.isNotNull()).select(vec_id, F.lit(0), vec_id)
-        result = outcomes.union(alone).groupBy(F.col("id").alias("vec_id"))
-        result = result.agg(F.max("links").alias("n_links"), F.min("root").alias("component_id"))
-        return result.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        ids = table.select(F.col("vec_id").cast("long").alias("id")).dropna().distinct()
+        everyone = ids.join(rows.select("id", "fingerprint"), "id", "left")
+        return spread_over_copies(everyone, distinct, linked).select(
+            F.col("id").alias("vec_id"),
+            F.col("links").alias("n_links"),
+            F.col("root").alias("component_id"),
+            (F.col("id") == F.col("root")).alias("kept"),
+        )
 
     def _fit_cells(self, vectors: Embeddings) -> Cells:
         count = min(vectors.count // self.cell_rows, self.max_sample // SAMPLED_PER_CELL)
