@@ -107,7 +107,7 @@ def _require_plain_byte_level(spec: dict, path: str | Path) -> None:
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
 
 
-class _Encoder(dict):
+class Encoder(dict):
     """Turns texts into packed ids. As a dictionary, it remembers the pieces it has merged."""
 
     def __init__(self, vocabulary: Vocabulary):
@@ -148,7 +148,7 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_Encoder(vocabulary).encode, batches)
+        yield from map(Encoder(vocabulary).encode, batches)
 
     return documents.withColumn(output, token_ids(text))
 

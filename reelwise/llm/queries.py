@@ -16,6 +16,7 @@ from reelwise.llm.corpus import (
 )
 from reelwise.llm.embedding_dedup import EmbeddingDedup
 from reelwise.llm.jaccard_join import ChosenPathJoin
+from reelwise.llm.katz import KatzModel
 from reelwise.llm.language import LanguageIdentifier
 from reelwise.llm.neighbours import NeighbourIndex
 from reelwise.llm.personal_data import BASE_KINDS, find_personal_data
@@ -120,6 +121,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return NeighbourIndex.build(embeddings, NEIGHBOURS).search(queries)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a Katz model that never saw the held-out tenth."""
+    documents, held_out = Corpus(spark, data_dir).documents, in_fold(0, 10)
+    model = KatzModel.fit(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.smoothing.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class and links among texts whose five-word shingles are 0.8 similar."""
     return ChosenPathJoin().classes(Corpus(spark, data_dir).documents)
