@@ -12,6 +12,22 @@ from reelwise.sources.scratch import written_copy
 
 # A sample is drawn this much too large and then cut to its exact bound.
 OVERDRAW = 1.2
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """A `written_copy` whose shuffle files Spark releases at once.
+
+    Otherwise they stay until the next garbage collection, and a job of several large steps needs
+    the disk for all of them together.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP)
+    settings.set(SHUFFLE_CLEANUP, True)
+    try:
+        return written_copy(rows)
+    finally:
+        settings.set(SHUFFLE_CLEANUP, before)
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ the words never seen after h. The unigrams' freed mass goes to one class for all
 Nothing is pruned and no table is broadcast: tokens travel to the shard that holds their n-grams.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
@@ -19,11 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.kernels.arrays import Batches
-from reelwise.llm.frames import Measured
+from reelwise.llm.frames import Measured, settled
 from reelwise.llm.ngram_counts import RUN_BYTES, Lexicon, by_shard, count_ngrams, count_words
 from reelwise.llm.records import BLOCKS, in_runs, keys_of, tally, unpack
 from reelwise.llm.words import text_runs
-from reelwise.sources.scratch import written_copy
 
 # Counts above this are taken at face value.
 MAX_DISCOUNTED = 5
@@ -97,7 +97,7 @@ class KatzModel:
         if order < 2:
             raise ValueError("a backoff model needs an order of 2 or more")
         texts = documents.count()
-        words = written_copy(count_words(documents))
+        words = settled(count_words(documents))
         small_count = F.least("count", F.lit(MAX_DISCOUNTED + 2))
         histogram = words.groupBy(small_count).agg(F.count("*"), F.sum("count")).collect()
         frequencies = {count: number for count, number, _ in histogram}
@@ -105,12 +105,12 @@ class KatzModel:
         tokens = texts + sum(occurrences for *_, occurrences in histogram)
 
         lexicon = Lexicon.of(words, texts, tokens, shard_tokens)
-        ngrams = written_copy(count_ngrams(documents, lexicon, order))
+        ngrams = settled(count_ngrams(documents, lexicon, order))
         by_length = {1: frequencies, **_count_frequencies(ngrams, order)}
         deductions = {n: good_turing_deductions(own) for n, own in by_length.items()}
         freed = sum(frequencies.get(count, 0) * cut for count, cut in enumerate(deductions[1]))
         smoothing = Smoothing(tokens, sum(frequencies.values()), float(freed), deductions)
-        return cls(ngrams, written_copy(_contexts(ngrams, lexicon, smoothing)), lexicon, smoothing)
+        return cls(ngrams, settled(_contexts(ngrams, lexicon, smoothing)), lexicon, smoothing)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Per doc_id: n_tokens, n_known (those seen in training), and the text's log10 probability
@@ -176,7 +176,7 @@ def _contexts(ngrams: DataFrame, lexicon: Lexicon, smoothing: Smoothing) -> Data
     amounts = ["count", "freed", "lower_count", "lower_freed"]
 
     def partial_sums(batches: Batches) -> Batches:
-        for table in (table for batch in batches for table in unpack(batch)):
+        for table in (table for batch in batches for table in lexicon.tables(batch)):
             n = len(table) // 2
             own, lower = table[n], table[n + 1]
             freed = _deducted(own, smoothing.deductions[n])
@@ -190,7 +190,7 @@ def _contexts(ngrams: DataFrame, lexicon: Lexicon, smoothing: Smoothing) -> Data
     sums = sums.agg(*(F.sum(name).alias(name) for name in amounts))
     sums = sums.withColumn("total", F.col("count") + (F.col("freed") == 0).cast("int"))
     if len(smoothing.deductions) > 2:
-        sums = written_copy(sums)
+        sums = settled(sums)
         totals = sums.selectExpr("n + 1 AS n", "context AS shorter", "total AS lower_total")
         sums = sums.join(totals, ["n", "shorter"], "left").fillna({"lower_total": smoothing.total})
     else:
@@ -224,7 +224,8 @@ class _Scorer:
         Every token is also the context of exactly one other, the end token of the text's first.
         So a token's unigram terms are added where it is the context, as its count is known there.
         """
-        shard, exchange = _Shard(blocks, contexts, self.smoothing), self.lexicon.exchange
+        tables = self.lexicon.tables(blocks.filter(pc.is_valid(blocks["n"])))
+        shard, exchange = _Shard(tables, contexts, self.smoothing), self.lexicon.exchange
         sent = []
         for run in in_runs([blocks.filter(pc.is_null(blocks["n"]))]):
             ngrams, asking = run[:-1], run[-1]
@@ -241,10 +242,10 @@ class _Scorer:
 class _Shard:
     """One shard's n-grams and contexts, ready to be looked up."""
 
-    def __init__(self, blocks: pa.Table, contexts: pa.Table, smoothing: Smoothing):
+    def __init__(self, tables: Iterable[np.ndarray], contexts: pa.Table, smoothing: Smoothing):
         self.contexts, self.context_index = contexts, pd.Index(contexts["context"].to_numpy())
         keys, lifts = [np.empty(0, np.int64)], []
-        for table in unpack(blocks.filter(pc.is_valid(blocks["n"]))):
+        for table in tables:
             n = len(table) // 2
             kept = table[n] - _deducted(table[n], smoothing.deductions[n])
             log_chances = np.log10(kept / self.of_contexts("total", table[: n - 1]))

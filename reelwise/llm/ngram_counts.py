@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelwise.kernels.arrays import Batches, locate
-from reelwise.llm.records import BLOCKS, Exchange, in_runs, keys_of, pack, tally
+from reelwise.llm.records import BLOCKS, Exchange, in_runs, keys_of, pack, tally, unpack
 from reelwise.llm.words import Words, hash_strings, preceding, text_runs
 from reelwise.session import shuffle_tasks
 
 BOUNDARY = 0
 # This many of the most frequent words are known to every task, by short codes.
-COMMON_WORDS = 2**18
+COMMON_WORDS = 2**20
 # Words rarer than this do not compete for a short code, which bounds the sort that hands them out.
-LEAST_COMMON_SHARE = 2**-24
+LEAST_COMMON_SHARE = 2**-26
 RUN_BYTES = 2**22
 SLICES_PER_SHARD = 8
 
@@ -81,8 +81,9 @@ class Lexicon:
         """The n-gram that ends at each token, as `order` rows of codes, and each text's tokens."""
         words = _words(texts)
         codes = _long_codes(words)
-        is_common, places = locate(self.hashes, codes)
-        codes[is_common] = self.ranks[places]
+        ascending = np.argsort(codes)
+        is_common, places = locate(self.hashes, codes[ascending])
+        codes[ascending[is_common]] = self.ranks[places]
         rows = [np.insert(codes[words.codes], np.cumsum(words.counts), BOUNDARY)]
         while len(rows) < order:
             rows.insert(0, preceding(rows[0], words.counts + 1))
@@ -90,14 +91,19 @@ class Lexicon:
 
     def common_counts(self, codes: np.ndarray) -> np.ndarray:
         """The count of each common token, and zero for the others."""
-        return np.append(self.counts, 0)[np.maximum(codes, -1)]
+        return self.counts[np.maximum(codes, 0)] * (codes >= 0)
+
+    def tables(self, blocks: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
+        """The records of `count_ngrams` blocks, with the counts of common tokens filled in."""
+        for table in unpack(blocks):
+            table[-1] += self.common_counts(table[len(table) // 2 - 1])
+            yield table
 
     def slices(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's first shard, and over how many consecutive shards it is sliced."""
         shards = self.exchange.shards
-        needed = 1 + self.counts * SLICES_PER_SHARD // max(self.shard_tokens, 1)
-        slices = np.append(np.minimum(needed, shards), 1)[np.maximum(codes, -1)]
-        return _pick(codes, shards), slices
+        needed = 1 + self.common_counts(codes) * SLICES_PER_SHARD // max(self.shard_tokens, 1)
+        return _pick(codes, shards), np.minimum(needed, shards)
 
     def shards(self, codes: np.ndarray, partners: np.ndarray) -> np.ndarray:
         """The slice of each token that holds its n-grams with the given partner."""
@@ -114,8 +120,9 @@ def count_ngrams(documents: DataFrame, lexicon: Lexicon, order: int) -> DataFram
     """A block per shard and length `n` from 2 to `order`, with a record per distinct n-gram.
 
     A record holds the n tokens, then the counts of the n-gram and of each of its suffixes down to
-    the last token. N-grams are counted in the shard of their last token, where that token's own
-    count comes for free, and then move on to the shard of the token before it.
+    the last token, or zero for a token whose count the lexicon has. N-grams are counted in the
+    shard of their last token, where that token's own count comes for free, and then move on to the
+    shard of the token before it.
     """
     exchange = lexicon.exchange
 
@@ -135,7 +142,7 @@ def count_ngrams(documents: DataFrame, lexicon: Lexicon, order: int) -> DataFram
         before, last, counts = merged[-3:]
         # A word without a short code is not sliced, so all n-grams that end in it are here.
         _, totals, places = tally(last[None], counts)
-        last_counts = np.maximum(lexicon.common_counts(last), totals[places])
+        last_counts = totals[places] * (last < 0)
         sent = exchange.send(lexicon.shards(before, last), np.vstack([merged, last_counts]))
         return pa.Table.from_batches([sent])
 
@@ -163,4 +170,5 @@ def _every_length(longest: np.ndarray) -> Iterator[np.ndarray]:
         suffix_counts = np.vstack([sums[places], suffix_counts])
         table = np.vstack([distinct, np.empty_like(distinct)])
         table[n:, places] = suffix_counts
-        yield table
+        # Sorted n-grams share their leading tokens, which then compress to almost nothing.
+        yield table.take(np.lexsort(distinct[::-1]), axis=1)

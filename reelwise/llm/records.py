@@ -1,6 +1,6 @@
 """Shuffling very many tiny records as compressed blocks.
 
-A Spark row costs some thirty bytes in a shuffle, and a token's record holds about three bytes of
+A Spark row costs some thirty bytes in a shuffle, and a token's record holds about four bytes of
 information. Records therefore travel in one row per destination. In a task they are a matrix of
 64-bit integers, with a row per field and a column per record.
 """
@@ -20,25 +20,39 @@ from reelwise.llm.words import extend_hashes
 BLOCKS = "shard long, records long, block binary"
 # A task unpacks about this many records at a time when it does not need a whole shard.
 RUN_RECORDS = 500_000
+NARROW_BYTES = 5
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Compress each byte of each field on its own, so that small numbers cost only their bits."""
-    planes = np.ascontiguousarray(records, "<i8").view(np.uint8).reshape(*records.shape, 8)
-    writer = zstandard.ZstdCompressor(level=1).compressobj(planes.nbytes)
-    parts = [
-        writer.compress(plane.tobytes()) + writer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for field in planes
-        for plane in field.T
-    ]
-    return b"".join([*parts, writer.flush()])
+    """Compress each byte of each field on its own, so that small numbers cost only their bits.
+
+    The sign moves to the lowest bit. Wide numbers, such as hashes, would only add noise: they leave
+    a zero in their place and follow whole at the end.
+    """
+    folded = (records << 1 ^ records >> 63).view(np.uint64)
+    is_wide = folded >= 256**NARROW_BYTES - 1
+    narrow = np.ascontiguousarray((folded + 1) * ~is_wide, "<u8")
+    fields = narrow.view(np.uint8).reshape(*records.shape, 8)
+    parts = [*(plane for field in fields for plane in field.T[:NARROW_BYTES]), records[is_wide]]
+    writer = zstandard.ZstdCompressor(level=1).compressobj(sum(part.nbytes for part in parts))
+    end_of_part = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    compressed = [writer.compress(part.tobytes()) + writer.flush(end_of_part) for part in parts]
+    return b"".join([bytes([len(records)]), *compressed, writer.flush()])
 
 
 def unpack(blocks: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
     """The records of each row of `BLOCKS`."""
     for count, block in zip(blocks["records"].to_pylist(), blocks["block"]):
-        planes = np.frombuffer(zstandard.decompress(block.as_py()), np.uint8).reshape(-1, 8, count)
-        yield np.stack(planes.transpose(1, 0, 2), axis=-1).view("<i8")[..., 0]
+        content = block.as_py()
+        fields, unpacked = content[0], np.frombuffer(zstandard.decompress(content[1:]), np.uint8)
+        planes, wide = np.split(unpacked, [fields * NARROW_BYTES * count])
+        narrow = np.zeros((fields, count, 8), np.uint8)
+        for place in range(NARROW_BYTES):
+            narrow[..., place] = planes.reshape(fields, NARROW_BYTES, count)[:, place]
+        folded = narrow.view("<i8")[..., 0] - 1
+        records = folded >> 1 ^ -(folded & 1)
+        records[folded < 0] = wide.view(np.int64)
+        yield records
 
 
 def in_runs(batches: Iterable[pa.Table | pa.RecordBatch]) -> Iterator[np.ndarray]:
