@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.kernels.arrays import from_matrix, unit_rows
+from reelwise.kernels.top_scores import PRODUCT_ERROR
 from reelwise.llm.embeddings import Embeddings, directions
 from reelwise.llm.linking import link_within_groups, spread_over_copies
 from reelwise.sources.scratch import written_copy
@@ -26,6 +27,24 @@ TRIAL_PAIRS = 4_000
 RUN_COSINES = 2**21
 
 
+@dataclass(frozen=True)
+class CosineMetric:
+    """Vectors are linked if their cosine is at least `threshold`; their distance is the angle."""
+
+    threshold: float
+
+    def linked(self, contents: pa.Array, rows: slice, columns: slice) -> np.ndarray:
+        units = directions(contents)
+        return units[rows] @ units[columns].T >= self.threshold
+
+    def near_centre(self, contents: pa.Array, typical: pa.Array) -> np.ndarray:
+        """The centre is the mean of the largest bunch of linked vectors among the typical ones."""
+        voters = directions(typical)
+        bunches = voters @ voters.T >= self.threshold
+        centre = unit_rows(bunches[[bunches.sum(axis=1).argmax()]] @ voters)[0]
+        return directions(contents) @ centre > math.sqrt((1 + self.threshold) / 2) + PRODUCT_ERROR
+
+
 @dataclass(frozen=True)
 class Cells:
     """Unit centroids, and the number of nearest cells that each vector joins."""
@@ -101,7 +120,7 @@ class EmbeddingDedup:
         distinct = written_copy(distinct.select("fingerprint", "copies", "lowest.*"))
 
         items = written_copy(self._assign(distinct, self._fit_cells(vectors)))
-        linked = link_within_groups(items, self._compare)
+        linked = link_within_groups(items, CosineMetric(self.threshold))
         ids = table.select(F.col("vec_id").cast("long").alias("id")).dropna().distinct()
         everyone = ids.join(rows.select("id", "fingerprint"), "id", "left")
         return spread_over_copies(everyone, distinct, linked).select(
@@ -132,7 +151,3 @@ class EmbeddingDedup:
             F.col("embedding").alias("content"),
             (F.size("embedding") * np.dtype(float).itemsize).alias("bytes"),
         )
-
-    def _compare(self, vectors: pa.Array, rows: slice, columns: slice) -> np.ndarray:
-        units = directions(vectors)
-        return units[rows] @ units[columns].T >= self.threshold

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from reelwise.kernels.arrays import Batches, starts_of
 from reelwise.llm.frames import Measured
 from reelwise.llm.linking import link_within_groups, spread_over_copies
-from reelwise.llm.shingles import SKETCH_TOKENS, TOKEN_TYPE, ShingleSets
+from reelwise.llm.shingles import SKETCH_TOKENS, TOKEN_TYPE, JaccardMetric, ShingleSets
 from reelwise.llm.words import text_function
 from reelwise.sources.scratch import written_copy
 
@@ -70,7 +70,8 @@ class ChosenPathJoin:
         candidates = Measured.of(sets.select("id", "text_hash", "copies", "bytes").join(groups, "id"))
         texts = documents.select(*_identity(), F.coalesce("text", F.lit("")).alias("content"))
         items = candidates.onto(texts, ["id", "text_hash"]).dropDuplicates(["id"])
-        linked = link_within_groups(written_copy(items), self._compare)
+        metric = JaccardMetric(self.threshold, self.shingle_words)
+        linked = link_within_groups(written_copy(items), metric)
         return spread_over_copies(sketched.select("id", "fingerprint"), sets, linked).select(
             F.col("id").alias("doc_id"),
             F.col("root").alias("class_id"),
@@ -159,9 +160,6 @@ class ChosenPathJoin:
             has_company = np.bincount(first, minlength=len(ids))[first] > 1
             yield pa.record_batch({"id": ids[has_company], "group": ids[first][has_company]})
 
-    def _compare(self, texts: pa.Array, rows: slice, columns: slice) -> np.ndarray:
-        return ShingleSets.of(texts, self.shingle_words).jaccard(rows, columns) >= self.threshold
-
 
 def _identity() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash")]

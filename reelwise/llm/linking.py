@@ -3,71 +3,150 @@
 A group is cut into blocks of bounded size, and each pair of blocks is a tile that one task compares
 as a matrix. A tile reports one row per linked item: how many links it found for it, and the lowest
 item that those links lead to. That is enough for both the link counts and the classes.
+
+A huge group is usually a crowd of near copies. Items within half the linking distance of its centre
+are all linked to each other, by the triangle inequality. They form a clique, whose links are
+counted by arithmetic, and are compared only with the members of the group outside it.
 """
 
 from collections.abc import Callable
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.kernels.arrays import owners_of, to_ragged
 from reelwise.llm.components import class_roots, lowest_reachable
 from reelwise.llm.frames import Measured
+from reelwise.operators.ranking import top_k_per_group
 from reelwise.session import PAIR_SLICE_ROWS, shuffle_tasks
 from reelwise.sources.scratch import written_copy
 
 BLOCK_BYTES = 2**22
+# A large group's centre is worked out from this many of its members.
+CENTRE_MEMBERS = 9
+
+
+class Metric(Protocol):
+    def linked(self, contents: pa.Array, rows: slice, columns: slice) -> np.ndarray:
+        """Which of the contents in `rows` are within the linking distance of those in `columns`."""
+
+    def near_centre(self, contents: pa.Array, typical: pa.Array) -> np.ndarray:
+        """Which contents are within half that distance of one point that `typical` alone fixes."""
+
+
+def link_within_groups(items: DataFrame, metric: Metric) -> DataFrame:
+    """Find all links between items that share a group; returns id, `links` and `root` of those.
+
+    `items` is a stored table of a unique id, the `copies` that it stands for, its `groups`
+    (distinct longs), its `content` and that content's `bytes`. `links` adds up the copies of an
+    item's partners. A pair that shares several groups is counted only in the lowest of them.
+    """
+    large = Measured.of(_members(items).groupBy("group").agg(_blocks(items)).where("blocks > 1"))
+    if large.count:
+        cliques = _cliques(large.onto(_members(items), "group"), metric)
+        tiles = _tiles(_members(cliques.onto(items, "id", "left")), large)
+        reports = _compare_tiles(tiles, metric).union(_links_inside(cliques.onto(items, "id")))
+    else:
+        whole = dict.fromkeys(["low", "high", "block"], F.lit(0))
+        tiles = _members(items).withColumns(whole | {"clique": F.lit(None).cast("long")})
+        reports = _compare_tiles(tiles, metric)
+    reports = written_copy(reports)
+    roots = class_roots(reports.where("root < node").select("node", "root"))
+    by_item = reports.unionByName(roots, allowMissingColumns=True).groupBy(F.col("node").alias("id"))
+    return by_item.agg(F.sum("links").alias("links"), F.min("root").alias("root"))
+
+
+def _members(items: DataFrame) -> DataFrame:
+    return items.withColumn("group", F.explode("groups"))
+
 
-# From the contents of a tile, and the stretches that are its rows and columns, to which are linked.
-Comparison = Callable[[pa.Array, slice, slice], np.ndarray]
+def _blocks(items: DataFrame) -> Column:
+    """An aggregate for how many `blocks` some items fill."""
+    most = PAIR_SLICE_ROWS.get(items.sparkSession)
+    return F.ceil(F.greatest(F.count("*") / most, F.sum("bytes") / BLOCK_BYTES)).alias("blocks")
 
 
-def link_within_groups(items: DataFrame, compare: Comparison) -> DataFrame:
-    """Compare all items that share a group; returns id, `links` and `root` of the linked ones.
+def _per_tile(
+    rows: DataFrame, key: list[str], work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Tiles are small but costly, so the width of their shuffle is fixed and not adapted."""
+    tiles = rows.repartition(shuffle_tasks(rows.sparkSession), *key).groupBy(*key)
+    return tiles.applyInArrow(work, schema)
 
-    `items` holds a unique id, the `copies` that it stands for, its `groups` (distinct longs), its
-    `content` and that content's `bytes`. `links` adds up the copies of an item's partners. A pair
-    that shares several groups is counted only in the lowest of them.
+
+def _cliques(members: DataFrame, metric: Metric) -> Measured:
+    """The items near the centre of a large group, each with one such group as its `clique`."""
+
+    def near_centre(block: pa.Table) -> pa.Table:
+        typical = block.filter(pc.is_valid(block["rank"])).sort_by("rank")["content"]
+        own = block.filter(pc.is_null(block["rank"]))
+        if own.num_rows:
+            contents = (column.combine_chunks() for column in (own["content"], typical))
+            own = own.filter(metric.near_centre(*contents))
+        return own.select(["id", "group", "blocks"])
+
+    members = members.select("group", "blocks", "id", "content")
+    typical = top_k_per_group(members, ["group"], [F.xxhash64("id")], CENTRE_MEMBERS)
+    typical = typical.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    blocks = members.withColumn("block", F.pmod(F.hash("id"), "blocks"))
+    blocks = blocks.unionByName(typical, allowMissingColumns=True)
+    near = _per_tile(blocks, ["group", "block"], near_centre, "id long, group long, blocks long")
+    largest = F.min_by("group", F.struct(-F.col("blocks"), "group"))
+    return Measured.of(near.groupBy("id").agg(largest.alias("clique")))
+
+
+def _links_inside(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(F.sum("copies").alias("all"), F.min("id").alias("root"))
+    return Measured.of(totals).onto(cliques, "clique").selectExpr("id", "all - copies", "root")
+
+
+def _tiles(members: DataFrame, large: Measured) -> DataFrame:
+    """Send each member to every tile of its block, a tile being the blocks `low` and `high`.
+
+    The largest clique of a large group gets the last blocks, and those do not meet each other.
     """
-    spark = items.sparkSession
-    members = items.withColumn("group", F.explode("groups"))
-    load = F.greatest(F.count("*") / PAIR_SLICE_ROWS.get(spark), F.sum("bytes") / BLOCK_BYTES)
-    large = Measured.of(members.groupBy("group").agg(F.ceil(load).alias("n")).where("n > 1"))
-    blocks = F.coalesce("n", F.lit(1))
-    dealt = large.onto(members, "group", "left").withColumn("block", F.pmod(F.hash("id"), blocks))
-    tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+    parts = large.onto(members, "group", "semi").groupBy("group", "clique").agg(_blocks(members))
+    main = F.max(F.when(F.col("clique").isNotNull(), F.struct("blocks", "clique")))
+    loose = F.sum("blocks") - F.coalesce(main["blocks"], F.lit(0))
+    plan = Measured.of(parts.groupBy("group").agg(main.alias("main"), loose.alias("loose")))
+
+    loose, draw = F.coalesce("loose", F.lit(1)), F.hash("id")
+    in_main = F.col("clique") == F.col("main.clique")
+    block = F.when(in_main, loose + F.pmod(draw, "main.blocks")).otherwise(F.pmod(draw, loose))
+    partners = F.when(in_main, loose).otherwise(loose + F.coalesce("main.blocks", F.lit(0)))
+    dealt = plan.onto(members, "group", "left").where(partners > 0).withColumn("block", block)
+    return dealt.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1))).select(
         "group",
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
-        *("block", "id", "copies", "groups", "content"),
-    )
-    tile_key = ["group", "low", "high"]
-    found = written_copy(
-        tiles.repartition(shuffle_tasks(spark), *tile_key)
-        .groupBy(*tile_key)
-        .applyInArrow(lambda tile: _link_tile(tile, compare), "node long, links long, root long")
+        *("block", "id", "copies", "groups", "clique", "content"),
     )
-    roots = class_roots(found.where("root < node").select("node", "root"))
-    reports = found.unionByName(roots, allowMissingColumns=True).groupBy(F.col("node").alias("id"))
-    return reports.agg(F.sum("links").alias("links"), F.min("root").alias("root"))
 
 
-def _link_tile(tile: pa.Table, compare: Comparison) -> pa.Table:
+def _compare_tiles(tiles: DataFrame, metric: Metric) -> DataFrame:
+    schema = "node long, links long, root long"
+    return _per_tile(tiles, ["group", "low", "high"], lambda tile: _link_tile(tile, metric), schema)
+
+
+def _link_tile(tile: pa.Table, metric: Metric) -> pa.Table:
     tile = tile.sort_by([("block", "ascending"), ("id", "ascending")])
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     on_diagonal = tile["low"][0] == tile["high"][0]
     in_low_block = pc.sum(pc.equal(tile["block"], tile["low"])).as_py()
     rows, columns = slice(0, in_low_block), slice(0 if on_diagonal else in_low_block, len(ids))
 
-    linked = compare(tile["content"].combine_chunks(), rows, columns)
+    linked = metric.linked(tile["content"].combine_chunks(), rows, columns)
     if on_diagonal:
         linked = np.triu(linked, 1)
     if linked.any():
         earlier = _earlier_groups(tile)
+        cliques = tile["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
         linked &= earlier[rows] @ earlier[columns].T == 0
+        linked &= (cliques[rows, None] != cliques[columns]) | (cliques[columns] < 0)
     ends = np.stack(np.nonzero(linked)) + [[0], [columns.start]]
     links = np.bincount(ends.ravel(), copies[ends[::-1]].ravel(), len(ids)).astype(np.int64)
     sorted_ids, places = np.unique(ids, return_inverse=True)

@@ -56,6 +56,13 @@ class ShingleSets:
         # Minima are small numbers; one more multiplication spreads them over a token's bits.
         return ((least * multipliers[::-1]) >> 16).astype(TOKEN_TYPE)
 
+    def jaccard_to_majority(self, typical: Self) -> np.ndarray:
+        """Each set's similarity to the shingles that most of the `typical` sets hold."""
+        shingles, holders = np.unique(typical.hashes, return_counts=True)
+        majority = shingles[2 * holders > len(typical.sizes)]
+        shared = np.bincount(owners_of(self.sizes), np.isin(self.hashes, majority))
+        return shared / (self.sizes + len(majority) - shared)
+
     def jaccard(self, rows: slice, columns: slice) -> np.ndarray:
         """The exact similarity of every set in `rows` to every set in `columns`."""
         shared = self._intersections(rows, columns)
@@ -105,3 +112,18 @@ class _Postings:
         matrix = np.zeros((len(shingles), self.sets), np.float32)
         matrix[owners_of(self.holders[shingles]), self.sets_with(shingles)] = 1
         return matrix
+
+
+@dataclass(frozen=True)
+class JaccardMetric:
+    """Texts are linked if their shingles of `width` words are at least `threshold` similar."""
+
+    threshold: float
+    width: int
+
+    def linked(self, contents: pa.Array, rows: slice, columns: slice) -> np.ndarray:
+        return ShingleSets.of(contents, self.width).jaccard(rows, columns) >= self.threshold
+
+    def near_centre(self, contents: pa.Array, typical: pa.Array) -> np.ndarray:
+        own, voters = (ShingleSets.of(texts, self.width) for texts in (contents, typical))
+        return own.jaccard_to_majority(voters) > (1 + self.threshold) / 2

@@ -23,7 +23,8 @@ def test_crowds_and_chains_match_brute_force_across_cells_and_tiles(frame, confi
     chain = [lone[1:2]]
     for _ in range(30):
         chain.append(turned(chain[-1], 0.96, random))
-    crowd = turned(np.repeat(lone[:1], 200, axis=0), 0.965, random)
+    closeness = np.where(np.arange(300) < 100, 0.965, 0.99)[:, None]
+    crowd = turned(np.repeat(lone[:1], 300, axis=0), closeness, random)
     matrix = np.vstack([lone, *chain, crowd, crowd[:1].repeat(100, axis=0)]).astype(np.float32)
     matrix, labels = random.permutation(matrix), (random.random(len(matrix)) < 0.1).astype(int)
 

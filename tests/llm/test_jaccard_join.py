@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelwise.llm import components, queries
+from reelwise.llm import components, linking, queries
 from reelwise.llm.jaccard_join import ChosenPathJoin
 from reelwise.llm.shingles import ShingleSets
 from reelwise.session import BROADCAST_ROWS, PAIR_SLICE_ROWS
@@ -75,6 +75,21 @@ def test_crowds_chains_and_a_shared_passage_across_splits_and_tiles(frame, confi
     assert_same_rows(found, brute_force(dict(enumerate(texts))))
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, configure, monkeypatch):
+    configure(PAIR_SLICE_ROWS.setting, 100)
+    compared, compare = [], linking._compare_tiles
+
+    def count_and_compare(tiles, metric):
+        compared.append(tiles.count())
+        return compare(tiles, metric)
+
+    monkeypatch.setattr(linking, "_compare_tiles", count_and_compare)
+    crowd = spark.range(3_000).selectExpr("id AS doc_id", f"concat('{prose(1, 60)} ', id) AS text")
+    found = ChosenPathJoin().classes(crowd).groupBy("class_id", "n_links").count()
+    assert found.collect() == [(0, 2_999, 3_000)]
+    assert compared == [0]
+
+
 def test_odd_rows_leave_one_of_each_class(frame):
     long_text, words = prose("long", 100_000), [f"w{n}" for n in range(15)]
     rows = [
