@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.kernels.arrays import Batches, from_ragged, owners_of, starts_of, to_matrix, to_ragged
+from reelwise.kernels.top_scores import PRODUCT_ERROR, first_per_group
 from reelwise.llm.embeddings import Embeddings
 from reelwise.llm.frames import Measured
 from reelwise.llm.stable_hashing import HashTables, lift_queries, lift_stored
@@ -28,10 +29,9 @@ SMALLEST_BUCKET = 16
 ROUTED_AT_A_TIME = 2_048
 SCORES_AT_A_TIME = 2**19
 RERANKED_AT_A_TIME = 2**13
-# Matrix products may round differently from the final scores by this share of the largest one.
-ROUNDING = 1e-12
 TILE = ["shard", "stored_block", "query_block"]
-SHORT_LISTS = "query_id long, found array<struct<distance: double, vec_id: long>>"
+SHORT_LISTS = "query_id long, vec_ids array<long>, scores array<double>"
+RANKED = {"query_id": "long", "rank": "int", "vec_id": "long", "score": "double"}
 
 
 @dataclass(frozen=True)
@@ -136,25 +136,37 @@ class NeighbourIndex:
             .cogroup(tiled("stored", "query"))
             .applyInArrow(lambda asking, stored: _search_tile(asking, stored, k), SHORT_LISTS)
         )
-        return _merge_short_lists(short_lists, k)
+        by_query = short_lists.repartition("query_id").sortWithinPartitions("query_id")
+        schema = ", ".join(map(" ".join, RANKED.items()))
+        return by_query.mapInArrow(lambda batches: _merge_short_lists(batches, k), schema)
 
 
 def _one_per_id(rows: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _merge_short_lists(short_lists: DataFrame, k: int) -> DataFrame:
-    """Merge each query's lists, one per tile it visited, into ranked rows."""
-    everything = F.sort_array(F.flatten(F.collect_list("found"))).alias("all")
-    gathered = short_lists.groupBy("query_id").agg(everything)
-    once = F.filter("all", lambda entry, place: ~entry.eqNullSafe(F.get("all", place - 1)))
-    ranked = gathered.select("query_id", F.posexplode(F.slice(once, 1, k)).alias("place", "entry"))
-    return ranked.select(
-        "query_id",
-        (F.col("place") + 1).alias("rank"),
-        "entry.vec_id",
-        (0.0 - F.col("entry.distance")).alias("score"),
-    )
+def _merge_short_lists(batches: Batches, k: int) -> Batches:
+    """Merge short lists that come sorted by query into ranked rows.
+
+    Only the `k` best of a batch's last query are held over, however many tiles it visited.
+    """
+    held = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+
+    def ranked(queries: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+        ranks = (np.arange(len(queries)) - queries.searchsorted(queries) + 1).astype(np.int32)
+        return pa.record_batch([queries, ranks, vec_ids, scores], list(RANKED))
+
+    for batch in filter(len, batches):
+        (vec_ids, lengths), (scores, _) = to_ragged(batch["vec_ids"]), to_ragged(batch["scores"])
+        arrived = np.repeat(batch["query_id"].to_numpy(), lengths), vec_ids, scores
+        queries, vec_ids, scores = fields = list(map(np.append, held, arrived))
+        order = np.lexsort([vec_ids, -scores, queries])
+        order = order[np.append(True, (np.diff(queries[order]) | np.diff(vec_ids[order])) != 0)]
+        best = order[first_per_group(queries[order], k)]
+        is_complete = queries[best] != queries[-1]
+        yield ranked(*(field[best[is_complete]] for field in fields))
+        held = [field[best[~is_complete]] for field in fields]
+    yield ranked(*held)
 
 
 @dataclass(frozen=True)
@@ -222,7 +234,7 @@ class _ShortLists:
             for side in (asking, stored)
         )
         norms = [np.linalg.norm(side, axis=1) for side in (self.queries, self.vectors)]
-        self.slack = ROUNDING * norms[0] * norms[1].max(initial=0)
+        self.slack = PRODUCT_ERROR * norms[0] * norms[1].max(initial=0)
         self.floors = np.full(len(self.queries), -np.inf)
         self.pending = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         self.waiting = 0
@@ -238,10 +250,9 @@ class _ShortLists:
 
     def to_arrow(self) -> pa.Table:
         queries, vectors, scores = self._cut()
-        entries = [pa.array(0.0 - scores), pa.array(self.vec_ids[vectors])]
-        entries = pa.StructArray.from_arrays(entries, ["distance", "vec_id"])
         answered, lengths = np.unique(queries, return_counts=True)
-        return pa.table({"query_id": self.query_ids[answered], "found": from_ragged(entries, lengths)})
+        lists = [from_ragged(values, lengths) for values in (self.vec_ids[vectors], scores)]
+        return pa.table([self.query_ids[answered], *lists], ["query_id", "vec_ids", "scores"])
 
     def _cut(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Keep each query's `k` best by exact score, and raise the floors to match."""
