@@ -55,6 +55,15 @@ class Measured:
         """
         return rows.join(self.rows.hint("broadcast" if self.is_small else "merge"), on, how)
 
+    def counted_in(self, rows: DataFrame, key: str) -> DataFrame:
+        """The table's rows whose `key` occurs in `rows`, with its `count` there.
+
+        Keys are counted before any shuffle, so a frequent one is no hot key. A small table also
+        sifts out the other keys first.
+        """
+        sifted = self.onto(rows, key, "semi") if self.is_small else rows
+        return self.onto(sifted.groupBy(key).count(), key)
+
 
 def uniform(*keys: Column | str, seed: int) -> Column:
     """A number strictly between 0 and 1 that looks random but is fixed by the keys and the seed."""

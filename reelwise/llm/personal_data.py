@@ -107,9 +107,9 @@ class Bootstrap:
             F.count("*").alias("values"), F.sum("times").alias("filled")
         )
         support = Measured.of(support.where(F.col("values") >= self.min_support))
-        uses = support.onto(_pattern_uses(documents), "pattern").groupBy(*support.rows.columns)
-        focus = F.least(F.col("filled") / F.count("*"), F.lit(1.0)).alias("focus")
-        focused = Measured.of(uses.agg(focus).where(F.col("focus") >= self.min_confidence))
+        uses = support.counted_in(_pattern_uses(documents), "pattern")
+        uses = uses.withColumn("focus", F.least(F.col("filled") / F.col("count"), F.lit(1.0)))
+        focused = Measured.of(uses.where(F.col("focus") >= self.min_confidence))
         if not focused.count:
             return Measured.of(focused.rows.select("pattern", F.col("focus").alias("confidence")))
 

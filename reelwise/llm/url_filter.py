@@ -63,8 +63,7 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
         _regex(host, path).alias("regex"),
         F.explode(_tokens(host, path, CLOSED_TOKEN)).alias("token"),
     )
-    wanted = Measured.of(literals.select("token").distinct())
-    frequencies = wanted.onto(url_tokens, "token", "semi").groupBy("token").count()
+    frequencies = Measured.of(literals.select("token").distinct()).counted_in(url_tokens, "token")
     counted = Measured.of(frequencies).onto(literals, "token", "left")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return counted.groupBy("rule", "verdict", "regex").agg(F.min(rarity)["token"].alias("token"))
