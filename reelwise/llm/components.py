@@ -25,7 +25,8 @@ def class_roots(links: DataFrame) -> DataFrame:
     That lowest id has no row of its own.
     """
     while True:
-        links = written_copy(links.repartition("node").mapInArrow(_merge, "node long, root long"))
+        by_node = links.repartition("node").sortWithinPartitions("node")
+        links = written_copy(by_node.mapInArrow(_merge, "node long, root long"))
         ends = links.selectExpr("stack(2, node, root, root, NULL) AS (id, lower)")
         nodes = ends.groupBy("id").agg(F.min("lower").alias("lowest"), F.count("*").alias("links"))
         unsettled = nodes.where("lowest IS NOT NULL AND links > 1")
@@ -48,8 +49,15 @@ def lowest_reachable(ends: np.ndarray, nodes: int) -> np.ndarray:
 
 
 def _merge(batches: Batches) -> Batches:
+    """Link each node straight to the lowest one it reaches, for links that come sorted by node.
+
+    A run's last link is held over to the next, so that all of a node's lower neighbours meet.
+    """
+    held = np.empty((2, 0), np.int64)
     for links in regroup(batches, RUN_LINKS):
-        ids = np.stack([links["node"].to_numpy(), links["root"].to_numpy()])
+        ids = np.hstack([held, [links["node"].to_numpy(), links["root"].to_numpy()]])
         nodes, ends = np.unique(ids, return_inverse=True)
         roots = nodes[lowest_reachable(ends, len(nodes))]
-        yield pa.record_batch({"node": nodes[roots < nodes], "root": roots[roots < nodes]})
+        done, held = np.hsplit(np.stack([nodes, roots])[:, roots < nodes], [-1])
+        yield pa.record_batch(list(done), ["node", "root"])
+    yield pa.record_batch(list(held), ["node", "root"])
