@@ -4,6 +4,8 @@ Each stage takes all that the one before it kept. Its output is written as Parqu
 folder and read again, so a lost executor never costs more than part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from reelwise.llm.jaccard_join import ChosenPathJoin
 from reelwise.llm.mixing import apply_mix
 from reelwise.llm.personal_data import redact
 from reelwise.llm.quality import QualityClassifier
+from reelwise.session import build_session
 from reelwise.sources.scratch import written_copy
 
 
@@ -70,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written_copy(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("tables", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
