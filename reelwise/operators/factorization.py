@@ -20,12 +20,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.sizes import SLOT_BYTES
 from reelwise.functions.vectors import with_direction
+from reelwise.kernels.least_squares import moment_count
 from reelwise.model import PRODUCTION, FactorModel, Settings
 from reelwise.operators.joins import collect_if_small
 from reelwise.operators.ratings import matrix_cells, usable, watched_pairs
 from reelwise.operators.regression import side_moments, solve_moments, square_sums
 from reelwise.operators.user_blocks import solve_users, solve_users_then_movies, user_blocks
+from reelwise.session import BROADCAST_BYTES
 from reelwise.sources.scratch import materialize, written_copy
 
 # How much more a watched pair counts than an unwatched one when rating values are ignored.
@@ -46,17 +49,19 @@ class Iteration:
 
 
 class RatingMatrix:
-    """Usable ratings laid out for training; any number of fits can share one."""
+    """Usable ratings laid out for training; any number of fits up to `max_rank` can share one."""
 
-    def __init__(self, ratings: DataFrame):
-        self._spark = ratings.sparkSession
+    def __init__(self, ratings: DataFrame, max_rank: int = PRODUCTION.rank):
+        self._spark, self._max_rank = ratings.sparkSession, max_rank
         movies = (
             usable(ratings)
             .groupBy("movie_id")
             .agg(F.count("*").alias("rows"), F.sum(F.col("rating") ** 2).alias("squares"))
         )
         table = collect_if_small(movies)
-        self._few_movies = table is not None
+        # In place, each task holds the moments of all movies, which outweigh their vectors.
+        most = BROADCAST_BYTES.get(self._spark) // (SLOT_BYTES * moment_count(max_rank))
+        self._few_movies = table is not None and table.num_rows <= most
         if not self._few_movies:
             self._movies = materialize(movies)
             totals = self._movies.agg(F.sum("rows"), F.sum("squares")).first()
@@ -77,6 +82,8 @@ class RatingMatrix:
         Movies begin with their vectors in `start`, or zeros if it lacks them. Without `start` they
         begin with vectors drawn from the seed. Partitioning and row order make no difference.
         """
+        if settings.rank > self._max_rank:
+            raise ValueError(f"this matrix was laid out for ranks up to {self._max_rank}")
         if start is None:
             movies = _random_vectors(self._movies, settings)
         else:
@@ -104,6 +111,8 @@ class RatingMatrix:
                 table.select(["movie_id", "features"]).sort_by("movie_id")
             )
             table = solve_users_then_movies(self._cells, fixed, settings).toArrow()
+            # Executors drop their copies, and fetch them again only if the model is asked for.
+            fixed.unpersist()
             explained, penalty = _column_sums(table, "explained", "penalty")
             yield self._iteration(explained, penalty, partial(model, fixed, table))
 
@@ -124,7 +133,7 @@ class RatingMatrix:
 
 def factorize(ratings: DataFrame, settings: Settings = PRODUCTION) -> FactorModel:
     """Fit a vector to every user and movie with a usable rating. Repeated ratings all count."""
-    return RatingMatrix(ratings).fit(settings).model()
+    return RatingMatrix(ratings, settings.rank).fit(settings).model()
 
 
 def factorize_watching(

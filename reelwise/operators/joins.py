@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Whether a table may be broadcast is decided by fetching it under a limit, not from an estimate.
+Whether a table may be broadcast is decided by measuring its rows, not from an estimate.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,9 +10,10 @@ from operator import or_
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelwise.functions.sizes import SLOT_BYTES, has_fixed_width, row_bytes
 from reelwise.session import BROADCAST_BYTES, BROADCAST_ROWS, JOIN_SLICE_ROWS, Limit, shuffle_tasks
 from reelwise.sources.scratch import materialize
 
@@ -24,16 +25,22 @@ STREAM_SLICES = 32
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
     """All the rows if they are within the broadcast limits, else None.
 
-    At most one row more than the limit is ever fetched.
+    Nothing beyond the limits is fetched. Rows that vary in size are first measured on an executor,
+    which sends none of them if they are too many or too large.
     """
     spark = rows.sparkSession
-    most = BROADCAST_ROWS.get(spark)
-    table = rows.limit(most + 1).toArrow()
-    return table if table.num_rows <= most and table.nbytes <= BROADCAST_BYTES.get(spark) else None
-
-
-def _broadcast(table: pa.Table, like: DataFrame) -> DataFrame:
-    return F.broadcast(like.sparkSession.createDataFrame(table, like.schema))
+    most, most_bytes = BROADCAST_ROWS.get(spark), BROADCAST_BYTES.get(spark)
+    if has_fixed_width(rows.schema):
+        most = min(most, most_bytes // (SLOT_BYTES * len(rows.columns)))
+        table = rows.limit(most + 1).toArrow()
+        return table if table.num_rows <= most else None
+    head = rows.limit(most + 1)
+    # All rows are in one window, and the limit has already brought them to one partition.
+    together = Window.partitionBy(row_bytes(head) > 0)
+    count, size = F.count("*").over(together), F.sum(row_bytes(head)).over(together)
+    fitting = head.withColumn("fits", (count <= most) & (size <= most_bytes)).where("fits")
+    table = fitting.drop("fits").toArrow()
+    return table if table.num_rows or rows.isEmpty() else None
 
 
 class Lookup:
@@ -42,18 +49,22 @@ class Lookup:
     def __init__(self, table: DataFrame):
         fetched = collect_if_small(table)
         self._is_small = fetched is not None
-        self._table = _broadcast(fetched, table) if self._is_small else materialize(table)
+        self.rows = _local_frame(fetched, table) if self._is_small else materialize(table)
 
     def onto(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of `rows` with the table."""
         if self._is_small:
-            return rows.join(self._table, list(on), how)
+            return rows.join(F.broadcast(self.rows), list(on), how)
         if rows.isStreaming:
             # A stream's hot keys cannot be known beforehand, so every key is sliced.
             slices = F.lit(STREAM_SLICES)
-            sides = (side.withColumn("slices", slices) for side in (rows, self._table))
+            sides = (side.withColumn("slices", slices) for side in (rows, self.rows))
             return _join_in_slices(*sides, on, how)
-        return SaltedRows.of(rows, on).join(self._table, how)
+        return SaltedRows.of(rows, on).join(self.rows, how)
+
+
+def _local_frame(table: pa.Table, like: DataFrame) -> DataFrame:
+    return like.sparkSession.createDataFrame(table, like.schema)
 
 
 def join_lookup(
@@ -78,7 +89,7 @@ def find_hot_keys(
     table = collect_if_small(hot)
     if table is None:
         return materialize(hot)
-    return _broadcast(table, hot) if table.num_rows else None
+    return F.broadcast(_local_frame(table, hot)) if table.num_rows else None
 
 
 @dataclass(frozen=True)

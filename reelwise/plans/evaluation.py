@@ -60,7 +60,9 @@ def tune(ratings: DataFrame, model_path: str, grid: Sequence[Settings] = GRID) -
     spark = ratings.sparkSession
     training, held_out = split_holdout(ratings)
     matrix, tests = run_together(
-        spark, partial(RatingMatrix, training), partial(written_copy, counted_ratings(held_out))
+        spark,
+        partial(RatingMatrix, training, max(settings.rank for settings in grid)),
+        partial(written_copy, counted_ratings(held_out)),
     )
 
     def trial(settings: Settings) -> tuple[Iteration, Accuracy]:

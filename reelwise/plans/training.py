@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 def train(ratings: DataFrame, model_path: str, settings: Settings = PRODUCTION) -> FactorModel:
     """Factorise the ratings, replace the model at `model_path` and return it as loaded back."""
-    matrix = RatingMatrix(ratings)
+    matrix = RatingMatrix(ratings, settings.rank)
     fit = matrix.fit(settings)
     log.info("Fitted %d ratings with a training RMSE of %.4f", matrix.rating_rows, fit.rmse)
     return save_model(fit.model(), model_path, **asdict(settings), train_rmse=fit.rmse)
@@ -59,7 +59,7 @@ def continue_training(
     if saved and saved.facts["run"] == run:
         start, done = spark.read.parquet(*saved.folders), saved.facts["iteration"]
         log.info("Resuming after iteration %d", done)
-    iterations = RatingMatrix(ratings).iterate(settings, start)
+    iterations = RatingMatrix(ratings, settings.rank).iterate(settings, start)
     for number in range(done + 1, settings.iterations):
         fit = next(iterations)
         if number % save_every == 0:
@@ -84,7 +84,7 @@ def convergence_report(
 ) -> DataFrame:
     """A row per iteration, until the objective falls by less than `tolerance` of its last value."""
     rows, previous = [], None
-    fits = RatingMatrix(ratings).iterate(settings, start)
+    fits = RatingMatrix(ratings, settings.rank).iterate(settings, start)
     for number, fit in zip(range(1, settings.iterations + 1), fits):
         converged = previous is not None and previous - fit.objective < tolerance * previous
         rows.append((number, fit.objective, fit.rmse, converged))

@@ -1,7 +1,8 @@
 """Session settings, the size limits that steer plans, and ways to keep all cores busy."""
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from typing import Any
 
@@ -43,6 +44,11 @@ BROADCAST_BYTES = Limit("spark.reelwise.broadcastBytes", 128 * 2**20)
 JOIN_SLICE_ROWS = Limit("spark.reelwise.joinSliceRows", 1_000_000)
 # The same for many-to-many joins, whose work grows with the square of a key's rows.
 PAIR_SLICE_ROWS = Limit("spark.reelwise.pairSliceRows", 1_000)
+# A new per-user table is cut into this many buckets, which are read and compacted one by one.
+TABLE_BUCKETS = Limit("spark.reelwise.tableBuckets", 16)
+
+# After a failure, this is how long a job started by one of the other actions can go unnoticed.
+CANCEL_EVERY_SECONDS = 0.02
 
 
 def build_session(
@@ -79,8 +85,22 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
-    If any fails, the first failure is raised once none is running any more.
+    The first failure cancels the Spark jobs of the others, and any that they go on to start. It is
+    raised once none of them is running any more.
     """
+    context, tag = spark.sparkContext, f"together-{uuid.uuid4().hex}"
+
+    def tagged(action: Callable[[], Any]) -> Any:
+        context.addJobTag(tag)
+        return action()
+
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(tagged), each) for each in actions]
+        ended, unfinished = wait(running, return_when=FIRST_EXCEPTION)
+        while unfinished:
+            context.cancelJobsWithTag(tag)
+            unfinished = wait(unfinished, CANCEL_EVERY_SECONDS).not_done
+    for action in running:
+        if action in ended and action.exception():
+            raise action.exception()
     return [action.result() for action in running]

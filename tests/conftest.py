@@ -45,6 +45,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.reelwise.tableBuckets": "4",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the zone or on where an Arrow batch ends.
@@ -60,6 +61,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample tables", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -80,15 +83,18 @@ def odd(spark, tmp_path_factory) -> Tables:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change a Spark setting for the length of one test."""
-    changed = []
+    before = {}
 
     def change(setting: str, value: object) -> None:
-        changed.append(setting)
+        before.setdefault(setting, spark.conf.get(setting, None))
         spark.conf.set(setting, str(value))
 
     yield change
-    for setting in changed:
-        spark.conf.unset(setting)
+    for setting, value in before.items():
+        if value is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, value)
 
 
 @pytest.fixture

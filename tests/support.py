@@ -107,6 +107,20 @@ def rmse_of(ratings: list[Rating], users: Vectors, movies: Vectors) -> float:
     return float(np.sqrt(np.mean([(r - users[u] @ movies[m]) ** 2 for u, m, r in ratings])))
 
 
+def assert_beats_movie_means(ratings: list[Rating], users: Vectors, movies: Vectors) -> None:
+    """The training error is under 0.8 times that of predicting each movie's mean."""
+    given = defaultdict(list)
+    for _, movie, rating in ratings:
+        given[movie].append(rating)
+    spread = np.sqrt(sum(len(own) * np.var(own) for own in given.values()) / len(ratings))
+    assert rmse_of(ratings, users, movies) < 0.8 * spread
+
+
+def buckets_read(rows: DataFrame) -> set[str]:
+    """The buckets of stored tables that computing the rows would open."""
+    return {path.split("/")[-2] for path in rows.inputFiles() if "/bucket=" in path}
+
+
 def top_movies(vector: np.ndarray, movies: Vectors, k: int = 5) -> list[tuple[int, int, float]]:
     """(rank, movie_id, score) by score rounded to nine decimals, then by id."""
     scores = {movie: float(vector @ features) for movie, features in movies.items()}

@@ -114,3 +114,13 @@ def test_only_a_finished_and_better_model_enters_service(spark, odd, tmp_path, m
     service.challenge(odd.ratings, odd.ratings, QUICK)
     assert service.record["in_service"] == "new"
     assert vectors_of(service.model.users).keys() == {row[0] for row in usable_rows(odd)}
+
+
+def test_the_production_grid_is_tuned_on_held_out_ratings(spark, odd):
+    trials = evaluation.tune_model(spark, odd.folder).collect()
+    rows = {(row.vector_length, row.reg): row for row in trials}
+    assert sorted(rows) == [(length, reg) for length in (5, 10, 20) for reg in (0.01, 0.1)]
+    assert {row.train_rows for row in rows.values()} == {len(usable_rows(odd, f"NOT {HELD_OUT}"))}
+    assert all(rows[length, 0.01].train_rmse < rows[length, 0.1].train_rmse for length, _ in rows)
+    lowest = min(rows.values(), key=lambda row: row.holdout_rmse)
+    assert [row for row in rows.values() if row.best] == [lowest]

@@ -1,3 +1,4 @@
+import time
 from itertools import accumulate
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.joins import SaltedRows, collect_if_small, join_lookup
 from reelwise.operators.ranking import preview, top_k_per_group, top_n, with_running_totals
-from reelwise.session import BROADCAST_BYTES, BROADCAST_ROWS, JOIN_SLICE_ROWS
+from reelwise.session import BROADCAST_BYTES, BROADCAST_ROWS, JOIN_SLICE_ROWS, run_together
 from tests.support import assert_same_rows, plan_of
 
 
@@ -29,6 +30,37 @@ def test_a_table_is_small_only_within_both_limits(spark, configure):
     assert collect_if_small(spark.range(2).select(F.repeat(F.lit("x"), 600))) is None
 
 
+@pytest.mark.parametrize("value", ["repeat('x', 900)", "array(struct(id, repeat('x', 900)))", "id"])
+def test_a_table_over_the_limit_is_never_fetched(spark, configure, monkeypatch, value):
+    configure(BROADCAST_BYTES.setting, 4_000)
+    rows, fetched = spark.range(100 if "x" in value else 10_000).selectExpr(f"{value} AS v"), []
+    to_arrow = type(rows).toArrow
+
+    def fetch_and_record(frame):
+        fetched.append(to_arrow(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(rows), "toArrow", fetch_and_record)
+    assert collect_if_small(rows) is None
+    assert fetched and sum(table.nbytes for table in fetched) < 4_100
+
+
+def test_the_first_failure_ends_the_actions_beside_it(spark):
+    def fail():
+        time.sleep(0.3)
+        raise InterruptedError
+
+    def endless(delay):
+        time.sleep(delay)
+        return spark.range(10**14, numPartitions=2).select(F.max(F.xxhash64("id"))).first()
+
+    def nested_and_late():
+        return run_together(spark, lambda: endless(1))
+
+    with pytest.raises(InterruptedError):
+        run_together(spark, lambda: endless(0), nested_and_late, fail)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_joins_equal_plain_joins(how, skewed, lookup, either_plan):
     assert_same_rows(join_lookup(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))

@@ -14,12 +14,13 @@ from reelwise.operators.factorization import (
     factorize_watching,
 )
 from reelwise.plans import pages, training
-from reelwise.session import small_frame
+from reelwise.session import BROADCAST_BYTES, small_frame
 from reelwise.sources.models import load_model
 from reelwise.sources.quarantine import BadLinesError
 from reelwise.streaming.ingest import INGEST_RATING_FILES_SQL
 from tests.odd_tables import RATING_HEADER
 from tests.support import (
+    assert_beats_movie_means,
     assert_same_rows,
     assert_same_vectors,
     by_movie,
@@ -29,6 +30,7 @@ from tests.support import (
     ridge,
     rmse_of,
     sides_of,
+    top_movies,
     usable_rows,
     vectors_of,
 )
@@ -58,6 +60,7 @@ def test_the_trained_model_covers_every_good_line(spark, odd):
     counts = Counter(key for row in ratings for key in zip(("user", "movie"), row))
     assert {(row.side, row.id): row.rating_rows for row in rows} == counts
     assert rmse_of(ratings, users, movies) < 0.5
+    assert_beats_movie_means(ratings, users, movies)
 
 
 def test_a_warm_start_equals_plain_alternating_least_squares(spark, odd):
@@ -184,10 +187,31 @@ def test_newcomers_are_fitted_against_saved_vectors_only(spark, odd, tmp_path):
     assert_same_vectors(vectors_of(saved.movies), movies | new_movies)
 
 
-def test_training_and_recommending_reaches_every_rater(spark, odd):
-    titled = pages.train_and_recommend(spark, odd.folder).collect()
-    assert {row.user_id for row in titled} == {user for user, _, _ in usable_rows(odd)}
-    assert {row.rank for row in titled} == {1, 2, 3, 4, 5}
+def test_training_and_recommending_lists_the_best_movies_of_a_good_fit(spark, odd):
+    ratings = usable_rows(odd)
+    users, movies = sides_of(factorize(odd.ratings).as_table().collect())
+    assert_beats_movie_means(ratings, users, movies)
+    titles = odd.movies.select("movie_id", "title").collect()
+    expected = [
+        (user, rank, movie, title, score)
+        for user in {user for user, _, _ in ratings}
+        for rank, movie, score in top_movies(users[user], movies)
+        for listed, title in titles
+        if listed == movie
+    ]
+    assert_same_rows(pages.train_and_recommend(spark, odd.folder), expected)
+
+
+def test_long_vectors_count_against_the_broadcast_limit(odd, configure, monkeypatch):
+    configure(BROADCAST_BYTES.setting, 100_000)
+    in_place = []
+    monkeypatch.setattr(factorization, "user_blocks", lambda *layout: in_place.append(layout))
+    RatingMatrix(odd.ratings, max_rank=100)
+    assert not in_place
+    matrix = RatingMatrix(odd.ratings, max_rank=10)
+    assert in_place
+    with pytest.raises(ValueError, match="ranks up to 10"):
+        matrix.fit(Settings(rank=11))
 
 
 def test_bad_input_leaves_the_earlier_model_alone(spark, tmp_path):
