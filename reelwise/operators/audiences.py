@@ -4,7 +4,9 @@ Users are the side that grows, so they are never broadcast or grouped by movie.
 its own users into a small summary per movie, and only the summaries are shuffled.
 """
 
+import math
 from collections.abc import Mapping
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,13 @@ from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import LIKED_FROM
 from reelwise.kernels.arrays import Batches, from_matrix, regroup, to_matrix
-from reelwise.kernels.top_scores import best_targets, count_from, first_per_group, score_chunks
+from reelwise.kernels.top_scores import (
+    PRODUCT_ERROR,
+    best_targets,
+    count_from,
+    first_per_group,
+    score_chunks,
+)
 from reelwise.model import LIST_LENGTH, FactorModel
 from reelwise.operators.blocks import MovieBlocks
 from reelwise.operators.ranking import in_rank_order, top_k_per_group
@@ -21,8 +29,10 @@ from reelwise.operators.ratings import watched_pairs
 from reelwise.operators.scoring import barred_pairs, score_pairs, with_seen
 from reelwise.session import spread
 
-# Users whose scores are sorted together before they are thinned out for a quantile sketch.
+# Users whose scores are sorted together to be counted against the marks of a quantile search.
 RUN_USERS = 100_000
+# Marks are so dense that a gap wider than the allowed error has the chance e to minus this.
+MARKS_PER_ERROR = 25
 
 
 def top_users(users: DataFrame, blocks: MovieBlocks, k: int = LIST_LENGTH) -> DataFrame:
@@ -118,32 +128,60 @@ def score_quantiles(
 ) -> DataFrame:
     """Per movie, the named quantiles of its scores over all users, within `rank_error`.
 
-    Every user is scored. Tasks sort the scores of a run of users and pass on every s-th, which
-    moves any rank by at most s per run. Spark's quantile sketch merges what is passed on. Thinning
-    takes four fifths of the allowed error and the sketch stays within the rest.
+    The scores of a fixed number of users, those whose ids hash lowest, serve as marks. Every user
+    is then scored and counted against the marks near each quantile, and the answer is the lowest
+    mark that enough users stay under. Counts simply add up, so the result is the same however the
+    users are divided among tasks.
     """
-    blocks = MovieBlocks(model.movie_vectors)
-    user_count = model.users.count()
-    cores = model.users.sparkSession.sparkContext.defaultParallelism
-    runs = max(1, -(-user_count // RUN_USERS), min(cores, 20 * user_count // RUN_USERS))
-    stride = max(1, int(0.8 * rank_error * user_count / (runs + 0.5)))
-
-    def thin_out(batches: Batches, block: pa.Table) -> Batches:
-        for run in regroup(batches, 2 * RUN_USERS):
-            vectors = to_matrix(run["features"])
-            for movies in block.combine_chunks().to_batches(1_000):
-                chunks = score_chunks(to_matrix(movies["features"]), vectors)
-                kept = [np.sort(scores)[:, stride // 2 :: stride].copy() for _, scores in chunks]
-                columns = [movies["movie_id"], from_matrix(np.vstack(kept))]
-                yield pa.record_batch(columns, ["movie_id", "kept"])
-
-    users = model.user_vectors.repartition(runs, "user_id")
-    schema = "movie_id long, kept array<double>"
-    thinned = blocks.meet(users, "user_id", thin_out, schema, tile_rows=RUN_USERS)
-    sketch = F.percentile_approx("score", list(quantiles.values()), int(10 / rank_error))
-    return (
-        thinned.select("movie_id", F.explode("kept").alias("score"))
-        .groupBy("movie_id")
-        .agg(sketch.alias("values"))
-        .select("movie_id", *(F.col("values")[i].alias(name) for i, name in enumerate(quantiles)))
-    )
+    blocks, users = MovieBlocks(model.movie_vectors), model.user_vectors
+    drawn = users.orderBy(F.xxhash64("user_id")).limit(math.ceil(MARKS_PER_ERROR / rank_error))
+    markers = np.array(drawn.toArrow()["features"].to_pylist(), float).reshape(-1, model.rank)
+    shares = np.array(list(quantiles.values()))
+    # Six standard errors around each quantile's expected place among the marks.
+    reach = 6 * np.sqrt(len(markers) * shares * (1 - shares)) + MARKS_PER_ERROR
+    distances = np.abs(np.arange(len(markers))[:, None] - shares * len(markers))
+    is_near = (distances <= reach).any(axis=1)
+    longest_marker = np.linalg.norm(markers, axis=1).max(initial=0)
+
+    def marks(movie: np.ndarray) -> np.ndarray:
+        return np.sort(markers @ movie)[is_near]
+
+    def count(batches: Batches, block: pa.Table) -> Batches:
+        movie_ids, movies = block["movie_id"].to_numpy(), to_matrix(block["features"])
+        slack = PRODUCT_ERROR * longest_marker * np.linalg.norm(movies, axis=1)
+        for run in regroup(batches, RUN_USERS):
+            for span, scores in score_chunks(movies, to_matrix(run["features"])):
+                each = zip(np.sort(scores), movies[span], slack[span])
+                under = [own.searchsorted(marks(movie) + tie, "right") for own, movie, tie in each]
+                yield pa.record_batch(
+                    {
+                        "movie_id": movie_ids[span],
+                        "users": np.full(len(under), run.num_rows),
+                        "under": from_matrix(np.array(under, np.int32)),
+                    }
+                )
+
+    def pick(batches: Batches, block: pa.Table) -> Batches:
+        movies = dict(zip(block["movie_id"].to_pylist(), to_matrix(block["features"])))
+        rows = (
+            row
+            for batch in (unsorted.sort_by("movie_id") for unsorted in batches)
+            for row in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns))
+            if row[0] in movies
+        )
+        picked = {}
+        for movie_id, runs in groupby(rows, lambda row: row[0]):
+            user_count, under = 0, np.int64(0)
+            for _, run_users, run_under in runs:
+                user_count, under = user_count + run_users, under + run_under
+            places = np.minimum(under.searchsorted(shares * user_count), len(under) - 1)
+            picked[movie_id] = marks(movies[movie_id])[places]
+        if picked:
+            columns = [np.array(list(picked)), *np.array(list(picked.values())).T]
+            yield pa.record_batch(columns, ["movie_id", *quantiles])
+
+    schema = "movie_id long, users long, under array<int>"
+    counts = blocks.meet(spread(users, "user_id"), "user_id", count, schema)
+    by_movie = counts.repartition("movie_id").sortWithinPartitions("movie_id")
+    schema = ", ".join(["movie_id long", *(f"{name} double" for name in quantiles)])
+    return blocks.meet(by_movie, "movie_id", pick, schema, tile_rows=10_000)

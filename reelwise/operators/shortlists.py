@@ -1,12 +1,11 @@
 """Approximate top lists that score each user against a short list of movies only.
 
-Users of like taste want the same few movies. Each task groups its users by direction, orders the
-movies once per group, and scores a group's users against the head of that order. How long the head
-must be is measured on a few pilot users who are scored in full, so no property of the model is
-assumed: for a model without structure the head simply grows to the whole catalogue.
+Users of like taste want the same few movies. A sample of users is grouped by direction, the movies
+are ordered once per group, and every user is scored against the head of their group's order. How
+long the head must be is measured on a few pilot users who are scored in full, so no property of the
+model is assumed: for a model without structure the head simply grows to the whole catalogue.
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,17 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.kernels.arrays import Batches, regroup, to_matrix, unit_rows
-from reelwise.kernels.top_scores import best_targets, score_chunks
+from reelwise.functions.vectors import TIE_DECIMALS, has_direction
+from reelwise.kernels.arrays import Batches, owners_of, to_matrix, to_ragged, unit_rows
+from reelwise.kernels.top_scores import best_targets
 from reelwise.model import LIST_LENGTH, FactorModel
 from reelwise.operators.blocks import MovieBlocks
 from reelwise.operators.ranking import flatten_ranked
-from reelwise.operators.scoring import BEST_COLUMN, best_lists, merged_best
+from reelwise.operators.scoring import BEST_COLUMN, best_lists, merged_best, top_lists
+from reelwise.session import run_together, small_frame, spread
 from reelwise.sources.scratch import materialize
 
-# Users that are grouped together, and the most of them that serve as pilots.
-RUN_USERS = 50_000
-PILOTS = 200
+CENTRE_ITERATIONS = 5
 
 
 @dataclass(frozen=True)
@@ -36,64 +35,89 @@ class ApproximateRecommendations:
 
 
 def recommend_approximately(
-    model: FactorModel, k: int = LIST_LENGTH, recall: float = 0.98
+    model: FactorModel,
+    k: int = LIST_LENGTH,
+    recall: float = 0.98,
+    groups: int = 64,
+    sampled_users: int = 2_000,
+    pilots: int = 160,
 ) -> ApproximateRecommendations:
-    """`k` movies with true scores for every user; about `recall` of them are the very best."""
+    """`k` movies with true scores for every user; about `recall` of them are the very best.
+
+    The `groups` are fitted on the `sampled_users` whose ids hash lowest, and the last `pilots` of
+    those set the length of the heads. The result follows from the model and these numbers alone.
+    """
+    users = model.user_vectors
+    drawn = users.where(has_direction("features")).orderBy(F.xxhash64("user_id"))
+    sampled, user_count, movies = run_together(
+        users.sparkSession,
+        lambda: drawn.limit(sampled_users).toArrow()["features"],
+        users.count,
+        lambda: MovieBlocks(model.movie_vectors),
+    )
+    sample = to_matrix(sampled) if len(sampled) else np.zeros((1, model.rank))
+    centres = _taste_centres(unit_rows(sample), groups)
+    heads, depth = _heads(centres, sample[-pilots:], movies, k, recall)
 
     def choose(batches: Batches, block: pa.Table) -> Batches:
-        movie_ids, movies = block["movie_id"].to_numpy(), to_matrix(block["features"])
-        for run in (unsorted.sort_by("draw") for unsorted in regroup(batches, RUN_USERS)):
-            users = to_matrix(run["features"])
-            groups, orders = _group_by_taste(users, movies)
-            pilots = np.flatnonzero(users.any(axis=1))[-min(PILOTS, 30 + len(users) // 10) :]
-            depth = _depth_needed(users[pilots], groups[pilots], orders, movies, k, recall)
-            groundwork = len(orders) + (len(orders) + len(pilots)) * len(movies) / len(users)
-            for group in np.unique(groups):
-                members, head = np.flatnonzero(groups == group), np.sort(orders[group, :depth])
-                found = best_targets(users[members], movies[head], k)
-                yield pa.record_batch(
-                    {
-                        "user_id": run["user_id"].take(members),
-                        "best": best_lists(found, movie_ids[head], len(members)),
-                        "scored": np.full(len(members), len(head) + groundwork),
-                    }
-                )
-
-    blocks = MovieBlocks(model.movie_vectors)
-    users = model.user_vectors.withColumn("draw", F.xxhash64("user_id"))
-    lists = blocks.meet(users, "user_id", choose, f"user_id long, {BEST_COLUMN}, scored double")
-    if not blocks.is_whole:
-        lists = lists.groupBy("user_id").agg(merged_best(k), F.sum("scored").alias("scored"))
-    lists = materialize(lists)
-    scored_per_user = lists.agg(F.avg("scored")).first()[0]
-    share = scored_per_user / blocks.size if scored_per_user else 0.0
-    return ApproximateRecommendations(flatten_ranked(lists.drop("scored"), "best"), share)
-
-
-def _group_by_taste(users: np.ndarray, movies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each user's group, and each group's movies from best to worst.
-
-    The users come in random order, so the first few serve as the seeds of the groups.
+        movie_ids, vectors = block["movie_id"].to_numpy(), to_matrix(block["features"])
+        listed_for, lengths = to_ragged(block["groups"])
+        for batch in batches:
+            own = to_matrix(batch["features"])
+            nearest = _nearest(own, centres)
+            for group in np.intersect1d(nearest, listed_for):
+                members, head = np.flatnonzero(nearest == group), listed_for == group
+                head = owners_of(lengths)[head]
+                found = best_targets(own[members], vectors[head], k)
+                best = best_lists(found, movie_ids[head], len(members))
+                yield pa.record_batch({"user_id": batch["user_id"].take(members), "best": best})
+
+    lists = heads.meet(spread(users, "user_id"), "user_id", choose, f"user_id long, {BEST_COLUMN}")
+    if not heads.is_whole:
+        lists = lists.groupBy("user_id").agg(merged_best(k))
+    groundwork = (len(centres) + len(sample[-pilots:])) * movies.size
+    groundwork += CENTRE_ITERATIONS * len(sample) * len(centres)
+    spent, pairs = groundwork + user_count * (len(centres) + depth), user_count * movies.size
+    scored_share = spent / pairs if pairs else 0.0
+    return ApproximateRecommendations(flatten_ranked(lists, "best"), scored_share)
+
+
+def _nearest(users: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (unit_rows(users) @ centres.T).round(TIE_DECIMALS).argmax(axis=1)
+
+
+def _taste_centres(directions: np.ndarray, groups: int) -> np.ndarray:
+    """Spherical k-means. The directions come in random order, so the first few are the seeds."""
+    centres = directions[:groups]
+    for _ in range(CENTRE_ITERATIONS):
+        nearest, sums = _nearest(directions, centres), np.zeros_like(centres)
+        np.add.at(sums, nearest, directions)
+        centres = unit_rows(sums[np.unique(nearest)])
+    return centres
+
+
+def _heads(
+    centres: np.ndarray, pilots: np.ndarray, movies: MovieBlocks, k: int, recall: float
+) -> tuple[MovieBlocks, int]:
+    """The movies in any head, each with its `groups`, and the length of the heads.
+
+    That length is how far down their groups' orders `recall` of the pilots' best movies lie.
     """
-    directions = unit_rows(users)
-    seeds = directions[: math.isqrt(len(users))]
-    groups = np.concatenate([near.argmax(axis=1) for _, near in score_chunks(directions, seeds)])
-    centres = np.zeros_like(seeds)
-    np.add.at(centres, groups, directions)
-    return groups, np.stack([np.argsort(movies @ -centre).astype(np.int32) for centre in centres])
-
-
-def _depth_needed(
-    pilots: np.ndarray,
-    groups: np.ndarray,
-    orders: np.ndarray,
-    movies: np.ndarray,
-    k: int,
-    recall: float,
-) -> int:
-    """How far down their groups' orders one must go to find `recall` of the pilots' best movies."""
-    if not len(pilots):
-        return k
-    rows, best, _ = best_targets(pilots, movies, k)
-    places = [np.argmax(orders[group] == movie) for group, movie in zip(groups[rows], best)]
-    return max(k, 1 + int(np.quantile(places, recall, method="higher")))
+
+    def best_movies(groups: np.ndarray, vectors: np.ndarray, length: int) -> DataFrame:
+        rows = list(zip(range(len(groups)), groups.tolist(), vectors.tolist()))
+        asking = small_frame(spark, rows, "number int, group int, features array<double>")
+        lists = top_lists(asking, movies, length, keep=["number", "group"])
+        return flatten_ranked(lists, "best").select("group", "movie_id", "rank")
+
+    spark = movies.movies.sparkSession
+    orders, wanted = run_together(
+        spark,
+        lambda: materialize(best_movies(np.arange(len(centres)), centres, max(movies.size, 1))),
+        lambda: materialize(best_movies(_nearest(pilots, centres), pilots, k).drop("rank")),
+    )
+    places = orders.join(F.broadcast(wanted), ["group", "movie_id"]).toArrow()["rank"].to_numpy()
+    depth = max(k, int(np.quantile(places, recall, method="higher"))) if len(places) else k
+    listed = orders.where(F.col("rank") <= depth).groupBy("movie_id")
+    listed = listed.agg(F.collect_list("group").alias("groups"))
+    return MovieBlocks(movies.movies.join(listed, "movie_id")), depth

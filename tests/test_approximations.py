@@ -1,6 +1,7 @@
 """Approximate queries stay within their stated error."""
 
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from reelwise.operators import audiences as audience_operators
 from reelwise.operators.shortlists import recommend_approximately
 from reelwise.operators.taste import nearest_users
 from reelwise.plans import audiences, audits, recommendations, similar_users, sql
-from reelwise.session import small_frame
+from reelwise.session import BROADCAST_ROWS, small_frame
 from tests.support import duck, top_movies, vectors_of
 
 
@@ -67,6 +68,18 @@ def test_shortlists_adapt_to_a_model_without_structure(shapeless):
     assert top_list_recall(recommend_approximately(shapeless).rows, shapeless) >= 0.95
 
 
+def test_shortlists_and_cutoffs_depend_on_neither_partitions_nor_limits(shapeless, configure):
+    answers = []
+    for partitions, broadcast_rows in ((1, 1_000), (64, 1_000), (8, 160)):
+        configure(BROADCAST_ROWS.setting, broadcast_rows)
+        model = replace(shapeless, users=shapeless.users.repartition(partitions))
+        found = recommend_approximately(model)
+        cutoffs = audience_operators.score_quantiles(model, {"a": 0.5, "b": 0.99}, rank_error=0.05)
+        lists = sorted(found.rows.collect())
+        answers.append((lists, found.scored_share, sorted(cutoffs.collect())))
+    assert answers[0] == answers[1] == answers[2]
+
+
 def test_taste_neighbours_on_the_sample_tables(spark, sample):
     rows = similar_users.similar_users_by_taste(spark, sample.folder)
     assert neighbour_recall(rows, sample.model) >= 0.95
@@ -81,15 +94,15 @@ def test_taste_neighbours_in_a_model_without_structure(shapeless):
     assert neighbour_recall(nearest_users(shapeless), shapeless) >= 0.9
 
 
-def assert_quantiles(rows, model):
+def assert_quantiles(rows, model, error=0.005):
     users, movies = np.array(list(vectors_of(model.users).values())), vectors_of(model.movies)
     assert sorted(row.movie_id for row in rows) == sorted(movies)
     for movie, *values in rows:
         scores = users @ movies[movie]
         assert scores.min() - 1e-9 <= values[0] <= values[1] <= values[2] <= scores.max() + 1e-9
         for share, value in zip((0.5, 0.9, 0.99), values):
-            assert (scores < value - 1e-9).sum() <= (share + 0.005) * len(users) + 1
-            assert (scores <= value + 1e-9).sum() >= (share - 0.005) * len(users) - 1
+            assert (scores < value - 1e-9).sum() <= (share + error) * len(users) + 1
+            assert (scores <= value + 1e-9).sum() >= (share - error) * len(users) - 1
 
 
 def test_cutoffs_on_the_sample_tables(spark, sample):
@@ -107,6 +120,11 @@ def test_cutoffs_merged_from_several_runs(shapeless, monkeypatch, either_plan):
     assert_quantiles(rows.collect(), shapeless)
 
 
+def test_cutoffs_keep_their_bound_with_far_more_users_than_marks(shapeless):
+    rows = audience_operators.score_quantiles(shapeless, {"a": 0.5, "b": 0.9, "c": 0.99}, 0.05)
+    assert_quantiles(rows.collect(), shapeless, error=0.05)
+
+
 def test_growth_estimates_are_within_five_percent(spark, sample, odd):
     statement = f"""
     WITH {sql.USABLE},
