@@ -38,21 +38,20 @@ def _parse(
     lines: DataFrame, well_formed: Column, faults: dict[str, Column], fields: dict[str, Column]
 ) -> DataFrame:
     """A line that is not well formed but has none of the named faults has a bad number."""
-    first_lines = lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("first_line"))
+    headed = spread(lines, "line_no")
+    if "first_line" not in lines.columns:
+        first_line = F.min_by("line", "line_no").alias("first_line")
+        headed = join_lookup(headed, lines.groupBy("file_name").agg(first_line), ["file_name"])
     kind = F.when(F.col("line") == F.col("first_line"), "header").when(well_formed, "good")
     for reason, fault in {"blank": F.trim("line") == "", **faults}.items():
         kind = kind.when(fault, reason)
     is_good = F.col("kind") == "good"
-    return (
-        join_lookup(spread(lines, "line_no"), first_lines, ["file_name"])
-        .withColumn("kind", kind.otherwise("bad_number"))
-        .select(
-            "file_name",
-            "line_no",
-            "kind",
-            F.when(~is_good, F.col("line")).alias("line"),
-            *(F.when(is_good, value).alias(name) for name, value in fields.items()),
-        )
+    return headed.withColumn("kind", kind.otherwise("bad_number")).select(
+        "file_name",
+        "line_no",
+        "kind",
+        F.when(~is_good, F.col("line")).alias("line"),
+        *(F.when(is_good, value).alias(name) for name, value in fields.items()),
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwise.operators.joins import join_lookup
+from reelwise.sources.files import hadoop_path
 from reelwise.sources.scratch import written_copy
 
 # Jobs that parse raw files take either a table of lines or the path of the files.
@@ -18,6 +19,14 @@ def read_lines(spark: SparkSession, source: LineSource) -> DataFrame:
     return number_lines(written_copy(with_positions(with_origin(spark.read.text(source)))))
 
 
+def require_files(spark: SparkSession, source: LineSource) -> None:
+    """Fail at once if a path names no file, before a job spends time on its other inputs."""
+    if isinstance(source, str):
+        file_system, location = hadoop_path(spark, source)
+        if not file_system.globStatus(location):
+            raise FileNotFoundError(f"there is no file at {source}")
+
+
 def with_origin(text: DataFrame) -> DataFrame:
     """Label each line of a text scan with its file's path and the start of its split."""
     return text.select(
@@ -33,18 +42,29 @@ def with_positions(lines: DataFrame) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Number each file's lines from 1 without moving them: only the splits' sizes are shuffled."""
+    """Number each file's lines from 1, and give each its file's `first_line`, without moving them.
+
+    One pass finds the size and first line of every split, and only those are shuffled.
+    """
     split = ["file_name", "split_start"]
-    sizes = lines.groupBy(*split).agg(F.min("position").alias("first"), F.count("*").alias("size"))
-    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = sizes.select(*split, (lines_so_far - F.col("size") - F.col("first")).alias("shift"))
+    splits = lines.groupBy(*split).agg(
+        F.min("position").alias("first"),
+        F.count("*").alias("size"),
+        F.min_by("line", "position").alias("first_line"),
+    )
+    so_far = Window.partitionBy("file_name").orderBy("split_start")
+    shift = (F.sum("size").over(so_far) - F.col("size") - F.col("first")).alias("shift")
+    shifts = splits.select(*split, shift, F.first("first_line").over(so_far).alias("first_line"))
     return join_lookup(lines, shifts, split).select(
-        "file_name", (F.col("position") + F.col("shift") + 1).alias("line_no"), "line"
+        "file_name", (F.col("position") + F.col("shift") + 1).alias("line_no"), "line", "first_line"
     )
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
-    """Write a table of lines back out as text, each file in a subfolder `delivery=NAME`."""
+    """Write a table of lines back out as text, each file whole in a subfolder `delivery=NAME`.
+
+    A file is written by one task; where whole files are not needed, pass them `in_volumes`.
+    """
     (
         lines.withColumnRenamed("file_name", "delivery")
         .repartition("delivery")
@@ -56,6 +76,19 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     )
 
 
+def in_volumes(lines: DataFrame, volume_lines: int = 1_000_000) -> DataFrame:
+    """Cut long files into NAME, NAME.1, NAME.2 and so on, each headed by the file's first line.
+
+    The volumes parse to the same rows as the whole file, and can be written side by side.
+    """
+    first_lines = lines.groupBy("file_name").agg(F.min(F.struct("line_no", "line")).alias("first"))
+    volume = F.floor((F.col("line_no") - F.col("first.line_no")) / volume_lines)
+    name = F.concat_ws(".", "file_name", F.nullif(volume, F.lit(0)))
+    placed = join_lookup(lines, first_lines, ["file_name"]).withColumn("file_name", name)
+    headers = placed.where(volume > 0).select("file_name", "first.*").distinct()
+    return placed.select(*headers.columns).union(headers)
+
+
 def delivery_name(path: Column) -> Column:
     """The name that a file was delivered under: its own, or the one `restore_files` recorded."""
     parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.operators.parsing import bad_lines, good_rows
+from reelwise.operators.parsing import BAD_LINE_SCHEMA, bad_lines, good_rows
+from reelwise.sources.files import exists
 from reelwise.sources.scratch import written_copy
 
 
@@ -14,14 +15,20 @@ class BadLinesError(ValueError):
 def screen(parsed: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
     """Add the bad lines and their reasons to `quarantine`, and return all parsed lines.
 
-    They are stored on the way, so no later pass parses them again. In strict mode a bad line
-    raises instead, before any output has been touched.
+    A line that is already there is not added again, so a rerun changes nothing. The parsed lines
+    are stored on the way, so no later pass parses them again. In strict mode a bad line raises
+    instead, before any output has been touched.
     """
     stored = written_copy(parsed)
     if strict and (bad := bad_lines(stored).orderBy("file_name", "line_no").first()):
         raise BadLinesError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
-    dated = bad_lines(stored).withColumn("rejected_at", F.current_timestamp())
-    dated.write.parquet(quarantine, mode="append")
+    spark, rejected = parsed.sparkSession, bad_lines(stored)
+    if exists(spark, quarantine):
+        known = spark.read.schema(BAD_LINE_SCHEMA).parquet(quarantine)
+        rejected = written_copy(rejected.join(known, rejected.columns, "left_anti"))
+        if rejected.isEmpty():
+            return stored
+    rejected.withColumn("rejected_at", F.current_timestamp()).write.parquet(quarantine, "append")
     return stored
 
 

@@ -1,20 +1,25 @@
 """Parquet tables that jobs append to or upsert into, safely across stops and reruns."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwise.operators.joins import Lookup
-from reelwise.session import small_frame
-from reelwise.sources.files import count_numbered, exists
+from reelwise.session import TABLE_BUCKETS, small_frame
+from reelwise.sources.files import count_numbered, exists, list_names
 from reelwise.sources.versions import Version, Versions
 
-# After this many upserts a keyed table is rewritten, so that reads do not keep getting slower.
+# A bucket that is spread over more folders than this is rewritten, so that reads stay quick.
 COMPACT_AFTER = 16
+# A log's buckets hold this many consecutive days, and start over after this many buckets.
+BUCKET_DAYS = 7
+DAY_BUCKETS = 1_024
+
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -41,79 +46,151 @@ class BatchTable:
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table in which an upsert replaces all rows of the keys it names. Keys are never null.
+class BucketedTable(ABC):
+    """A table whose writes, lookups and compactions touch only the buckets they concern.
 
-    An upsert writes only its own rows, as a folder of changes beside the base folder, so its cost
-    does not depend on the table's size. Readers take each key from the last folder that has it.
+    Every write is a new folder with a subfolder per bucket. The committed version's `layout` lists
+    each bucket's folders, oldest first.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    key: tuple[str, ...]
 
     @property
     def versions(self) -> Versions:
         return Versions(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The table as it is now; later upserts do not change the returned frame."""
-        return self._resolve(self.versions.latest())
+        """The table as it is now; later writes do not change the returned frame."""
+        layout = self._layout(self.versions.latest())
+        return self._read(layout, layout["folders"])
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match `keys`, which has some or all of the key columns.
+        """The current rows that match `keys`, which must hold the column that decides the bucket.
 
-        For few keys, the table is scanned but only the matching rows are shuffled.
+        Only the buckets of the keys are read, and for few keys only matching rows are shuffled.
         """
-        wanted = Lookup(keys)
-        return self._resolve(
-            self.versions.latest(), lambda rows: wanted.onto(rows, keys.columns, "left_semi")
+        layout, wanted = self._layout(self.versions.latest()), Lookup(keys)
+        buckets = wanted.rows.select(self._bucket(layout["buckets"]).cast("string")).distinct()
+        return self._read(
+            layout,
+            (bucket for (bucket,) in buckets.collect()),
+            lambda rows: wanted.onto(rows, keys.columns, "left_semi"),
         )
 
+    @abstractmethod
+    def _bucket_count(self) -> int:
+        """How many buckets a new table gets. It keeps that number until it is replaced."""
+
+    @abstractmethod
+    def _bucket(self, buckets: int) -> Column:
+        """Each row's bucket."""
+
+    @abstractmethod
+    def _combine(self, oldest: DataFrame, later: DataFrame) -> DataFrame:
+        """The current rows, from each bucket's oldest folder and its later ones."""
+
+    def _layout(self, version: Version | None) -> dict[str, Any]:
+        fresh = {"buckets": self._bucket_count(), "folders": {}}
+        return version.facts["layout"] if version else fresh
+
+    def _add(self, rows: DataFrame, facts: dict[str, Any], afresh: bool = False) -> None:
+        """Commit one more folder, and with it the compaction of the buckets that need one."""
+        before = self.versions.latest()
+        kept = None if afresh else before
+        layout = self._layout(kept)
+        folders = layout["folders"]
+        name, buckets = self._write(rows, layout, before.number if before else 0)
+        folders |= {bucket: [*folders.get(bucket, []), name] for bucket in buckets}
+        if crowded := [bucket for bucket in buckets if len(folders[bucket]) > COMPACT_AFTER]:
+            name, filled = self._write(self._read(layout, crowded), layout, before.number)
+            folders |= {bucket: [name] if bucket in filled else [] for bucket in crowded}
+        in_use = sorted({self.versions.folder(name) for own in folders.values() for name in own})
+        facts = (kept.facts if kept else {}) | facts | {"layout": layout}
+        self.versions.commit(before, in_use, **facts)
+
+    def _write(self, rows: DataFrame, layout: dict[str, Any], turn: int) -> tuple[str, list[str]]:
+        """Write a new folder; returns its name and the buckets that got rows."""
+        folder = self.versions.new_folder()
+        rows = rows.withColumns({"turn": F.lit(turn), "bucket": self._bucket(layout["buckets"])})
+        if layout["buckets"] > 1:
+            # A small bucket becomes one file, and a large one is still written by many tasks.
+            rows = rows.hint("rebalance", "bucket")
+        rows.write.partitionBy("bucket").parquet(folder)
+        buckets = [name.removeprefix("bucket=") for name in list_names(self.spark, folder)]
+        return folder.rpartition("/")[2], buckets
+
+    def _read(
+        self, layout: dict[str, Any], buckets: Iterable[str], narrow: Narrowing = lambda rows: rows
+    ) -> DataFrame:
+        oldest, later = [], []
+        for bucket in buckets:
+            for age, name in enumerate(layout["folders"].get(bucket, [])):
+                (later if age else oldest).append(f"{self.versions.folder(name)}/bucket={bucket}")
+        empty = small_frame(self.spark, [], self.schema)
+        if not oldest:
+            return empty
+        reader = self.spark.read.schema(f"{self.schema}, turn int, deleted boolean")
+        rows = narrow(reader.parquet(*oldest))
+        if later:
+            rows = self._combine(rows, narrow(reader.parquet(*later)))
+        return rows.where("deleted IS NULL").select(*empty.columns)
+
+
+@dataclass(frozen=True)
+class KeyedTable(BucketedTable):
+    """A table in which an upsert replaces all rows of the keys it names. Keys are never null.
+
+    An upsert writes only its own rows, and readers take each key from the last folder that has it.
+    Buckets go by the first key column; a table that stays `small` has only one.
+    """
+
+    key: tuple[str, ...]
+    small: bool = False
+
     def replace(self, rows: DataFrame, **facts: Any) -> None:
         """Make `rows` the whole table."""
-        self.versions.commit(self.versions.latest(), [self._write(rows)], **facts)
+        self._add(rows, facts, afresh=True)
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None, **facts: Any) -> None:
         """Insert or replace the keys in `rows` and remove `deleted_keys`, in one step.
 
         A key in both is replaced. `facts` are kept with the table until a later write changes them.
         """
-        before = self.versions.latest()
-        if before is None:
-            self.replace(rows, **facts)
-            return
         if deleted_keys is not None:
             markers = deleted_keys.withColumn("deleted", F.lit(True))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        facts = before.facts | facts
-        after = self.versions.commit(before, [*before.folders, self._write(rows)], **facts)
-        if len(after.folders) > COMPACT_AFTER:
-            self.versions.commit(after, [self._write(self._resolve(after))], **facts)
+        self._add(rows, facts)
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = self.versions.new_folder()
-        rows.write.parquet(folder)
-        return folder
+    def _bucket_count(self) -> int:
+        return 1 if self.small else TABLE_BUCKETS.get(self.spark)
 
-    def _resolve(
-        self, version: Version | None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        if version is None:
-            return small_frame(self.spark, [], self.schema)
-        base_folder, *change_folders = version.folders
-        base = narrow(self.spark.read.schema(self.schema).parquet(base_folder))
-        if not change_folders:
-            return base
-        reader = self.spark.read.schema(f"{self.schema}, deleted boolean")
-        numbered = [
-            reader.parquet(folder).withColumn("upsert", F.lit(number))
-            for number, folder in enumerate(change_folders)
-        ]
-        changes = narrow(reduce(DataFrame.unionByName, numbered))
-        untouched = base.join(changes.select(*self.key), list(self.key), "left_anti")
-        if len(numbered) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("upsert"))
-            changes = changes.withColumn("age", F.rank().over(newest_first)).where("age = 1")
-        return changes.where("deleted IS NULL").select(*base.columns).unionByName(untouched)
+    def _bucket(self, buckets: int) -> Column:
+        # As text, an id has the same hash whichever integer type it comes in.
+        return F.pmod(F.xxhash64(F.col(self.key[0]).cast("string")), F.lit(buckets))
+
+    def _combine(self, oldest: DataFrame, later: DataFrame) -> DataFrame:
+        untouched = oldest.join(later.select(*self.key), list(self.key), "left_anti")
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("turn")))
+        return later.withColumn("age", age).where("age = 1").drop("age").unionByName(untouched)
+
+
+@dataclass(frozen=True)
+class DayLog(BucketedTable):
+    """An append-only table of events, bucketed by the epoch `day` on which they happened."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch, unless it has been added before."""
+        last = self.versions.latest()
+        if last is None or last.facts["batch_id"] < batch_id:
+            self._add(rows, {"batch_id": batch_id})
+
+    def _bucket_count(self) -> int:
+        return DAY_BUCKETS
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.floor(F.col("day") / BUCKET_DAYS), F.lit(buckets))
+
+    def _combine(self, oldest: DataFrame, later: DataFrame) -> DataFrame:
+        return oldest.unionByName(later)

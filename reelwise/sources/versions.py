@@ -32,7 +32,10 @@ class Versions:
 
     def new_folder(self) -> str:
         """A place to write, unseen until it is committed."""
-        return f"{self.path}/data/{uuid.uuid4().hex}"
+        return self.folder(uuid.uuid4().hex)
+
+    def folder(self, name: str) -> str:
+        return f"{self.path}/data/{name}"
 
     def latest(self) -> Version | None:
         """The version that readers should use, if there is one."""
@@ -40,7 +43,7 @@ class Versions:
         if not number:
             return None
         record = json.loads(read_text(self.spark, self._record_path(number)))
-        folders = [f"{self.path}/data/{name}" for name in record["folders"]]
+        folders = [self.folder(name) for name in record["folders"]]
         return Version(record["number"], folders, record["facts"])
 
     def current(self) -> Version:
@@ -65,7 +68,7 @@ class Versions:
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped runs, for a retention job to clear."""
         version = self.latest()
-        held = (f"{self.path}/data/{name}" for name in list_names(self.spark, f"{self.path}/data"))
+        held = map(self.folder, list_names(self.spark, f"{self.path}/data"))
         return [folder for folder in held if not version or folder not in version.folders]
 
     def _record_path(self, number: int) -> str:

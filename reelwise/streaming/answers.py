@@ -3,27 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.operators.joins import SaltedRows, join_lookup
+from reelwise.operators.joins import SaltedRows
 from reelwise.operators.searches import user_searches
 from reelwise.plans.pages import USER_DASHBOARD_SQL, user_dashboard
 from reelwise.session import run_together
-from reelwise.sources.scratch import scratch_folder, written_copy
-from reelwise.sources.stored_tables import BatchTable
+from reelwise.sources.scratch import scratch_folder
+from reelwise.sources.stored_tables import BatchTable, KeyedTable
 from reelwise.sources.tables import Tables
 from reelwise.streaming.backfill import replay
 from reelwise.streaming.job import StreamJob, cached
 
+TITLE_LISTS = "recommended array<string>, best_rated array<string>"
+
 
 def first_sightings(lookups: DataFrame) -> DataFrame:
     """Each user search of a stream once. A repeat may come any time later, so no id expires."""
     return user_searches(lookups).select("request_id", "user_id").dropDuplicates(["request_id"])
 
 
-def asked_about(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows of the requested users. For a small batch, `rows` are scanned but not shuffled."""
-    return join_lookup(rows, requests.select("user_id").distinct(), ["user_id"], "left_semi")
-
-
 def answer(requests: DataFrame, lists: DataFrame) -> DataFrame:
     """Give each request its user's row of list columns, or empty lists if there is none."""
     empty_if_missing = {
@@ -33,35 +30,36 @@ def answer(requests: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 class LookupAnswers(StreamJob):
-    """Appends both title lists to `answers` for each search, from a table of `dashboards`."""
+    """Appends both title lists to `answers` for each search, from the pages last published."""
 
-    def __init__(self, spark: SparkSession, folder: str, dashboards: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._pages = dashboards.select(
-            "user_id",
-            F.col("recommended.title").alias("recommended"),
-            F.col("history.title").alias("best_rated"),
-        )
-        schema = "request_id long, recommended array<string>, best_rated array<string>"
-        self.answers = BatchTable(spark, f"{folder}/answers", schema)
+        schema = f"user_id long, {TITLE_LISTS}"
+        self._pages = KeyedTable(spark, f"{folder}/pages", schema, ("user_id",))
+        self.answers = BatchTable(spark, f"{folder}/answers", f"request_id long, {TITLE_LISTS}")
+
+    def publish(self, dashboards: DataFrame) -> None:
+        """Replace the pages that later searches are answered from."""
+        titles = dashboards.select("user_id", "recommended.title", "history.title")
+        self._pages.replace(titles.toDF("user_id", "recommended", "best_rated"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_sightings(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as requests:
-            answers = answer(requests, asked_about(self._pages, requests))
+            answers = answer(requests, self._pages.rows_for(requests.select("user_id").distinct()))
             self.answers.append(answers.drop("user_id"), batch_id)
 
 
 def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user search in the log, answered once with recommended and best-rated titles."""
-    dashboards, lookups = run_together(
+    job = LookupAnswers(spark, scratch_folder(spark, "answers"))
+    _, lookups = run_together(
         spark,
-        lambda: written_copy(user_dashboard(spark, data_dir)),
+        lambda: job.publish(user_dashboard(spark, data_dir)),
         lambda: replay(Tables(spark, data_dir), "lookups"),
     )
-    job = LookupAnswers(spark, scratch_folder(spark, "answers"), dashboards)
     job.run(lookups)
     return job.answers.read()
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators.parsing import BAD_LINE_SCHEMA, bad_lines, good_rows, parse_ratings
 from reelwise.plans import sql
-from reelwise.session import run_together
+from reelwise.session import Limit, run_together
 from reelwise.sources.lines import (
     delivery_name,
     number_lines,
@@ -19,12 +19,16 @@ from reelwise.sources.tables import Tables
 from reelwise.streaming.job import StreamJob, cached
 
 RATING_SCHEMA = "file_name string, user_id long, movie_id long, rating double, rated_at long"
+# A backlog is worked off in batches of about this size, each committed on its own.
+BATCH_BYTES = Limit("spark.reelwise.ingestBatchBytes", 8 * 2**30)
 
 
 def watch_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """The lines of the files in `inbox` and its subfolders. Files must be moved in complete."""
     # By default Spark skips a file that is a week older than the newest, as a moved one may be.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.options(
+        recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=BATCH_BYTES.get(spark)
+    )
     return with_origin(reader.text(inbox))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -52,3 +53,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def days_around(keys: DataFrame, before: int, after: int) -> DataFrame:
+    """The distinct `keys` with their epoch `day` moved by anything from -`before` to `after`."""
+    days = F.sequence(F.col("day") - before, F.col("day") + after)
+    return keys.withColumn("day", F.explode(days)).distinct()

@@ -28,7 +28,7 @@ class ModelError(StreamJob):
         super().__init__(folder)
         self._model = model
         schema = "rated_on date, rating_rows long, scored_rows long, squared_error double"
-        self._days = KeyedTable(spark, f"{folder}/days", schema, ("rated_on",))
+        self._days = KeyedTable(spark, f"{folder}/days", schema, ("rated_on",), small=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("rated_on", utc_date(F.col("rated_at"))).dropna(subset="rated_on")

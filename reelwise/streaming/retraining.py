@@ -13,13 +13,13 @@ from reelwise.operators.ranking import in_rank_order
 from reelwise.operators.scoring import recommend
 from reelwise.plans.training import train
 from reelwise.session import run_together
-from reelwise.sources.lines import restore_files
+from reelwise.sources.lines import in_volumes, restore_files
 from reelwise.sources.models import load_model
 from reelwise.sources.scratch import scratch_folder
-from reelwise.sources.stored_tables import BatchTable
+from reelwise.sources.stored_tables import BatchTable, KeyedTable
 from reelwise.sources.tables import Tables
 from reelwise.sources.versions import Versions
-from reelwise.streaming.answers import answer, asked_about, first_sightings
+from reelwise.streaming.answers import answer, first_sightings
 from reelwise.streaming.backfill import periods
 from reelwise.streaming.ingest import RatingIngest, watch_inbox
 from reelwise.streaming.job import StreamJob, cached
@@ -34,7 +34,7 @@ class Edition:
 
     number: int
     model: FactorModel
-    result: DataFrame
+    result: KeyedTable
 
 
 class Retraining(RatingIngest):
@@ -62,8 +62,11 @@ class Retraining(RatingIngest):
             self.publish_if_stale()
 
     def catch_up(self, inbox: str) -> None:
-        """One scheduled run. With no new files and a current edition it changes nothing."""
-        self.run(watch_inbox(self._spark, inbox))
+        """One scheduled run: take in the whole backlog, batch by batch, and then retrain once.
+
+        With no new files and a current edition it changes nothing.
+        """
+        RatingIngest(self._spark, self.folder).run(watch_inbox(self._spark, inbox))
         self.publish_if_stale()
 
     def publish_if_stale(self) -> None:
@@ -76,15 +79,18 @@ class Retraining(RatingIngest):
         if self._earlier is not None:
             store = store.union(self._earlier.select(*TRAINING_COLUMNS))
         folder = self._editions.new_folder()
-        recommend(train(store, f"{folder}/model", self._settings)).write.parquet(f"{folder}/result")
+        self._result(folder).replace(recommend(train(store, f"{folder}/model", self._settings)))
         self._editions.commit(last, [folder], batches=batches)
 
     def edition(self) -> Edition:
         """The last finished edition. It stays readable while later ones are published."""
         version = self._editions.current()
         (folder,) = version.folders
-        result = self._spark.read.schema(RESULT_SCHEMA).parquet(f"{folder}/result")
-        return Edition(version.number, load_model(self._spark, f"{folder}/model"), result)
+        model = load_model(self._spark, f"{folder}/model")
+        return Edition(version.number, model, self._result(folder))
+
+    def _result(self, edition_folder: str) -> KeyedTable:
+        return KeyedTable(self._spark, f"{edition_folder}/result", RESULT_SCHEMA, ("user_id",))
 
 
 class EditionAnswers(StreamJob):
@@ -103,7 +109,8 @@ class EditionAnswers(StreamJob):
         edition = self._training.edition()
         titles = in_rank_order("title", ties=[F.isnull("title")]).alias("recommended")
         with cached(batch) as requests:
-            lists = with_titles(asked_about(edition.result, requests), self._movies)
+            asked_about = edition.result.rows_for(requests.select("user_id").distinct())
+            lists = with_titles(asked_about, self._movies)
             answers = answer(requests, lists.groupBy("user_id").agg(titles))
             self.answers.append(answers.withColumn("edition", F.lit(edition.number)), batch_id)
 
@@ -111,11 +118,12 @@ class EditionAnswers(StreamJob):
 def scheduled_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the delivered files into the store, retrain, republish, and list what was published."""
     tables, inbox = Tables(spark, data_dir), scratch_folder(spark, "inbox")
-    restore_files(tables.rating_lines, inbox)
+    restore_files(in_volumes(tables.rating_lines), inbox)
     job = Retraining(spark, scratch_folder(spark, "retraining"), tables.ratings)
     job.catch_up(inbox)
     edition = job.edition()
-    lists = edition.result.groupBy("user_id").agg(in_rank_order("movie_id").alias("recommended"))
+    recommended = in_rank_order("movie_id").alias("recommended")
+    lists = edition.result.read().groupBy("user_id").agg(recommended)
     return stack_sides(edition.model.users.join(lists, "user_id", "left"), edition.model.movies)
 
 
@@ -140,7 +148,7 @@ def stream_continuous_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
     try:
         search(before)
-        restore_files(tables.rating_lines, inbox)
+        restore_files(in_volumes(tables.rating_lines), inbox)
         run_together(spark, lambda: training.catch_up(inbox), lambda: search(during))
         search(after)
     finally:

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelwise.functions.dates import is_late, utc_date
+from reelwise.operators.joins import Lookup, join_lookup
 from reelwise.operators.ranking import top_k_per_group
 from reelwise.operators.ratings import PAIR, usable
 from reelwise.plans import sql
 from reelwise.session import run_together
 from reelwise.sources.scratch import scratch_folder
-from reelwise.sources.stored_tables import BatchTable, KeyedTable
+from reelwise.sources.stored_tables import BatchTable, DayLog, KeyedTable
 from reelwise.sources.tables import SCHEMAS, Tables
 from reelwise.streaming.backfill import replay_in_order
-from reelwise.streaming.job import StreamJob
+from reelwise.streaming.job import StreamJob, days_around
 
 WINDOW_DAYS = 7
 ALLOWED_DELAY_DAYS = 14
@@ -41,15 +42,16 @@ class TrendingMovies(StreamJob):
     """Keeps every window's chart in `charts`, and sets ratings that come too late aside.
 
     Lateness is judged row by row against the load date. A watermark would make it depend on batch
-    borders, and a single rating dated in the future would close every open window.
+    borders, and a single rating dated in the future would close every open window. A batch redraws
+    just the charts of the windows that it has a visit in, and reads just those windows' days.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._visits = BatchTable(spark, f"{folder}/visits", "user_id long, movie_id long, day int")
+        self._visits = DayLog(spark, f"{folder}/visits", "user_id long, movie_id long, day int")
         self.too_late = BatchTable(spark, f"{folder}/too_late", SCHEMAS["ratings"])
         schema = "window_start date, rank int, movie_id long, raters long"
-        self.charts = KeyedTable(spark, f"{folder}/charts", schema, ("window_start",))
+        self.charts = KeyedTable(spark, f"{folder}/charts", schema, ("window_start",), small=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable(stream)
@@ -58,20 +60,19 @@ class TrendingMovies(StreamJob):
         late = is_late(F.col("loaded_on"), F.col("rated_at"), ALLOWED_DELAY_DAYS)
         day = F.unix_date(utc_date(F.col("rated_at"))).alias("day")
         visits = batch.where(~late).select(*PAIR, day)
-        (first, last), *_ = run_together(
+        touched, *_ = run_together(
             batch.sparkSession,
-            lambda: visits.agg(F.min("day"), F.max("day")).first(),
+            lambda: Lookup(visits.select("day").distinct()).rows,
             lambda: self._visits.append(visits.distinct(), batch_id),
             lambda: self.too_late.append(batch.where(late), batch_id),
         )
-        if first is None:
+        if touched.isEmpty():
             return
         reach = WINDOW_DAYS - 1
-        nearby = self._visits.read().where(F.col("day").between(first - reach, last + reach))
-        counts = (
-            window_raters(nearby)
-            .where(F.col("start").between(first - reach, last))
-            .select(F.date_from_unix_date("start").alias("window_start"), "movie_id", "raters")
+        nearby = self._visits.rows_for(days_around(touched, reach, reach))
+        starts = days_around(touched, reach, 0).toDF("start")
+        counts = join_lookup(window_raters(nearby), starts, ["start"], "left_semi").select(
+            F.date_from_unix_date("start").alias("window_start"), "movie_id", "raters"
         )
         order = [F.desc("raters"), "movie_id"]
         self.charts.upsert(top_k_per_group(counts, ["window_start"], order, CHART_LENGTH))

@@ -10,11 +10,11 @@ from reelwise.operators.scoring import recommend
 from reelwise.operators.searches import user_searches
 from reelwise.plans import sql
 from reelwise.session import run_together
-from reelwise.sources.scratch import scratch_folder, written_copy
-from reelwise.sources.stored_tables import BatchTable, KeyedTable
+from reelwise.sources.scratch import scratch_folder
+from reelwise.sources.stored_tables import DayLog, KeyedTable
 from reelwise.sources.tables import Tables
 from reelwise.streaming.backfill import replay
-from reelwise.streaming.job import StreamJob
+from reelwise.streaming.job import StreamJob, cached, days_around
 
 # No timestamp lies further from 1970 than this many seconds, so no search can.
 CALENDAR_SECONDS = 10**13
@@ -60,55 +60,64 @@ class RecommendationUptake(StreamJob):
     """Keeps in `matches` each search's recommended movies that were rated within 24 hours.
 
     Either side may arrive any time after the other. Both are therefore stored, in place of join
-    state that could never expire, and a batch looks only at the stretch of time it can affect.
+    state that could never expire. A batch matches again only the searches of the users and days
+    that it has an event for, however far apart those days lie.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, recommendations: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self._offered = recommendations.select(*PAIR, "rank")
-        hit = "movie_id long, user_id long, rank int, first_rated_at long"
-        self._hits = BatchTable(spark, f"{folder}/hits", hit)
-        self._requests = BatchTable(
-            spark, f"{folder}/requests", "request_id long, user_id long, second long"
+        offer = "movie_id long, user_id long, rank int"
+        hit = f"{offer}, first_rated_at long"
+        self._offered = KeyedTable(spark, f"{folder}/offered", offer, ("user_id",))
+        self._hits = DayLog(spark, f"{folder}/hits", f"{hit}, day long")
+        self._requests = DayLog(
+            spark, f"{folder}/requests", "request_id long, user_id long, second long, day long"
         )
         self.matches = KeyedTable(
             spark, f"{folder}/matches", f"request_id long, {hit}", ("request_id", "movie_id")
         )
 
+    def publish(self, recommendations: DataFrame) -> None:
+        """Replace the recommendations that later ratings are held against."""
+        self._offered.replace(recommendations.select(*PAIR, "rank"))
+
     def _hits_in(self, batch: DataFrame) -> DataFrame:
         """The batch's ratings of movies that are recommended to the rater."""
-        rated = batch.where("movie_id IS NOT NULL").selectExpr(*PAIR, "second AS first_rated_at")
-        return SaltedRows.of(rated, PAIR).join(self._offered).distinct()
+        rated = batch.where("movie_id IS NOT NULL")
+        rated = rated.selectExpr(*PAIR, "second AS first_rated_at", "day")
+        offered = self._offered.rows_for(rated.select("user_id").distinct())
+        return SaltedRows.of(rated, PAIR).join(offered).distinct()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("day", F.floor(F.col("second") / DAY_SECONDS))
         requests = batch.where("request_id IS NOT NULL").drop("movie_id")
-        (first, last), *_ = run_together(
-            batch.sparkSession,
-            lambda: batch.agg(F.min("second"), F.max("second")).first(),
-            lambda: self._requests.append(requests, batch_id),
-            lambda: self._hits.append(self._hits_in(batch), batch_id),
-        )
-        if first is None:
-            return
-        since, until = first - DAY_SECONDS, last + DAY_SECONDS
-        self.matches.upsert(
-            first_ratings_after(
-                self._requests.read().where(F.col("second").between(since, last)),
-                self._hits.read().where(F.col("first_rated_at").between(since, until)),
+        with cached(self._hits_in(batch)) as hits:
+            run_together(
+                batch.sparkSession,
+                lambda: self._requests.append(requests, batch_id),
+                lambda: self._hits.append(hits, batch_id),
             )
-        )
+            # A rating follows searches of its own day and of the day before.
+            answered = days_around(hits.select("user_id", "day"), 1, 0)
+            with cached(requests.select("user_id", "day").union(answered).distinct()) as affected:
+                sides = run_together(
+                    batch.sparkSession,
+                    lambda: self._requests.rows_for(affected).drop("day"),
+                    lambda: self._hits.rows_for(days_around(affected, 0, 1)).drop("day"),
+                )
+        self.matches.upsert(first_ratings_after(*sides))
 
 
 def stream_recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches matched with the ratings that followed, after streaming both logs."""
     tables = Tables(spark, data_dir)
-    recommendations, lookups, ratings = run_together(
+    job = RecommendationUptake(spark, scratch_folder(spark, "uptake"))
+    _, lookups, ratings = run_together(
         spark,
-        lambda: written_copy(recommend(tables.model)),
+        lambda: job.publish(recommend(tables.model)),
         lambda: replay(tables, "lookups"),
         lambda: replay(tables, "ratings"),
     )
-    job = RecommendationUptake(spark, scratch_folder(spark, "uptake"), recommendations)
     job.run(search_and_rating_events(lookups, ratings))
     return job.matches.read()
 

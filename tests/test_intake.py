@@ -4,12 +4,12 @@ import gzip
 
 import pytest
 
-from reelwise.operators.parsing import good_rows, parse_short_titles
+from reelwise.operators.parsing import good_rows, parse_ratings, parse_short_titles
 from reelwise.plans.intake import read_catalogue, read_ratings
-from reelwise.sources.lines import read_lines
+from reelwise.sources.lines import in_volumes, read_lines
 from reelwise.sources.quarantine import BadLinesError
 from tests.odd_tables import BAD_RATING_LINES, GOOD_RATING_LINES, MOVIE_LINES, RATING_HEADER
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, files_under
 
 
 def test_lines_are_numbered_per_file_across_splits(spark, tmp_path, configure):
@@ -48,6 +48,29 @@ def test_rating_lines_are_typed_or_quarantined_with_place_and_reason(spark, tmp_
     )
 
 
+def test_a_rerun_leaves_the_quarantine_unchanged(spark, tmp_path):
+    inbox, quarantine = tmp_path / "inbox", tmp_path / "quarantine"
+    inbox.mkdir()
+    (inbox / "first.csv").write_text(f"{RATING_HEADER}\nbroken\nbroken\n")
+    read_ratings(spark, str(inbox), str(quarantine))
+    before = files_under(quarantine)
+    read_ratings(spark, str(inbox), str(quarantine))
+    assert files_under(quarantine) == before
+    (inbox / "second.csv").write_text(f"{RATING_HEADER}\nbroken\n")
+    read_ratings(spark, str(inbox), str(quarantine))
+    assert spark.read.parquet(str(quarantine)).count() == 3
+
+
+def test_volumes_of_long_files_parse_like_the_whole_files(odd):
+    volumes = in_volumes(odd.rating_lines, volume_lines=40)
+    assert max(row["count"] for row in volumes.groupBy("file_name").count().collect()) <= 41
+    whole, cut = (
+        parse_ratings(lines).where("kind != 'header'").drop("file_name")
+        for lines in (odd.rating_lines, volumes)
+    )
+    assert_same_rows(cut, whole)
+
+
 def test_catalogue_is_read_as_real_csv(spark, tmp_path):
     path, quarantine = tmp_path / "movies.csv", str(tmp_path / "quarantine")
     path.write_text("\n".join(MOVIE_LINES) + "\n")

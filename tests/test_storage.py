@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelwise.model import FactorModel
-from reelwise.session import small_frame
+from reelwise.session import TABLE_BUCKETS, small_frame
 from reelwise.sources import scratch, stored_tables
 from reelwise.sources.models import load_model, model_facts, save_model
 from reelwise.sources.score_matrix import ScoreMatrix
-from reelwise.sources.stored_tables import BatchTable, KeyedTable
+from reelwise.sources.stored_tables import BatchTable, DayLog, KeyedTable
 from reelwise.sources.versions import Versions
-from tests.support import assert_same_rows, assert_same_vectors, vectors_of
+from tests.support import assert_same_rows, assert_same_vectors, buckets_read, vectors_of
 
 SCHEMA = "key long, value string"
 
@@ -71,16 +71,41 @@ def test_a_stopped_upsert_changes_nothing(spark, table):
     assert_same_rows(table.read(), [(1, "a")])
 
 
-def test_many_upserts_are_compacted(spark, table, monkeypatch):
+def test_many_upserts_are_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_tables, "COMPACT_AFTER", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",), small=True)
     for number in range(4):
         table.upsert(small_frame(spark, [(0, str(number)), (number + 1, "x")], SCHEMA), step=number)
     assert_same_rows(table.read(), [(0, "3"), (1, "x"), (2, "x"), (3, "x"), (4, "x")])
     assert len(table.versions.current().folders) == 2
-    assert table.versions.current().facts == {"step": 3}
+    assert table.versions.current().facts["step"] == 3
     assert len(table.versions.unused_folders()) == 3
 
 
+def test_one_key_is_read_and_compacted_in_its_own_bucket(spark, table, monkeypatch, configure):
+    monkeypatch.setattr(stored_tables, "COMPACT_AFTER", 2)
+    table.replace(spark.range(100).selectExpr("id AS key", "'old' AS value"))
+    configure(TABLE_BUCKETS.setting, 7)
+    before = set(table.read().inputFiles())
+    for value in ("new", "newer"):
+        table.upsert(small_frame(spark, [(5, value)], SCHEMA))
+    one = table.rows_for(small_frame(spark, [(5,)], "key int"))
+    assert one.collect() == [(5, "newer")]
+    assert len(one.inputFiles()) == 1
+    assert set(table.read().inputFiles()) - before == set(one.inputFiles())
+    assert (len(buckets_read(table.read())), table.read().count()) == (4, 100)
+
+
+def test_a_log_is_read_by_day_and_takes_a_batch_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "COMPACT_AFTER", 2)
+    log = DayLog(spark, str(tmp_path), "day int, batch int")
+    for batch in (0, 1, 1, 2):
+        log.append(small_frame(spark, [(0, batch), (100 * batch - 50, batch)], log.schema), batch)
+    first_day = log.rows_for(small_frame(spark, [(0,)], "day int"))
+    assert_same_rows(first_day, [(0, 0), (0, 1), (0, 2)])
+    assert (len(first_day.inputFiles()), log.read().count()) == (1, 6)
+
+
 def test_a_replayed_batch_is_stored_once(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA)
     for batch_id in (0, 1, 1):

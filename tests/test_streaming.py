@@ -1,6 +1,7 @@
 """Streaming jobs give the right tables even when they are stopped in mid-batch and restarted."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,9 @@ from reelwise.model import Settings
 from reelwise.operators.factorization import NoRatingsError
 from reelwise.operators.scoring import recommend
 from reelwise.plans.pages import user_dashboard
-from reelwise.sources.scratch import written_copy
+from reelwise.session import small_frame
+from reelwise.sources.stored_tables import BucketedTable, KeyedTable
+from reelwise.sources.tables import SCHEMAS
 from reelwise.streaming import (
     answers,
     ingest,
@@ -23,8 +26,10 @@ from reelwise.streaming import (
 from reelwise.streaming.backfill import periods
 from tests.odd_tables import RATING_HEADER
 from tests.support import (
+    assert_beats_movie_means,
     assert_same_rows,
     assert_same_vectors,
+    buckets_read,
     by_movie,
     duck,
     files_under,
@@ -120,22 +125,87 @@ def test_trending_resumes_and_sets_late_rows_aside(spark, odd, shuffled, tmp_pat
 
 
 def test_answers_resume(spark, odd, shuffled, tmp_path):
-    dashboards = written_copy(user_dashboard(spark, odd.folder))
-    job = run_with_a_stop(
-        lambda: answers.LookupAnswers(spark, str(tmp_path), dashboards), shuffled["lookups"]
-    )
+    answers.LookupAnswers(spark, str(tmp_path)).publish(user_dashboard(spark, odd.folder))
+    job = run_with_a_stop(lambda: answers.LookupAnswers(spark, str(tmp_path)), shuffled["lookups"])
     assert_as_stated(job.answers.read(), odd, answers.STREAM_LOOKUP_ANSWERS_SQL)
 
 
 def test_uptake_resumes(spark, odd, shuffled, tmp_path):
-    offered = written_copy(recommend(odd.model))
+    uptake.RecommendationUptake(spark, str(tmp_path)).publish(recommend(odd.model))
     events = uptake.search_and_rating_events(shuffled["lookups"], shuffled["ratings"])
-    job = run_with_a_stop(
-        lambda: uptake.RecommendationUptake(spark, str(tmp_path), offered), events
-    )
+    job = run_with_a_stop(lambda: uptake.RecommendationUptake(spark, str(tmp_path)), events)
     assert_as_stated(job.matches.read(), odd, uptake.STREAM_RECOMMENDATION_UPTAKE_SQL)
 
 
+@pytest.fixture
+def traffic(monkeypatch):
+    """Applies a batch; returns the buckets that each lookup opened and the rows of each upsert."""
+
+    def apply(job, batch, batch_id):
+        opened, upserted = [], []
+        rows_for, upsert = BucketedTable.rows_for, KeyedTable.upsert
+
+        def recorded_lookup(table, keys):
+            rows = rows_for(table, keys)
+            opened.append(len(buckets_read(rows)))
+            return rows
+
+        def recorded_upsert(table, rows):
+            upserted.append(rows.collect())
+            upsert(table, rows)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(BucketedTable, "rows_for", recorded_lookup)
+            patch.setattr(KeyedTable, "upsert", recorded_upsert)
+            job.apply(batch, batch_id)
+        return opened, upserted
+
+    return apply
+
+
+def test_a_fresh_and_a_very_old_rating_redo_only_their_own_matches(spark, tmp_path, traffic):
+    job, day = uptake.RecommendationUptake(spark, str(tmp_path)), 86_400
+    job.publish(small_frame(spark, [(1, 7, 1), (2, 7, 3)], "user_id long, movie_id long, rank int"))
+    schema = "user_id long, second long, request_id long, movie_id long"
+    searches = [(u, 70 * n * day + 50, 10 * n + u, None) for n in range(6) for u in (1, 2)]
+    ratings = [(user, second + 900, None, 7) for user, second, *_ in searches]
+    job.apply(small_frame(spark, searches + ratings, schema), 0)
+    batch = small_frame(spark, [(1, 60, None, 7), (2, 350 * day + 70, None, 7)], schema)
+    opened, (matches,) = traffic(job, batch, 1)
+    assert max(opened) == 2
+    assert_same_rows(matches, [(1, 7, 1, 1, 60), (52, 7, 2, 3, 350 * day + 70)])
+    assert job.matches.read().count() == len(searches)
+
+
+def test_a_fresh_and_a_very_old_rating_redraw_only_their_own_charts(spark, tmp_path, traffic):
+    def ratings(user, days):
+        rows = [(user, 7, 4.0, 86_400 * day, date.fromordinal(719_163 + day)) for day in days]
+        return small_frame(spark, rows, SCHEMAS["ratings"])
+
+    job = trending.TrendingMovies(spark, str(tmp_path))
+    job.apply(ratings(1, range(0, 600, 100)), 0)
+    opened, (charts,) = traffic(job, ratings(2, [0, 500]), 1)
+    assert opened == [2]
+    assert [row.raters for row in charts] == [2] * 14
+    assert job.charts.read().count() == 6 * 7
+
+
+def test_a_batch_of_one_user_opens_one_bucket(spark, odd, tmp_path, traffic):
+    training = retraining.Retraining(spark, f"{tmp_path}/t", odd.ratings, Settings(iterations=1))
+    training.publish_if_stale()
+    pages = answers.LookupAnswers(spark, f"{tmp_path}/pages")
+    pages.publish(user_dashboard(spark, odd.folder))
+    search = small_frame(spark, [(1, 5)], "request_id long, user_id long")
+    for job in (pages, retraining.EditionAnswers(spark, f"{tmp_path}/e", training, odd.movies)):
+        assert traffic(job, search, 0)[0] == [1]
+        assert job.answers.read().first().recommended
+
+    favourites = user_lists.CurrentFavourites(spark, f"{tmp_path}/f", odd.movies)
+    for job in (favourites, user_lists.HistorySignatures(spark, f"{tmp_path}/s")):
+        job.apply(odd.ratings, 0)
+        assert traffic(job, odd.ratings.where("user_id = 5"), 1)[0] == [1]
+
+
 def test_periods_hold_every_row_in_order_of_arrival(odd):
     spans = [
         period.agg(F.min("loaded_on"), F.max("loaded_on"), F.count("*")).first()
@@ -179,18 +249,28 @@ def test_a_run_stopped_after_ingest_is_published_by_the_next(spark, inbox, tmp_p
     job = retraining.Retraining(spark, str(tmp_path / "job"), settings=Settings(iterations=1))
     job.catch_up(str(inbox))
     (inbox / "second.csv").write_text(f"{RATING_HEADER}\n2,20,3.5\n")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(retraining, "train", stop)
         job.catch_up(str(inbox))
-    assert_same_rows(job.edition().result.select("user_id", "movie_id"), [(1, 10)])
+    assert_same_rows(job.edition().result.read().select("user_id", "movie_id"), [(1, 10)])
     job.catch_up(str(inbox))
     before = files_under(tmp_path)
     job.catch_up(str(inbox))
     assert files_under(tmp_path) == before
-    assert (job.edition().number, job.edition().result.count()) == (2, 4)
+    assert (job.edition().number, job.edition().result.read().count()) == (2, 4)
     assert_same_rows(job.edition().model.users.select("user_id", "rating_rows"), [(1, 1), (2, 1)])
 
 
+def test_a_backlog_takes_several_batches_and_one_retrain(spark, inbox, tmp_path, configure):
+    configure(ingest.BATCH_BYTES.setting, 10)
+    for user in (2, 3):
+        (inbox / f"{user}.csv").write_text(f"{RATING_HEADER}\n{user},20,3.5\n")
+    job = retraining.Retraining(spark, str(tmp_path / "job"), settings=Settings(iterations=1))
+    job.catch_up(str(inbox))
+    assert (job.ratings.batch_count(), job.edition().number) == (3, 1)
+    assert job.edition().model.users.count() == 3
+
+
 def test_a_first_file_without_good_lines_does_not_block_later_ones(spark, inbox, tmp_path):
     job = retraining.Retraining(spark, str(tmp_path / "job"), settings=Settings(iterations=1))
     (inbox / "first.csv").write_text(f"{RATING_HEADER}\nbroken\n")
@@ -198,7 +278,7 @@ def test_a_first_file_without_good_lines_does_not_block_later_ones(spark, inbox,
         job.catch_up(str(inbox))
     (inbox / "second.csv").write_text(f"{RATING_HEADER}\n2,20,3.5\n")
     job.catch_up(str(inbox))
-    assert_same_rows(job.edition().result.select("user_id", "movie_id"), [(2, 20)])
+    assert_same_rows(job.edition().result.read().select("user_id", "movie_id"), [(2, 20)])
 
 
 def test_the_scheduled_run_trains_on_store_and_files(spark, odd):
@@ -207,6 +287,7 @@ def test_the_scheduled_run_trains_on_store_and_files(spark, odd):
     rows = retraining.scheduled_retrain(spark, odd.folder).collect()
     users, movies = sides_of(rows)
     assert_same_vectors(movies, ridge(by_movie(store), users))
+    assert_beats_movie_means(store, users, movies)
     assert sum(row.rating_rows for row in rows) == 2 * len(store)
     lists = {user: [movie for _, movie, _ in top_movies(users[user], movies)] for user in users}
     assert all(row.recommended == (lists[row.id] if row.side == "user" else None) for row in rows)
