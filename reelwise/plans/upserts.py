@@ -9,7 +9,7 @@ from reelwise.functions.vectors import TIE_DECIMALS
 from reelwise.model import FactorModel
 from reelwise.operators.blocks import MovieBlocks
 from reelwise.operators.joins import join_lookup
-from reelwise.operators.ranking import flatten_ranked, top_k_per_group
+from reelwise.operators.ranking import flatten_ranked, in_rank_order, top_k_per_group
 from reelwise.operators.ratings import PAIR, latest_ratings, matrix_cells, merged_ratings, usable
 from reelwise.operators.regression import fit_side
 from reelwise.operators.scoring import recommend, top_lists
@@ -35,7 +35,8 @@ def merge_ratings(table: KeyedTable, ratings: DataFrame) -> None:
 
 def catalogue_table(spark: SparkSession, path: str) -> KeyedTable:
     """The catalogue with one row per movie."""
-    return KeyedTable(spark, path, "movie_id long, title string, genres string", ("movie_id",))
+    schema = "movie_id long, title string, genres string"
+    return KeyedTable(spark, path, schema, ("movie_id",), small=True)
 
 
 def merge_catalogue(table: KeyedTable, release: DataFrame) -> DataFrame:
@@ -89,6 +90,31 @@ def refresh_lists(table: KeyedTable, ratings: DataFrame, model: FactorModel, sin
     )
 
 
+def apply_release(
+    table: KeyedTable, release: DataFrame, ratings: DataFrame, model: FactorModel
+) -> None:
+    """Limit the lists to the movies in a catalogue `release`, and upsert just those that change.
+
+    A released movie that `model` lacks is fitted from its ratings against the saved users.
+    old_rank stays a movie's place in the list first published, so a rerun writes nothing.
+    """
+    released = release.select("movie_id").distinct()
+    unmodelled = released.join(model.movies, "movie_id", "left_anti")
+    cells = matrix_cells(join_lookup(ratings, unmodelled, ["movie_id"], "left_semi"))
+    newcomers = fit_side(cells, "movie_id", model.users, model.rank).select("movie_id", "features")
+    movies = model.movie_vectors.join(released, "movie_id", "left_semi").union(newcomers)
+    new = top_lists(model.user_vectors, MovieBlocks(movies), decimals=TIE_DECIMALS)
+
+    listed = in_rank_order(F.struct("movie_id", "old_rank")).alias("stored")
+    both = new.join(table.read().groupBy("user_id").agg(listed), "user_id", "left")
+    changed = both.where(~F.col("best.movie_id").eqNullSafe(F.col("stored.movie_id")))
+    old_rank = F.try_element_at(F.map_from_entries("stored"), "movie_id")
+    rows = flatten_ranked(materialize(changed), "best")
+    if not rows.isEmpty():
+        marked = rows.withColumns({"refreshed": F.lit(True), "old_rank": old_rank})
+        table.upsert(marked.drop("stored"))
+
+
 def upsert_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating of each movie, after merging the delivered files in."""
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "current-ratings")
@@ -138,3 +164,13 @@ def refresh_changed_users(
     publish_lists(table, tables.model)
     refresh_lists(table, tables.ratings, tables.model, since)
     return table.read()
+
+
+def apply_release_to_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published lists after withdrawn movies have left them and newly released ones come in."""
+    tables, folder = Tables(spark, data_dir), scratch_folder(spark, "lists")
+    table = lists_table(spark, f"{folder}/lists")
+    publish_lists(table, tables.model)
+    release = read_catalogue(spark, tables.movie_lines, f"{folder}/quarantine")
+    apply_release(table, release, tables.ratings, tables.model)
+    return table.read().drop("refreshed")

@@ -1,7 +1,15 @@
 from reelwise.plans import upserts
 from reelwise.plans.intake import read_catalogue
 from reelwise.session import small_frame
-from tests.support import assert_same_rows, ridge, top_movies, usable_rows, vectors_of
+from tests.support import (
+    assert_same_rows,
+    by_movie,
+    files_under,
+    ridge,
+    top_movies,
+    usable_rows,
+    vectors_of,
+)
 
 
 def expected_lists(tables):
@@ -47,3 +55,38 @@ def test_merging_a_release_again_changes_nothing(spark, odd, tmp_path):
     first, second = (upserts.merge_catalogue(table, release).collect() for _ in range(2))
     assert {row.change_kind for row in first} == {"inserted"}
     assert_same_rows(second, [(*row[:3], "unchanged") for row in first])
+
+
+def lists_after(tables, released):
+    users, movies = vectors_of(tables.model.users), vectors_of(tables.model.movies)
+    known = ridge(by_movie(usable_rows(tables)), users) | movies
+    offered = {movie: known[movie] for movie in released if movie in known}
+    old = {(user, m): rank for user in users for rank, m, _ in top_movies(users[user], movies)}
+    return [
+        (user, rank, movie, score, old.get((user, movie)))
+        for user in users
+        for rank, movie, score in top_movies(users[user], offered)
+    ]
+
+
+def test_lists_follow_the_released_catalogue(spark, odd, tmp_path):
+    release = read_catalogue(spark, odd.movie_lines, str(tmp_path))
+    released = {row.movie_id for row in release.collect()}
+    assert_same_rows(upserts.apply_release_to_lists(spark, odd.folder), lists_after(odd, released))
+
+
+def test_a_release_rewrites_only_the_lists_it_changes_and_only_once(spark, odd, tmp_path):
+    table = upserts.lists_table(spark, str(tmp_path))
+    upserts.publish_lists(table, odd.model)
+    withdrawn = table.read().where("user_id = 5 AND rank = 1").first().movie_id
+    everything = {*vectors_of(odd.model.movies), *(movie for _, movie, _ in usable_rows(odd))}
+    release = small_frame(spark, list(zip(everything - {withdrawn})), "movie_id long")
+    upserts.apply_release(table, release, odd.ratings, odd.model)
+    before = files_under(tmp_path)
+    upserts.apply_release(table, release, odd.ratings, odd.model)
+    assert files_under(tmp_path) == before
+    expected = lists_after(odd, everything - {withdrawn})
+    assert_same_rows(table.read().drop("refreshed"), expected)
+    changed = {row[0] for row in expected if row[1] != row[4]}
+    assert changed < {row[0] for row in expected}
+    assert {row.user_id for row in table.read().where("refreshed").collect()} == changed
