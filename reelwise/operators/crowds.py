@@ -3,7 +3,8 @@
 n near copies make n^2 similar pairs, but a group needs only n of them and top lists k * n. So when
 buckets are crowded, their members are first compared with a few pivots, and those who get linked
 that way form a crowd. The bucket join is then left with the pairs that are not within one crowd.
-Nothing that the plain search finds is lost: whoever joins no crowd is searched for as usual.
+Crowds change only the cost. Inside one, a pair counts by the same rule as in the plain search, and
+whoever joins none is searched for as usual.
 """
 
 from dataclasses import dataclass, replace
@@ -15,10 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.kernels.arrays import locate, owners_of, to_ragged
-from reelwise.kernels.top_scores import score_chunks
+from reelwise.kernels.set_keys import minwise_sketches
+from reelwise.kernels.top_scores import first_per_group, score_chunks, shortlist
 from reelwise.operators.components import connected_components
 from reelwise.operators.history_search import (
     ENDS,
+    MINWISE,
+    Banding,
     candidates,
     distinct_pairs,
     file_histories,
@@ -45,24 +49,30 @@ class _Split:
 
 def spanning_links(histories: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of history ids that connect exactly what all the pairs at `threshold` would."""
-    split = _split_off_crowds(histories, threshold, exact=True)
-    links = verified(split.candidates, histories, threshold).select(*ENDS)
-    return links if split.members is None else links.union(split.members)
+    split = _split_off_crowds(histories, threshold, banding=None)
+    has_crowds = split.members is not None
+    links = verified(split.candidates, histories, threshold, salted=has_crowds).select(*ENDS)
+    return links.union(split.members) if has_crowds else links
 
 
-def closest_links(histories: DataFrame, threshold: Fraction, k: int) -> DataFrame:
-    """`verified` pairs that include each history's `k` best of what MinHash banding finds."""
-    split = _split_off_crowds(histories, threshold, exact=False)
-    pairs = split.candidates
-    if split.members is not None:
-        pairs = pairs.union(_closest_within_crowds(split.members, histories, k))
-    return verified(pairs, histories, threshold)
+def closest_links(
+    histories: DataFrame, threshold: Fraction, k: int, banding: Banding = Banding()
+) -> DataFrame:
+    """`verified` pairs that include each history's `k` best of what `banding` finds.
 
+    Among equally similar histories, those with the lowest ids are the best.
+    """
+    split = _split_off_crowds(histories, threshold, banding)
+    if split.members is None:
+        return verified(split.candidates, histories, threshold)
+    within = _closest_within_crowds(split.members, histories, threshold, k, banding)
+    return verified(split.candidates.union(within), histories, threshold, salted=True)
 
-def _split_off_crowds(histories: DataFrame, threshold: Fraction, exact: bool) -> _Split:
-    filed = file_histories(histories, threshold, exact)
+
+def _split_off_crowds(histories: DataFrame, threshold: Fraction, banding: Banding | None) -> _Split:
+    filed = file_histories(histories, threshold, banding)
     if filed.hot_keys is None:
-        return _Split(None, candidates(filed, may_reach(threshold, exact)))
+        return _Split(None, candidates(filed, may_reach(threshold, banding)))
     members = _crowd_members(filed, histories, threshold)
     labelled = filed.rows.join(members, "history_id", "left")
     labelled = materialize(labelled.withColumn("crowd", F.coalesce("crowd", "history_id")))
@@ -70,7 +80,7 @@ def _split_off_crowds(histories: DataFrame, threshold: Fraction, exact: bool) ->
     shares = labelled.join(filed.hot_keys, "bucket").groupBy("bucket", "crowd").count()
     largest = top_k_per_group(shares, ["bucket"], [F.desc("count"), "crowd"], 1)
     probes = join_lookup(labelled, largest, ["bucket", "crowd"], "left_anti")
-    wanted = (F.col("crowd") != F.col("other_crowd")) & may_reach(threshold, exact)
+    wanted = (F.col("crowd") != F.col("other_crowd")) & may_reach(threshold, banding)
     return _Split(members, candidates(replace(filed, rows=labelled), wanted, probes))
 
 
@@ -78,17 +88,21 @@ def _crowd_members(filed: SaltedRows, histories: DataFrame, threshold: Fraction)
     crowded = filed.rows.join(filed.hot_keys, "bucket").select("bucket", "history_id")
     pivots = top_k_per_group(crowded, ["bucket"], [F.xxhash64("history_id")], PIVOTS_PER_BUCKET)
     tried = join_lookup(crowded, pivots.withColumnRenamed(*ENDS), ["bucket"])
-    links = verified(distinct_pairs(tried), histories, threshold)
+    links = verified(distinct_pairs(tried), histories, threshold, salted=True)
     followers = connected_components(links.select(*ENDS)).toDF("history_id", "crowd")
     return followers.union(followers.selectExpr("crowd AS history_id", "crowd").distinct())
 
 
-def _closest_within_crowds(members: DataFrame, histories: DataFrame, k: int) -> DataFrame:
-    """Each member's `k` closest fellow members, exactly, from one matrix product per tile."""
+def _closest_within_crowds(
+    members: DataFrame, histories: DataFrame, threshold: Fraction, k: int, banding: Banding
+) -> DataFrame:
+    """Each member's `k` closest of the fellow members that `banding` pairs it with."""
 
     def closest(left: pa.Table, right: pa.Table) -> pa.Table:
         right = right.sort_by("history_id")
-        rows, columns, jaccards = _highest_jaccards(left["movies"], right["movies"], k + 1)
+        sides = left["movies"], right["movies"]
+        paired = _paired_by(banding, threshold, *sides)
+        rows, columns, jaccards = _highest_jaccards(*sides, paired, k + 1)
         ends = [left["history_id"].take(rows), right["history_id"].take(columns)]
         return pa.table([*ends, jaccards], [*ENDS, "jaccard"])
 
@@ -110,10 +124,27 @@ def _closest_within_crowds(members: DataFrame, histories: DataFrame, k: int) ->
     return distinct_pairs(top_k_per_group(others, ["history_id"], order, k))
 
 
+def _paired_by(
+    banding: Banding, threshold: Fraction, left: pa.ChunkedArray, right: pa.ChunkedArray
+) -> np.ndarray:
+    """Which left and right sets share a band and pass the test of their minwise sketches."""
+    paired = np.zeros((len(left), len(right)), bool)
+    if not paired.size:
+        return paired
+    sides = to_ragged(left), to_ragged(right)
+    for own, other in zip(*(banding.keys(*side)[1].reshape(banding.bands, -1) for side in sides)):
+        paired |= own[:, None] == other
+    flipped = np.zeros(paired.shape, np.int16)
+    for own, other in zip(*(minwise_sketches(*side, len(MINWISE)) for side in sides)):
+        flipped += np.bitwise_count((own[:, None] ^ other).view(np.uint64))
+    joint_sizes = np.add.outer(*(sizes for _, sizes in sides))
+    return paired & (joint_sizes >= banding.least_sizes(threshold)[flipped])
+
+
 def _highest_jaccards(
-    left: pa.ChunkedArray, right: pa.ChunkedArray, k: int
+    left: pa.ChunkedArray, right: pa.ChunkedArray, paired: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each left set, `k` right sets that no other beats, as (left, right, Jaccard)."""
+    """Each left set's `k` best `paired` right sets as (left, right, Jaccard), ties to the first."""
     (left_ids, left_sizes), (right_ids, right_sizes) = to_ragged(left), to_ragged(right)
     common = np.intersect1d(left_ids, right_ids)
     if not len(common):
@@ -125,11 +156,12 @@ def _highest_jaccards(
         matrix[owners_of(sizes)[is_common], places] = 1
         return matrix
 
-    k = min(k, len(right))
-    columns, jaccards = np.empty((len(left), k), int), np.empty((len(left), k))
+    found = []
     sides = indicators(left_ids, left_sizes), indicators(right_ids, right_sizes)
     for span, shared in score_chunks(*sides):
         similarity = shared / (left_sizes[span, None] + right_sizes - shared)
-        columns[span] = np.argpartition(similarity, -k, axis=1)[:, -k:]
-        jaccards[span] = np.take_along_axis(similarity, columns[span], axis=1)
-    return np.repeat(np.arange(len(left)), k), columns.ravel(), jaccards.ravel()
+        rows, columns = shortlist(np.where(paired[span], similarity, -np.inf), k, 0.0)
+        jaccards = similarity[rows, columns]
+        best = first_per_group(rows, k, -jaccards)
+        found.append((rows[best] + span.start, columns[best], jaccards[best]))
+    return tuple(map(np.concatenate, zip(*found)))

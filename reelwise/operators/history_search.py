@@ -27,7 +27,7 @@ from reelwise.kernels.set_keys import (
 )
 from reelwise.operators.joins import SaltedRows, find_hot_keys
 from reelwise.session import PAIR_SLICE_ROWS
-from reelwise.sources.scratch import written_copy
+from reelwise.sources.scratch import materialize, written_copy
 
 # Jaccard similarities from which two users count as similar, and as near copies.
 SIMILAR = Fraction(1, 2)
@@ -45,25 +45,45 @@ KeyMaker = Callable[[np.ndarray, np.ndarray], Keys]
 
 @dataclass(frozen=True)
 class Banding:
-    """MinHash locality-sensitive hashing (Broder, 1997) with `bands` bands of `width` hashes."""
+    """The rule by which an approximate search decides that two histories are worth comparing.
 
-    bands: int
-    width: int
+    They must agree on one of `bands` bands of `width` MinHashes (Broder, 1997). The defaults find a
+    pair with Jaccard similarity 0.5 four times in five, and one from 0.7 up 999 times in 1,000.
+    Their minwise sketches must also differ by at most `sketch_slack` standard deviations more than
+    those of a pair at the threshold would. That spares long histories most full comparisons, and at
+    the default costs two in a thousand of the pairs right at the threshold; None turns it off.
+
+    The rule looks at nothing but the two histories, so no other user and no setting changes whether
+    a pair is found.
+    """
+
+    bands: int = 26
+    width: int = 4
+    sketch_slack: float | None = 3.0
 
     @classmethod
-    def for_search(cls, histories: int, threshold: Fraction, recall: float = 0.8) -> "Banding":
-        """Bands that find a pair right at the threshold with chance `recall`.
+    def of_width(cls, width: int, threshold: Fraction = SIMILAR, recall: float = 0.8) -> "Banding":
+        """Enough bands of `width` hashes to find a pair at the threshold with chance `recall`.
 
-        With the defaults, pairs from 0.7 up are found more than 99.9% of the time. One more hash
-        per band doubles the postings and leaves about a sixth of the chance meetings. As those grow
-        with the square of the histories, it pays at a million and again at every fifteenfold.
+        One more hash per band doubles the postings and leaves about a sixth of the chance meetings.
+        That pays from about a million users, and again at every fifteenfold.
         """
-        width = 4 + math.ceil(math.log(max(histories / 1_000_000, 1), 15))
         return cls(math.ceil(-math.log(1 - recall) / threshold**width), width)
 
     def keys(self, movies: np.ndarray, sizes: np.ndarray) -> Keys:
         return minhash_band_keys(movies, sizes, self.bands, self.width)
 
+    def least_sizes(self, threshold: Fraction) -> np.ndarray:
+        """For each number of differing sketch bits, the least joint size of a pair that passes."""
+        bins, chance = 64 * len(MINWISE), float(1 - threshold) / 2
+        if self.sketch_slack is None:
+            return np.zeros(bins + 1, np.int64)
+        sizes = np.arange(40 * bins)
+        mean = chance * bins * -np.expm1(-sizes / float(1 + threshold) / bins)
+        allowed = mean + self.sketch_slack * np.sqrt(mean * (1 - chance))
+        least = np.searchsorted(allowed, np.arange(bins + 1))
+        return np.where(least < len(sizes), least, np.iinfo(np.int32).max)
+
 
 def exact_keys(histories: DataFrame, threshold: Fraction) -> KeyMaker:
     """Keys that miss no pair at `threshold`, built from each history's least watched movies."""
@@ -104,12 +124,11 @@ def as_other(rows: DataFrame, *shared: str) -> DataFrame:
     return rows.toDF(*(name if name in shared else f"other_{name}" for name in rows.columns))
 
 
-def may_reach(threshold: Fraction, exact: bool) -> Column:
+def may_reach(threshold: Fraction, banding: Banding | None) -> Column:
     """Whether the histories of two postings are worth comparing in full.
 
     Sizes and parity sketches rule out only what is sure to fall short, but they say little about
-    long histories. Unless `exact`, minwise sketches rule those out too, along with about two in a
-    thousand of the pairs that lie right at the threshold.
+    long histories. With a `banding`, its test of the minwise sketches rules those out too.
     """
 
     def flipped(sketch: tuple[str, ...]) -> str:
@@ -120,11 +139,9 @@ def may_reach(threshold: Fraction, exact: bool) -> Column:
         f"least(size, other_size) * {whole} >= greatest(size, other_size) * {keep}",
         f"({flipped(PARITY)}) * {whole + keep} <= (size + other_size) * {whole - keep}",
     ]
-    if not exact:
-        bins, chance = 64 * len(MINWISE), float(1 - threshold) / 2
-        used_bins = f"{bins} * -expm1(-(size + other_size) * {whole} / {(whole + keep) * bins})"
-        mean = f"{chance}d * {used_bins}"
-        tests.append(f"{flipped(MINWISE)} <= {mean} + 3 * sqrt({mean} * {1 - chance}d)")
+    if banding:
+        least_sizes = ", ".join(map(str, banding.least_sizes(threshold)))
+        tests.append(f"size + other_size >= array({least_sizes})[{flipped(MINWISE)}]")
     return F.expr(" AND ".join(tests))
 
 
@@ -143,16 +160,25 @@ def distinct_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS).distinct()
 
 
-def verified(pairs: DataFrame, histories: DataFrame, threshold: Fraction) -> DataFrame:
+def verified(
+    pairs: DataFrame, histories: DataFrame, threshold: Fraction, salted: bool = False
+) -> DataFrame:
     """The pairs that reach `threshold`, with exact shared_movies and jaccard.
 
-    The other columns of both histories come along, the second's with the prefix `other_`.
+    The other columns of both histories come along, the second's with the prefix `other_`. Set
+    `salted` where one history may be in a large share of the pairs.
     """
+    sides = histories, as_other(histories)
+    hot = [None, None]
+    if salted:
+        pairs = materialize(pairs)
+        hot = [SaltedRows.of(pairs, [end]).hot_keys for end in ENDS]
+    for end, side, hot_keys in zip(ENDS, sides, hot):
+        pairs = SaltedRows(pairs, [end], hot_keys).join(side)
     shared, either = F.col("shared_movies"), F.col("both_sizes") - F.col("shared_movies")
+    shared_movies = F.size(F.array_intersect("movies", "other_movies")).cast("long")
     return (
-        pairs.join(histories.hint("merge"), "history_id")
-        .join(as_other(histories).hint("merge"), "other_history_id")
-        .withColumn("shared_movies", F.expr("bigint(size(array_intersect(movies, other_movies)))"))
+        pairs.withColumn("shared_movies", shared_movies)
         .withColumn("both_sizes", F.size("movies") + F.size("other_movies"))
         .where(shared * threshold.denominator >= either * threshold.numerator)
         .withColumn("jaccard", shared / either)
@@ -160,12 +186,11 @@ def verified(pairs: DataFrame, histories: DataFrame, threshold: Fraction) -> Dat
     )
 
 
-def file_histories(histories: DataFrame, threshold: Fraction, exact: bool) -> SaltedRows:
-    """Postings under keys that miss no pair if `exact`, else under MinHash bands."""
-    if exact:
-        keys = exact_keys(histories, threshold)
-    else:
-        keys = Banding.for_search(histories.count(), threshold).keys
+def file_histories(
+    histories: DataFrame, threshold: Fraction, banding: Banding | None
+) -> SaltedRows:
+    """Postings under the bands of a `banding`, or without one under keys that miss no pair."""
+    keys = banding.keys if banding else exact_keys(histories, threshold)
     filed = postings(histories, keys)
     hot = find_hot_keys(histories, lambda some: postings(some, keys)[["bucket"]], PAIR_SLICE_ROWS)
     if hot is None:
@@ -175,12 +200,15 @@ def file_histories(histories: DataFrame, threshold: Fraction, exact: bool) -> Sa
 
 
 def similar_histories(
-    histories: DataFrame, threshold: Fraction, exact: bool, involving: DataFrame | None = None
+    histories: DataFrame,
+    threshold: Fraction,
+    banding: Banding | None,
+    involving: DataFrame | None = None,
 ) -> DataFrame:
     """The `verified` pairs among materialized `histories`, each once.
 
     `involving` narrows the search to pairs with one of its history_ids.
     """
-    filed = file_histories(histories, threshold, exact)
+    filed = file_histories(histories, threshold, banding)
     probes = None if involving is None else filed.rows.join(involving, "history_id", "left_semi")
-    return verified(candidates(filed, may_reach(threshold, exact), probes), histories, threshold)
+    return verified(candidates(filed, may_reach(threshold, banding), probes), histories, threshold)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelwise.model import LIST_LENGTH
 from reelwise.operators.components import connected_components
 from reelwise.operators.crowds import closest_links, spanning_links
-from reelwise.operators.history_search import NEAR_COPY, SIMILAR, similar_histories
+from reelwise.operators.history_search import NEAR_COPY, SIMILAR, Banding, similar_histories
 from reelwise.operators.joins import SaltedRows, join_lookup
 from reelwise.operators.ranking import flatten_ranked, in_rank_order, top_k_per_group, top_n
 from reelwise.operators.ratings import for_user, liked_pairs, watch_histories, watched_pairs
@@ -24,9 +24,11 @@ class Viewers:
     """Users, given as (user_id, movies), grouped by watch history.
 
     A history is known by its `digest` and by its `history_id`, the lowest user_id that has it.
+    Approximate searches find the pairs that `banding` singles out.
     """
 
-    def __init__(self, histories: DataFrame):
+    def __init__(self, histories: DataFrame, banding: Banding = Banding()):
+        self._banding = banding
         digest = F.unhex(F.sha2(F.col("movies").cast("string"), 256))
         self._users = materialize(histories.withColumn("digest", digest))
         distinct = self._users.groupBy("digest", "movies").agg(
@@ -39,9 +41,9 @@ class Viewers:
         )
 
     @classmethod
-    def of(cls, ratings: DataFrame) -> "Viewers":
+    def of(cls, ratings: DataFrame, banding: Banding = Banding()) -> "Viewers":
         """The users who have seen anything in `ratings`."""
-        return cls(watch_histories(ratings))
+        return cls(watch_histories(ratings), banding)
 
     def pairs(self, threshold: Fraction = SIMILAR, exact: bool = False) -> DataFrame:
         """(user_id < other_id, shared_movies, jaccard) for users who reach `threshold`.
@@ -49,7 +51,8 @@ class Viewers:
         The figures are always exact, and equal histories are always paired. Unless `exact` is set,
         some pairs close to the threshold are missed.
         """
-        links = self._with_copies(similar_histories(self._histories, threshold, exact))
+        banding = None if exact else self._banding
+        links = self._with_copies(similar_histories(self._histories, threshold, banding))
         pairs = self._between(self._members, links)
         return _ordered(pairs.where("history_id != other_history_id OR first_id < user_id"))
 
@@ -57,7 +60,7 @@ class Viewers:
         """The `pairs` with at least one user_id of `users`; nobody else is searched for."""
         wanted = materialize(self._members.rows.join(users, "user_id", "left_semi"))
         theirs = self._histories.join(wanted, "digest", "left_semi").select("history_id")
-        found = similar_histories(self._histories, threshold, exact=False, involving=theirs)
+        found = similar_histories(self._histories, threshold, self._banding, involving=theirs)
         links = _both_ways(self._with_copies(found))
         pairs = self._between(SaltedRows.of(wanted, ["digest"], PAIR_SLICE_ROWS), links)
         return _ordered(pairs.where("first_id != user_id")).distinct()
@@ -67,7 +70,8 @@ class Viewers:
 
         One list of k + 1 users is drawn up per history; each member then leaves themself out.
         """
-        links = _both_ways(self._with_copies(closest_links(self._histories, threshold, k)))
+        closest = closest_links(self._histories, threshold, k, self._banding)
+        links = _both_ways(self._with_copies(closest))
         near = top_k_per_group(links, ["digest"], [F.desc("jaccard"), "other_history_id"], k + 1)
         heads = top_k_per_group(self._members.rows, ["digest"], ["user_id"], k + 1).drop("rank")
         # The original of many near copies is near to them all.

@@ -1,14 +1,18 @@
 """Users who resemble each other, by watch history or by taste."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelwise.operators.history_search import NEAR_COPY, SIMILAR, verified
+from reelwise.operators.history_search import NEAR_COPY, SIMILAR, Banding, verified
 from reelwise.operators.ratings import watch_histories
 from reelwise.operators.signatures import band_costs, history_signatures
 from reelwise.operators.similar_users import Viewers, users_like
 from reelwise.operators.taste import nearest_users
 from reelwise.plans import sql
+from reelwise.plans.intake import read_ratings
+from reelwise.sources.lines import LineSource
 from reelwise.sources.scratch import materialize, scratch_folder
 from reelwise.sources.stored_tables import KeyedTable
 from reelwise.sources.tables import NEWEST_LOADS, Tables
@@ -24,15 +28,19 @@ class SimilarUserTable:
         self.pairs = KeyedTable(
             spark,
             f"{folder}/pairs",
-            "user_id long, other_id long, jaccard double, revision int",
+            "user_id long, other_id long, shared_movies long, jaccard double, revision int",
             ("user_id", "other_id"),
         )
 
-    def build(self, ratings: DataFrame) -> None:
-        """Search all users and replace the table."""
+    def build(self, ratings: DataFrame, banding: Banding = Banding()) -> None:
+        """Search all users and replace the table. Its updates will use the same `banding`."""
         self.histories.replace(watch_histories(ratings), revision=0)
-        pairs = Viewers(self.histories.read()).pairs()
-        self.pairs.replace(_stamped(pairs, 0), revision=0)
+        pairs = Viewers(self.histories.read(), banding).pairs()
+        self.pairs.replace(_stamped(pairs, 0), revision=0, banding=asdict(banding))
+
+    @property
+    def banding(self) -> Banding:
+        return Banding(**self.pairs.versions.current().facts["banding"])
 
     def update(self, new_ratings: DataFrame) -> None:
         """Search again for the users whose history `new_ratings` adds to, and for nobody else.
@@ -59,12 +67,13 @@ class SimilarUserTable:
             everyone.withColumnRenamed("user_id", "history_id"),
             SIMILAR,
         ).withColumnsRenamed({"history_id": "user_id", "other_history_id": "other_id"})
-        current = Viewers(everyone).pairs_involving(changed).unionByName(rechecked).distinct()
+        found = Viewers(everyone, self.banding).pairs_involving(changed)
+        current = found.unionByName(rechecked).distinct()
         self.pairs.upsert(_stamped(current, revision), deleted_keys=affected, revision=revision)
         self.histories.upsert(grown, revision=revision)
 
     def read(self) -> DataFrame:
-        """(user_id, other_id, jaccard), and whether the last update `touched` the pair."""
+        """Each pair with shared_movies, jaccard and whether the last update `touched` it."""
         last = self.pairs.versions.current().facts["revision"]
         touched = (F.col("revision") == last) & (last > 0)
         return self.pairs.read().withColumn("touched", touched).drop("revision")
@@ -76,7 +85,26 @@ class SimilarUserTable:
 
 
 def _stamped(pairs: DataFrame, revision: int) -> DataFrame:
-    return pairs.select("user_id", "other_id", "jaccard", F.lit(revision).alias("revision"))
+    return pairs.withColumn("revision", F.lit(revision))
+
+
+def store_similar_users(
+    spark: SparkSession,
+    files: LineSource,
+    output: str,
+    banding: Banding = Banding(),
+    strict: bool = False,
+) -> DataFrame:
+    """Replace the `SimilarUserTable` at `output` with the pairs in rating files; returns them."""
+    table = SimilarUserTable(spark, output)
+    table.build(read_ratings(spark, files, f"{output}/quarantine", strict), banding)
+    return table.read().drop("touched")
+
+
+def similar_users_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored pairs of users whose histories in the delivered files overlap by half or more."""
+    files = Tables(spark, data_dir).rating_lines
+    return store_similar_users(spark, files, scratch_folder(spark, "similar-users"))
 
 
 def similar_user_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +171,7 @@ def update_similar_user_pairs(
     table = SimilarUserTable(spark, scratch_folder(spark, "similar-users"))
     table.build(ratings.where(F.col("loaded_on") < since))
     table.update(ratings.where(F.col("loaded_on") >= since))
-    return table.read()
+    return table.read().drop("shared_movies")
 
 
 def signature_band_costs(spark: SparkSession, data_dir: str) -> DataFrame:

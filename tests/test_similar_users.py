@@ -11,8 +11,10 @@ from reelwise.plans import similar_users
 from reelwise.session import PAIR_SLICE_ROWS, small_frame
 from reelwise.sources.scratch import materialize
 from reelwise.sources.stored_tables import KeyedTable
+from reelwise.streaming.ingest import INGEST_RATING_FILES_SQL
 from tests.support import (
     assert_same_rows,
+    duck,
     files_under,
     histories_of,
     jaccard,
@@ -77,8 +79,8 @@ def assert_good_lists(rows, histories, truth):
 
 
 def test_banding_keeps_its_recall_as_bands_widen():
-    bandings = [Banding.for_search(10**digits, SIMILAR) for digits in (0, 7, 10)]
-    assert bandings[0].width < bandings[1].width < bandings[2].width
+    bandings = [Banding.of_width(width) for width in (4, 5, 7)]
+    assert bandings[0] == Banding()
     assert all(1 - (1 - 0.5**each.width) ** each.bands >= 0.8 for each in bandings)
 
 
@@ -151,6 +153,34 @@ def test_a_crowd_gets_its_top_lists_without_listing_its_pairs(crowd, monkeypatch
     assert best_similarities(found) == best_similarities(truth)
 
 
+def test_a_loose_crowd_gets_the_same_lists_whatever_the_slice_limit(spark, configure, monkeypatch):
+    monkeypatch.setattr(crowds, "TILE_HISTORIES", 150)
+    seen = np.random.default_rng(8).random((400, 60)) < 0.65
+    ratings = watched(spark, {user: np.flatnonzero(seen[user]).tolist() for user in range(400)})
+    searched_in_crowds, search = [], crowds._closest_within_crowds
+
+    def record(*arguments):
+        searched_in_crowds.append(PAIR_SLICE_ROWS.get(spark))
+        return search(*arguments)
+
+    monkeypatch.setattr(crowds, "_closest_within_crowds", record)
+    lists = []
+    for limit in (1_000, 50):
+        configure(PAIR_SLICE_ROWS.setting, limit)
+        lists.append(sorted(Viewers.of(ratings, Banding(sketch_slack=0.0)).nearest().collect()))
+    assert searched_in_crowds == [50]
+    assert len(lists[0]) > 1_900 and lists[0] == lists[1]
+
+
+def test_pairs_from_files_do_not_depend_on_other_users(spark, sample):
+    records = duck(sample).sql(INGEST_RATING_FILES_SQL).select("user_id, movie_id").fetchall()
+    ratings = small_frame(spark, records, "user_id long, movie_id long")
+    rows = similar_users.similar_users_from_files(spark, sample.folder).collect()
+    assert_most_true_pairs(rows, true_pairs(histories_of(ratings), 0.5))
+    among_the_odd = Viewers.of(ratings.where("user_id % 2 != 0")).pairs()
+    assert_same_rows(among_the_odd, [row for row in rows if row.user_id % 2 and row.other_id % 2])
+
+
 def test_many_exact_copies_cost_no_more_than_their_rows(spark):
     copies = Viewers.of(spark.range(60_000).selectExpr("id div 2 AS user_id", "id % 2 AS movie_id"))
     nearest = copies.nearest()
@@ -178,7 +208,8 @@ def test_an_updated_table_is_as_good_as_a_new_one(spark, sample, sample_truth):
 
 def test_an_update_survives_a_stop_and_a_repeat(spark, tmp_path, monkeypatch):
     table = similar_users.SimilarUserTable(spark, str(tmp_path))
-    table.build(watched(spark, {1: [1], 2: [1], 3: [2], 4: [2], 5: [7, 8, 9], 6: [7, 8, 9]}))
+    histories = {1: [1], 2: [1], 3: [2], 4: [2], 5: [7, 8, 9], 6: [7, 8, 9]}
+    table.build(watched(spark, histories), Banding.of_width(5))
     update = watched(spark, {1: [1], 3: [3, 4], 6: [10], 7: [1]})
     upsert = KeyedTable.upsert
 
@@ -194,9 +225,9 @@ def test_an_update_survives_a_stop_and_a_repeat(spark, tmp_path, monkeypatch):
     before = files_under(tmp_path)
     table.update(update)
     assert files_under(tmp_path) == before
-    assert_same_rows(
-        table.read(), [(1, 2, 1.0, False), (1, 7, 1.0, True), (2, 7, 1.0, True), (5, 6, 0.75, True)]
-    )
+    assert table.banding == Banding.of_width(5)
+    touched = [(1, 7, 1, 1.0, True), (2, 7, 1, 1.0, True), (5, 6, 3, 0.75, True)]
+    assert_same_rows(table.read(), [(1, 2, 1, 1.0, False), *touched])
 
 
 def test_an_unknown_user_is_like_nobody(spark, odd):
