@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.model import LIST_LENGTH, PRODUCTION, Settings
 from reelwise.operators.factorization import NoRatingsError
+from reelwise.operators.history_search import Banding
 from reelwise.operators.ranking import preview
 from reelwise.plans import audiences, exports, intake, pages, refresh, training
+from reelwise.plans.similar_users import store_similar_users
 from reelwise.queries import all_queries
 from reelwise.session import build_session
 from reelwise.sources.database import SETTING_PREFIX, Database
 from reelwise.sources.exports import SERVING_TABLES
-from reelwise.sources.models import load_model, save_model
+from reelwise.sources.models import save_model
 from reelwise.sources.quarantine import BadLinesError
 from reelwise.sources.score_matrix import ScoreMatrix
 from reelwise.sources.tables import Tables
@@ -32,18 +34,19 @@ TABLE_PREVIEW_ROWS = 20
 ARGUMENTS: dict[str, dict[str, Any]] = {
     "ratings": {"help": "file, folder or glob of rating CSV files"},
     "movies": {"help": "file, folder or glob of catalogue CSV files"},
-    "model": {"help": "folder of the model"},
+    "model": {"help": "folder of the model, or for reading also that of a full refresh"},
     "output": {"help": "folder that the job's output is kept in"},
     "inbox": {"help": "folder that rating files are delivered to"},
     "tables": {"help": "folder of the input tables"},
     "name": {"help": "name of the query", "choices": sorted(all_queries()), "metavar": "name"},
     "user": {"help": "id of the user", "type": int},
-    "title": {"help": "exact title of the movie"},
     "statement": {"help": "SQL over the views result, mapping and history"},
     "--rank": {"help": "numbers per vector", "type": int, "default": PRODUCTION.rank},
     "--iterations": {"help": "training iterations", "type": int, "default": PRODUCTION.iterations},
     "--reg": {"help": "regularisation strength", "type": float, "default": PRODUCTION.reg},
     "--top": {"help": "movies per user", "type": int, "default": LIST_LENGTH},
+    "--title": {"help": "exact title of the movie; without it, every movie"},
+    "--band-width": {"help": "hashes per band", "type": int, "default": Banding().width},
     "--strict": {"help": "fail on a bad line instead of setting it aside", "action": "store_true"},
     "--single-file": {"help": "write one CSV file", "action": "store_true"},
     "--preview": {"help": "print the first rows", "action": "store_true"},
@@ -112,7 +115,8 @@ def import_model(spark: SparkSession, args: Args) -> None:
 @command("model", "output", "--top", "--single-file", "--preview")
 def export_result(spark: SparkSession, args: Args) -> None:
     """Export every user's best movies as CSV."""
-    result = exports.write_result(spark, args.model, args.output, args.single_file, args.top)
+    model = refresh.model_at(spark, args.model)
+    result = exports.write_result(model, args.output, args.single_file, args.top)
     if args.preview:
         preview(result, RESULT_PREVIEW_ROWS).show(truncate=False)
 
@@ -131,12 +135,13 @@ def export_history(spark: SparkSession, args: Args) -> None:
 
 @command("output", "--only", "--preview")
 def load_database(spark: SparkSession, args: Args) -> None:
-    """Replace the database's tables with the CSV exports."""
+    """Replace the database's tables with the CSV exports of single steps or the last refresh."""
+    folder = refresh.exports_at(spark, args.output)
     tables = [table for table in SERVING_TABLES if args.only in (None, table.name)]
     for table in tables if args.preview else ():
-        rows = table.read(spark, f"{args.output}/{table.name}")
+        rows = table.read(spark, f"{folder}/{table.name}")
         preview(rows, TABLE_PREVIEW_ROWS).show(truncate=False)
-    exports.load_exports(spark, args.output, _database(spark), tables)
+    exports.load_exports(spark, folder, _database(spark), tables)
 
 
 @command("ratings", "movies", "output", "--strict", *TRAINING)
@@ -172,7 +177,7 @@ def retrain(spark: SparkSession, args: Args) -> None:
 @command("model", "output")
 def store_matrix(spark: SparkSession, args: Args) -> None:
     """Store the predicted rating of every user for every movie."""
-    ScoreMatrix(spark, args.output).write(load_model(spark, args.model))
+    ScoreMatrix(spark, args.output).write(refresh.model_at(spark, args.model))
 
 
 @command("output", "user", "--save")
@@ -193,10 +198,19 @@ def served_page(spark: SparkSession, args: Args) -> None:
     _deliver(pages.page_from_database(spark, _database(spark), args.user), args)
 
 
-@command("tables", "title", "--save")
+@command("model", "movies", "--title", "--strict", "--save")
 def audience(spark: SparkSession, args: Args) -> None:
     """List the users most likely to want a movie."""
-    _deliver(audiences.audience_by_title(spark, args.tables, args.title), args)
+    model, quarantine = refresh.model_at(spark, args.model), f"{args.model}/quarantine-catalogue"
+    found = audiences.catalogue_audiences(model, args.movies, quarantine, args.title, args.strict)
+    _deliver(found, args)
+
+
+@command("ratings", "output", "--band-width", "--strict", "--save")
+def similar_users(spark: SparkSession, args: Args) -> None:
+    """Store the pairs of users with similar watch histories in rating files."""
+    banding = Banding.of_width(args.band_width)
+    _deliver(store_similar_users(spark, args.ratings, args.output, banding, args.strict), args)
 
 
 @command("name", "tables", "--save")

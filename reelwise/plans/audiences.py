@@ -1,12 +1,15 @@
 """Audiences for movies, and segments of users."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelwise.model import FactorModel
 from reelwise.operators.audiences import audiences, new_audiences, score_quantiles, title_audiences
 from reelwise.operators.searches import searched_titles
 from reelwise.operators.taste import segment_users
 from reelwise.plans import sql
+from reelwise.plans.intake import read_catalogue
+from reelwise.sources.lines import LineSource
 from reelwise.sources.scratch import scratch_folder
 from reelwise.sources.stored_tables import KeyedTable
 from reelwise.sources.tables import Tables
@@ -14,7 +17,8 @@ from reelwise.sources.tables import Tables
 
 def centres_table(spark: SparkSession, path: str) -> KeyedTable:
     """The saved centres of the taste segments."""
-    return KeyedTable(spark, path, "segment int, users long, features array<double>", ("segment",))
+    schema = "segment int, users long, features array<double>"
+    return KeyedTable(spark, path, schema, ("segment",), small=True)
 
 
 def build_segments(model: FactorModel, centres: KeyedTable, segments: int = 20) -> DataFrame:
@@ -24,6 +28,24 @@ def build_segments(model: FactorModel, centres: KeyedTable, segments: int = 20)
     return found.members
 
 
+def catalogue_audiences(
+    model: FactorModel,
+    movie_files: LineSource,
+    quarantine: str,
+    title: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """The audience of every modelled movie, or of those with one exact `title` in catalogue files.
+
+    Each row also has the movie's distinct `titles` in those files, sorted; none if it is unlisted.
+    """
+    catalogue = read_catalogue(model.users.sparkSession, movie_files, quarantine, strict)
+    titles = catalogue.groupBy("movie_id").agg(F.sort_array(F.collect_set("title")).alias("titles"))
+    keenest = audiences(model) if title is None else title_audiences(model, catalogue, title)
+    titled = keenest.drop("title").join(titles, "movie_id", "left")
+    return titled.withColumn("titles", F.coalesce("titles", F.array()))
+
+
 def audience_all_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every movie in the model, the five users most likely to want it."""
     return audiences(Tables(spark, data_dir).model)

@@ -25,9 +25,11 @@ def served_pages(result: DataFrame, history: DataFrame, mapping: DataFrame) -> D
 
 
 def page_from_database(spark: SparkSession, database: Database, user_id: int) -> DataFrame:
-    """One user's page from the serving database."""
+    """One user's page from the serving database, which is asked for that user's movies only."""
     result, history = (database.read_table(spark, name, user_id) for name in ("result", "history"))
-    return served_pages(result, history, database.read_table(spark, "mapping")).drop("user_id")
+    movies = typed(result.union(history.select(*result.columns))).select("movie_id").distinct()
+    mapping = database.read_titles(spark, (movie_id for (movie_id,) in movies.dropna().collect()))
+    return served_pages(result, history, mapping).drop("user_id")
 
 
 def _titled_recommendations(model: FactorModel, movies: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def pages_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, folder = Tables(spark, data_dir), scratch_folder(spark, "export")
     exported = run_together(
         spark,
-        lambda: exports.write_result(spark, tables.model, folder),
+        lambda: exports.write_result(tables.model, folder),
         lambda: exports.write_history(spark, tables.rating_lines, folder),
         lambda: exports.write_mapping(spark, tables.movie_lines, folder),
     )

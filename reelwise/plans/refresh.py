@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from reelwise.model import PRODUCTION, FactorModel, Settings, stack_sides
 from reelwise.operators.parsing import parse_short_titles
+from reelwise.operators.ranking import in_rank_order
 from reelwise.operators.scoring import recommend
-from reelwise.plans.exports import load_exports
+from reelwise.plans.audiences import catalogue_audiences
+from reelwise.plans.exports import load_exports, write_result
 from reelwise.plans.intake import read_ratings
 from reelwise.plans.training import train
 from reelwise.session import run_together
 from reelwise.sources.database import Database
 from reelwise.sources.exports import HISTORY, MAPPING, RESULT, SERVING_TABLES, ServingTable, typed
-from reelwise.sources.lines import LineSource, read_lines
+from reelwise.sources.files import exists
+from reelwise.sources.lines import LineSource, read_lines, require_files
 from reelwise.sources.models import load_model
 from reelwise.sources.quarantine import accept
 from reelwise.sources.scratch import scratch_folder
@@ -47,6 +50,20 @@ class Release:
             self.table(table).createOrReplaceTempView(table.name)
 
 
+def model_at(spark: SparkSession, path: str) -> FactorModel:
+    """The model saved at `path`, or that of the last refresh finished there."""
+    is_release = Versions(spark, path).current().facts.get("is_release")
+    return Release.current(spark, path).model if is_release else load_model(spark, path)
+
+
+def exports_at(spark: SparkSession, output: str) -> str:
+    """The folder of the exports under `output`: the last refresh's, else those of single steps."""
+    by_single_steps = any(exists(spark, f"{output}/{table.name}") for table in SERVING_TABLES)
+    if by_single_steps and Versions(spark, output).latest() is None:
+        return output
+    return Release.current(spark, output).folder
+
+
 def refresh(
     spark: SparkSession,
     rating_files: LineSource,
@@ -58,9 +75,11 @@ def refresh(
 ) -> Release:
     """Parse, train, recommend and export, then put the new release in place of the last.
 
-    The model and the three exports change together, and only once all are finished. Any error
-    before that leaves the last release in force. The database is loaded afterwards.
+    The model and the three exports change together, and only once all are finished. The first error
+    stops all steps and leaves the last release in force. The database is loaded afterwards.
     """
+    for files in (rating_files, movie_files):
+        require_files(spark, files)
     versions = Versions(spark, output)
     earlier, folder = versions.latest(), versions.new_folder()
 
@@ -78,7 +97,7 @@ def refresh(
         RESULT.write(recommend(model), f"{folder}/result")
 
     run_together(spark, export_from_ratings, export_titles)
-    versions.commit(earlier, [folder])
+    versions.commit(earlier, [folder], is_release=True)
     if database:
         load_exports(spark, folder, database)
     return Release(spark, folder)
@@ -107,3 +126,24 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     output = scratch_folder(spark, "refresh")
     return release_summary(refresh(spark, tables.rating_lines, tables.movie_lines, output))
+
+
+def reuse_refresh_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh once; then export the result again and find all audiences from its folder alone.
+
+    Returns every fitted user with their exported movies, and every movie with its titles and users.
+    """
+    tables = Tables(spark, data_dir)
+    output, later = scratch_folder(spark, "refresh"), scratch_folder(spark, "export")
+    refresh(spark, tables.rating_lines, tables.movie_lines, output)
+    model = model_at(spark, output)
+    result, keenest = run_together(
+        spark,
+        lambda: typed(write_result(model, later)),
+        lambda: catalogue_audiences(model, tables.movie_lines, f"{later}/quarantine"),
+    )
+    exported = F.sort_array(F.collect_list("movie_id")).alias("best_ids")
+    lists = result.groupBy("user_id").agg(exported)
+    keenest = keenest.groupBy("movie_id", "titles").agg(in_rank_order("user_id").alias("best_ids"))
+    sides = stack_sides(model.users.join(lists, "user_id"), model.movies.join(keenest, "movie_id"))
+    return sides.select("side", "id", "features", "titles", "best_ids")

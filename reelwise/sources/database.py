@@ -1,14 +1,18 @@
 """The relational database that pages are served from, reached over JDBC."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
-from string import digits
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.session import run_together
 from reelwise.sources.scratch import is_local
 
 SETTING_PREFIX = "spark.reelwise.jdbc."
@@ -16,11 +20,17 @@ SETTING_PREFIX = "spark.reelwise.jdbc."
 COLUMN_TYPES = {"userId": "VARCHAR(20)", "movieId": "VARCHAR(20)", "rating": "VARCHAR(350)"}
 INSERT_BATCH_ROWS = 10_000
 LOAD_ATTEMPTS = 3
+# Ranges for parallel reads are balanced on this many leading characters of the key.
+RANGE_PREFIX = 3
+IDS_PER_STATEMENT = 500
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address, its properties, and the most connections to open per table."""
+    """A JDBC address, its properties, and the most connections to open per table.
+
+    A table's first column is its key: it is indexed, and all reads go by it.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -42,47 +52,139 @@ class Database:
         if not is_local(spark):
             raise ValueError(f"on a cluster, name a shared database in {SETTING_PREFIX}url")
         # Derby would otherwise leave a log file in the working directory.
-        spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
+        discard = "java.io.OutputStream.nullOutputStream"
+        spark._jvm.System.setProperty("derby.stream.error.method", discard)
         # Connections to one Derby table block each other, so more of them only slow it down.
         return cls(f"jdbc:derby:memory:{name};create=true", connections=1)
 
-    def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Replace a table with `rows`.
+    def replace_tables(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the named tables, all of them or none.
+
+        Each is loaded, counted and indexed under a staging name while readers go on using the old
+        one. Only when all are ready do they change places, in one transaction.
+        """
+        run = uuid.uuid4().hex[:8]
+        staged, retired = ({n: f"{n}_{role}_{run}" for n in tables} for role in ("new", "old"))
+        try:
+            run_together(spark, *(partial(self._load, staged[n], tables[n]) for n in tables))
+            with self._connect(spark) as connection:
+                live = [name for name in tables if _exists(connection, name)]
+                renames = [(n, retired[n]) for n in live] + [(staged[n], n) for n in tables]
+                _execute(connection, self._rename_statements(renames))
+        finally:
+            with self._connect(spark) as connection:
+                ours = [*staged.values(), *retired.values()]
+                _execute(connection, [f"DROP TABLE {n}" for n in ours if _exists(connection, n)])
+
+    def row_count(self, spark: SparkSession, name: str) -> int:
+        """The number of rows in a table, counted by the database."""
+        return self._read(spark, f"(SELECT COUNT(*) AS n FROM {name}) counted").first()[0]
+
+    def read_table(self, spark: SparkSession, name: str, user_id: int | None = None) -> DataFrame:
+        """A table's rows for one user, or all of them in parallel ranges of the key's index."""
+        table = self._read(spark, name)
+        if user_id is not None:
+            return table.where(F.col("userId") == str(user_id))
+        key = self._quoted(spark, table.columns[0])
+        borders = self._range_borders(spark, name, key) if self.connections > 1 else []
+        if not borders:
+            return table
+        ranges = [f"{key} >= '{low}' AND {key} < '{high}'" for low, high in pairwise(borders)]
+        ends = [f"{key} < '{borders[0]}' OR {key} IS NULL", f"{key} >= '{borders[-1]}'"]
+        return self._read(spark, name, ranges + ends)
+
+    def read_titles(self, spark: SparkSession, movie_ids: Iterable[int]) -> DataFrame:
+        """The rows of `mapping` for just these movies."""
+        ids, key = [f"'{each:d}'" for each in set(movie_ids)], self._quoted(spark, "movieId")
+        starts = range(0, len(ids), IDS_PER_STATEMENT)
+        wanted = [f"{key} IN ({', '.join(ids[at : at + IDS_PER_STATEMENT])})" for at in starts]
+        return self._read(spark, "mapping", wanted or ["1 = 0"]).coalesce(self.connections)
+
+    def _load(self, name: str, rows: DataFrame) -> None:
+        """Fill and index a new table.
 
         A task whose executor is lost just after it committed is run again and inserts its rows
         twice. So the table is counted afterwards, and loaded again if the count is off.
         """
+        spark, expected = rows.sparkSession, rows.count()
         types = [f"{column} {COLUMN_TYPES[column]}" for column in rows.columns if column != "title"]
         writer = rows.write.options(
             createTableColumnTypes=", ".join(types),
             numPartitions=self.connections,
             batchsize=INSERT_BATCH_ROWS,
         )
-        expected = rows.count()
         for _ in range(LOAD_ATTEMPTS):
             writer.jdbc(self.url, name, "overwrite", dict(self.properties))
-            if self.row_count(rows.sparkSession, name) == expected:
-                return
-        raise RuntimeError(f"table {name} does not hold the {expected} rows that were loaded")
+            if self.row_count(spark, name) == expected:
+                break
+        else:
+            raise RuntimeError(f"table {name} does not hold the {expected} rows that were loaded")
+        with self._connect(spark) as connection:
+            key = self._quoted(spark, rows.columns[0])
+            _execute(connection, [f"CREATE INDEX {name}_key ON {name} ({key})"])
 
-    def row_count(self, spark: SparkSession, name: str) -> int:
-        """The number of rows in a table, counted by the database."""
-        return self._read(spark, f"(SELECT COUNT(*) AS n FROM {name}) counted").first()[0]
+    def _range_borders(self, spark: SparkSession, name: str, key: str) -> list[str]:
+        """Id prefixes, in the database's own order, that cut a table into even ranges."""
+        prefixes = f"SELECT SUBSTR({key} || '{'0' * RANGE_PREFIX}', 1, {RANGE_PREFIX}) AS head"
+        if self._is_mysql():
+            prefixes = f"SELECT RPAD({key}, {RANGE_PREFIX}, '0') AS head"
+        counted = f"SELECT head, COUNT(*) FROM ({prefixes} FROM {name}) t GROUP BY head"
+        heads, counts = [], []
+        with self._connect(spark) as connection:
+            found = connection.createStatement().executeQuery(f"{counted} ORDER BY head")
+            while found.next():
+                if (head := found.getString(1) or "").isdecimal():
+                    heads.append(head)
+                    counts.append(found.getLong(2))
+        ranges = (np.cumsum(counts) - counts) * self.connections // max(sum(counts), 1)
+        return [heads[place + 1] for place in np.flatnonzero(np.diff(ranges))]
 
-    def read_table(self, spark: SparkSession, name: str, user_id: int | None = None) -> DataFrame:
-        """A table's rows for one user, or all of them. The database does the filtering.
+    def _rename_statements(self, renames: list[tuple[str, str]]) -> list[str]:
+        moves = [f"{old} TO {new}" for old, new in renames]
+        if self._is_mysql():
+            # MySQL commits after every change of schema, but renames a list of tables at once.
+            return [f"RENAME TABLE {', '.join(moves)}"]
+        if self.url.startswith("jdbc:derby"):
+            return [f"RENAME TABLE {move}" for move in moves]
+        return [f"ALTER TABLE {old} RENAME TO {new}" for old, new in renames]
 
-        Ids are text, which rules out numeric ranges, so a whole table is read in up to ten
-        parallel slices by the last digit of its movie id.
-        """
-        table = self._read(spark, name)
-        if user_id is not None:
-            return table.where(F.col("userId") == str(user_id))
-        count, movie_id = min(self.connections, len(digits)), F.col("movieId")
-        slices = [reduce(or_, map(movie_id.endswith, digits[n::count])) for n in range(1, count)]
-        rest = movie_id.isNull() | ~reduce(or_, slices, F.lit(False))
-        return reduce(DataFrame.union, map(table.where, [*slices, rest]))
+    def _is_mysql(self) -> bool:
+        return self.url.startswith(("jdbc:mysql", "jdbc:mariadb"))
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return dialect.quoteIdentifier(column)
 
-    def _read(self, spark: SparkSession, table: str) -> DataFrame:
+    @contextmanager
+    def _connect(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A transaction for what Spark's JDBC source cannot do. Leaving it commits."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def _read(self, spark: SparkSession, table: str, parts: list[str] | None = None) -> DataFrame:
         reader = spark.read.option("fetchsize", INSERT_BATCH_ROWS)
-        return reader.jdbc(self.url, table, properties=dict(self.properties))
+        return reader.jdbc(self.url, table, predicates=parts, properties=dict(self.properties))
+
+
+def _execute(connection: JavaObject, statements: list[str]) -> None:
+    for statement in statements:
+        connection.createStatement().executeUpdate(statement)
+
+
+def _exists(connection: JavaObject, table: str) -> bool:
+    metadata = connection.getMetaData()
+    stored_as = table.upper() if metadata.storesUpperCaseIdentifiers() else table
+    found = metadata.getTables(connection.getCatalog(), connection.getSchema(), stored_as, None)
+    try:
+        return found.next()
+    finally:
+        found.close()

@@ -47,6 +47,24 @@ def test_the_commands_lead_from_raw_files_to_a_page(
 def test_a_missing_model_ends_the_command_with_a_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="nothing has been published"):
         main(["export-result", str(tmp_path), str(tmp_path)])
+    with pytest.raises(SystemExit, match="nothing has been published"):
+        main(["load-database", str(tmp_path)])
+
+
+def test_single_steps_follow_a_refresh(spark, result_of, files, database, configure, tmp_path):
+    output, again = str(tmp_path / "output"), str(tmp_path / "again")
+    with open(files[0], "a") as ratings:
+        ratings.write("2,10,1.0\n2,20,2.0\n")
+    main(["full-refresh", *files, output, "--iterations", "1"])
+    configure("spark.reelwise.jdbc.url", database.url)
+    main(["load-database", output])
+    main(["export-result", output, again])
+    assert database.row_count(spark, "result") == 9
+    assert_same_rows(spark.table("result"), database.read_table(spark, "result"))
+    audience = result_of("audience", output, files[1], "--title", "Harbor, The (1995)")
+    assert [(row.movie_id, row.user_id) for row in audience if row.rank == 1] == [(20, 1)]
+    similar = result_of("similar-users", files[0], str(tmp_path / "similar"), "--band-width", "2")
+    assert (1, 2, 2, 2 / 3) in similar
 
 
 def test_raw_files_are_checked_and_read(result_of, files, tmp_path):
@@ -69,9 +87,11 @@ def test_the_last_refresh_can_be_queried(result_of, files, tmp_path, capsys):
 def test_questions_are_answered_from_the_tables(result_of, odd, tmp_path):
     assert len(result_of("query", "serving_gaps", odd.folder)) > 0
     assert {row.section for row in result_of("user-page", odd.folder, "45")} == {"history"}
-    assert {row.movie_id for row in result_of("audience", odd.folder, "Movie 1")} == {1, 33}
     model, matrix = str(tmp_path / "model"), str(tmp_path / "matrix")
     main(["import-model", odd.folder, model])
+    (tmp_path / "titles.csv").write_text("movieId,title\n1,Twin\n33,Twin\n2,Other\n")
+    audience = result_of("audience", model, str(tmp_path / "titles.csv"), "--title", "Twin")
+    assert {row.movie_id for row in audience} == {1, 33}
     main(["store-matrix", model, matrix])
     assert len(result_of("user-scores", matrix, "5")) == odd.model.movies.count()
     assert result_of("user-scores", matrix, "404") == []
@@ -84,5 +104,5 @@ def test_delivered_files_are_taken_in(spark, odd, files, tmp_path):
     main(["ingest", str(inbox), str(store)])
     assert RatingIngest(spark, str(store)).ratings.read().count() == 4
     main(["retrain", odd.folder, str(inbox), str(serving), "--iterations", "1"])
-    result = Retraining(spark, str(serving)).edition().result
+    result = Retraining(spark, str(serving)).edition().result.read()
     assert result.where("user_id IN (5, 5000000000)").count() == 10

@@ -4,14 +4,23 @@ from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from reelwise.model import Settings
-from reelwise.plans import exports, pages, refresh
+from reelwise.plans import exports, intake, pages, refresh
 from reelwise.session import small_frame
 from reelwise.sources.database import Database
 from reelwise.sources.exports import HISTORY, MAPPING, RESULT, ServingTable
 from reelwise.sources.quarantine import BadLinesError
-from tests.support import assert_same_rows, duck, files_under, plan_of, sides_of, top_movies
+from tests.support import (
+    assert_beats_movie_means,
+    assert_same_rows,
+    duck,
+    files_under,
+    plan_of,
+    sides_of,
+    top_movies,
+)
 
 HISTORY_ROWS = [
     ("1", "10", "10.0"),
@@ -52,14 +61,37 @@ def test_one_table_is_loaded_on_its_own_and_read_by_user(spark, files, database,
     assert "*EqualTo(userId,5000000000)" in plan_of(one_user)
 
 
-@pytest.mark.parametrize(("connections", "slices"), [(3, 3), (16, 10)])
-def test_parallel_connections_move_every_row_once(spark, database, connections, slices):
+def titles(spark, rows):
+    return {"mapping": small_frame(spark, rows, "movieId string, title string")}
+
+
+@pytest.mark.parametrize("connections", [3, 16])
+def test_parallel_connections_move_every_row_once(spark, database, connections):
     database = replace(database, connections=connections)
-    rows = [(str(movie), "Title") for movie in range(-5, 30)] + [("odd", None)]
-    database.replace_table("mapping", small_frame(spark, rows, "movieId string, title string"))
+    rows = [(str(movie), "Title") for movie in range(-5, 200)] + [("odd", None)]
+    database.replace_tables(spark, titles(spark, rows))
     table = database.read_table(spark, "mapping")
     assert_same_rows(table, rows)
-    assert plan_of(table).count("Scan JDBCRelation") == slices
+    sizes = [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == connections and max(sizes) < 2 * len(rows) / connections
+
+
+def test_a_load_that_fails_midway_leaves_all_old_tables_whole(spark, database, monkeypatch):
+    history = small_frame(spark, HISTORY_ROWS, "userId string, movieId string, rating string")
+    catalogue = [(str(movie), f"Title {movie}") for movie in range(100)]
+    old = {"result": history.drop("rating"), "history": history, **titles(spark, catalogue)}
+    database.replace_tables(spark, old)
+    too_long_an_id = titles(spark, [("1", "New"), ("9" * 30, "New")])
+    with pytest.raises(Exception, match="truncation"):
+        database.replace_tables(spark, {name: old[name].limit(1) for name in old} | too_long_an_id)
+    for name, rows in old.items():
+        assert_same_rows(database.read_table(spark, name), rows)
+    assert database.row_count(spark, "sys.systables WHERE tabletype = 'T'") == len(old)
+
+    fetched = []
+    monkeypatch.setattr(pages, "served_pages", lambda *tables: fetched.extend(tables) or tables[0])
+    pages.page_from_database(spark, database, 1)
+    assert_same_rows(fetched[-1], [catalogue[movie] for movie in (10, 20, 99)])
 
 
 def test_rows_inserted_twice_by_a_retried_task_are_noticed(spark, database, monkeypatch):
@@ -72,7 +104,7 @@ def test_rows_inserted_twice_by_a_retried_task_are_noticed(spark, database, monk
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_once)
     rows = [("1", None), ("odd", "x" * 50_000)]
-    database.replace_table("mapping", small_frame(spark, rows, "movieId string, title string"))
+    database.replace_tables(spark, titles(spark, rows))
     assert_same_rows(database.read_table(spark, "mapping"), rows)
 
 
@@ -92,6 +124,7 @@ def test_a_refresh_publishes_what_its_own_model_recommends(spark, odd):
     history = duck(odd).sql(exports.EXPORT_HISTORY_SQL).fetchall()
     mapping = duck(odd).sql(exports.EXPORT_MAPPING_SQL).fetchall()
     raters, rated = ([int(row[n]) for row in history] for n in (0, 1))
+    assert_beats_movie_means([(int(u), int(m), float(r)) for u, m, r in history], users, movies)
     listed = [int(row[0]) for row in mapping]
     lists = {user: sorted(m for _, m, _ in top_movies(users[user], movies)) for user in set(raters)}
     assert_same_rows(
@@ -101,6 +134,32 @@ def test_a_refresh_publishes_what_its_own_model_recommends(spark, odd):
     )
 
 
+def test_later_steps_use_the_model_of_the_refresh(spark, odd):
+    rows = refresh.reuse_refresh_output(spark, odd.folder).collect()
+    users, movies = sides_of(rows)
+    catalogue = duck(odd).sql(intake.PARSE_CATALOGUE_SQL).select("movie_id, title").fetchall()
+    for side, key, _, found_titles, best_ids in rows:
+        if side == "user":
+            best = sorted(movie for _, movie, _ in top_movies(users[key], movies))
+            assert (found_titles, best_ids) == (None, best)
+        else:
+            listed = {title for movie, title in catalogue if movie == key and title}
+            assert found_titles == sorted(listed)
+            best = [score for *_, score in top_movies(movies[key], users)]
+            assert [users[user] @ movies[key] for user in best_ids] == pytest.approx(best)
+
+
+def test_a_bad_catalogue_stops_the_refresh_before_any_model(spark, files, tmp_path):
+    output = tmp_path / "output"
+    with pytest.raises(FileNotFoundError, match="typo.csv"):
+        refresh.refresh(spark, files[0], str(tmp_path / "typo.csv"), str(output))
+    assert not output.exists()
+    (tmp_path / "movies.csv").write_text("movieId,title\nmade-up broken line\n")
+    with pytest.raises(BadLinesError):
+        refresh.refresh(spark, *files, str(output), settings=Settings(iterations=500), strict=True)
+    assert not list(output.rglob("model"))
+
+
 def test_a_stopped_refresh_leaves_the_last_release(
     spark, odd, files, database, tmp_path, monkeypatch
 ):
