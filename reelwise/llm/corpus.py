@@ -11,6 +11,7 @@ from reelwise.llm.bpe import Vocabulary
 from reelwise.llm.mixing import mix_sources, word_variety
 from reelwise.operators.ranking import with_running_totals
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 VOCABULARY_FILE = "byte_bpe_50k.json"
 # The URL rules as (verdict, host, path).
 URL_RULES = [
@@ -56,6 +57,16 @@ class Corpus:
         return self.read("embeddings")
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session has a setting of its own.
+
+    Several copies of a batch are in flight outside the heap. That matters in a job whose shuffles
+    have already filled the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "8m")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a row's doc_id falls in one of `folds` stable parts of the corpus."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelwise.functions.sizes import row_bytes
 from reelwise.session import BROADCAST_BYTES, BROADCAST_ROWS
 from reelwise.sources.scratch import written_copy
 
@@ -42,8 +43,7 @@ class Measured:
     def of(cls, rows: DataFrame) -> Self:
         spark = rows.sparkSession
         stored = written_copy(rows)
-        row_bytes = F.octet_length(F.struct(*stored.columns).cast("string"))
-        count, size = stored.agg(F.count("*"), F.sum(row_bytes)).first()
+        count, size = stored.agg(F.count("*"), F.sum(row_bytes(stored))).first()
         is_small = count <= BROADCAST_ROWS.get(spark) and (size or 0) <= BROADCAST_BYTES.get(spark)
         return cls(stored, count, is_small)
 

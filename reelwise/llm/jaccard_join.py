@@ -67,7 +67,7 @@ class ChosenPathJoin:
         sets = written_copy(sets.select("fingerprint", "copies", "lowest.*"))
 
         groups = self._candidate_groups(sets.select("id", "tokens"))
-        candidates = Measured.of(sets.select("id", "text_hash", "copies", "bytes").join(groups, "id"))
+        candidates = Measured.of(sets.drop("fingerprint", "tokens").join(groups, "id"))
         texts = documents.select(*_identity(), F.coalesce("text", F.lit("")).alias("content"))
         items = candidates.onto(texts, ["id", "text_hash"]).dropDuplicates(["id"])
         metric = JaccardMetric(self.threshold, self.shingle_words)
@@ -131,8 +131,8 @@ class ChosenPathJoin:
             small.append(met.where(F.col("size") <= self.small_bucket))
             large = met.where(F.col("size") > self.small_bucket)
             is_crowd = (_cohesion() >= CROWD_SHARE * self.threshold) | F.lit(splits == MAX_SPLITS)
-            verdicts = large.groupBy("path").agg(F.min("id").alias("group"), is_crowd.alias("crowd"))
-            verdicts = Measured.of(verdicts)
+            lowest = F.min("id").alias("group")
+            verdicts = Measured.of(large.groupBy("path").agg(lowest, is_crowd.alias("crowd")))
             large = verdicts.onto(large, "path")
             crowds.append(large.where("crowd").select("id", "group"))
             if verdicts.rows.where("NOT crowd").isEmpty():

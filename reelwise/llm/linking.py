@@ -56,7 +56,8 @@ def link_within_groups(items: DataFrame, metric: Metric) -> DataFrame:
         reports = _compare_tiles(tiles, metric)
     reports = written_copy(reports)
     roots = class_roots(reports.where("root < node").select("node", "root"))
-    by_item = reports.unionByName(roots, allowMissingColumns=True).groupBy(F.col("node").alias("id"))
+    reports = reports.unionByName(roots, allowMissingColumns=True)
+    by_item = reports.groupBy(F.col("node").alias("id"))
     return by_item.agg(F.sum("links").alias("links"), F.min("root").alias("root"))
 
 
@@ -144,7 +145,8 @@ def _link_tile(tile: pa.Table, metric: Metric) -> pa.Table:
         linked = np.triu(linked, 1)
     if linked.any():
         earlier = _earlier_groups(tile)
-        cliques = tile["clique"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+        numbered = tile["clique"].combine_chunks().dictionary_encode()
+        cliques = numbered.indices.fill_null(-1).to_numpy()
         linked &= earlier[rows] @ earlier[columns].T == 0
         linked &= (cliques[rows, None] != cliques[columns]) | (cliques[columns] < 0)
     ends = np.stack(np.nonzero(linked)) + [[0], [columns.start]]

@@ -199,7 +199,8 @@ class _Router:
             order = np.argsort(visits, kind="stable")
             distinct, lengths = np.unique(visits, return_counts=True)
             owners, shards = np.divmod(distinct, self.shards)
-            routed = rows.take(owners).append_column("shard", pa.array(table * self.shards + shards))
+            shards += table * self.shards
+            routed = rows.take(owners).append_column("shard", pa.array(shards))
             yield routed.append_column("buckets", from_ragged(keys.ravel()[order], lengths))
 
 
@@ -211,7 +212,8 @@ def _search_tile(asking: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     by_probe, by_bucket = np.argsort(probed), np.argsort(held)
     visitors, probed, held = owners_of(lengths)[by_probe], probed[by_probe], held[by_bucket]
     buckets = np.intersect1d(probed, held)
-    bounds = (keys.searchsorted(buckets, end) for keys in (probed, held) for end in ("left", "right"))
+    ends = "left", "right"
+    bounds = (keys.searchsorted(buckets, end) for keys in (probed, held) for end in ends)
     for first_visitor, last_visitor, first, last in zip(*bounds):
         step = max(SCORES_AT_A_TIME // (last - first), 1)
         for start in range(first_visitor, last_visitor, step):

@@ -14,6 +14,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -57,13 +58,11 @@ class Lexicon:
     """Gives tokens their codes and n-grams their shards.
 
     A common word's code is its rank, any other word's its negative hash; no word is left out.
-    `counts` holds the count of the boundary and then of each rank, `ranks` the rank of each of the
-    sorted `hashes`.
+    `common` is sent to the executors once. It holds the sorted hashes of the boundary and the
+    common words, the rank of each, and the count of each rank.
     """
 
-    hashes: np.ndarray
-    ranks: np.ndarray
-    counts: np.ndarray
+    common: Broadcast[tuple[np.ndarray, np.ndarray, np.ndarray]]
     shard_tokens: int
     exchange: Exchange
 
@@ -72,18 +71,20 @@ class Lexicon:
         frequent = word_counts.where(F.col("count") >= tokens * LEAST_COMMON_SHARE)
         common = frequent.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toArrow()
         hashes = np.append(BOUNDARY, common["word"].to_numpy())
-        ranks = np.argsort(hashes)
+        ranks = np.argsort(hashes).astype(np.int32)
         counts = np.append(texts, common["count"].to_numpy())
-        shards = max(math.ceil(tokens / shard_tokens), shuffle_tasks(word_counts.sparkSession))
-        return cls(hashes[ranks], ranks, counts, math.ceil(tokens / shards), Exchange(shards))
+        spark = word_counts.sparkSession
+        shards = max(math.ceil(tokens / shard_tokens), shuffle_tasks(spark))
+        shared = spark.sparkContext.broadcast((hashes[ranks], ranks, counts))
+        return cls(shared, math.ceil(tokens / shards), Exchange(shards))
 
     def ngrams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram that ends at each token, as `order` rows of codes, and each text's tokens."""
-        words = _words(texts)
+        (hashes, ranks, _), words = self.common.value, _words(texts)
         codes = _long_codes(words)
         ascending = np.argsort(codes)
-        is_common, places = locate(self.hashes, codes[ascending])
-        codes[ascending[is_common]] = self.ranks[places]
+        is_common, places = locate(hashes, codes[ascending])
+        codes[ascending[is_common]] = ranks[places]
         rows = [np.insert(codes[words.codes], np.cumsum(words.counts), BOUNDARY)]
         while len(rows) < order:
             rows.insert(0, preceding(rows[0], words.counts + 1))
@@ -91,7 +92,8 @@ class Lexicon:
 
     def common_counts(self, codes: np.ndarray) -> np.ndarray:
         """The count of each common token, and zero for the others."""
-        return self.counts[np.maximum(codes, 0)] * (codes >= 0)
+        *_, counts = self.common.value
+        return counts[np.maximum(codes, 0)] * (codes >= 0)
 
     def tables(self, blocks: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
         """The records of `count_ngrams` blocks, with the counts of common tokens filled in."""

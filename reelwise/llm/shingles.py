@@ -50,7 +50,8 @@ class ShingleSets:
 
         Each token names the set's least shingle in one random order.
         """
-        multipliers = np.random.default_rng(seed).integers(2**32, size=SKETCH_TOKENS, dtype="u4") | 1
+        random = np.random.default_rng(seed)
+        multipliers = random.integers(2**32, size=SKETCH_TOKENS, dtype=np.uint32) | 1
         shingles, starts = (self.hashes >> 32).astype(np.uint32), starts_of(self.sizes)
         least = np.column_stack([np.minimum.reduceat(shingles * m, starts) for m in multipliers])
         # Minima are small numbers; one more multiplication spreads them over a token's bits.

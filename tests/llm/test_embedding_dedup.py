@@ -50,7 +50,8 @@ def test_odd_rows(spark, frame, tmp_path):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 0.0], [1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2, 10)]
     rows += [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (-2, [5.0, 0.1], 1), (3, [1.0, 0.0], 1)]
-    rows += [(4, [1.0, 0.0], 2), (5, [1.0, 0.0], None), (6, [1.0, 0.0], None), (None, [1.0, 0.0], 1)]
+    rows += [(4, [1.0, 0.0], 2), (5, [1.0, 0.0], None), (6, [1.0, 0.0], None)]
+    rows.append((None, [1.0, 0.0], 1))
     table = with_clashing_columns(frame(rows, VECTORS), "id", "part", "kept", "n_links")
     table.write.parquet(str(tmp_path / "embeddings.parquet"))
     alone = [(key, 0, key, True) for key in [4, 5, 6, *range(10, 24)]]

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from reelwise.llm import katz, ngram_counts, queries
+from reelwise.llm.corpus import Corpus
 from reelwise.llm.katz import KatzModel
 from reelwise.llm.records import Exchange, pack, unpack
 from tests.llm.support import prose, with_clashing_columns, words_in
@@ -32,7 +33,7 @@ class PlainKatz:
             for start in range(order):
                 self.following[history[start:]][word] += 1
         self.frequencies = Counter(
-            (len(history), count) for history, own in self.following.items() for count in own.values()
+            (len(history), n) for history, own in self.following.items() for n in own.values()
         )
         self.seen, self.backoff = cache(self.seen), cache(self.backoff)
 
@@ -84,13 +85,13 @@ def test_records_survive_packing():
 
 def test_the_sample_corpus_matches_the_textbook_model(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    texts = dict(Corpus(spark, folder).documents.select("doc_id", "text").collect())
     held_out = {key: zlib.crc32(str(key).encode()) % 10 == 0 for key in texts}
     plain = PlainKatz([text for key, text in texts.items() if not held_out[key]], order=2)
-    expected = []
+    expected, train_tokens = [], plain.following[()].total()
     for key, text in texts.items():
         figures = plain.figures(text)
-        expected.append((key, held_out[key], *figures[:2], plain.following[()].total(), *figures[2:]))
+        expected.append((key, held_out[key], *figures[:2], train_tokens, *figures[2:]))
     assert_same_rows(queries.language_model_scores(spark, folder), expected)
 
 

@@ -54,7 +54,7 @@ def test_odd_rows_get_defined_predictions(frame, identifier):
     rows = [*enumerate(texts), (3, texts[3]), (None, "KALO MIKA LOMI")]
     documents = with_clashing_columns(frame(rows), "lang_pred", "score", "lang")
     found = identifier.predict(documents).collect()
-    assert [(row.lang_pred, row.score, row.ambiguous) for row in found[:3]] == [("und", 0, True)] * 3
+    assert {(row.lang_pred, row.score, row.ambiguous) for row in found[:3]} == {("und", 0, True)}
     sure = [(row.lang_pred, row.ambiguous) for row in found[3:] if row.doc_id != 5]
     assert sure == [("cc", False), ("bb", False), ("cc", False), ("aa", False)]
     assert found[5].ambiguous and found[5].lang_pred in LANGUAGES

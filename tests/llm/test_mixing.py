@@ -31,7 +31,8 @@ def production_targets(sizes):
 
 def assert_production_mix(plan, documents):
     sources = {doc_id: source for doc_id, _, source in documents}
-    assert_same_rows([(r.doc_id, r.size) for r in plan], [(d[0], len(words_in(d[1]))) for d in documents])
+    counted = [(doc_id, len(words_in(text))) for doc_id, text, _ in documents]
+    assert_same_rows([(row.doc_id, row.size) for row in plan], counted)
     by_source = defaultdict(list)
     for row in plan:
         by_source[sources[row.doc_id]].append(row)

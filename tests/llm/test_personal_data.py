@@ -51,8 +51,8 @@ def test_the_sample_corpus_matches_plain_regular_expressions(spark, corpus):
 
 
 def test_jumbled_and_odd_rows_match_plain_regular_expressions(frame):
-    parts = ["a@b.c", "_d", "@", ".", "-", " ", "🙂", "1.2.3.4", "256", "0007", "+1 (555) ", "010-9999"]
-    parts.append("4111 1111 1111 1111")
+    parts = ["a@b.c", "_d", "@", ".", "-", " ", "🙂", "1.2.3.4", "256", "0007"]
+    parts += ["+1 (555) ", "010-9999", "4111 1111 1111 1111"]
     draw = random.Random(2)
     rows = [(n, "".join(draw.choices(parts, k=8))) for n in range(400)]
     rows += [(400, None), (401, ""), (None, "x@y.z"), (None, "-"), (0, "1.1.1.1"), rows[1]]

@@ -24,7 +24,8 @@ def stage_outputs(monkeypatch):
 
 def test_every_stage_acts_on_what_the_last_one_kept(spark, frame, tmp_path, stage_outputs):
     # The shouting and the address are made up for the test.
-    texts = {n: prose(n, 60) if n % 4 else prose(n, 60).upper().replace(" ", "!! ") for n in range(80)}
+    texts = {n: prose(n, 60) for n in range(80)}
+    texts |= {n: texts[n].upper().replace(" ", "!! ") for n in range(0, 80, 4)}
     labels = [(n, int(n % 4 > 0), None) for n in range(60)]
     texts |= {101: texts[1], 102: texts[2] + " more", 103: prose(103, 60) + " to a.b@example.com"}
     texts |= {104: prose(104, 30_000), 105: None, 106: ""}

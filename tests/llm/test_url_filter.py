@@ -23,7 +23,7 @@ def test_the_sample_pages_agree_with_sql(spark, corpus):
 
 
 def test_odd_urls(spark, frame):
-    long_path = "/en/1" + "/x" * 100_000
+    lengthy = "/en/1" + "/x" * 100_000
     cases = [
         (1, None, "", "", None, "allow"),
         (2, "example.org/es/", "", "", None, "allow"),
@@ -31,14 +31,15 @@ def test_odd_urls(spark, frame):
         (4, "http://A.EXAMPLE.org/es/É?x", "a.example.org", "/es/É", "example.org/es/", "block"),
         (5, "http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
         (6, "http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
-        (7, f"http://example.org{long_path}", "example.org", long_path, "example.org/en/1", "block"),
+        (7, f"http://example.org{lengthy}", "example.org", lengthy, "example.org/en/1", "block"),
         (8, "x://É.com?u=http://a.com/de/", "É.com", "", None, "allow"),
         (9, "http://a.com:80/de/", "a.com:80", "/de/", None, "allow"),
         (9, "://com/de/\n#top", "com", "/de/\n", "com/de/", "block"),
         (None, "http://a.com/de/", "a.com", "/de/", "com/de/", "block"),
         (None, "http://a.com/de/", "a.com", "/de/", "com/de/", "block"),
     ]
-    pages = with_clashing_columns(frame([case[:2] for case in cases], PAGES), "host", "token", "rule")
+    pages = frame([case[:2] for case in cases], PAGES)
+    pages = with_clashing_columns(pages, "host", "token", "rule")
     expected = [(case[0], *case[2:]) for case in cases]
     assert_same_rows(filter_urls(pages, production_url_rules(spark)), expected)
 
