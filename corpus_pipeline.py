@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelwise.llm import bpe
-from reelwise.llm.corpus import Corpus, production_mix, production_vocabulary
+from reelwise.llm.corpus import Corpus, limit_text_batches, production_mix, production_vocabulary
 from reelwise.llm.jaccard_join import ChosenPathJoin
 from reelwise.llm.mixing import apply_mix
 from reelwise.llm.personal_data import redact
@@ -24,6 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts are judged like any other, and without labels every document stays.
     """
+    limit_text_batches(spark)
     return QualityClassifier.fit(docs, Corpus(spark, sf_dir).labels).accepted(docs)
 
 
@@ -32,6 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows become one, and null and empty texts are one group.
     """
+    limit_text_batches(spark)
     return ChosenPathJoin().deduplicate(docs)
 
 
@@ -53,6 +55,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row's text into its token ids, an empty list for a null or empty text."""
+    limit_text_batches(spark)
     encoded = bpe.encode(docs, production_vocabulary())
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids")
