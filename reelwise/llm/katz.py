@@ -4,7 +4,8 @@
              = backoff(h) * P(w | h shortened)      otherwise
 
 Small counts are discounted by Good-Turing, and backoff(h) hands exactly the mass that this frees to
-the words never seen after h. The unigrams' freed mass goes to one class for all unknown words.
+the words never seen after h. The unigrams' freed mass is shared by the unknown words, taken to be
+one more than the known ones; as a single class, they would make gibberish outscore good prose.
 Nothing is pruned and no table is broadcast: tokens travel to the shard that holds their n-grams.
 """
 
@@ -69,7 +70,8 @@ class Smoothing:
         return self.tokens + (self.freed == 0)
 
     def log_unigram(self, counts: np.ndarray) -> np.ndarray:
-        kept = np.where(counts > 0, counts - _deducted(counts, self.deductions[1]), self.freed or 1)
+        unknown = (self.freed or 1) / (self.distinct + 1)
+        kept = np.where(counts > 0, counts - _deducted(counts, self.deductions[1]), unknown)
         return np.log10(kept / self.total)
 
     def log_base(self, counts: np.ndarray) -> np.ndarray:

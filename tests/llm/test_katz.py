@@ -64,7 +64,8 @@ class PlainKatz:
     def chance(self, history, word):
         if word in self.seen(history):
             return self.seen(history)[word]
-        return self.backoff(history) * (self.chance(history[1:], word) if history else 1)
+        lower = self.chance(history[1:], word) if history else 1 / (len(self.following[()]) + 1)
+        return self.backoff(history) * lower
 
     def figures(self, text):
         unigrams, tokens = self.following[()], tokens_of(text)
@@ -95,6 +96,13 @@ def test_the_sample_corpus_matches_the_textbook_model(spark, data_root):
     assert_same_rows(queries.language_model_scores(spark, folder), expected)
 
 
+def test_gibberish_scores_below_unseen_prose(frame):
+    model = KatzModel.fit(frame((n, prose(n, 50)) for n in range(60)))
+    scores = model.score(frame([(1, prose("new", 200)), (2, prose("new", 200, list("qxzjwv")))]))
+    good, gibberish = (row.score for row in sorted(scores.collect()))
+    assert good > gibberish
+
+
 def test_trigrams_with_hot_pairs_rare_words_and_several_hops(frame, monkeypatch):
     monkeypatch.setattr(ngram_counts, "COMMON_WORDS", 20)
     monkeypatch.setattr(ngram_counts, "Exchange", partial(Exchange, fan_out=3))
@@ -108,7 +116,7 @@ def test_trigrams_with_hot_pairs_rare_words_and_several_hops(frame, monkeypatch)
     plain = PlainKatz(training, order=3)
     assert_same_rows(model.score(documents), [(n, *plain.figures(t)) for n, t in enumerate(scored)])
     for history in [(END, END), ("of", "the"), ("unseen", "ka"), ("ka", "unseen")]:
-        outcomes = [*plain.following[()], "unknown"]
+        outcomes = [*plain.following[()], *["unknown"] * (len(plain.following[()]) + 1)]
         assert sum(plain.chance(history, word) for word in outcomes) == pytest.approx(1, abs=1e-12)
 
 
