@@ -74,10 +74,10 @@ def join_lookup(
     return Lookup(table).onto(rows, on, how)
 
 
-def find_hot_keys(
+def estimate_hot_keys(
     rows: DataFrame, keys_of: Callable[[DataFrame], DataFrame], slice_rows: Limit
-) -> DataFrame | None:
-    """The keys with more than about `slice_rows` rows and the `slices` each needs, if any.
+) -> DataFrame:
+    """The keys with more than about `slice_rows` rows, and the `slices` that each needs.
 
     The estimate only decides how work is spread. No result depends on it.
     """
@@ -85,7 +85,14 @@ def find_hot_keys(
     share = min(1.0, SAMPLED_PER_SLICE / most)
     keys = keys_of(rows.sample(share, seed=0))
     slices = F.ceil(F.count("*") / (most * share)).alias("slices")
-    hot = keys.groupBy(keys.columns).agg(slices).where("slices > 1")
+    return keys.groupBy(keys.columns).agg(slices).where("slices > 1")
+
+
+def find_hot_keys(
+    rows: DataFrame, keys_of: Callable[[DataFrame], DataFrame], slice_rows: Limit
+) -> DataFrame | None:
+    """The result of `estimate_hot_keys`, ready to be joined; None if there is no hot key."""
+    hot = estimate_hot_keys(rows, keys_of, slice_rows)
     table = collect_if_small(hot)
     if table is None:
         return materialize(hot)

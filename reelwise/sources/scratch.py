@@ -15,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="reelwise-")
+        folder = _removed_at_exit(spark, tempfile.mkdtemp(prefix="reelwise-"))
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -28,7 +28,10 @@ def is_local(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty shared folder that is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return _removed_at_exit(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+
+
+def _removed_at_exit(spark: SparkSession, folder: str) -> str:
     file_system, location = hadoop_path(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
