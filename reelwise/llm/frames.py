@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.sizes import row_bytes
-from reelwise.session import BROADCAST_BYTES, BROADCAST_ROWS
+from reelwise.operators.joins import SaltedRows, estimate_hot_keys
+from reelwise.session import BROADCAST_BYTES, BROADCAST_ROWS, JOIN_SLICE_ROWS
 from reelwise.sources.scratch import written_copy
 
 # A sample is drawn this much too large and then cut to its exact bound.
@@ -47,13 +48,19 @@ class Measured:
         is_small = count <= BROADCAST_ROWS.get(spark) and (size or 0) <= BROADCAST_BYTES.get(spark)
         return cls(stored, count, is_small)
 
-    def onto(self, rows: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    def onto(
+        self, rows: DataFrame, on: str | Sequence[str], how: str = "inner", skewed: bool = True
+    ) -> DataFrame:
         """An inner, left, semi or anti join of `rows` with the table.
 
-        Beyond the broadcast limits this is a merge join of two plain shuffles, the form in which
-        adaptive execution cuts a hot key's partition into several tasks.
+        Beyond the broadcast limits both sides are shuffled, and the hot keys of `rows` are found
+        and salted. Turn `skewed` off to save that pass where a key has few rows.
         """
-        return rows.join(self.rows.hint("broadcast" if self.is_small else "merge"), on, how)
+        on = [on] if isinstance(on, str) else list(on)
+        if self.is_small or not skewed:
+            return rows.join(self._hinted(), on, how)
+        hot = Measured.of(estimate_hot_keys(rows, lambda some: some.select(*on), JOIN_SLICE_ROWS))
+        return SaltedRows(rows, on, hot._hinted() if hot.count else None).join(self.rows, how)
 
     def counted_in(self, rows: DataFrame, key: str) -> DataFrame:
         """The table's rows whose `key` occurs in `rows`, with its `count` there.
@@ -62,7 +69,10 @@ class Measured:
         sifts out the other keys first.
         """
         sifted = self.onto(rows, key, "semi") if self.is_small else rows
-        return self.onto(sifted.groupBy(key).count(), key)
+        return self.onto(sifted.groupBy(key).count(), key, skewed=False)
+
+    def _hinted(self) -> DataFrame:
+        return self.rows.hint("broadcast" if self.is_small else "merge")
 
 
 def uniform(*keys: Column | str, seed: int) -> Column:

@@ -69,7 +69,7 @@ class ChosenPathJoin:
         groups = self._candidate_groups(sets.select("id", "tokens"))
         candidates = Measured.of(sets.drop("fingerprint", "tokens").join(groups, "id"))
         texts = documents.select(*_identity(), F.coalesce("text", F.lit("")).alias("content"))
-        items = candidates.onto(texts, ["id", "text_hash"]).dropDuplicates(["id"])
+        items = candidates.onto(texts, ["id", "text_hash"], skewed=False).dropDuplicates(["id"])
         metric = JaccardMetric(self.threshold, self.shingle_words)
         linked = link_within_groups(written_copy(items), metric)
         return spread_over_copies(sketched.select("id", "fingerprint"), sets, linked).select(

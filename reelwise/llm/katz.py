@@ -25,6 +25,7 @@ from reelwise.llm.frames import Measured, settled
 from reelwise.llm.ngram_counts import RUN_BYTES, Lexicon, by_shard, count_ngrams, count_words
 from reelwise.llm.records import BLOCKS, in_runs, keys_of, tally, unpack
 from reelwise.llm.words import text_runs
+from reelwise.operators.joins import SaltedRows
 
 # Counts above this are taken at face value.
 MAX_DISCOUNTED = 5
@@ -135,13 +136,13 @@ class KatzModel:
         asked = busy.onto(requests(texts), "shard", "left")
         asked = asked.withColumn("replica", F.pmod(F.xxhash64("block"), replicas))
 
-        slice_number = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+        slice_number = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
         contexts = self.contexts.withColumn("slice", slice_number)
         contexts = contexts.withColumn("shard", (F.col("shard") + F.col("slice")) % exchange.shards)
         every_replica = F.explode(F.sequence(F.lit(0), replicas - 1))
         ngrams, contexts = (
             busy.onto(table, "shard", "left").withColumn("replica", every_replica).drop("replicas")
-            for table in (self.ngrams, contexts.drop("slices", "slice"))
+            for table in (self.ngrams, contexts.drop("shards", "slice"))
         )
         blocks = ngrams.unionByName(asked.drop("replicas"), allowMissingColumns=True)
         met = by_shard(blocks, "replica").cogroup(by_shard(contexts, "replica"))
@@ -174,7 +175,7 @@ def _count_frequencies(ngrams: DataFrame, order: int) -> dict[int, dict[int, int
 
 def _contexts(ngrams: DataFrame, lexicon: Lexicon, smoothing: Smoothing) -> DataFrame:
     """A row per context of an n-gram: its `count`, `total` and `log_backoff`, and its shards."""
-    keys = ["n", "context", "shorter", "shard", "slices"]
+    keys = ["n", "context", "shorter", "shard", "shards"]
     amounts = ["count", "freed", "lower_count", "lower_freed"]
 
     def partial_sums(batches: Batches) -> Batches:
@@ -194,7 +195,8 @@ def _contexts(ngrams: DataFrame, lexicon: Lexicon, smoothing: Smoothing) -> Data
     if len(smoothing.deductions) > 2:
         sums = settled(sums)
         totals = sums.selectExpr("n + 1 AS n", "context AS shorter", "total AS lower_total")
-        sums = sums.join(totals, ["n", "shorter"], "left").fillna({"lower_total": smoothing.total})
+        sums = SaltedRows.of(sums, ["n", "shorter"]).join(totals, "left")
+        sums = sums.fillna({"lower_total": smoothing.total})
     else:
         sums = sums.withColumn("lower_total", F.lit(smoothing.total))
 
@@ -202,7 +204,7 @@ def _contexts(ngrams: DataFrame, lexicon: Lexicon, smoothing: Smoothing) -> Data
     lower_left_over = F.expr("(lower_total - lower_count + lower_freed) / lower_total")
     log_backoff = F.log10(left_over / lower_left_over).alias("log_backoff")
     counts = (F.col(name).cast("long") for name in ("count", "total"))
-    return sums.select("n", "context", "shard", "slices", *counts, log_backoff)
+    return sums.select("n", "context", "shard", "shards", *counts, log_backoff)
 
 
 @dataclass(frozen=True)

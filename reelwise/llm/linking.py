@@ -48,8 +48,9 @@ def link_within_groups(items: DataFrame, metric: Metric) -> DataFrame:
     large = Measured.of(_members(items).groupBy("group").agg(_blocks(items)).where("blocks > 1"))
     if large.count:
         cliques = _cliques(large.onto(_members(items), "group"), metric)
-        tiles = _tiles(_members(cliques.onto(items, "id", "left")), large)
-        reports = _compare_tiles(tiles, metric).union(_links_inside(cliques.onto(items, "id")))
+        labelled = cliques.onto(items, "id", "left", skewed=False)
+        compared = _compare_tiles(_tiles(_members(labelled), large), metric)
+        reports = compared.union(_links_inside(labelled.dropna(subset="clique")))
     else:
         whole = dict.fromkeys(["low", "high", "block"], F.lit(0))
         tiles = _members(items).withColumns(whole | {"clique": F.lit(None).cast("long")})

@@ -71,7 +71,8 @@ def mix_sources(
     earlier_ranges = F.sum("words").over(Window.partitionBy("origin").orderBy("key_range"))
     ranges = written_copy(ranges.withColumn("offset", earlier_ranges - F.col("words")))
     sources = ranges.groupBy("origin").agg(F.sum("words").alias("source_size"))
-    ranges = Measured.of(_targets(sources, weights, total_share, max_epochs)).onto(ranges, "origin")
+    targets = Measured.of(_targets(sources, weights, total_share, max_epochs))
+    ranges = targets.onto(ranges, "origin", skewed=False)
 
     in_range = Window.partitionBy("origin", "key_range").orderBy("key")
     tied_words = F.sum("size").over(in_range.rangeBetween(Window.currentRow, Window.currentRow))

@@ -167,7 +167,7 @@ def _marked_rows(documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         ),
     )
     by_document = Measured.of(found.groupBy("document").agg(spans.alias("spans")))
-    marked = by_document.onto(keyed, "document", "left")
+    marked = by_document.onto(keyed, "document", "left", skewed=False)
     return marked.select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 

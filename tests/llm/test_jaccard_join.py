@@ -9,7 +9,7 @@ import pytest
 from reelwise.llm import components, linking, queries
 from reelwise.llm.jaccard_join import ChosenPathJoin
 from reelwise.llm.shingles import ShingleSets
-from reelwise.session import BROADCAST_ROWS, PAIR_SLICE_ROWS
+from reelwise.session import BROADCAST_ROWS, JOIN_SLICE_ROWS, PAIR_SLICE_ROWS
 from tests.llm.support import links_and_classes, prose, with_clashing_columns, words_in
 from tests.support import assert_same_rows
 
@@ -65,6 +65,7 @@ def test_the_sample_corpus_matches_brute_force(spark, corpus):
 def test_crowds_chains_and_a_shared_passage_across_splits_and_tiles(frame, configure):
     configure(PAIR_SLICE_ROWS.setting, 40)
     configure(BROADCAST_ROWS.setting, 20)
+    configure(JOIN_SLICE_ROWS.setting, 30)
     story = prose("chain", 400).split()
     texts = [edited(prose("crowd", 150), n, 1 + n % 3) for n in range(100)]
     texts += [f"{prose('passage', 110)} {prose(n, 45)}" for n in range(120)]
