@@ -10,7 +10,7 @@ from operator import or_
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.sizes import SLOT_BYTES, has_fixed_width, row_bytes
@@ -25,8 +25,8 @@ STREAM_SLICES = 32
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
     """All the rows if they are within the broadcast limits, else None.
 
-    Nothing beyond the limits is fetched. Rows that vary in size are first measured on an executor,
-    which sends none of them if they are too many or too large.
+    Nothing beyond the limits is fetched. Rows that vary in size are measured on the executors, and
+    one that is longer than its share of the limit sends only its size until the total is known.
     """
     spark = rows.sparkSession
     most, most_bytes = BROADCAST_ROWS.get(spark), BROADCAST_BYTES.get(spark)
@@ -34,13 +34,13 @@ def collect_if_small(rows: DataFrame) -> pa.Table | None:
         most = min(most, most_bytes // (SLOT_BYTES * len(rows.columns)))
         table = rows.limit(most + 1).toArrow()
         return table if table.num_rows <= most else None
-    head = rows.limit(most + 1)
-    # All rows are in one window, and the limit has already brought them to one partition.
-    together = Window.partitionBy(row_bytes(head) > 0)
-    count, size = F.count("*").over(together), F.sum(row_bytes(head)).over(together)
-    fitting = head.withColumn("fits", (count <= most) & (size <= most_bytes)).where("fits")
-    table = fitting.drop("fits").toArrow()
-    return table if table.num_rows or rows.isEmpty() else None
+    size, share = row_bytes(rows), most_bytes // (most + 1)
+    if_short = (F.when(size <= share, rows[name]).alias(name) for name in rows.columns)
+    table = rows.select(size.alias("row_bytes"), *if_short).limit(most + 1).toArrow()
+    sizes = table.column(0).to_numpy()
+    if len(sizes) > most or sizes.sum() > most_bytes:
+        return None
+    return table.remove_column(0) if (sizes <= share).all() else rows.toArrow()
 
 
 class Lookup:

@@ -54,6 +54,9 @@ class Database:
         # Derby would otherwise leave a log file in the working directory.
         discard = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.setProperty("derby.stream.error.method", discard)
+        # Its default buffers are so small that building an index would take many passes.
+        spark._jvm.System.setProperty("derby.storage.sortBufferMax", "200000")
+        spark._jvm.System.setProperty("derby.storage.pageSize", "32768")
         # Connections to one Derby table block each other, so more of them only slow it down.
         return cls(f"jdbc:derby:memory:{name};create=true", connections=1)
 
