@@ -1,8 +1,8 @@
 """Turning links into classes, each named by its lowest id.
 
-A round hands every node's children on to its lowest neighbour, as in star contraction (Kiveris et
+A pass hands every node's children on to its lowest neighbour, as in star contraction (Kiveris et
 al., 2014), and then lets each task merge all that its share of the links connects. The number of
-rounds grows with the logarithm of the longest chain. Links are dealt by their higher end, so the
+passes grows with the logarithm of the longest chain. Links are dealt by their higher end, so the
 members of a huge class stay spread over all tasks.
 """
 

@@ -2,7 +2,7 @@
 
 Regular expressions with validity checks find the well-known kinds. Those finds then seed a
 bootstrapped extraction (Agichtein and Gravano, 2000): the words that lead up to a known value are a
-pattern, patterns and values raise each other's confidence for a few rounds, and whatever
+pattern, patterns and values raise each other's confidence for a few passes, and whatever
 identifier-like token follows a trusted pattern is reported too. If many texts say "call me on"
 before a valid phone number, the local number after "call me on" in another text is found.
 """
@@ -86,7 +86,7 @@ BASE_KINDS = [kind.name for kind in KINDS[:IDENTIFIER]]
 class Bootstrap:
     """A pattern is trusted from `min_confidence`, if it leads to `min_support` known values."""
 
-    rounds: int = 3
+    passes: int = 3
     min_confidence: float = 0.6
     min_support: int = 3
 
@@ -116,7 +116,7 @@ class Bootstrap:
         graph = written_copy(focused.onto(edges, "pattern"))
         seeds = edges.where("is_seed").select("value", F.lit(1.0).alias("confidence"))
         evidence = seeds
-        for _ in range(max(self.rounds, 1)):
+        for _ in range(max(self.passes, 1)):
             any_right = 1 - F.product(1 - F.col("confidence"))
             known = Measured.of(evidence.groupBy("value").agg(any_right.alias("known")))
             confidence = F.col("focus") * F.sum("known") / (F.col("values") + 1)

@@ -70,7 +70,7 @@ def test_patterns_learnt_from_seeds_lead_to_new_values_and_patterns(frame, tight
     everyday = [f"the +1 202 555 03{n:02} or the other on the next, on and on" for n in range(20)]
     clean = ["the 555-0999 model", "call me on Monday", "built on 2020-01-01"]
     texts = [*seeds, *first, *second, *everyday, *clean]
-    found = find_personal_data(frame(enumerate(texts)), Bootstrap(rounds=2, min_confidence=0.55))
+    found = find_personal_data(frame(enumerate(texts)), Bootstrap(passes=2, min_confidence=0.55))
     added = [
         row.text[span.start : span.end]
         for row in found.collect()
