@@ -148,7 +148,7 @@ class KatzModel:
         met = by_shard(blocks, "replica").cogroup(by_shard(contexts, "replica"))
         answers = exchange.deliver(met.applyInArrow(lambda b, c: scorer.answer(b, c), BLOCKS))
 
-        in_order = answers.hint("rebalance", "shard").sortWithinPartitions("shard")
+        in_order = answers.repartition("shard").sortWithinPartitions("shard")
         parts = in_order.mapInArrow(_add_answers, ", ".join(f"{name} long" for name in SUMS))
         return parts.groupBy("doc_id").agg(
             *(F.sum(name).alias(name) for name in ("n_tokens", "n_known")),
