@@ -10,6 +10,7 @@ from reelwise.llm import bpe
 from reelwise.llm.corpus import (
     Corpus,
     in_fold,
+    limit_text_batches,
     production_mix,
     production_url_rules,
     production_vocabulary,
@@ -123,6 +124,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a Katz model that never saw the held-out tenth."""
+    limit_text_batches(spark)
     documents, held_out = Corpus(spark, data_dir).documents, in_fold(0, 10)
     model = KatzModel.fit(documents.where(~held_out))
     return model.score(documents).select(
