@@ -5,6 +5,7 @@ Both directions work row by row, so they need no shuffle and no group can be too
 
 import heapq
 import json
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,14 +16,12 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.kernels.arrays import from_ragged
+from reelwise.llm.pieces import Splitter, byte_level_splitter
 
-# The standard byte-level split: contractions, letters, digits, other marks, and white space.
-PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The bytes that a vocabulary file writes as themselves; the others follow in order from U+0100.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # A task remembers the ids of this many pieces, each of at most this many characters.
@@ -40,6 +39,7 @@ class Vocabulary:
     byte_ids: list[int]
     merges: dict[tuple[int, int], tuple[int, int]]
     special_ids: dict[str, int]
+    splitter: Splitter
 
     @classmethod
     def load(cls, path: str | Path) -> Self:
@@ -61,7 +61,7 @@ class Vocabulary:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             merges[ids[left], ids[right]] = rank, ids[left + right]
         byte_ids = [ids[name] for name in sorted(byte_of, key=byte_of.get)]
-        return cls(tokens, byte_ids, merges, special_ids)
+        return cls(tokens, byte_ids, merges, special_ids, byte_level_splitter())
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece: merge the lowest-ranked neighbours, leftmost first, until none can.
@@ -112,10 +112,10 @@ class Encoder(dict):
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.pieces = regex.compile(PIECE_PATTERN).findall
+        self.pieces = vocabulary.splitter.pieces
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
-        specials = "|".join(map(regex.escape, longest_first)) or "(?!)"
-        self.split_at_specials = regex.compile(f"({specials})").split
+        specials = "|".join(map(re.escape, longest_first)) or "(?!)"
+        self.split_at_specials = re.compile(f"({specials})").split
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.vocabulary.merge(piece.encode())
@@ -133,7 +133,7 @@ class Encoder(dict):
                 if place % 2:
                     packed += struct.pack("<i", self.vocabulary.special_ids[part])
                 else:
-                    packed += b"".join(map(self.__getitem__, self.pieces(part, concurrent=False)))
+                    packed += b"".join(map(self.__getitem__, self.pieces(part)))
             ends.append(len(packed) // ID_BYTES)
         return from_ragged(np.frombuffer(packed, "<i4"), np.diff(ends))
 

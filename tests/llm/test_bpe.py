@@ -15,6 +15,7 @@ from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_same_rows, plan_of
 
 AWKWARD_PARTS = ["'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", "\u00a0", "<|endoftext|>", "aa", "1"]
+PLANES_IN_USE = [0, 1, 2, 3, 14]
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,20 @@ def test_any_text_gets_the_ids_of_the_tokenizers_library(encoder, library, text)
     assert encoder.encode(pa.array([text])).to_pylist() == [expected]
 
 
+@pytest.mark.parametrize("plane", PLANES_IN_USE)
+def test_every_character_is_cut_as_the_library_cuts_it(vocabulary, library, plane):
+    codes = (c for c in range(plane * 0x10000, (plane + 1) * 0x10000) if not 0xD800 <= c < 0xE000)
+    # A letter joins the piece before it, a digit the one after it, and any other mark the "?".
+    text = "".join(f"a{character}0?{character}" for character in map(chr, codes))
+    expected = [text[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
+    assert vocabulary.splitter.pieces(text) == expected
+
+
+def test_rare_and_recent_letters_get_the_ids_of_the_library(encoder, library):
+    texts = ["\u0c5c's", "\U000323b0's", "\U00020000's", "1\U00011de0'll", "'\U0001d42c 🙂's"]
+    assert encoder.encode(pa.array(texts)).to_pylist() == [library.encode(t).ids for t in texts]
+
+
 def test_the_digests_match_the_library(spark, corpus, library):
     result = queries.token_round_trip(spark, corpus.folder)
     expected = []
