@@ -76,6 +76,14 @@ def test_parallel_connections_move_every_row_once(spark, database, connections):
     assert len(sizes) == connections and max(sizes) < 2 * len(rows) / connections
 
 
+def test_a_table_is_replaced_by_an_empty_one(spark, database):
+    old = titles(spark, [("10", "Paper Moonrise")])["mapping"]
+    for empty in old.where("false"), old.repartition(3).where("movieId = '11'"):
+        database.replace_tables(spark, {"mapping": old})
+        database.replace_tables(spark, {"mapping": empty})
+        assert database.row_count(spark, "mapping") == 0
+
+
 def test_a_load_that_fails_midway_leaves_all_old_tables_whole(spark, database, monkeypatch):
     history = small_frame(spark, HISTORY_ROWS, "userId string, movieId string, rating string")
     catalogue = [(str(movie), f"Title {movie}") for movie in range(100)]
