@@ -1,31 +1,24 @@
 """Removing near duplicates among embeddings (Abbas et al., 2023).
 
 Spherical k-means cuts the sphere into cells, vectors are compared only within a cell, and one
-representative of each linked group is kept. A pair that straddles a border would be lost, so each
-vector joins several of its nearest cells: as many as the target recall is measured to need.
+representative of each linked group is kept.
 """
 
 import math
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.kernels.arrays import from_matrix, unit_rows
+from reelwise.kernels.arrays import unit_rows
 from reelwise.kernels.top_scores import PRODUCT_ERROR
+from reelwise.llm.cells import CellTree
 from reelwise.llm.embeddings import Embeddings, directions
 from reelwise.llm.linking import link_within_groups, spread_over_copies
 from reelwise.sources.scratch import written_copy
 
-KMEANS_ITERATIONS = 10
-SAMPLED_PER_CELL = 16
-TRIAL_PAIRS = 4_000
-# The most cosines between vectors and centroids that are held at a time.
-RUN_COSINES = 2**21
-
 
 @dataclass(frozen=True)
 class CosineMetric:
@@ -45,54 +38,13 @@ class CosineMetric:
         return directions(contents) @ centre > math.sqrt((1 + self.threshold) / 2) + PRODUCT_ERROR
 
 
-@dataclass(frozen=True)
-class Cells:
-    """Unit centroids, and the number of nearest cells that each vector joins."""
-
-    centroids: np.ndarray
-    joined: int = 1
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, count: int) -> Self:
-        """Spherical k-means on unit vectors that are in random order."""
-        cells = cls(np.unique(sample[:count], axis=0))
-        for _ in range(KMEANS_ITERATIONS):
-            sums = np.zeros_like(cells.centroids)
-            np.add.at(sums, cells.nearest(sample)[:, 0], sample)
-            cells = cls(np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), cells.centroids))
-        return cells
-
-    def nearest(self, vectors: np.ndarray) -> np.ndarray:
-        """The cells that each unit vector joins."""
-        runs = np.array_split(vectors, math.ceil(len(vectors) * len(self.centroids) / RUN_COSINES))
-        ranked = (np.argpartition(run @ -self.centroids.T, self.joined - 1) for run in runs)
-        return np.concatenate([cells[:, : self.joined].astype(np.int32) for cells in ranked])
-
-    def widened(self, sample: np.ndarray, cosine: float, recall: float, seed: int) -> Self:
-        """Join enough cells that a share `recall` of the pairs at exactly `cosine` meets in one.
-
-        The trial pairs are sampled vectors, each turned by that angle towards a mix of two others.
-        """
-        random = np.random.default_rng(seed)
-        origins, ahead, behind = sample[random.integers(len(sample), size=(3, TRIAL_PAIRS))]
-        aside = ahead - behind
-        aside = unit_rows(aside - origins * (aside * origins).sum(axis=1, keepdims=True))
-        turned = cosine * origins + math.sqrt(1 - cosine**2) * aside
-        for joined in range(1, len(self.centroids) + 1):
-            cells = type(self)(self.centroids, joined)
-            both = np.sort(np.hstack([cells.nearest(origins), cells.nearest(turned)]))
-            if (np.diff(both) == 0).any(axis=1).mean() >= recall:
-                break
-        return cells
-
-
 @dataclass(frozen=True)
 class EmbeddingDedup:
     """Links vectors whose cosine, in double precision, is at least `threshold`.
 
     No link is false. A pair right at the threshold is found with a chance of about `recall`, and
-    closer pairs more surely. There is a cell for about every `cell_rows` vectors, fitted on a hash
-    sample of at most `max_sample`; all vectors are then assigned and compared.
+    closer pairs more surely. There is a cell for about every `cell_rows` vectors, fitted level by
+    level on hash samples of at most `max_sample`; all vectors are then assigned and compared.
 
     Vectors that `Embeddings` calls unusable link with nothing. Rows that share a vec_id are one
     vector, represented by one of them; rows without a vec_id are left out.
@@ -119,7 +71,7 @@ class EmbeddingDedup:
         distinct = rows.groupBy("fingerprint").agg(lowest, F.count("*").alias("copies"))
         distinct = written_copy(distinct.select("fingerprint", "copies", "lowest.*"))
 
-        items = written_copy(self._assign(distinct, self._fit_cells(vectors)))
+        items = written_copy(self._assign(distinct, vectors))
         linked = link_within_groups(items, CosineMetric(self.threshold))
         ids = table.select(F.col("vec_id").cast("long").alias("id")).dropna().distinct()
         everyone = ids.join(rows.select("id", "fingerprint"), "id", "left")
@@ -130,21 +82,9 @@ class EmbeddingDedup:
             (F.col("id") == F.col("root")).alias("kept"),
         )
 
-    def _fit_cells(self, vectors: Embeddings) -> Cells:
-        count = min(vectors.count // self.cell_rows, self.max_sample // SAMPLED_PER_CELL)
-        if count < 2:
-            return Cells(np.ones((1, vectors.dimensions)))
-        sampled = vectors.sample(min(self.max_sample, count * SAMPLED_PER_CELL * 8), self.seed)
-        sample = directions(sampled.select("embedding").toArrow()["embedding"])
-        return Cells.fit(sample, count).widened(sample, self.threshold, self.recall, self.seed)
-
-    @staticmethod
-    def _assign(distinct: DataFrame, cells: Cells) -> DataFrame:
-        @F.arrow_udf("array<int>")
-        def nearest(vectors: pa.Array) -> pa.Array:
-            return from_matrix(cells.nearest(directions(vectors)))
-
-        return distinct.withColumn("cells", nearest("embedding")).select(
+    def _assign(self, distinct: DataFrame, vectors: Embeddings) -> DataFrame:
+        tree = CellTree(self.threshold, self.recall, self.cell_rows, self.max_sample, self.seed)
+        return tree.assign(distinct, vectors).select(
             "id",
             "copies",
             F.transform("cells", lambda cell: F.xxhash64("part", cell)).alias("groups"),

@@ -2,12 +2,15 @@ import numpy as np
 
 from reelwise.kernels.arrays import unit_rows
 from reelwise.llm import queries
+from reelwise.llm.cells import Cells, CellTree
 from reelwise.llm.embedding_dedup import EmbeddingDedup
+from reelwise.llm.embeddings import Embeddings
 from reelwise.session import PAIR_SLICE_ROWS
 from tests.llm.support import links_and_classes, with_clashing_columns
 from tests.support import assert_same_rows
 
 VECTORS = "vec_id long, embedding array<float>, label int"
+UNLABELLED = "vec_id long, embedding array<double>"
 
 
 def turned(units, cosine, random):
@@ -40,12 +43,38 @@ def test_pairs_right_at_the_threshold_meet_the_recall(frame):
     random = np.random.default_rng(7)
     originals = unit_rows(random.normal(size=(1_000, 48)))
     matrix = np.vstack([originals, 3 * turned(originals, 0.9301, random)])
-    table = frame(enumerate(matrix.tolist()), "vec_id long, embedding array<double>")
+    table = frame(enumerate(matrix.tolist()), UNLABELLED)
     rows = EmbeddingDedup(cell_rows=40).groups(table).where("NOT kept").collect()
     assert {(row.vec_id - row.component_id, row.n_links) for row in rows} == {(1_000, 1)}
     assert len(rows) >= 980
 
 
+def test_cells_are_cut_again_where_one_sample_supports_too_few(frame, either_plan):
+    random = np.random.default_rng(9)
+    originals = unit_rows(random.normal(size=(2_000, 12)))
+    matrix = np.vstack([originals, turned(originals, 0.99, random)])
+    vectors = Embeddings.of(frame(enumerate(matrix.tolist()), UNLABELLED))
+    tree = CellTree(cosine=0.99, recall=0.98, cell_rows=10, max_sample=400, seed=0)
+    assert [tree.levels(count) for count in (0, 250, 260, 6_250, 6_260)] == [1, 1, 2, 2, 3]
+
+    assigned = tree.assign(vectors.rows.withColumnRenamed("vec_id", "id"), vectors)
+    cells = {key: set(joined) for key, joined in assigned.select("id", "cells").collect()}
+    assert len(cells) == len(matrix)
+    assert np.mean([bool(cells[n] & cells[n + 2_000]) for n in range(2_000)]) >= 0.97
+    sizes = np.unique([cell for joined in cells.values() for cell in joined], return_counts=True)[1]
+    assert len(sizes) > 500 and sizes.max() < 150
+
+
+def test_two_levels_of_cells_keep_a_crowd_whole(frame):
+    random = np.random.default_rng(10)
+    lone = unit_rows(random.normal(size=(600, 24)))
+    matrix = np.vstack([lone, turned(np.repeat(lone[:1], 300, axis=0), 0.999, random)])
+    table = frame(enumerate(matrix.tolist()), UNLABELLED)
+    found = EmbeddingDedup(recall=1.0, cell_rows=10, max_sample=160).groups(table)
+    crowd = [(key, 300, 0, key == 0) for key in [0, *range(600, 900)]]
+    assert_same_rows(found, crowd + [(key, 0, key, True) for key in range(1, 600)])
+
+
 def test_odd_rows(spark, frame, tmp_path):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 0.0], [1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2, 10)]
