@@ -23,10 +23,13 @@ from reelwise.session import shuffle_tasks
 from reelwise.sources.scratch import written_copy
 
 KMEANS_ITERATIONS = 10
-# A centroid is fitted on this many sampled vectors at least, and on no more than this many.
+# The fewest and the most vectors that are sampled for each cell.
 FEWEST_PER_CELL = 16
 MOST_PER_CELL = 128
 TRIAL_PAIRS = 4_000
+# Up to this share of a sample is kept out of the fit. With too few such vectors nothing is cut.
+HELD_OUT_SHARE = 0.25
+FEWEST_HELD_OUT = 8
 # The most cosines between vectors and centroids that are held at a time.
 RUN_COSINES = 2**21
 # A cell is cut again only if that leaves at most this share of its comparisons.
@@ -56,13 +59,14 @@ class Cells:
         ranked = (np.argpartition(run, self.joined - 1) for run in self._distances(vectors))
         return np.concatenate([cells[:, : self.joined].astype(np.int64) for cells in ranked])
 
-    def widened(self, sample: np.ndarray, cosine: float, recall: float, seed: int) -> Self:
+    def widened(self, held_out: np.ndarray, cosine: float, recall: float, seed: int) -> Self:
         """Join enough cells that a share `recall` of the pairs at exactly `cosine` meets in one.
 
-        The trial pairs are sampled vectors, each turned by that angle towards a mix of two others.
+        The trial pairs are `held_out` vectors, each turned by that angle towards a mix of two
+        others. Vectors that the fit has seen lie too deep in their cells to stand for the rest.
         """
         random = np.random.default_rng(seed)
-        origins, ahead, behind = sample[random.integers(len(sample), size=(3, TRIAL_PAIRS))]
+        origins, ahead, behind = held_out[random.integers(len(held_out), size=(3, TRIAL_PAIRS))]
         aside = ahead - behind
         aside = unit_rows(aside - origins * (aside * origins).sum(axis=1, keepdims=True))
         turned = cosine * origins + math.sqrt(1 - cosine**2) * aside
@@ -112,20 +116,24 @@ class CellTree:
             levels += 1
         return levels
 
+    def fit(self, sample: np.ndarray, vectors: int) -> Cells:
+        """One level of cells for that many `vectors`, from a sample of them in random order."""
+        held_out, fitted = np.split(sample, [min(int(len(sample) * HELD_OUT_SHARE), TRIAL_PAIRS)])
+        if len(held_out) < FEWEST_HELD_OUT:
+            return Cells(sample[:1])
+        cells = Cells.fit(fitted, min(vectors // self.cell_rows, self._most_cells()))
+        return cells.widened(held_out, self.cosine, self.recall, self.seed)
+
     def _most_cells(self) -> int:
         return max(self.max_sample // FEWEST_PER_CELL, 2)
 
-    def _fit(self, sample: np.ndarray, vectors: int) -> Cells:
-        cells = Cells.fit(sample, min(vectors // self.cell_rows, self._most_cells()))
-        return cells.widened(sample, self.cosine, self.recall, self.seed)
-
     def _cut_sphere(self, rows: DataFrame, vectors: Embeddings) -> DataFrame:
         wanted = vectors.count // self.cell_rows
         if wanted < 2:
             return rows.withColumn("cells", F.array(F.lit(0).cast("long")))
         sampled = vectors.sample(min(self.max_sample, wanted * MOST_PER_CELL), self.seed)
         sample = directions(sampled.select("embedding").toArrow()["embedding"])
-        cells = self._fit(sample, vectors.count)
+        cells = self.fit(sample, vectors.count)
 
         @F.arrow_udf("array<long>")
         def nearest(embeddings: pa.Array) -> pa.Array:
@@ -160,7 +168,7 @@ class CellTree:
     def _centroids(self, sampled: pa.Table) -> pa.Table:
         """The centroids of one cell's parts; none where cutting saves little, as in a crowd."""
         sample = directions(sampled.sort_by("rank")["embedding"])
-        cells = self._fit(sample, sampled["size"][0].as_py())
+        cells = self.fit(sample, sampled["size"][0].as_py())
         count = len(cells.centroids) if cells.compared_share(sample) <= WORTHWHILE_SHARE else 0
         centroids = {
             **{name: pa.repeat(sampled[name][0], count) for name in ("cell", "blocks")},

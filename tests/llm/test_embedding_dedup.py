@@ -2,7 +2,7 @@ import numpy as np
 
 from reelwise.kernels.arrays import unit_rows
 from reelwise.llm import queries
-from reelwise.llm.cells import Cells, CellTree
+from reelwise.llm.cells import CellTree
 from reelwise.llm.embedding_dedup import EmbeddingDedup
 from reelwise.llm.embeddings import Embeddings
 from reelwise.session import PAIR_SLICE_ROWS
@@ -49,6 +49,16 @@ def test_pairs_right_at_the_threshold_meet_the_recall(frame):
     assert len(rows) >= 980
 
 
+def test_the_recall_holds_for_long_vectors_that_the_fit_never_saw():
+    random = np.random.default_rng(8)
+    sample, unseen = (unit_rows(random.normal(size=(3_200, 384))) for _ in range(2))
+    tree = CellTree(cosine=0.93, recall=0.995, cell_rows=500, max_sample=len(sample), seed=0)
+    cells = tree.fit(sample, vectors=10**6)
+    own, other = cells.nearest(unseen), cells.nearest(turned(unseen, 0.93, random))
+    assert (own[:, :, None] == other[:, None]).any(axis=(1, 2)).mean() >= 0.99
+    assert cells.compared_share(unseen) < 0.2
+
+
 def test_cells_are_cut_again_where_one_sample_supports_too_few(frame, either_plan):
     random = np.random.default_rng(9)
     originals = unit_rows(random.normal(size=(2_000, 12)))
