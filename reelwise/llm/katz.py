@@ -23,7 +23,15 @@ from pyspark.sql import functions as F
 from reelwise.kernels.arrays import Batches
 from reelwise.llm.frames import Measured, settled
 from reelwise.llm.ngram_counts import RUN_BYTES, Lexicon, by_shard, count_ngrams, count_words
-from reelwise.llm.records import BLOCKS, in_runs, keys_of, tally, unpack
+from reelwise.llm.records import (
+    BLOCKS,
+    REPLICA_BLOCKS,
+    in_runs,
+    keys_of,
+    tally,
+    to_replicas,
+    unpack,
+)
 from reelwise.llm.words import text_runs
 from reelwise.operators.joins import SaltedRows
 
@@ -133,8 +141,11 @@ class KatzModel:
         loads = requests(texts.sample(LOAD_SAMPLE, seed=0)).groupBy("shard")
         busy = Measured.of(loads.agg(F.ceil(demand).alias("replicas")).where("replicas > 1"))
         replicas = F.coalesce("replicas", F.lit(1))
-        asked = busy.onto(requests(texts), "shard", "left")
-        asked = asked.withColumn("replica", F.pmod(F.xxhash64("block"), replicas))
+        asked = requests(texts)
+        if busy.count:
+            asked = busy.onto(asked, "shard", "left").mapInArrow(to_replicas, REPLICA_BLOCKS)
+        else:
+            asked = asked.withColumn("replica", F.lit(0).cast("long"))
 
         slice_number = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
         contexts = self.contexts.withColumn("slice", slice_number)
@@ -144,7 +155,7 @@ class KatzModel:
             busy.onto(table, "shard", "left").withColumn("replica", every_replica).drop("replicas")
             for table in (self.ngrams, contexts.drop("shards", "slice"))
         )
-        blocks = ngrams.unionByName(asked.drop("replicas"), allowMissingColumns=True)
+        blocks = ngrams.unionByName(asked, allowMissingColumns=True)
         met = by_shard(blocks, "replica").cogroup(by_shard(contexts, "replica"))
         answers = exchange.deliver(met.applyInArrow(lambda b, c: scorer.answer(b, c), BLOCKS))
 

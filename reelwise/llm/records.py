@@ -18,6 +18,7 @@ from reelwise.kernels.arrays import Batches
 from reelwise.llm.words import extend_hashes
 
 BLOCKS = "shard long, records long, block binary"
+REPLICA_BLOCKS = "replica long, records long, block binary, shard long"
 # A task unpacks about this many records at a time when it does not need a whole shard.
 RUN_RECORDS = 500_000
 NARROW_BYTES = 5
@@ -115,6 +116,22 @@ class Exchange:
         return strides
 
 
+def to_replicas(batches: Batches) -> Batches:
+    """Cut `BLOCKS` among their shard's `replicas`, null for one, by each record's last field.
+
+    Blocks cannot be dealt whole. A task that is run again may pack its records differently, and
+    replicas that had read its first output would then miss some records and repeat others.
+    """
+    for batch in batches:
+        calm = batch.filter(batch["replicas"].is_null()).select(["records", "block", "shard"])
+        yield calm.add_column(0, "replica", pa.repeat(0, len(calm)))
+        busy = batch.filter(batch["replicas"].is_valid())
+        for shard, replicas, records in zip(busy["shard"], busy["replicas"], unpack(busy)):
+            cut = _blocks(np.vstack([records, keys_of(records[-1:]) % replicas.as_py()]), stride=1)
+            cut = cut.rename_columns(["replica", "records", "block"])
+            yield cut.append_column("shard", pa.repeat(shard, len(cut)))
+
+
 def _forward(batches: Batches, stride: int) -> Batches:
     return (_blocks(addressed, stride) for addressed in in_runs(batches))
 

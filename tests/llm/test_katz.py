@@ -12,7 +12,7 @@ import pytest
 from reelwise.llm import katz, ngram_counts, queries
 from reelwise.llm.corpus import Corpus
 from reelwise.llm.katz import KatzModel
-from reelwise.llm.records import Exchange, pack, unpack
+from reelwise.llm.records import Exchange, pack, to_replicas, unpack
 from tests.llm.support import prose, with_clashing_columns, words_in
 from tests.support import assert_same_rows
 
@@ -84,6 +84,22 @@ def test_records_survive_packing():
     assert np.array_equal(unpacked, records)
 
 
+def test_a_record_reaches_the_same_replica_however_it_was_packed():
+    def places(*parts):
+        blocks = [(7, part.shape[1], pack(part), 4) for part in parts]
+        blocks.append((8, 1, pack(np.array([[-1], [0]])), None))
+        batch = pa.record_batch(list(zip(*blocks)), ["shard", "records", "block", "replicas"])
+        dealt = pa.Table.from_batches(to_replicas([batch]))
+        rows = zip(dealt.to_pylist(), unpack(dealt))
+        return sorted((word, row["shard"], row["replica"]) for row, own in rows for word in own[0])
+
+    records = np.stack([np.arange(300), np.arange(300) // 5])
+    once = places(records)
+    assert once == places(*np.hsplit(records[:, ::-1], [7, 100]))
+    assert [word for word, *_ in once] == list(range(-1, 300))
+    assert {place[1:] for place in once} == {(7, 0), (7, 1), (7, 2), (7, 3), (8, 0)}
+
+
 def test_the_sample_corpus_matches_the_textbook_model(spark, data_root):
     folder = f"{data_root}/sf0.001"
     texts = dict(Corpus(spark, folder).documents.select("doc_id", "text").collect())
