@@ -99,22 +99,25 @@ class RatingMatrix:
         return next(islice(self.iterate(settings, start), settings.iterations - 1, None))
 
     def _iterate_in_place(self, start: DataFrame, settings: Settings) -> Iterator[Iteration]:
-        def model(fixed: Broadcast, solved: pa.Table) -> FactorModel:
+        def broadcast(movies: pa.Table) -> Broadcast:
+            vectors = movies.select(["movie_id", "features"]).sort_by("movie_id")
+            return self._spark.sparkContext.broadcast(vectors)
+
+        def model(fixed: pa.Table, solved: pa.Table) -> FactorModel:
             movies = self._spark.createDataFrame(solved.drop_columns(["explained", "penalty"]))
-            users = solve_users(self._cells, fixed, settings)
+            users = solve_users(self._cells, broadcast(fixed), settings)
             return FactorModel(users, movies.coalesce(1), settings.rank)
 
         # These tables have a row per movie, and the movies were counted against the limit above.
-        table = start.toArrow()
+        fixed = start.toArrow()
         while True:
-            fixed = self._spark.sparkContext.broadcast(
-                table.select(["movie_id", "features"]).sort_by("movie_id")
-            )
-            table = solve_users_then_movies(self._cells, fixed, settings).toArrow()
-            # Executors drop their copies, and fetch them again only if the model is asked for.
-            fixed.unpersist()
-            explained, penalty = _column_sums(table, "explained", "penalty")
-            yield self._iteration(explained, penalty, partial(model, fixed, table))
+            shared = broadcast(fixed)
+            solved = solve_users_then_movies(self._cells, shared, settings).toArrow()
+            # Executors delete its file but may remember the path, so it must never be used again.
+            shared.unpersist()
+            explained, penalty = _column_sums(solved, "explained", "penalty")
+            yield self._iteration(explained, penalty, partial(model, fixed, solved))
+            fixed = solved
 
     def _iterate_by_joins(self, movies: DataFrame, settings: Settings) -> Iterator[Iteration]:
         while True:

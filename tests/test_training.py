@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
@@ -241,3 +242,13 @@ def test_absurdly_large_ratings_still_give_finite_vectors(spark):
 def test_settings_that_cannot_be_solved_are_refused():
     with pytest.raises(ValueError, match="positive"):
         Settings(reg=0)
+
+
+def test_a_model_does_not_read_vectors_that_executors_have_dropped(spark, monkeypatch):
+    # Only executors of their own lose the file; destroying the broadcast does that locally too.
+    monkeypatch.setattr(Broadcast, "unpersist", Broadcast.destroy)
+    ratings = [(1, 10, 4.0), (1, 20, 2.0), (2, 10, 5.0)]
+    start = small_frame(spark, [(10, [1.0]), (20, [2.0])], "movie_id long, features array<double>")
+    fit = RatingMatrix(small_frame(spark, ratings, RATINGS)).fit(Settings(1, 1), start)
+    for _ in range(2):
+        assert_same_vectors(vectors_of(fit.model().users), ridge(ratings, vectors_of(start)))
