@@ -12,7 +12,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.kernels.arrays import locate, owners_of, to_ragged
@@ -23,10 +23,11 @@ from reelwise.operators.history_search import (
     ENDS,
     MINWISE,
     Banding,
-    candidates,
+    Buckets,
+    as_other,
     distinct_pairs,
-    file_histories,
     may_reach,
+    meetings,
     verified,
 )
 from reelwise.operators.joins import SaltedRows, join_lookup
@@ -70,24 +71,32 @@ def closest_links(
 
 
 def _split_off_crowds(histories: DataFrame, threshold: Fraction, banding: Banding | None) -> _Split:
-    filed = file_histories(histories, threshold, banding)
-    if filed.hot_keys is None:
-        return _Split(None, candidates(filed, may_reach(threshold, banding)))
-    members = _crowd_members(filed, histories, threshold)
-    labelled = filed.rows.join(members, "history_id", "left")
-    labelled = materialize(labelled.withColumn("crowd", F.coalesce("crowd", "history_id")))
+    buckets, promising = Buckets.of(histories, threshold, banding), may_reach(threshold, banding)
+    if buckets.hot_keys is None:
+        return _Split(None, distinct_pairs(meetings(buckets.ordinary(histories), promising)))
+    crowded = buckets.crowded(histories)
+    members = _crowd_members(crowded.rows, promising, histories, threshold)
+
+    def with_crowd(rows: DataFrame) -> DataFrame:
+        labelled = rows.join(members, "history_id", "left")
+        return materialize(labelled.withColumn("crowd", F.coalesce("crowd", "history_id")))
+
+    ordinary = buckets.ordinary(with_crowd(histories.select("history_id", "movies")), "crowd")
+    crowded = replace(crowded, rows=with_crowd(crowded.rows))
     # A bucket's largest crowd need not look for anybody: everyone else in the bucket finds it.
-    shares = labelled.join(filed.hot_keys, "bucket").groupBy("bucket", "crowd").count()
+    shares = crowded.rows.groupBy("bucket", "crowd").count()
     largest = top_k_per_group(shares, ["bucket"], [F.desc("count"), "crowd"], 1)
-    probes = join_lookup(labelled, largest, ["bucket", "crowd"], "left_anti")
-    wanted = (F.col("crowd") != F.col("other_crowd")) & may_reach(threshold, banding)
-    return _Split(members, candidates(replace(filed, rows=labelled), wanted, probes))
+    probes = join_lookup(crowded.rows, largest, ["bucket", "crowd"], "left_anti")
+    wanted = (F.col("crowd") != F.col("other_crowd")) & promising
+    met = meetings(ordinary, wanted), meetings(crowded, wanted, probes)
+    return _Split(members, distinct_pairs(*met))
 
 
-def _crowd_members(filed: SaltedRows, histories: DataFrame, threshold: Fraction) -> DataFrame:
-    crowded = filed.rows.join(filed.hot_keys, "bucket").select("bucket", "history_id")
+def _crowd_members(
+    crowded: DataFrame, promising: Column, histories: DataFrame, threshold: Fraction
+) -> DataFrame:
     pivots = top_k_per_group(crowded, ["bucket"], [F.xxhash64("history_id")], PIVOTS_PER_BUCKET)
-    tried = join_lookup(crowded, pivots.withColumnRenamed(*ENDS), ["bucket"])
+    tried = join_lookup(crowded, as_other(pivots, "bucket"), ["bucket"]).where(promising)
     links = verified(distinct_pairs(tried), histories, threshold, salted=True)
     followers = connected_components(links.select(*ENDS)).toDF("history_id", "crowd")
     return followers.union(followers.selectExpr("crowd AS history_id", "crowd").distinct())

@@ -2,7 +2,8 @@
 
 Histories are filed under bucket keys and meet only others in their buckets. A bucket join emits
 just the pairs that pass cheap tests on their sizes and on short sketches. Those few are then
-compared in full. Crowded buckets are sliced across tasks, never cut.
+compared in full. Postings in ordinary buckets are shuffled once, into tasks of bounded size.
+Crowded buckets are set apart and sliced across tasks, never cut.
 
 A table of histories has `history_id`, unique, and the list of `movies`.
 """
@@ -11,6 +12,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from reelwise.kernels.set_keys import (
     partition_keys,
 )
 from reelwise.operators.joins import SaltedRows, find_hot_keys
-from reelwise.session import PAIR_SLICE_ROWS
+from reelwise.session import PAIR_SLICE_ROWS, tasks_for
 from reelwise.sources.scratch import materialize, written_copy
 
 # Jaccard similarities from which two users count as similar, and as near copies.
@@ -102,9 +104,10 @@ def exact_keys(histories: DataFrame, threshold: Fraction) -> KeyMaker:
     return keys
 
 
-def postings(histories: DataFrame, make_keys: KeyMaker) -> DataFrame:
-    """One short row for each bucket of each history: bucket, history_id, size and sketches."""
-    names = ["bucket", "history_id", "size", *PARITY, *MINWISE]
+def postings(histories: DataFrame, make_keys: KeyMaker, *labels: str) -> DataFrame:
+    """A short row for each bucket of each history: bucket, history_id, `labels`, size, sketches."""
+    carried = ["history_id", *labels]
+    names = ["bucket", *carried, "size", *PARITY, *MINWISE]
 
     def file_away(batches: Batches) -> Batches:
         for batch in filter(len, batches):
@@ -112,11 +115,47 @@ def postings(histories: DataFrame, make_keys: KeyMaker) -> DataFrame:
             rows, buckets = make_keys(movies, sizes)
             parity = parity_sketches(movies, sizes, len(PARITY))
             minwise = minwise_sketches(movies, sizes, len(MINWISE))
-            facts = (batch["history_id"].to_numpy(), sizes, *parity, *minwise)
+            facts = (*(batch[name].to_numpy() for name in carried), sizes, *parity, *minwise)
             yield pa.record_batch([buckets, *(fact[rows] for fact in facts)], names)
 
     schema = ", ".join(f"{name} long" for name in names)
-    return histories.select("history_id", "movies").mapInArrow(file_away, schema)
+    return histories.select(*carried, "movies").mapInArrow(file_away, schema)
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """How a search files histories: its `keys`, the crowded ones, and the `tasks` for the rest."""
+
+    keys: KeyMaker
+    hot_keys: DataFrame | None
+    tasks: int
+
+    @classmethod
+    def of(cls, histories: DataFrame, threshold: Fraction, banding: Banding | None) -> "Buckets":
+        """The bands of a `banding`, or without one, buckets that miss no pair."""
+        keys = banding.keys if banding else exact_keys(histories, threshold)
+        hot = find_hot_keys(histories, lambda few: postings(few, keys)[["bucket"]], PAIR_SLICE_ROWS)
+        count, movies = histories.agg(F.count("*"), F.zeroifnull(F.sum(F.size("movies")))).first()
+        # In each of about two size classes, one exact key more than the movies that may differ.
+        rows = count * banding.bands if banding else 2 * (count + movies * (1 / threshold - 1))
+        return cls(keys, hot, tasks_for(histories.sparkSession, rows))
+
+    def ordinary(self, histories: DataFrame, *labels: str) -> SaltedRows:
+        """The postings outside crowded buckets. Shuffled once, they serve both sides of a join."""
+        filed = postings(histories, self.keys, *labels)
+        if self.hot_keys is not None:
+            filed = filed.join(self.hot_keys, "bucket", "left_anti")
+        return SaltedRows(filed.repartition(self.tasks, "bucket"), ["bucket"], None)
+
+    def crowded(self, histories: DataFrame) -> SaltedRows:
+        """The postings in crowded buckets, of which there must be some."""
+        filed = postings(histories, self.keys).join(self.hot_keys, "bucket", "left_semi")
+        return SaltedRows(written_copy(filed), ["bucket"], self.hot_keys)
+
+    def file(self, histories: DataFrame) -> list[SaltedRows]:
+        """All postings, in parts that have no bucket in common."""
+        crowded = [] if self.hot_keys is None else [self.crowded(histories)]
+        return [self.ordinary(histories), *crowded]
 
 
 def as_other(rows: DataFrame, *shared: str) -> DataFrame:
@@ -145,19 +184,20 @@ def may_reach(threshold: Fraction, banding: Banding | None) -> Column:
     return F.expr(" AND ".join(tests))
 
 
-def candidates(filed: SaltedRows, wanted: Column, probes: DataFrame | None = None) -> DataFrame:
-    """Distinct (history_id < other_history_id) whose postings share a bucket and are `wanted`.
+def meetings(filed: SaltedRows, wanted: Column, probes: DataFrame | None = None) -> DataFrame:
+    """The `wanted` pairs of postings that share a bucket.
 
-    With `probes`, a subset of the `filed` postings, at least one of a pair must be among them.
+    They are pairs among the `filed` postings or, with `probes`, of a filed posting and a probe.
     """
     own, other = F.col("history_id"), F.col("other_history_id")
     met = filed.join(as_other(filed.rows if probes is None else probes, "bucket"))
-    return distinct_pairs(met.where((own < other if probes is None else own != other) & wanted))
+    return met.where((own < other if probes is None else own != other) & wanted)
 
 
-def distinct_pairs(pairs: DataFrame) -> DataFrame:
-    """Each pair of histories once, as (history_id < other_history_id)."""
-    return pairs.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS).distinct()
+def distinct_pairs(*parts: DataFrame) -> DataFrame:
+    """Each pair of histories in any of the `parts` once, as (history_id < other_history_id)."""
+    ordered = (pairs.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS) for pairs in parts)
+    return reduce(DataFrame.union, ordered).distinct()
 
 
 def verified(
@@ -186,19 +226,6 @@ def verified(
     )
 
 
-def file_histories(
-    histories: DataFrame, threshold: Fraction, banding: Banding | None
-) -> SaltedRows:
-    """Postings under the bands of a `banding`, or without one under keys that miss no pair."""
-    keys = banding.keys if banding else exact_keys(histories, threshold)
-    filed = postings(histories, keys)
-    hot = find_hot_keys(histories, lambda some: postings(some, keys)[["bucket"]], PAIR_SLICE_ROWS)
-    if hot is None:
-        # Shuffled here, once, the postings serve as both sides of the bucket join.
-        return SaltedRows(filed.repartition("bucket"), ["bucket"], None)
-    return SaltedRows(written_copy(filed), ["bucket"], hot)
-
-
 def similar_histories(
     histories: DataFrame,
     threshold: Fraction,
@@ -209,6 +236,13 @@ def similar_histories(
 
     `involving` narrows the search to pairs with one of its history_ids.
     """
-    filed = file_histories(histories, threshold, banding)
-    probes = None if involving is None else filed.rows.join(involving, "history_id", "left_semi")
-    return verified(candidates(filed, may_reach(threshold, banding), probes), histories, threshold)
+    buckets, wanted = Buckets.of(histories, threshold, banding), may_reach(threshold, banding)
+    if involving is None:
+        met = [meetings(filed, wanted) for filed in buckets.file(histories)]
+    else:
+        marks = involving.select("history_id", F.lit(True).alias("sought")).distinct()
+        marked = materialize(histories[["history_id", "movies"]].join(marks, "history_id", "left"))
+        sought, rest = (buckets.file(marked.where(part)) for part in ("sought", "sought IS NULL"))
+        met = [meetings(filed, wanted) for filed in sought]
+        met += [meetings(filed, wanted, probes.rows) for filed, probes in zip(rest, sought)]
+    return verified(distinct_pairs(*met), histories, threshold)

@@ -1,14 +1,15 @@
 """Comparing results, and plain single-machine versions of what the jobs compute."""
 
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import combinations
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelwise.sources.tables import SCHEMAS, Tables
 
@@ -54,6 +55,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's figures for each stage that `action` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = sorted({number for job in jobs for number in job.stageIds})
+    return [store.lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+
+
 def files_under(folder: Path) -> dict[Path, int]:
     """Every file with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -18,6 +18,7 @@ from tests.support import (
     files_under,
     histories_of,
     jaccard,
+    stages_of,
     true_pairs,
     usable_rows,
 )
@@ -232,3 +233,22 @@ def test_an_update_survives_a_stop_and_a_repeat(spark, tmp_path, monkeypatch):
 
 def test_an_unknown_user_is_like_nobody(spark, odd):
     assert similar_users.users_like_one_user(spark, odd.folder, user_id=404).collect() == []
+
+
+@pytest.fixture
+def small_crowd(spark, configure):
+    """Ratings of 2,000 users with 100 movies each; 20 are near copies, which crowd some buckets."""
+    configure(PAIR_SLICE_ROWS.setting, 10)
+    histories = {n: [*range(99), 100 + n] for n in range(20)}
+    return watched(spark, histories | {n: range(100 * n, 100 * n + 100) for n in range(20, 2_000)})
+
+
+def long_shuffles(spark, search):
+    """The stages that shuffle many of `small_crowd`'s postings, which are wider than counts."""
+    stages = stages_of(spark, lambda: search().collect())
+    long = [stage for stage in stages if stage.shuffleWriteRecords() > 20_000]
+    return [stage for stage in long if stage.shuffleWriteBytes() > 30 * stage.shuffleWriteRecords()]
+
+
+def test_a_small_crowd_does_not_make_top_lists_shuffle_all_postings_again(spark, small_crowd):
+    assert len(long_shuffles(spark, Viewers.of(small_crowd).nearest)) == 1
