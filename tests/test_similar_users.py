@@ -252,3 +252,9 @@ def long_shuffles(spark, search):
 
 def test_a_small_crowd_does_not_make_top_lists_shuffle_all_postings_again(spark, small_crowd):
     assert len(long_shuffles(spark, Viewers.of(small_crowd).nearest)) == 1
+
+
+def test_neighbours_votes_shuffle_the_postings_once(spark, small_crowd):
+    viewers = Viewers.of(small_crowd)
+    likes = small_crowd.where("user_id < 20").withColumn("rating", F.lit(5.0))
+    assert len(long_shuffles(spark, lambda: viewers.recommend(likes))) == 1
