@@ -149,7 +149,7 @@ def factorize_watching(
     usual objective with gravity.
     """
     extra = confidence - 1
-    targets = watched_pairs(ratings).withColumn("rating", F.lit(confidence / extra))
+    targets = written_copy(watched_pairs(ratings)).withColumn("rating", F.lit(confidence / extra))
     return factorize(targets, replace(settings, reg=settings.reg / extra, gravity=1 / extra))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.ratings import has_ids, has_rating, is_liked
+from reelwise.operators.gathering import gathered
 
 PAIR = ["user_id", "movie_id"]
 
@@ -19,7 +20,8 @@ def usable(ratings: DataFrame) -> DataFrame:
 
 def watched_pairs(ratings: DataFrame) -> DataFrame:
     """Who has seen what: the distinct (user_id, movie_id), whatever the rating."""
-    return ratings.where(has_ids()).select(*PAIR).distinct()
+    pairs = ratings.where(has_ids()).select(*PAIR)
+    return gathered(pairs, "user_id", DataFrame.distinct).distinct()
 
 
 def liked_pairs(ratings: DataFrame) -> DataFrame:
@@ -35,11 +37,18 @@ def watch_histories(ratings: DataFrame) -> DataFrame:
 
 def matrix_cells(ratings: DataFrame) -> DataFrame:
     """Per (user_id, movie_id), the number of usable `rating_rows` and their `rating_sum`."""
-    return (
-        usable(ratings)
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("rating_rows"), F.sum("rating").alias("rating_sum"))
-    )
+    return _summed(cell_parts(ratings))
+
+
+def cell_parts(ratings: DataFrame) -> DataFrame:
+    """Rows that add up to the `matrix_cells`, `gathered` by user."""
+    parts = usable(ratings).selectExpr(*PAIR, "1L AS rating_rows", "double(rating) AS rating_sum")
+    return gathered(parts, "user_id", _summed)
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("rating_rows", "rating_sum"))
+    return parts.groupBy(*PAIR).agg(*sums)
 
 
 def counted_ratings(ratings: DataFrame, *also_by: str) -> DataFrame:
