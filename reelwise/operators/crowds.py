@@ -65,9 +65,10 @@ def closest_links(
     """
     split = _split_off_crowds(histories, threshold, banding)
     if split.members is None:
-        return verified(split.candidates, histories, threshold)
+        return verified(split.candidates, histories, threshold, banding=banding)
     within = _closest_within_crowds(split.members, histories, threshold, k, banding)
-    return verified(split.candidates.union(within), histories, threshold, salted=True)
+    pairs = split.candidates.union(within)
+    return verified(pairs, histories, threshold, salted=True, banding=banding)
 
 
 def _split_off_crowds(histories: DataFrame, threshold: Fraction, banding: Banding | None) -> _Split:

@@ -36,9 +36,12 @@ SIMILAR = Fraction(1, 2)
 NEAR_COPY = Fraction(4, 5)
 
 ENDS = ("history_id", "other_history_id")
+LISTS = ("movies", "other_movies")
 # The columns of the two 256-bit sketches.
 PARITY = tuple(f"parity_{word}" for word in range(4))
 MINWISE = tuple(f"minwise_{word}" for word in range(4))
+# Up to this length the parity sketch is a good filter, so postings leave the minwise one blank.
+SHORT_HISTORY = 64
 # The exact search knows the popularity of this many movies and takes all others for rare.
 POPULAR_MOVIES = 50_000
 
@@ -114,7 +117,7 @@ def postings(histories: DataFrame, make_keys: KeyMaker, *labels: str) -> DataFra
             movies, sizes = to_ragged(batch["movies"])
             rows, buckets = make_keys(movies, sizes)
             parity = parity_sketches(movies, sizes, len(PARITY))
-            minwise = minwise_sketches(movies, sizes, len(MINWISE))
+            minwise = minwise_sketches(movies, sizes, len(MINWISE)) * (sizes > SHORT_HISTORY)
             facts = (*(batch[name].to_numpy() for name in carried), sizes, *parity, *minwise)
             yield pa.record_batch([buckets, *(fact[rows] for fact in facts)], names)
 
@@ -167,7 +170,8 @@ def may_reach(threshold: Fraction, banding: Banding | None) -> Column:
     """Whether the histories of two postings are worth comparing in full.
 
     Sizes and parity sketches rule out only what is sure to fall short, but they say little about
-    long histories. With a `banding`, its test of the minwise sketches rules those out too.
+    long histories. With a `banding`, its test of the minwise sketches rules those out too. Pairs
+    with a short history take that test later, in `verified`.
     """
 
     def flipped(sketch: tuple[str, ...]) -> str:
@@ -180,7 +184,8 @@ def may_reach(threshold: Fraction, banding: Banding | None) -> Column:
     ]
     if banding:
         least_sizes = ", ".join(map(str, banding.least_sizes(threshold)))
-        tests.append(f"size + other_size >= array({least_sizes})[{flipped(MINWISE)}]")
+        close = f"size + other_size >= array({least_sizes})[{flipped(MINWISE)}]"
+        tests.append(f"(least(size, other_size) <= {SHORT_HISTORY} OR {close})")
     return F.expr(" AND ".join(tests))
 
 
@@ -201,12 +206,17 @@ def distinct_pairs(*parts: DataFrame) -> DataFrame:
 
 
 def verified(
-    pairs: DataFrame, histories: DataFrame, threshold: Fraction, salted: bool = False
+    pairs: DataFrame,
+    histories: DataFrame,
+    threshold: Fraction,
+    salted: bool = False,
+    banding: Banding | None = None,
 ) -> DataFrame:
     """The pairs that reach `threshold`, with exact shared_movies and jaccard.
 
     The other columns of both histories come along, the second's with the prefix `other_`. Set
-    `salted` where one history may be in a large share of the pairs.
+    `salted` where one history may be in a large share of the pairs. With a `banding`, pairs must
+    also pass its test of the minwise sketches.
     """
     sides = histories, as_other(histories)
     hot = [None, None]
@@ -217,13 +227,30 @@ def verified(
         pairs = SaltedRows(pairs, [end], hot_keys).join(side)
     shared, either = F.col("shared_movies"), F.col("both_sizes") - F.col("shared_movies")
     shared_movies = F.size(F.array_intersect("movies", "other_movies")).cast("long")
-    return (
+    similar = (
         pairs.withColumn("shared_movies", shared_movies)
         .withColumn("both_sizes", F.size("movies") + F.size("other_movies"))
         .where(shared * threshold.denominator >= either * threshold.numerator)
         .withColumn("jaccard", shared / either)
-        .drop("movies", "other_movies", "both_sizes")
+        .drop("both_sizes")
     )
+    if banding:
+        return _with_close_sketches(similar, banding.least_sizes(threshold))
+    return similar.drop(*LISTS)
+
+
+def _with_close_sketches(pairs: DataFrame, least_sizes: np.ndarray) -> DataFrame:
+    """The pairs whose two lists of movies pass the minwise test, without those lists."""
+
+    def keep_close(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            sides = [to_ragged(batch[name]) for name in LISTS]
+            own, other = (minwise_sketches(*side, len(MINWISE)) for side in sides)
+            flipped = np.bitwise_count((own ^ other).view(np.uint64)).sum(axis=0)
+            joint_sizes = sum(sizes for _, sizes in sides)
+            yield batch.drop_columns(LISTS).filter(joint_sizes >= least_sizes[flipped])
+
+    return pairs.mapInArrow(keep_close, pairs.drop(*LISTS).schema)
 
 
 def similar_histories(
@@ -245,4 +272,4 @@ def similar_histories(
         sought, rest = (buckets.file(marked.where(part)) for part in ("sought", "sought IS NULL"))
         met = [meetings(filed, wanted) for filed in sought]
         met += [meetings(filed, wanted, probes.rows) for filed, probes in zip(rest, sought)]
-    return verified(distinct_pairs(*met), histories, threshold)
+    return verified(distinct_pairs(*met), histories, threshold, banding=banding)

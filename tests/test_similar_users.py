@@ -258,3 +258,9 @@ def test_neighbours_votes_shuffle_the_postings_once(spark, small_crowd):
     viewers = Viewers.of(small_crowd)
     likes = small_crowd.where("user_id < 20").withColumn("rating", F.lit(5.0))
     assert len(long_shuffles(spark, lambda: viewers.recommend(likes))) == 1
+
+
+def test_a_search_for_some_users_shuffles_each_posting_once(spark, small_crowd):
+    viewers, users = Viewers.of(small_crowd), spark.range(0, 2_000, 2).toDF("user_id")
+    stages = long_shuffles(spark, lambda: viewers.pairs_involving(users))
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) <= 2_000 * Banding().bands
