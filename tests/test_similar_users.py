@@ -264,3 +264,7 @@ def test_a_search_for_some_users_shuffles_each_posting_once(spark, small_crowd):
     viewers, users = Viewers.of(small_crowd), spark.range(0, 2_000, 2).toDF("user_id")
     stages = long_shuffles(spark, lambda: viewers.pairs_involving(users))
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) <= 2_000 * Banding().bands
+
+
+def test_groups_shuffle_the_postings_once(spark, small_crowd):
+    assert len(long_shuffles(spark, Viewers.of(small_crowd).groups)) == 1
