@@ -25,7 +25,7 @@ from reelwise.functions.vectors import with_direction
 from reelwise.kernels.least_squares import moment_count
 from reelwise.model import PRODUCTION, FactorModel, Settings
 from reelwise.operators.joins import collect_if_small
-from reelwise.operators.ratings import matrix_cells, usable, watched_pairs
+from reelwise.operators.ratings import cell_parts, matrix_cells, usable, watched_pairs
 from reelwise.operators.regression import side_moments, solve_moments, square_sums
 from reelwise.operators.user_blocks import solve_users, solve_users_then_movies, user_blocks
 from reelwise.session import BROADCAST_BYTES
@@ -69,7 +69,7 @@ class RatingMatrix:
         elif table.num_rows:
             self._movies = self._spark.createDataFrame(table, movies.schema)
             totals = _column_sums(table, "rows", "squares")
-            self._cells = user_blocks(matrix_cells(ratings), table["movie_id"].sort())
+            self._cells = user_blocks(cell_parts(ratings), table["movie_id"].sort())
         else:
             raise NoRatingsError("nothing to train on: no good line or usable rating is left")
         self.rating_rows, self._squares = totals

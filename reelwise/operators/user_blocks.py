@@ -21,28 +21,40 @@ from reelwise.sources.scratch import materialize
 
 # Per user, the id and number of cells. Per cell, the movie's place, and its ratings' count and sum.
 LAYOUT = {"user_ids": "<i8", "lengths": "<i8", "places": "<i4", "counts": "<f8", "totals": "<f8"}
+# The users of a block are solved together, so this bounds the memory for their moments.
+BLOCK_USERS = 10_000
 
 Block = dict[str, np.ndarray]
 
 
-def user_blocks(cells: DataFrame, movie_ids: pa.ChunkedArray) -> DataFrame:
-    """Pack matrix cells into materialized blocks. `movie_ids` lists all their movies, sorted."""
+def user_blocks(parts: DataFrame, movie_ids: pa.ChunkedArray) -> DataFrame:
+    """Add `cell_parts` up into materialized blocks. `movie_ids` lists all their movies, sorted.
+
+    The parts come with whole users in tasks of bounded size, so each task packs its own at once.
+    """
 
     def pack(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            movies, counts, totals = batch["cells"].flatten().flatten()
-            places = pc.index_in(movies, movie_ids.combine_chunks())
-            arrays = (batch["user_id"], batch["cells"].value_lengths(), places, counts, totals)
+        if not (filled := list(filter(len, batches))):
+            return
+        rows = pa.concat_batches(filled)
+        user_ids = rows["user_id"].unique().sort()
+        owners = pc.index_in(rows["user_id"], user_ids).to_numpy().astype(np.int64)
+        places = pc.index_in(rows["movie_id"], movie_ids.combine_chunks()).to_numpy()
+        cells, cell_of = np.unique(owners * len(movie_ids) + places, return_inverse=True)
+        owners, places = np.divmod(cells, len(movie_ids))
+        counts, totals = (np.bincount(cell_of, rows[n]) for n in ("rating_rows", "rating_sum"))
+        per_user, per_cell = (user_ids.to_numpy(), np.bincount(owners)), (places, counts, totals)
+        for first in range(0, len(user_ids), BLOCK_USERS):
+            users = slice(first, first + BLOCK_USERS)
+            theirs = slice(*np.searchsorted(owners, [users.start, users.stop]))
+            arrays = (*(each[users] for each in per_user), *(each[theirs] for each in per_cell))
             packed = {
-                name: [array.to_numpy().astype(kind).tobytes()]
+                name: [array.astype(kind).tobytes()]
                 for array, (name, kind) in zip(arrays, LAYOUT.items())
             }
             yield pa.record_batch(packed)
 
-    # A user has at most one cell for each of `movie_ids`, which bounds the list.
-    cell = F.struct("movie_id", "rating_rows", "rating_sum")
-    users = cells.groupBy("user_id").agg(F.collect_list(cell).alias("cells"))
-    return materialize(users.mapInArrow(pack, ", ".join(f"{name} binary" for name in LAYOUT)))
+    return materialize(parts.mapInArrow(pack, ", ".join(f"{name} binary" for name in LAYOUT)))
 
 
 def solve_users(blocks: DataFrame, movies: Broadcast, settings: Settings) -> DataFrame:

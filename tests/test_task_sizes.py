@@ -3,11 +3,12 @@
 import pytest
 
 from reelwise.model import Settings
-from reelwise.operators.factorization import factorize_watching
+from reelwise.operators import user_blocks
+from reelwise.operators.factorization import RatingMatrix, factorize_watching
 from reelwise.operators.ratings import matrix_cells, watched_pairs
 from reelwise.session import TASK_ROWS
 from reelwise.sources.scratch import written_copy
-from tests.support import assert_same_rows, stages_of
+from tests.support import assert_same_rows, plan_of, stages_of
 
 MOST_ROWS = 2_000
 
@@ -46,3 +47,17 @@ def test_folding_a_busy_user_first_changes_no_pair_and_no_cell(ratings):
     cells = cells.select("user_id", "movie_id", "count(1)", "sum(rating)").collect()
     assert sorted(matrix_cells(ratings).collect()) == sorted(cells)
     assert_same_rows(watched_pairs(ratings), [cell[:2] for cell in cells])
+
+
+def test_ratings_are_packed_for_training_straight_from_the_shuffle(ratings, monkeypatch):
+    plans = []
+    monkeypatch.setattr(user_blocks, "materialize", lambda blocks: plans.append(plan_of(blocks)))
+    RatingMatrix(ratings)
+    assert "Aggregate" not in plans[0].partition("Exchange")[0]
+
+
+def test_the_size_of_blocks_does_not_change_a_fit(ratings, monkeypatch):
+    whole = RatingMatrix(ratings).fit(Settings(iterations=1))
+    monkeypatch.setattr(user_blocks, "BLOCK_USERS", 3)
+    cut_up = RatingMatrix(ratings).fit(Settings(iterations=1))
+    assert_same_rows(cut_up.model().as_table(), whole.model().as_table())
