@@ -13,12 +13,16 @@ SAMPLED_PER_TASK = 200
 BUSY_SHARE = 0.25
 
 
-def gathered(rows: DataFrame, key: str, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def gathered(
+    rows: DataFrame, key: str, fold: Callable[[DataFrame], DataFrame], fan_out: int = 1
+) -> DataFrame:
     """The rows partitioned by `key`, which is never null, with about `TASK_ROWS` in a task.
 
     Aggregates and windows on the key then need no further shuffle. The rows of busy keys first go
     through `fold`, which must make them few without changing what the caller derives from them.
     So the sample only decides how work is spread. `rows` are read up to three times.
+
+    A caller that turns each row into `fan_out` rows gets as many times more tasks.
     """
     spark = rows.sparkSession
     most = TASK_ROWS.get(spark)
@@ -30,4 +34,4 @@ def gathered(rows: DataFrame, key: str, fold: Callable[[DataFrame], DataFrame])
     if busy:
         is_busy = F.col(key).isin(busy)
         rows = rows.where(~is_busy).unionByName(fold(rows.where(is_busy)))
-    return rows.repartition(tasks_for(spark, total), key)
+    return rows.repartition(tasks_for(spark, total * fan_out), key)

@@ -18,15 +18,18 @@ def usable(ratings: DataFrame) -> DataFrame:
     return ratings.where(has_ids() & has_rating())
 
 
-def watched_pairs(ratings: DataFrame) -> DataFrame:
-    """Who has seen what: the distinct (user_id, movie_id), whatever the rating."""
+def watched_pairs(ratings: DataFrame, fan_out: int = 1) -> DataFrame:
+    """Who has seen what: the distinct (user_id, movie_id), whatever the rating.
+
+    They are `gathered` by user, in tasks that have room for `fan_out` rows per pair.
+    """
     pairs = ratings.where(has_ids()).select(*PAIR)
-    return gathered(pairs, "user_id", DataFrame.distinct).distinct()
+    return gathered(pairs, "user_id", DataFrame.distinct, fan_out).distinct()
 
 
-def liked_pairs(ratings: DataFrame) -> DataFrame:
+def liked_pairs(ratings: DataFrame, fan_out: int = 1) -> DataFrame:
     """The distinct (user_id, movie_id) that were ever rated as liked."""
-    return watched_pairs(ratings.where(is_liked()))
+    return watched_pairs(ratings.where(is_liked()), fan_out)
 
 
 def watch_histories(ratings: DataFrame) -> DataFrame:

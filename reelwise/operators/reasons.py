@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.functions.vectors import TIE_DECIMALS, dot, with_direction
-from reelwise.model import FactorModel
+from reelwise.model import LIST_LENGTH, FactorModel
 from reelwise.operators.joins import Lookup
 from reelwise.operators.ranking import top_k_per_group
 from reelwise.operators.ratings import liked_pairs
@@ -22,7 +22,8 @@ def with_reasons(recommendations: DataFrame, ratings: DataFrame, model: FactorMo
         return found.drop("movie_id").withColumnRenamed("direction", f"{role}_direction")
 
     offers = recommendations.selectExpr("user_id", "rank AS place", "movie_id AS offered")
-    likes = liked_pairs(ratings).toDF("user_id", "liked")
+    # Each like meets a whole list of offers, and is ranked in the task that it comes in.
+    likes = liked_pairs(ratings, fan_out=LIST_LENGTH).toDF("user_id", "liked")
     pairs = offers.join(likes.hint("merge"), "user_id", "left")
     nearness = dot("offered_direction", "liked_direction", model.rank)
     compared = add_direction(add_direction(pairs, "offered"), "liked").select(

@@ -2,10 +2,11 @@
 
 import pytest
 
-from reelwise.model import Settings
+from reelwise.model import FactorModel, Settings
 from reelwise.operators import user_blocks
 from reelwise.operators.factorization import RatingMatrix, factorize_watching
 from reelwise.operators.ratings import matrix_cells, watched_pairs
+from reelwise.operators.reasons import with_reasons
 from reelwise.session import TASK_ROWS
 from reelwise.sources.scratch import written_copy
 from tests.support import assert_same_rows, plan_of, stages_of
@@ -61,3 +62,14 @@ def test_the_size_of_blocks_does_not_change_a_fit(ratings, monkeypatch):
     monkeypatch.setattr(user_blocks, "BLOCK_USERS", 3)
     cut_up = RatingMatrix(ratings).fit(Settings(iterations=1))
     assert_same_rows(cut_up.model().as_table(), whole.model().as_table())
+
+
+def vectors(spark, key, count):
+    features = "transform(sequence(1, 10), i -> float(hash(id, i) / 1e9)) AS features"
+    return spark.range(count).selectExpr(f"id AS {key}", features)
+
+
+def test_reasons_have_bounded_tasks(spark, ratings):
+    model = FactorModel(vectors(spark, "user_id", 100), vectors(spark, "movie_id", 400))
+    offers = spark.range(100).selectExpr("id AS user_id", "1 AS rank", "id AS movie_id")
+    assert_bounded_tasks(spark, lambda: with_reasons(offers, ratings, model).collect())
