@@ -268,3 +268,7 @@ def test_a_search_for_some_users_shuffles_each_posting_once(spark, small_crowd):
 
 def test_groups_shuffle_the_postings_once(spark, small_crowd):
     assert len(long_shuffles(spark, Viewers.of(small_crowd).groups)) == 1
+
+
+def test_pairs_shuffle_the_postings_once(spark, small_crowd):
+    assert len(long_shuffles(spark, Viewers.of(small_crowd).pairs)) == 1
