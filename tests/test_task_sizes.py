@@ -7,6 +7,7 @@ from reelwise.operators import user_blocks
 from reelwise.operators.factorization import RatingMatrix, factorize_watching
 from reelwise.operators.ratings import matrix_cells, watched_pairs
 from reelwise.operators.reasons import with_reasons
+from reelwise.operators.taste import nearest_users
 from reelwise.session import TASK_ROWS
 from reelwise.sources.scratch import written_copy
 from tests.support import assert_same_rows, plan_of, stages_of
@@ -73,3 +74,8 @@ def test_reasons_have_bounded_tasks(spark, ratings):
     model = FactorModel(vectors(spark, "user_id", 100), vectors(spark, "movie_id", 400))
     offers = spark.range(100).selectExpr("id AS user_id", "1 AS rank", "id AS movie_id")
     assert_bounded_tasks(spark, lambda: with_reasons(offers, ratings, model).collect())
+
+
+def test_nearest_users_by_taste_have_bounded_tasks(spark, ratings):
+    model = FactorModel(vectors(spark, "user_id", 500), vectors(spark, "movie_id", 1))
+    assert_bounded_tasks(spark, lambda: nearest_users(model).collect())
