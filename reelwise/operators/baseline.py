@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelwise.model import stack_sides
+from reelwise.operators.gathering import gathered
 from reelwise.operators.joins import join_lookup
 from reelwise.operators.ratings import PAIR, usable
 from reelwise.sources.scratch import materialize
@@ -13,21 +14,12 @@ def fit_offsets(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) ->
     """Fit damped offsets in turn, movies first; return (side, id, rating_rows, bias, rmse).
 
     The cells are partitioned and sorted by user once. A sweep then derives the user offsets where
-    the cells lie and shuffles only per-movie sums.
+    the cells lie and shuffles only per-movie sums. A cell is one rating or, for a busy user, all
+    their ratings of one movie.
     """
     weight, mean = F.col("weight"), F.col("mean")
-    cells = (
-        usable(ratings)
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("weight"),
-            F.avg("rating").alias("mean"),
-            F.var_pop("rating").alias("spread"),
-        )
-        .repartition("user_id")
-        .sortWithinPartitions("user_id")
-        .persist()
-    )
+    single = usable(ratings).selectExpr(*PAIR, "1L AS weight", "rating AS mean", "0d AS spread")
+    cells = gathered(single, "user_id", _folded).sortWithinPartitions("user_id").persist()
     try:
         overall = cells.agg(F.sum(weight * mean) / F.sum(weight)).first()[0] or 0.0
         same_user = Window.partitionBy("user_id")
@@ -53,3 +45,10 @@ def fit_offsets(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) ->
         return materialize(stack_sides(*sides))
     finally:
         cells.unpersist()
+
+
+def _folded(single: DataFrame) -> DataFrame:
+    """Cells of one rating each, as one cell per user and movie."""
+    return single.groupBy(*PAIR).agg(
+        F.count("*").alias("weight"), F.avg("mean").alias("mean"), F.var_pop("mean").alias("spread")
+    )

@@ -4,6 +4,7 @@ import pytest
 
 from reelwise.model import FactorModel, Settings
 from reelwise.operators import user_blocks
+from reelwise.operators.baseline import fit_offsets
 from reelwise.operators.factorization import RatingMatrix, factorize_watching
 from reelwise.operators.ratings import matrix_cells, watched_pairs
 from reelwise.operators.reasons import with_reasons
@@ -79,3 +80,10 @@ def test_reasons_have_bounded_tasks(spark, ratings):
 def test_nearest_users_by_taste_have_bounded_tasks(spark, ratings):
     model = FactorModel(vectors(spark, "user_id", 500), vectors(spark, "movie_id", 1))
     assert_bounded_tasks(spark, lambda: nearest_users(model).collect())
+
+
+def test_offsets_have_bounded_tasks_and_do_not_depend_on_them(spark, ratings, configure):
+    rows = []
+    assert_bounded_tasks(spark, lambda: rows.extend(fit_offsets(few_movies(ratings), 2).collect()))
+    configure(TASK_ROWS.setting, TASK_ROWS.default)
+    assert_same_rows(fit_offsets(few_movies(ratings), 2), rows)
