@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelwise.model import HISTORY_LENGTH
-from reelwise.operators.joins import join_lookup
+from reelwise.operators.gathering import gathered
+from reelwise.operators.joins import Lookup, join_lookup
 from reelwise.operators.ranking import in_rank_order, top_k_per_group
-from reelwise.operators.ratings import usable
+from reelwise.operators.ratings import PAIR, usable
 
 
 def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
@@ -18,11 +19,18 @@ def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
 def best_rated(ratings: DataFrame, movies: DataFrame, n: int = HISTORY_LENGTH) -> DataFrame:
     """Each user's `n` best-rated titles as (user_id, rank, movie_id, title, rating).
 
-    Titles are looked up before ranking, so an unlisted movie does not use up a place.
+    Unlisted movies drop out before ranking, so they use up no place. Every other rating has a title
+    at least, so only a user's `n` best ratings need theirs.
     """
-    titled = with_titles(usable(ratings), movies).select("user_id", "movie_id", "title", "rating")
-    order = [F.desc("rating"), "movie_id", F.asc_nulls_last("title")]
-    return top_k_per_group(titled, ["user_id"], order, n)
+    titles, order = Lookup(movies.select("movie_id", "title")), [F.desc("rating"), "movie_id"]
+
+    def best(rows: DataFrame) -> DataFrame:
+        return top_k_per_group(rows, ["user_id"], order, n).drop("rank")
+
+    listed = titles.onto(usable(ratings).select(*PAIR, "rating"), ["movie_id"], "left_semi")
+    shortlist = best(gathered(listed, "user_id", best))
+    titled = titles.onto(shortlist, ["movie_id"]).select(*PAIR, "title", "rating")
+    return top_k_per_group(titled, ["user_id"], [*order, F.asc_nulls_last("title")], n)
 
 
 def page_sections(recommendations: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:

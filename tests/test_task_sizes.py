@@ -6,6 +6,8 @@ from reelwise.model import FactorModel, Settings
 from reelwise.operators import user_blocks
 from reelwise.operators.baseline import fit_offsets
 from reelwise.operators.factorization import RatingMatrix, factorize_watching
+from reelwise.operators.pages import best_rated
+from reelwise.operators.ranking import top_k_per_group
 from reelwise.operators.ratings import matrix_cells, watched_pairs
 from reelwise.operators.reasons import with_reasons
 from reelwise.operators.taste import nearest_users
@@ -87,3 +89,17 @@ def test_offsets_have_bounded_tasks_and_do_not_depend_on_them(spark, ratings, co
     assert_bounded_tasks(spark, lambda: rows.extend(fit_offsets(few_movies(ratings), 2).collect()))
     configure(TASK_ROWS.setting, TASK_ROWS.default)
     assert_same_rows(fit_offsets(few_movies(ratings), 2), rows)
+
+
+@pytest.fixture
+def movies(spark):
+    """A catalogue that lacks the odd ids and has two titles for some of the others."""
+    return spark.range(203).selectExpr("id % 200 * 2 AS movie_id", "string(id) AS title")
+
+
+def test_best_rated_titles_have_bounded_tasks_and_stay_exact(spark, ratings, movies):
+    rows = []
+    assert_bounded_tasks(spark, lambda: rows.extend(best_rated(ratings, movies, 30).collect()))
+    titled = ratings.join(movies, "movie_id").select("user_id", "movie_id", "title", "rating")
+    order = [titled.rating.desc(), "movie_id", "title"]
+    assert_same_rows(rows, top_k_per_group(titled, ["user_id"], order, 30))
