@@ -8,6 +8,7 @@ from reelwise.operators.gathering import gathered
 from reelwise.operators.joins import Lookup, join_lookup
 from reelwise.operators.ranking import in_rank_order, top_k_per_group
 from reelwise.operators.ratings import PAIR, usable
+from reelwise.session import tasks_for
 
 
 def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
@@ -50,8 +51,11 @@ def dashboards(recommendations: DataFrame, ratings: DataFrame, movies: DataFrame
         in_section = F.col("section") == section
         return in_rank_order(F.struct(*fields), ties, where=in_section).alias(section)
 
+    # A user has far fewer entries than ratings as a rule, so the ratings can size the tasks.
+    tasks = tasks_for(ratings.sparkSession, ratings.count())
     return (
         page_sections(recommendations, ratings, movies)
+        .repartition(tasks, "user_id")
         .groupBy("user_id")
         .agg(
             entries("recommended", "rank", "movie_id", "title"),

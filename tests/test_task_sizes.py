@@ -6,7 +6,7 @@ from reelwise.model import FactorModel, Settings
 from reelwise.operators import user_blocks
 from reelwise.operators.baseline import fit_offsets
 from reelwise.operators.factorization import RatingMatrix, factorize_watching
-from reelwise.operators.pages import best_rated
+from reelwise.operators.pages import best_rated, dashboards
 from reelwise.operators.ranking import top_k_per_group
 from reelwise.operators.ratings import matrix_cells, watched_pairs
 from reelwise.operators.reasons import with_reasons
@@ -103,3 +103,13 @@ def test_best_rated_titles_have_bounded_tasks_and_stay_exact(spark, ratings, mov
     titled = ratings.join(movies, "movie_id").select("user_id", "movie_id", "title", "rating")
     order = [titled.rating.desc(), "movie_id", "title"]
     assert_same_rows(rows, top_k_per_group(titled, ["user_id"], order, 30))
+
+
+def many_dashboards(spark, ratings, movies):
+    by_many = ratings.withColumn("user_id", ratings.user_id * 7 + ratings.movie_id % 7)
+    offers = spark.range(700).selectExpr("id AS user_id", "1 AS rank", "id % 400 AS movie_id")
+    return dashboards(offers, by_many, movies)
+
+
+def test_dashboards_have_bounded_tasks(spark, ratings, movies):
+    assert_bounded_tasks(spark, lambda: many_dashboards(spark, ratings, movies).collect())
