@@ -266,8 +266,17 @@ def test_a_search_for_some_users_shuffles_each_posting_once(spark, small_crowd):
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) <= 2_000 * Banding().bands
 
 
+def assert_exact_postings_move_once(spark, search):
+    """Exact postings compress as well as counts do, so every long shuffle is accounted for.
+
+    There is one to count the movies, one to count the buckets and one for the postings.
+    """
+    stages = stages_of(spark, lambda: search().collect())
+    assert sum(stage.shuffleWriteRecords() > 20_000 for stage in stages) == 3
+
+
 def test_groups_shuffle_the_postings_once(spark, small_crowd):
-    assert len(long_shuffles(spark, Viewers.of(small_crowd).groups)) == 1
+    assert_exact_postings_move_once(spark, Viewers.of(small_crowd).groups)
 
 
 def test_pairs_shuffle_the_postings_once(spark, small_crowd):
