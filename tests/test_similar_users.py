@@ -281,3 +281,8 @@ def test_groups_shuffle_the_postings_once(spark, small_crowd):
 
 def test_pairs_shuffle_the_postings_once(spark, small_crowd):
     assert len(long_shuffles(spark, Viewers.of(small_crowd).pairs)) == 1
+
+
+def test_near_copies_shuffle_the_postings_once(spark, small_crowd):
+    viewers = Viewers.of(small_crowd)
+    assert_exact_postings_move_once(spark, lambda: viewers.pairs(NEAR_COPY, exact=True))
