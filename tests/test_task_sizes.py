@@ -13,6 +13,7 @@ from reelwise.operators.reasons import with_reasons
 from reelwise.operators.taste import nearest_users
 from reelwise.session import TASK_ROWS
 from reelwise.sources.scratch import written_copy
+from reelwise.streaming.answers import LookupAnswers
 from tests.support import assert_same_rows, plan_of, stages_of
 
 MOST_ROWS = 2_000
@@ -107,9 +108,16 @@ def test_best_rated_titles_have_bounded_tasks_and_stay_exact(spark, ratings, mov
 
 def many_dashboards(spark, ratings, movies):
     by_many = ratings.withColumn("user_id", ratings.user_id * 7 + ratings.movie_id % 7)
-    offers = spark.range(700).selectExpr("id AS user_id", "1 AS rank", "id % 400 AS movie_id")
+    offers = spark.range(3_500, numPartitions=5).selectExpr(
+        "id % 700 AS user_id", "int(id div 700) + 1 AS rank", "id % 199 * 2 AS movie_id"
+    )
     return dashboards(offers, by_many, movies)
 
 
 def test_dashboards_have_bounded_tasks(spark, ratings, movies):
     assert_bounded_tasks(spark, lambda: many_dashboards(spark, ratings, movies).collect())
+
+
+def test_pages_for_answers_are_published_in_bounded_tasks(spark, ratings, movies, tmp_path):
+    job = LookupAnswers(spark, str(tmp_path))
+    assert_bounded_tasks(spark, lambda: job.publish(many_dashboards(spark, ratings, movies)))
