@@ -11,6 +11,7 @@ Nothing is pruned and no table is broadcast: tokens travel to the shard that hol
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -29,6 +30,7 @@ from reelwise.llm.records import (
     in_runs,
     keys_of,
     tally,
+    to_listed_replicas,
     to_replicas,
     unpack,
 )
@@ -141,11 +143,12 @@ class KatzModel:
         loads = requests(texts.sample(LOAD_SAMPLE, seed=0)).groupBy("shard")
         busy = Measured.of(loads.agg(F.ceil(demand).alias("replicas")).where("replicas > 1"))
         replicas = F.coalesce("replicas", F.lit(1))
-        asked = requests(texts)
-        if busy.count:
-            asked = busy.onto(asked, "shard", "left").mapInArrow(to_replicas, REPLICA_BLOCKS)
+        if busy.is_small:
+            deal = partial(to_listed_replicas, busy.rows.toArrow())
+            asked = exchange.deliver_between(texts, scorer.ask, deal, REPLICA_BLOCKS)
         else:
-            asked = asked.withColumn("replica", F.lit(0).cast("long"))
+            asked = busy.onto(requests(texts), "shard", "left")
+            asked = asked.mapInArrow(to_replicas, REPLICA_BLOCKS)
 
         slice_number = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
         contexts = self.contexts.withColumn("slice", slice_number)
@@ -226,12 +229,13 @@ class _Scorer:
     def ask(self, batches: Batches) -> Batches:
         """Send each token's n-gram, with its doc_id, to the shard that can score it."""
         for batch in batches:
-            for run in text_runs(batch["text"], RUN_BYTES):
-                order = len(self.smoothing.deductions)
-                ngrams, lengths = self.lexicon.ngrams(batch["text"][run], order)
-                asking = np.repeat(batch["doc_id"][run].to_numpy(), lengths)
-                shards = self.lexicon.shards(ngrams[-2], ngrams[-1])
-                yield self.lexicon.exchange.send(shards, np.vstack([ngrams, asking]))
+            yield from (self._ask_for(batch[run]) for run in text_runs(batch["text"], RUN_BYTES))
+
+    def _ask_for(self, texts: pa.RecordBatch) -> pa.RecordBatch:
+        records, lengths = self.lexicon.ngrams(texts["text"], len(self.smoothing.deductions))
+        shards = self.lexicon.shards(records[-2], records[-1])
+        records = np.vstack([records, np.repeat(texts["doc_id"].to_numpy(), lengths)])
+        return self.lexicon.exchange.send(shards, records)
 
     def answer(self, blocks: pa.Table, contexts: pa.Table) -> pa.Table:
         """Score the tokens sent to one shard, and send each document its `SUMS`.

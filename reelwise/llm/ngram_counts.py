@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelwise.kernels.arrays import Batches, locate
 from reelwise.llm.records import BLOCKS, Exchange, in_runs, keys_of, pack, tally, unpack
-from reelwise.llm.words import Words, hash_strings, preceding, text_runs
+from reelwise.llm.words import Words, hash_strings, preceding, release_memory, text_runs
 from reelwise.session import shuffle_tasks
 
 BOUNDARY = 0
@@ -46,7 +46,10 @@ def count_words(documents: DataFrame) -> DataFrame:
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.ascii_lower(texts))
+    release_memory()
+    words = Words.of(pc.ascii_lower(texts))
+    release_memory()
+    return words
 
 
 def _long_codes(words: Words) -> np.ndarray:
@@ -128,19 +131,20 @@ def count_ngrams(documents: DataFrame, lexicon: Lexicon, order: int) -> DataFram
     """
     exchange = lexicon.exchange
 
+    def count_run(texts: pa.Array) -> pa.RecordBatch:
+        ngrams, _ = lexicon.ngrams(texts, order)
+        ngrams = np.vstack(tally(ngrams, np.ones(ngrams.shape[1], np.int64))[:2])
+        return exchange.send(lexicon.shards(ngrams[-2], ngrams[-3]), ngrams)
+
     def extract(batches: Batches) -> Batches:
         for texts in (batch["text"] for batch in batches):
-            for run in text_runs(texts, RUN_BYTES):
-                ngrams, _ = lexicon.ngrams(texts[run], order)
-                ngrams, counts, _ = tally(ngrams, np.ones(ngrams.shape[1], np.int64))
-                shards = lexicon.shards(ngrams[-1], ngrams[-2])
-                yield exchange.send(shards, np.vstack([ngrams, counts]))
+            yield from (count_run(texts[run]) for run in text_runs(texts, RUN_BYTES))
 
     def add_up(blocks: pa.Table) -> pa.Table:
         merged = np.empty((order + 1, 0), np.int64)
         for run in in_runs([blocks]):
-            both = np.hstack([merged, run])
-            merged = np.vstack(tally(both[:-1], both[-1])[:2])
+            merged = np.hstack([merged, run])
+            merged = np.vstack(tally(merged[:-1], merged[-1])[:2])
         before, last, counts = merged[-3:]
         # A word without a short code is not sliced, so all n-grams that end in it are here.
         _, totals, places = tally(last[None], counts)

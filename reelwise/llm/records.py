@@ -5,17 +5,18 @@ information. Records therefore travel in one row per destination. In a task they
 64-bit integers, with a row per field and a column per record.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
 from reelwise.kernels.arrays import Batches
-from reelwise.llm.words import extend_hashes
+from reelwise.llm.words import extend_hashes, release_memory
 
 BLOCKS = "shard long, records long, block binary"
 REPLICA_BLOCKS = "replica long, records long, block binary, shard long"
@@ -23,6 +24,8 @@ REPLICA_BLOCKS = "replica long, records long, block binary, shard long"
 RUN_RECORDS = 500_000
 NARROW_BYTES = 5
 
+Step = Callable[[Batches], Batches]
+
 
 def pack(records: np.ndarray) -> bytes:
     """Compress each byte of each field on its own, so that small numbers cost only their bits.
@@ -30,9 +33,11 @@ def pack(records: np.ndarray) -> bytes:
     The sign moves to the lowest bit. Wide numbers, such as hashes, would only add noise: they leave
     a zero in their place and follow whole at the end.
     """
-    folded = (records << 1 ^ records >> 63).view(np.uint64)
-    is_wide = folded >= 256**NARROW_BYTES - 1
-    narrow = np.ascontiguousarray((folded + 1) * ~is_wide, "<u8")
+    narrow = np.ascontiguousarray(records << 1, "<i8")
+    narrow ^= -(records < 0).view(np.int8)
+    is_wide = narrow.view("<u8") >= 256**NARROW_BYTES - 1
+    narrow += 1
+    narrow *= ~is_wide
     fields = narrow.view(np.uint8).reshape(*records.shape, 8)
     parts = [*(plane for field in fields for plane in field.T[:NARROW_BYTES]), records[is_wide]]
     writer = zstandard.ZstdCompressor(level=1).compressobj(sum(part.nbytes for part in parts))
@@ -44,16 +49,23 @@ def pack(records: np.ndarray) -> bytes:
 def unpack(blocks: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
     """The records of each row of `BLOCKS`."""
     for count, block in zip(blocks["records"].to_pylist(), blocks["block"]):
-        content = block.as_py()
-        fields, unpacked = content[0], np.frombuffer(zstandard.decompress(content[1:]), np.uint8)
-        planes, wide = np.split(unpacked, [fields * NARROW_BYTES * count])
-        narrow = np.zeros((fields, count, 8), np.uint8)
-        for place in range(NARROW_BYTES):
-            narrow[..., place] = planes.reshape(fields, NARROW_BYTES, count)[:, place]
-        folded = narrow.view("<i8")[..., 0] - 1
-        records = folded >> 1 ^ -(folded & 1)
-        records[folded < 0] = wide.view(np.int64)
-        yield records
+        yield _records_in(block.as_py(), count)
+
+
+def _records_in(block: bytes, count: int) -> np.ndarray:
+    """Undo `pack`, in place: one block may hold a whole shard."""
+    fields, unpacked = block[0], np.frombuffer(zstandard.decompress(block[1:]), np.uint8)
+    planes, wide = np.split(unpacked, [fields * NARROW_BYTES * count])
+    narrow = np.zeros((fields, count, 8), np.uint8)
+    for place in range(NARROW_BYTES):
+        narrow[..., place] = planes.reshape(fields, NARROW_BYTES, count)[:, place]
+    records = narrow.view("<i8")[..., 0]
+    records -= 1
+    is_wide, signs = records < 0, -(narrow[..., 0] & 1).view(np.int8)
+    records >>= 1
+    records ^= signs
+    records[is_wide] = wide.view(np.int64)
+    return records
 
 
 def in_runs(batches: Iterable[pa.Table | pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -63,8 +75,8 @@ def in_runs(batches: Iterable[pa.Table | pa.RecordBatch]) -> Iterator[np.ndarray
         held.append(records)
         count += records.shape[1]
         if count >= RUN_RECORDS:
-            yield np.hstack(held)
-            held, count = [], 0
+            held, count = [np.hstack(held)], 0
+            yield held.pop()
     if held:
         yield np.hstack(held)
 
@@ -100,15 +112,26 @@ class Exchange:
 
     def send(self, shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
         """Inside a task: the rows of `BLOCKS` that take each record to its shard."""
-        return _blocks(np.vstack([records, shards]), self._strides()[0])
+        release_memory()
+        return _blocks(records, shards, self._strides()[0])
 
     def deliver(self, blocks: DataFrame) -> DataFrame:
         """From the rows that `send` made to rows whose `shard` is that of all their records."""
         for stride in self._strides()[1:]:
-            ranges = blocks.hint("rebalance", "shard").sortWithinPartitions("shard")
-            blocks = ranges.mapInArrow(partial(_forward, stride=stride), BLOCKS)
+            blocks = _by_range(blocks).mapInArrow(partial(_forward, stride=stride), BLOCKS)
         return blocks
 
+    def deliver_between(self, rows: DataFrame, first: Step, last: Step, schema: str) -> DataFrame:
+        """`deliver` what `first` sends for the `rows`, and hand it to `last`, which gives `schema`.
+
+        `last` runs inside the step before it. As a step of its own, it would cost every core a
+        second Python process.
+        """
+        step = first
+        for stride in self._strides()[1:]:
+            rows, step = _by_range(rows.mapInArrow(step, BLOCKS)), partial(_forward, stride=stride)
+        return rows.mapInArrow(lambda batches: last(step(batches)), schema)
+
     def _strides(self) -> list[int]:
         strides = [1]
         while strides[0] * self.fan_out < self.shards:
@@ -127,21 +150,32 @@ def to_replicas(batches: Batches) -> Batches:
         yield calm.add_column(0, "replica", pa.repeat(0, len(calm)))
         busy = batch.filter(batch["replicas"].is_valid())
         for shard, replicas, records in zip(busy["shard"], busy["replicas"], unpack(busy)):
-            cut = _blocks(np.vstack([records, keys_of(records[-1:]) % replicas.as_py()]), stride=1)
+            cut = _blocks(records, keys_of(records[-1:]) % replicas.as_py(), stride=1)
             cut = cut.rename_columns(["replica", "records", "block"])
             yield cut.append_column("shard", pa.repeat(shard, len(cut)))
 
 
+def to_listed_replicas(busy: pa.Table, batches: Batches) -> Batches:
+    """`to_replicas` for plain `BLOCKS`, given the `replicas` of each `busy` shard."""
+    for batch in batches:
+        replicas = busy["replicas"].take(pc.index_in(batch["shard"], busy["shard"]))
+        yield from to_replicas([batch.append_column("replicas", replicas.combine_chunks())])
+
+
+def _by_range(blocks: DataFrame) -> DataFrame:
+    return blocks.hint("rebalance", "shard").sortWithinPartitions("shard")
+
+
 def _forward(batches: Batches, stride: int) -> Batches:
-    return (_blocks(addressed, stride) for addressed in in_runs(batches))
+    return (_blocks(run[:-1], run[-1], stride) for run in in_runs(batches))
 
 
-def _blocks(addressed: np.ndarray, stride: int) -> pa.RecordBatch:
-    """One block per range of `stride` shards. The last field, the shard, goes on the last hop."""
-    ranges = addressed[-1] // stride
+def _blocks(records: np.ndarray, shards: np.ndarray, stride: int) -> pa.RecordBatch:
+    """One block per range of `stride` shards. Until the last hop, the shard is a further field."""
+    ranges = shards // stride
     order = np.argsort(ranges.astype(np.min_scalar_type(ranges.max())), kind="stable")
     starts = np.flatnonzero(np.diff(ranges[order], prepend=-1))
-    records = addressed[:-1] if stride == 1 else addressed
+    records = records if stride == 1 else np.vstack([records, shards])
     members = np.split(order, starts[1:])
     packed = pa.array([pack(records.take(own, axis=1)) for own in members], pa.binary())
     counts = np.diff(starts, append=len(order))

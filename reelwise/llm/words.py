@@ -29,6 +29,16 @@ def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Arrow and numpy have separate allocators, and in a long-lived worker each would otherwise hold
+    on to the most that it ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], result: str) -> Callable[..., Column]:
     """A column function of type `result` that hands `compute` one run of texts at a time."""
 

@@ -1,6 +1,7 @@
 import math
 import random
 import string
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from functools import cache, partial
@@ -13,8 +14,9 @@ from reelwise.llm import katz, ngram_counts, queries
 from reelwise.llm.corpus import Corpus
 from reelwise.llm.katz import KatzModel
 from reelwise.llm.records import Exchange, pack, to_replicas, unpack
+from reelwise.session import BROADCAST_ROWS
 from tests.llm.support import prose, with_clashing_columns, words_in
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 END = None
@@ -141,3 +143,27 @@ def test_a_model_of_nothing_with_repeated_and_null_ids(frame):
     assert model.score(frame([])).collect() == []
     rows = [(1, "a b"), (1, "a b"), (None, "c"), (-2, None)]
     assert_same_rows(model.score(frame(rows)), [(1, 6, 0, 0.0, 0.0), (-2, 1, 0, 0.0, 0.0)])
+
+
+def test_a_busy_shard_costs_a_task_no_second_python_process(frame, configure, monkeypatch):
+    monkeypatch.setattr(katz, "LOAD_SAMPLE", 1.0)
+    training, scored = [prose(n, 30) for n in range(20)], ["of the " * 120_000, prose(1, 30)]
+    model, plain = KatzModel.fit(frame(enumerate(training))), PlainKatz(training, order=2)
+    expected = [(n, *plain.figures(text)) for n, text in enumerate(scored)]
+    scores = model.score(frame(enumerate(scored)))
+    assert max(stage.count("InArrow") for stage in plan_of(scores).split("Exchange")) == 1
+    assert_same_rows(scores, expected)
+    configure(BROADCAST_ROWS.setting, 0)
+    assert_same_rows(model.score(frame(enumerate(scored))), expected)
+
+
+def test_a_shard_is_packed_and_unpacked_without_spare_copies():
+    records = np.arange(-500_000, 500_000).reshape(4, -1)
+    tracemalloc.start()
+    try:
+        (unpacked,) = unpack(pa.table({"records": [250_000], "block": [pack(records)]}))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(unpacked, records)
+    assert peak < 2.5 * records.nbytes
