@@ -7,10 +7,13 @@ import math
 from fractions import Fraction
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from reelwise.kernels.arrays import owners_of, starts_of
 
 Keys = tuple[np.ndarray, np.ndarray]
+# The words of all sets' sketches in a row, and how many of them each set has.
+WideSketches = tuple[np.ndarray, np.ndarray]
 
 
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -32,6 +35,36 @@ def parity_sketches(ids: np.ndarray, sizes: np.ndarray, words: int) -> np.ndarra
     return np.stack(list(flips)).view(np.int64)
 
 
+def wide_sketches(ids: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> WideSketches:
+    """Parity sketches for which each set has its own number of `words`: a power of two, or none."""
+    sketched = np.repeat(words > 0, sizes)
+    owners, hashes = owners_of(sizes)[sketched], scramble(ids[sketched], seed=-4)
+    places = starts_of(words)[owners] + (hashes >> 6).astype(np.int64) % words[owners]
+    sketches = np.zeros(words.sum(), np.uint64)
+    np.bitwise_xor.at(sketches, places, np.uint64(1) << (hashes & 63))
+    return sketches, words
+
+
+def least_differences(left: WideSketches, right: WideSketches) -> np.ndarray:
+    """In how many ids each left set is sure to differ from the right one in the same place.
+
+    The wider sketch is folded onto itself, which gives just the sketch of the narrower width.
+    """
+
+    def folded(sketches: WideSketches, rows: np.ndarray, width: int) -> np.ndarray:
+        values, words = sketches
+        whole = sliding_window_view(values, words[rows[0]])[starts_of(words)[rows]]
+        return np.bitwise_xor.reduce(whole.reshape(len(rows), -1, width), axis=1)
+
+    widths, shapes = np.minimum(left[1], right[1]), left[1] << 32 | right[1]
+    differences = np.zeros(len(widths), np.int64)
+    for shape in np.unique(shapes[widths > 0]):
+        rows = np.flatnonzero(shapes == shape)
+        own, other = (folded(side, rows, widths[rows[0]]) for side in (left, right))
+        differences[rows] = np.bitwise_count(own ^ other).sum(axis=1)
+    return differences
+
+
 def minwise_sketches(ids: np.ndarray, sizes: np.ndarray, words: int) -> np.ndarray:
     """Per set, `words` integers with one bit for each bin of ids, taken from its lowest hash.
 

@@ -25,12 +25,13 @@ from reelwise.operators.history_search import (
     Banding,
     Buckets,
     as_other,
+    candidates,
     distinct_pairs,
     may_reach,
     meetings,
     verified,
 )
-from reelwise.operators.joins import SaltedRows, join_lookup
+from reelwise.operators.joins import Lookup, join_lookup
 from reelwise.operators.ranking import top_k_per_group
 from reelwise.session import shuffle_tasks
 from reelwise.sources.scratch import materialize
@@ -74,12 +75,13 @@ def closest_links(
 def _split_off_crowds(histories: DataFrame, threshold: Fraction, banding: Banding | None) -> _Split:
     buckets, promising = Buckets.of(histories, threshold, banding), may_reach(threshold, banding)
     if buckets.hot_keys is None:
-        return _Split(None, distinct_pairs(meetings(buckets.ordinary(histories), promising)))
+        return _Split(None, candidates(threshold, meetings(buckets.ordinary(histories), promising)))
     crowded = buckets.crowded(histories)
     members = _crowd_members(crowded.rows, promising, histories, threshold)
+    labels = Lookup(members)
 
     def with_crowd(rows: DataFrame) -> DataFrame:
-        labelled = rows.join(members, "history_id", "left")
+        labelled = labels.onto(rows, ["history_id"], "left")
         return materialize(labelled.withColumn("crowd", F.coalesce("crowd", "history_id")))
 
     ordinary = buckets.ordinary(with_crowd(histories.select("history_id", "movies")), "crowd")
@@ -90,7 +92,7 @@ def _split_off_crowds(histories: DataFrame, threshold: Fraction, banding: Bandin
     probes = join_lookup(crowded.rows, largest, ["bucket", "crowd"], "left_anti")
     wanted = (F.col("crowd") != F.col("other_crowd")) & promising
     met = meetings(ordinary, wanted), meetings(crowded, wanted, probes)
-    return _Split(members, distinct_pairs(*met))
+    return _Split(members, candidates(threshold, *met))
 
 
 def _crowd_members(
@@ -98,7 +100,10 @@ def _crowd_members(
 ) -> DataFrame:
     pivots = top_k_per_group(crowded, ["bucket"], [F.xxhash64("history_id")], PIVOTS_PER_BUCKET)
     tried = join_lookup(crowded, as_other(pivots, "bucket"), ["bucket"]).where(promising)
-    links = verified(distinct_pairs(tried), histories, threshold, salted=True)
+    pairs = materialize(candidates(threshold, tried))
+    paired = pairs.select(F.explode(F.array(*ENDS)).alias("history_id")).distinct()
+    theirs = join_lookup(histories[["history_id", "movies"]], paired, ["history_id"], "left_semi")
+    links = verified(pairs, materialize(theirs), threshold, salted=True)
     followers = connected_components(links.select(*ENDS)).toDF("history_id", "crowd")
     return followers.union(followers.selectExpr("crowd AS history_id", "crowd").distinct())
 
@@ -117,7 +122,7 @@ def _closest_within_crowds(
         return pa.table([*ends, jaccards], [*ENDS, "jaccard"])
 
     sizes = members.groupBy("crowd").agg(F.ceil(F.count("*") / TILE_HISTORIES).alias("parts"))
-    sized = join_lookup(members, sizes, ["crowd"]).join(histories, "history_id")
+    sized = join_lookup(histories, join_lookup(members, sizes, ["crowd"]), ["history_id"])
     own_part = F.pmod(F.xxhash64("history_id"), "parts")
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     left, right = (

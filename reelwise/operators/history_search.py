@@ -1,8 +1,9 @@
 """Finding watch histories of high Jaccard similarity without comparing every pair.
 
 Histories are filed under bucket keys and meet only others in their buckets. A bucket join emits
-just the pairs that pass cheap tests on their sizes and on short sketches. Those few are then
-compared in full. Postings in ordinary buckets are shuffled once, into tasks of bounded size.
+just the pairs that pass cheap tests on their sizes and on short sketches. Long histories also bring
+a sketch that grows with them, so that their chance meetings end in the bucket's task. The few pairs
+left are compared in full. Postings in ordinary buckets are shuffled once, into bounded tasks.
 Crowded buckets are set apart and sliced across tasks, never cut.
 
 A table of histories has `history_id`, unique, and the list of `movies`.
@@ -19,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelwise.kernels.arrays import Batches, locate, to_ragged
+from reelwise.kernels.arrays import Batches, from_words, locate, to_ragged, to_words
 from reelwise.kernels.set_keys import (
     Keys,
+    least_differences,
     minhash_band_keys,
     minwise_sketches,
     parity_sketches,
     partition_keys,
+    wide_sketches,
 )
 from reelwise.operators.joins import SaltedRows, find_hot_keys
 from reelwise.session import PAIR_SLICE_ROWS, tasks_for
@@ -42,6 +45,12 @@ PARITY = tuple(f"parity_{word}" for word in range(4))
 MINWISE = tuple(f"minwise_{word}" for word in range(4))
 # Up to this length the parity sketch is a good filter, so postings leave the minwise one blank.
 SHORT_HISTORY = 64
+# Unrelated parity sketches differ in about 128 bits at most. A history that may differ from a
+# similar one in more movies than this also gets a wide sketch, of at most this many 64-bit words.
+PARITY_DIFFERENCES = 100
+WIDE_WORDS = 512
+# Postings handed to Spark at a time.
+BATCH_POSTINGS = 10_000
 # The exact search knows the popularity of this many movies and takes all others for rare.
 POPULAR_MOVIES = 50_000
 
@@ -107,7 +116,20 @@ def exact_keys(histories: DataFrame, threshold: Fraction) -> KeyMaker:
     return keys
 
 
-def postings(histories: DataFrame, make_keys: KeyMaker, *labels: str) -> DataFrame:
+def _wide_words(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """The width of each history's wide sketch.
+
+    The lower the threshold, the closer to it unrelated histories come, and the more bits it takes
+    to tell them apart: at least four per movie at one half, and two in three at four fifths.
+    """
+    slack = float(1 - threshold)
+    words = np.minimum(2 ** np.frexp(sizes * slack**2 / 4)[1].clip(0), WIDE_WORDS)
+    return words.astype(np.int64) * (sizes * slack > PARITY_DIFFERENCES * float(threshold))
+
+
+def postings(
+    histories: DataFrame, make_keys: KeyMaker, threshold: Fraction, *labels: str
+) -> DataFrame:
     """A short row for each bucket of each history: bucket, history_id, `labels`, size, sketches."""
     carried = ["history_id", *labels]
     names = ["bucket", *carried, "size", *PARITY, *MINWISE]
@@ -119,9 +141,13 @@ def postings(histories: DataFrame, make_keys: KeyMaker, *labels: str) -> DataFra
             parity = parity_sketches(movies, sizes, len(PARITY))
             minwise = minwise_sketches(movies, sizes, len(MINWISE)) * (sizes > SHORT_HISTORY)
             facts = (*(batch[name].to_numpy() for name in carried), sizes, *parity, *minwise)
-            yield pa.record_batch([buckets, *(fact[rows] for fact in facts)], names)
+            wide = from_words(*wide_sketches(movies, sizes, _wide_words(sizes, threshold)))
+            described = pa.record_batch([*facts, wide], [*names[1:], "wide"])
+            for first in range(0, len(rows), BATCH_POSTINGS):
+                span = slice(first, first + BATCH_POSTINGS)
+                yield described.take(rows[span]).add_column(0, "bucket", pa.array(buckets[span]))
 
-    schema = ", ".join(f"{name} long" for name in names)
+    schema = ", ".join([*(f"{name} long" for name in names), "wide binary"])
     return histories.select(*carried, "movies").mapInArrow(file_away, schema)
 
 
@@ -130,6 +156,7 @@ class Buckets:
     """How a search files histories: its `keys`, the crowded ones, and the `tasks` for the rest."""
 
     keys: KeyMaker
+    threshold: Fraction
     hot_keys: DataFrame | None
     tasks: int
 
@@ -137,22 +164,25 @@ class Buckets:
     def of(cls, histories: DataFrame, threshold: Fraction, banding: Banding | None) -> "Buckets":
         """The bands of a `banding`, or without one, buckets that miss no pair."""
         keys = banding.keys if banding else exact_keys(histories, threshold)
-        hot = find_hot_keys(histories, lambda few: postings(few, keys)[["bucket"]], PAIR_SLICE_ROWS)
+        hot = find_hot_keys(
+            histories, lambda few: postings(few, keys, threshold)[["bucket"]], PAIR_SLICE_ROWS
+        )
         count, movies = histories.agg(F.count("*"), F.zeroifnull(F.sum(F.size("movies")))).first()
         # In each of about two size classes, one exact key more than the movies that may differ.
         rows = count * banding.bands if banding else 2 * (count + movies * (1 / threshold - 1))
-        return cls(keys, hot, tasks_for(histories.sparkSession, rows))
+        return cls(keys, threshold, hot, tasks_for(histories.sparkSession, rows))
 
     def ordinary(self, histories: DataFrame, *labels: str) -> SaltedRows:
         """The postings outside crowded buckets. Shuffled once, they serve both sides of a join."""
-        filed = postings(histories, self.keys, *labels)
+        filed = postings(histories, self.keys, self.threshold, *labels)
         if self.hot_keys is not None:
             filed = filed.join(self.hot_keys, "bucket", "left_anti")
         return SaltedRows(filed.repartition(self.tasks, "bucket"), ["bucket"], None)
 
     def crowded(self, histories: DataFrame) -> SaltedRows:
         """The postings in crowded buckets, of which there must be some."""
-        filed = postings(histories, self.keys).join(self.hot_keys, "bucket", "left_semi")
+        filed = postings(histories, self.keys, self.threshold)
+        filed = filed.join(self.hot_keys, "bucket", "left_semi")
         return SaltedRows(written_copy(filed), ["bucket"], self.hot_keys)
 
     def file(self, histories: DataFrame) -> list[SaltedRows]:
@@ -205,6 +235,25 @@ def distinct_pairs(*parts: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, ordered).distinct()
 
 
+def candidates(threshold: Fraction, *met: DataFrame) -> DataFrame:
+    """The `distinct_pairs` of some `meetings`, less those that their wide sketches rule out.
+
+    Chance meetings grow with the square of the users, so they are dropped before any shuffle. No
+    pair that reaches `threshold` is among them.
+    """
+    keep, whole = threshold.numerator, threshold.denominator
+    sketches = ("wide", "other_wide")
+
+    def sift(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            differences = least_differences(*(to_words(batch[name]) for name in sketches))
+            yield batch.select(ENDS).filter(differences <= batch["allowed"].to_numpy())
+
+    allowed = f"(size + other_size) * {whole - keep} div {whole + keep} AS allowed"
+    pairs = reduce(DataFrame.union, (part.selectExpr(*ENDS, *sketches, allowed) for part in met))
+    return distinct_pairs(pairs.mapInArrow(sift, pairs.select(*ENDS).schema))
+
+
 def verified(
     pairs: DataFrame,
     histories: DataFrame,
@@ -218,12 +267,14 @@ def verified(
     `salted` where one history may be in a large share of the pairs. With a `banding`, pairs must
     also pass its test of the minwise sketches.
     """
-    sides = histories, as_other(histories)
     hot = [None, None]
     if salted:
         pairs = materialize(pairs)
         hot = [SaltedRows.of(pairs, [end]).hot_keys for end in ENDS]
-    for end, side, hot_keys in zip(ENDS, sides, hot):
+    if all(hot_keys is None for hot_keys in hot):
+        # One shuffle of the histories then serves both ends.
+        histories = histories.repartition("history_id")
+    for end, side, hot_keys in zip(ENDS, (histories, as_other(histories)), hot):
         pairs = SaltedRows(pairs, [end], hot_keys).join(side)
     shared, either = F.col("shared_movies"), F.col("both_sizes") - F.col("shared_movies")
     shared_movies = F.size(F.array_intersect("movies", "other_movies")).cast("long")
@@ -272,4 +323,4 @@ def similar_histories(
         sought, rest = (buckets.file(marked.where(part)) for part in ("sought", "sought IS NULL"))
         met = [meetings(filed, wanted) for filed in sought]
         met += [meetings(filed, wanted, probes.rows) for filed, probes in zip(rest, sought)]
-    return verified(distinct_pairs(*met), histories, threshold, banding=banding)
+    return verified(candidates(threshold, *met), histories, threshold, banding=banding)

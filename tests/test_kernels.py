@@ -10,8 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from reelwise.kernels.arrays import from_words, to_words
 from reelwise.kernels.least_squares import fit_terms, list_moments, solve
-from reelwise.kernels.set_keys import minhash_band_keys, parity_sketches, partition_keys
+from reelwise.kernels.set_keys import (
+    least_differences,
+    minhash_band_keys,
+    parity_sketches,
+    partition_keys,
+    wide_sketches,
+)
 from reelwise.kernels.top_scores import best_targets, count_from
 
 settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
@@ -109,3 +116,14 @@ def test_sketches_never_overstate_a_difference(left, right):
 def test_bands_collide_as_often_as_theory_says():
     keys = keys_per_set(*minhash_band_keys(*ragged(range(30), range(10, 40)), bands=2000, width=2))
     assert len(keys[0] & keys[1]) / 2000 == pytest.approx(0.5**2, abs=0.03)
+
+
+@given(IDS, IDS, IDS, arrays(np.int64, 2, elements=st.sampled_from([0, 1, 2, 16])))
+def test_wide_sketches_of_any_widths_never_overstate_a_difference(shared, own, other, words):
+    def differences(widths):
+        packed = from_words(*wide_sketches(ids, sizes, widths))
+        return least_differences(to_words(packed[:1]), to_words(packed[1:]))[0]
+
+    left, right = shared | own, shared | other
+    ids, sizes = np.array([*left, *right]), np.array([len(left), len(right)])
+    assert differences(words) == differences(np.full(2, words.min())) <= len(left ^ right)

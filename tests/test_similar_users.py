@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelwise.operators import components, crowds
+from reelwise.operators import components, crowds, history_search
 from reelwise.operators.history_search import NEAR_COPY, SIMILAR, Banding
 from reelwise.operators.similar_users import Viewers
 from reelwise.plans import similar_users
@@ -286,3 +286,42 @@ def test_pairs_shuffle_the_postings_once(spark, small_crowd):
 def test_near_copies_shuffle_the_postings_once(spark, small_crowd):
     viewers = Viewers.of(small_crowd)
     assert_exact_postings_move_once(spark, lambda: viewers.pairs(NEAR_COPY, exact=True))
+
+
+@pytest.fixture
+def film_buffs(spark):
+    """Ratings of 80 users with 900 to 1,150 of 2,200 movies. Only users 0 and 1 are alike."""
+    cells = spark.range(80 * 2_200).selectExpr("id % 80 AS user_id", "id div 80 AS movie_id")
+    seen = "pmod(xxhash64(greatest(user_id, 1), movie_id), 100) < 43 + user_id % 2 * 7"
+    return cells.where(seen).withColumn("rating", F.lit(5.0))
+
+
+@pytest.fixture
+def compared_in_full(monkeypatch):
+    """The number of pairs in each comparison of whole histories."""
+    counts, verified = [], history_search.verified
+
+    def record(pairs, *arguments, **options):
+        counts.append(pairs.count())
+        return verified(pairs, *arguments, **options)
+
+    for module in (crowds, history_search):
+        monkeypatch.setattr(module, "verified", record)
+    return counts
+
+
+def test_neighbours_are_found_without_moving_unrelated_long_histories(film_buffs, compared_in_full):
+    rows = Viewers.of(film_buffs).recommend(film_buffs).collect()
+    assert {row.user_id: row.neighbours for row in rows} == {0: [1], 1: [0]}
+    assert compared_in_full == [1]
+
+
+def history_shuffles(spark, search):
+    """How often all the histories of `small_crowd` are shuffled with their lists of movies."""
+    stages = stages_of(spark, lambda: search().collect())
+    whole = [stage for stage in stages if stage.shuffleWriteRecords() == 2_000]
+    return sum(stage.shuffleWriteBytes() > 2_000 * 200 for stage in whole)
+
+
+def test_a_small_crowd_does_not_make_top_lists_shuffle_all_histories_again(spark, small_crowd):
+    assert history_shuffles(spark, Viewers.of(small_crowd).nearest) == 1
