@@ -8,8 +8,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelwise.functions.sizes import row_weight
 from reelwise.operators.joins import Lookup
-from reelwise.session import TABLE_BUCKETS, small_frame
+from reelwise.session import TABLE_BUCKETS, small_frame, tasks_for
 from reelwise.sources.files import count_numbered, exists, list_names
 from reelwise.sources.versions import Version, Versions
 
@@ -70,14 +71,19 @@ class BucketedTable(ABC):
         """The current rows that match `keys`, which must hold the column that decides the bucket.
 
         Only the buckets of the keys are read, and for few keys only matching rows are shuffled.
+        Many keys meet the rows in tasks of bounded size.
         """
         layout, wanted = self._layout(self.versions.latest()), Lookup(keys)
         buckets = wanted.rows.select(self._bucket(layout["buckets"]).cast("string")).distinct()
-        return self._read(
-            layout,
-            (bucket for (bucket,) in buckets.collect()),
-            lambda rows: wanted.onto(rows, keys.columns, "left_semi"),
-        )
+
+        def matching(rows: DataFrame) -> DataFrame:
+            tasks = None
+            if not wanted.is_small:
+                (weight,) = rows.agg(F.zeroifnull(F.sum(row_weight(rows)))).first()
+                tasks = tasks_for(self.spark, weight + wanted.rows.count())
+            return wanted.onto(rows, keys.columns, "left_semi", tasks)
+
+        return self._read(layout, (bucket for (bucket,) in buckets.collect()), matching)
 
     @abstractmethod
     def _bucket_count(self) -> int:

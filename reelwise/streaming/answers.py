@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelwise.model import HISTORY_LENGTH, LIST_LENGTH
 from reelwise.operators.joins import SaltedRows
 from reelwise.operators.searches import user_searches
 from reelwise.plans.pages import USER_DASHBOARD_SQL, user_dashboard
-from reelwise.session import run_together
+from reelwise.session import run_together, tasks_for
 from reelwise.sources.scratch import scratch_folder
 from reelwise.sources.stored_tables import BatchTable, KeyedTable
 from reelwise.sources.tables import Tables
@@ -22,11 +23,17 @@ def first_sightings(lookups: DataFrame) -> DataFrame:
 
 
 def answer(requests: DataFrame, lists: DataFrame) -> DataFrame:
-    """Give each request its user's row of list columns, or empty lists if there is none."""
+    """Give each request its user's row of list columns, or empty lists if there is none.
+
+    Any request may bring a whole page of titles into its task, so tasks are sized for that.
+    """
+    entries = requests.count() * (1 + LIST_LENGTH + HISTORY_LENGTH)
+    tasks = tasks_for(requests.sparkSession, entries)
     empty_if_missing = {
         name: F.coalesce(name, F.array()) for name in lists.columns if name != "user_id"
     }
-    return SaltedRows.of(requests, ["user_id"]).join(lists, "left").withColumns(empty_if_missing)
+    answers = SaltedRows.of(requests, ["user_id"]).join(lists, "left", tasks)
+    return answers.withColumns(empty_if_missing)
 
 
 class LookupAnswers(StreamJob):

@@ -11,7 +11,7 @@ from reelwise.operators.ranking import top_k_per_group
 from reelwise.operators.ratings import matrix_cells, watched_pairs
 from reelwise.operators.reasons import with_reasons
 from reelwise.operators.taste import nearest_users
-from reelwise.session import TASK_ROWS
+from reelwise.session import BROADCAST_ROWS, JOIN_SLICE_ROWS, TASK_ROWS
 from reelwise.sources.scratch import written_copy
 from reelwise.streaming.answers import LookupAnswers
 from tests.support import assert_same_rows, plan_of, stages_of
@@ -121,3 +121,18 @@ def test_dashboards_have_bounded_tasks(spark, ratings, movies):
 def test_pages_for_answers_are_published_in_bounded_tasks(spark, ratings, movies, tmp_path):
     job = LookupAnswers(spark, str(tmp_path))
     assert_bounded_tasks(spark, lambda: job.publish(many_dashboards(spark, ratings, movies)))
+
+
+@pytest.mark.parametrize("slice_rows", [100, JOIN_SLICE_ROWS.default])
+def test_searches_meet_their_pages_in_bounded_tasks(spark, configure, tmp_path, slice_rows):
+    configure("spark.sql.shuffle.partitions", 1)
+    configure(TASK_ROWS.setting, MOST_ROWS)
+    configure(BROADCAST_ROWS.setting, 100)
+    configure(JOIN_SLICE_ROWS.setting, slice_rows)
+    job, titles = LookupAnswers(spark, str(tmp_path)), "array(struct(string(id) AS title))"
+    pages = spark.range(3_000).selectExpr("id", titles, titles)
+    job.publish(pages.toDF("user_id", "recommended", "history"))
+    requests = spark.range(6_000).selectExpr("id AS request_id", "least(id div 4, 1200) AS user_id")
+    assert_bounded_tasks(spark, lambda: job.apply(requests, 0))
+    lists = ([str(min(n // 4, 1_200))] for n in range(6_000))
+    assert sorted(job.answers.read().collect()) == [(n, own, own) for n, own in enumerate(lists)]
