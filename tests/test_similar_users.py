@@ -325,3 +325,9 @@ def history_shuffles(spark, search):
 
 def test_a_small_crowd_does_not_make_top_lists_shuffle_all_histories_again(spark, small_crowd):
     assert history_shuffles(spark, Viewers.of(small_crowd).nearest) == 1
+
+
+def test_groups_are_found_without_moving_unrelated_long_histories(film_buffs, compared_in_full):
+    alone = [(user, user, 1) for user in range(2, 80)]
+    assert_same_rows(Viewers.of(film_buffs).groups(), [(0, 0, 2), (1, 0, 2), *alone])
+    assert compared_in_full == [1]
