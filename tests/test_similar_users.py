@@ -331,3 +331,12 @@ def test_groups_are_found_without_moving_unrelated_long_histories(film_buffs, co
     alone = [(user, user, 1) for user in range(2, 80)]
     assert_same_rows(Viewers.of(film_buffs).groups(), [(0, 0, 2), (1, 0, 2), *alone])
     assert compared_in_full == [1]
+
+
+def test_pairs_are_found_without_moving_unrelated_long_histories(film_buffs, compared_in_full):
+    assert_same_rows(Viewers.of(film_buffs).pairs().select("user_id", "other_id"), [(0, 1)])
+    assert compared_in_full == [1]
+
+
+def test_both_ends_of_the_pairs_share_one_shuffle_of_the_histories(spark, small_crowd):
+    assert history_shuffles(spark, Viewers.of(small_crowd).pairs) == 1
