@@ -340,3 +340,19 @@ def test_pairs_are_found_without_moving_unrelated_long_histories(film_buffs, com
 
 def test_both_ends_of_the_pairs_share_one_shuffle_of_the_histories(spark, small_crowd):
     assert history_shuffles(spark, Viewers.of(small_crowd).pairs) == 1
+
+
+def test_copies_are_found_without_moving_unrelated_long_histories(film_buffs, compared_in_full):
+    copies = Viewers.of(film_buffs).pairs(NEAR_COPY, exact=True).collect()
+    found = {(row.user_id, row.other_id): row.jaccard for row in copies}
+    assert found == true_pairs(histories_of(film_buffs), 0.8)
+    assert compared_in_full == [1]
+
+
+def test_long_copies_right_at_the_threshold_are_kept_whatever_their_sketch_widths(spark):
+    histories, fifths = {}, [90, 110, 170, 350, 700]
+    for n, fifth in enumerate(fifths):
+        histories[2 * n] = range(4000 * n, 4000 * n + 4 * fifth)
+        histories[2 * n + 1] = range(4000 * n, 4000 * n + 5 * fifth)
+    copies = Viewers.of(watched(spark, histories)).pairs(NEAR_COPY, exact=True)
+    assert_same_rows(copies, [(2 * n, 2 * n + 1, 4 * fifth, 0.8) for n, fifth in enumerate(fifths)])
