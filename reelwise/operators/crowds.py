@@ -82,10 +82,11 @@ def _split_off_crowds(histories: DataFrame, threshold: Fraction, banding: Bandin
 
     def with_crowd(rows: DataFrame) -> DataFrame:
         labelled = labels.onto(rows, ["history_id"], "left")
-        return materialize(labelled.withColumn("crowd", F.coalesce("crowd", "history_id")))
+        return labelled.withColumn("crowd", F.coalesce("crowd", "history_id"))
 
-    ordinary = buckets.ordinary(with_crowd(histories.select("history_id", "movies")), "crowd")
-    crowded = replace(crowded, rows=with_crowd(crowded.rows))
+    everyone = with_crowd(histories.select("history_id", "movies"))
+    ordinary = buckets.ordinary(everyone if labels.is_small else materialize(everyone), "crowd")
+    crowded = replace(crowded, rows=materialize(with_crowd(crowded.rows)))
     # A bucket's largest crowd need not look for anybody: everyone else in the bucket finds it.
     shares = crowded.rows.groupBy("bucket", "crowd").count()
     largest = top_k_per_group(shares, ["bucket"], [F.desc("count"), "crowd"], 1)

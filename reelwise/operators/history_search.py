@@ -4,14 +4,14 @@ Histories are filed under bucket keys and meet only others in their buckets. A b
 just the pairs that pass cheap tests on their sizes and on short sketches. Long histories also bring
 a sketch that grows with them, so that their chance meetings end in the bucket's task. The few pairs
 left are compared in full. Postings in ordinary buckets are shuffled once, into bounded tasks.
-Crowded buckets are set apart and sliced across tasks, never cut.
+Crowded buckets are set apart and tiled across tasks, never cut short.
 
 A table of histories has `history_id`, unique, and the list of `movies`.
 """
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import reduce
 
@@ -225,7 +225,10 @@ def meetings(filed: SaltedRows, wanted: Column, probes: DataFrame | None = None)
     They are pairs among the `filed` postings or, with `probes`, of a filed posting and a probe.
     """
     own, other = F.col("history_id"), F.col("other_history_id")
-    met = filed.join(as_other(filed.rows if probes is None else probes, "bucket"))
+    others = replace(filed, rows=as_other(filed.rows if probes is None else probes, "bucket"))
+    if probes is not None and filed.hot_keys is not None:
+        others = SaltedRows.of(others.rows, filed.on, PAIR_SLICE_ROWS)
+    met = filed.meet(others)
     return met.where((own < other if probes is None else own != other) & wanted)
 
 

@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelwise.operators import components, crowds, history_search
 from reelwise.operators.history_search import NEAR_COPY, SIMILAR, Banding
+from reelwise.operators.joins import SaltedRows
 from reelwise.operators.similar_users import Viewers
 from reelwise.plans import similar_users
 from reelwise.session import PAIR_SLICE_ROWS, small_frame
@@ -356,3 +358,31 @@ def test_long_copies_right_at_the_threshold_are_kept_whatever_their_sketch_width
         histories[2 * n + 1] = range(4000 * n, 4000 * n + 5 * fifth)
     copies = Viewers.of(watched(spark, histories)).pairs(NEAR_COPY, exact=True)
     assert_same_rows(copies, [(2 * n, 2 * n + 1, 4 * fifth, 0.8) for n, fifth in enumerate(fifths)])
+
+
+@pytest.mark.parametrize("probing", [False, True])
+def test_a_crowded_bucket_is_shuffled_in_proportion_to_its_size(spark, configure, probing):
+    configure(PAIR_SLICE_ROWS.setting, 10)
+    pairs_of = permutations if probing else combinations
+
+    def rows_shuffled(size):
+        rows = spark.range(size + 3).selectExpr(f"id div {size} AS bucket", "id AS history_id")
+        filed, found = SaltedRows.of(rows, ["bucket"], PAIR_SLICE_ROWS), []
+        met = history_search.meetings(filed, F.lit(True), rows if probing else None)
+        stages = stages_of(spark, lambda: found.extend(met.drop("bucket").collect()))
+        assert sorted(found) == [*pairs_of(range(size), 2), *pairs_of(range(size, size + 3), 2)]
+        return sum(stage.shuffleWriteRecords() for stage in stages)
+
+    assert rows_shuffled(300) <= 3 * rows_shuffled(100)
+
+
+def test_a_small_crowd_does_not_make_groups_store_all_histories_again(small_crowd, monkeypatch):
+    stored = []
+
+    def record(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(crowds, "materialize", record)
+    assert Viewers.of(small_crowd).groups().where("group_size = 20").count() == 20
+    assert [rows.count() for rows in stored if "movies" in rows.columns] == [20]
