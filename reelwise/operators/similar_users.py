@@ -16,29 +16,26 @@ from reelwise.operators.history_search import NEAR_COPY, SIMILAR, Banding, simil
 from reelwise.operators.joins import SaltedRows, join_lookup
 from reelwise.operators.ranking import flatten_ranked, in_rank_order, top_k_per_group, top_n
 from reelwise.operators.ratings import for_user, liked_pairs, watch_histories, watched_pairs
-from reelwise.session import PAIR_SLICE_ROWS, run_together
+from reelwise.session import PAIR_SLICE_ROWS
 from reelwise.sources.scratch import materialize
 
 
 class Viewers:
     """Users, given as (user_id, movies), grouped by watch history.
 
-    A history is known by its `digest` and by its `history_id`, the lowest user_id that has it.
+    A history is known by its `history_id`, the lowest user_id that has it.
     Approximate searches find the pairs that `banding` singles out.
     """
 
     def __init__(self, histories: DataFrame, banding: Banding = Banding()):
         self._banding = banding
-        digest = F.unhex(F.sha2(F.col("movies").cast("string"), 256))
-        self._users = materialize(histories.withColumn("digest", digest))
-        distinct = self._users.groupBy("digest", "movies").agg(
+        self._users = materialize(histories)
+        distinct = self._users.groupBy("movies").agg(
             F.min("user_id").alias("history_id"), F.count("*").alias("copies")
         )
-        self._histories, self._members = run_together(
-            histories.sparkSession,
-            lambda: materialize(distinct),
-            lambda: SaltedRows.of(self._users.drop("movies"), ["digest"], PAIR_SLICE_ROWS),
-        )
+        self._histories = materialize(distinct)
+        members = materialize(_history_ids(self._users, self._histories))
+        self._members = SaltedRows.of(members, ["history_id"], PAIR_SLICE_ROWS)
 
     @classmethod
     def of(cls, ratings: DataFrame, banding: Banding = Banding()) -> "Viewers":
@@ -54,15 +51,15 @@ class Viewers:
         banding = None if exact else self._banding
         links = self._with_copies(similar_histories(self._histories, threshold, banding))
         pairs = self._between(self._members, links)
-        return _ordered(pairs.where("history_id != other_history_id OR first_id < user_id"))
+        return _ordered(pairs.where("first_history_id != history_id OR first_id < user_id"))
 
     def pairs_involving(self, users: DataFrame, threshold: Fraction = SIMILAR) -> DataFrame:
         """The `pairs` with at least one user_id of `users`; nobody else is searched for."""
         wanted = materialize(self._members.rows.join(users, "user_id", "left_semi"))
-        theirs = self._histories.join(wanted, "digest", "left_semi").select("history_id")
+        theirs = wanted.select("history_id")
         found = similar_histories(self._histories, threshold, self._banding, involving=theirs)
         links = _both_ways(self._with_copies(found))
-        pairs = self._between(SaltedRows.of(wanted, ["digest"], PAIR_SLICE_ROWS), links)
+        pairs = self._between(SaltedRows.of(wanted, ["history_id"], PAIR_SLICE_ROWS), links)
         return _ordered(pairs.where("first_id != user_id")).distinct()
 
     def nearest(self, k: int = LIST_LENGTH, threshold: Fraction = SIMILAR) -> DataFrame:
@@ -72,14 +69,15 @@ class Viewers:
         """
         closest = closest_links(self._histories, threshold, k, self._banding)
         links = _both_ways(self._with_copies(closest))
-        near = top_k_per_group(links, ["digest"], [F.desc("jaccard"), "other_history_id"], k + 1)
-        heads = top_k_per_group(self._members.rows, ["digest"], ["user_id"], k + 1).drop("rank")
+        order = [F.desc("jaccard"), "other_history_id"]
+        near = top_k_per_group(links, ["history_id"], order, k + 1)
+        heads = top_k_per_group(self._members.rows, ["history_id"], ["user_id"], k + 1).drop("rank")
         # The original of many near copies is near to them all.
-        near = SaltedRows.of(materialize(near.drop("rank")), ["other_digest"])
-        offers = near.join(heads.toDF("other_digest", "other_id"))
+        near = SaltedRows.of(materialize(near.drop("rank")), ["other_history_id"])
+        offers = near.join(heads.toDF("other_history_id", "other_id"))
         lists = (
-            top_k_per_group(offers, ["digest"], [F.desc("jaccard"), "other_id"], k + 1)
-            .groupBy("digest")
+            top_k_per_group(offers, ["history_id"], [F.desc("jaccard"), "other_id"], k + 1)
+            .groupBy("history_id")
             .agg(in_rank_order(F.struct("other_id", "jaccard")).alias("offers"))
         )
         others = F.filter("offers", lambda offer: offer.other_id != F.col("user_id"))
@@ -89,13 +87,13 @@ class Viewers:
     def groups(self, threshold: Fraction = NEAR_COPY) -> DataFrame:
         """(user_id, group_id, group_size) for groups joined by chains of exact links."""
         roots = connected_components(spanning_links(self._histories, threshold))
-        labelled = self._histories.join(roots.toDF("history_id", "root"), "history_id", "left")
+        labelled = self._members.join(roots.toDF("history_id", "root"), "left")
         labelled = materialize(
-            labelled.select("digest", "copies", F.coalesce("root", "history_id").alias("group_id"))
+            labelled.select("user_id", F.coalesce("root", "history_id").alias("group_id"))
         )
-        sizes = labelled.groupBy("group_id").agg(F.sum("copies").alias("group_size"))
+        sizes = labelled.groupBy("group_id").agg(F.count("*").alias("group_size"))
         sized = SaltedRows.of(labelled, ["group_id"]).join(sizes)
-        return self._members.join(sized).select("user_id", "group_id", "group_size")
+        return sized.select("user_id", "group_id", "group_size")
 
     def recommend(self, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         """Per user with `neighbours`, the `k` unseen `movie_ids` that most of them liked."""
@@ -122,28 +120,38 @@ class Viewers:
 
     def _between(self, first: SaltedRows, links: DataFrame) -> DataFrame:
         """Each link with a `first_id` from its one history and a `user_id` from the other."""
-        halves = first.join(links).withColumnRenamed("user_id", "first_id")
-        return self._members.join(halves.drop("digest").withColumnRenamed("other_digest", "digest"))
+        names = {"user_id": "first_id", "history_id": "first_history_id"}
+        halves = first.join(links).withColumnsRenamed(names)
+        return self._members.join(halves.withColumnRenamed("other_history_id", "history_id"))
 
     def _with_copies(self, similar: DataFrame) -> DataFrame:
         """Similar pairs of histories, and each history that several users share with itself."""
         shared = self._histories.where("copies > 1").selectExpr(
             "history_id",
-            "digest",
             "history_id AS other_history_id",
-            "digest AS other_digest",
             "bigint(size(movies)) AS shared_movies",
             "1d AS jaccard",
         )
         return similar.drop("copies", "other_copies").unionByName(shared)
 
 
+def _history_ids(users: DataFrame, histories: DataFrame) -> DataFrame:
+    """Each user_id with its history_id. Only histories that several users share are looked up.
+
+    That takes a digest of the movies, which does not compress and so goes no further than here.
+    """
+    digest = F.unhex(F.sha2(F.col("movies").cast("string"), 256)).alias("digest")
+    shared = histories.where("copies > 1").select(digest, "history_id")
+    found = join_lookup(users.select("user_id", digest), shared, ["digest"], "left")
+    return found.select(F.coalesce("history_id", "user_id").alias("history_id"), "user_id")
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     """Each link as seen from either of its histories; a history's link to itself comes once."""
     sides = (
-        "stack(2, true, digest, other_digest, other_history_id,"
-        " history_id != other_history_id, other_digest, digest, history_id)"
-        " AS (wanted, digest, other_digest, other_history_id)"
+        "stack(2, true, history_id, other_history_id,"
+        " history_id != other_history_id, other_history_id, history_id)"
+        " AS (wanted, history_id, other_history_id)"
     )
     return links.selectExpr(sides, "shared_movies", "jaccard").where("wanted").drop("wanted")
 

@@ -386,3 +386,12 @@ def test_a_small_crowd_does_not_make_groups_store_all_histories_again(small_crow
     monkeypatch.setattr(crowds, "materialize", record)
     assert Viewers.of(small_crowd).groups().where("group_size = 20").count() == 20
     assert [rows.count() for rows in stored if "movies" in rows.columns] == [20]
+
+
+def test_pairs_and_their_users_travel_with_nothing_but_ids_and_movies(spark):
+    histories = {n: range(n // 2 * 2, n + 1) for n in range(10_000)}
+    pairs, found = Viewers.of(watched(spark, histories)).pairs(SIMILAR, exact=True), []
+    stages = stages_of(spark, lambda: found.extend(pairs.collect()))
+    assert sorted(found) == [(n, n + 1, 1, 0.5) for n in range(0, 10_000, 2)]
+    moves = [stage for stage in stages if stage.shuffleWriteRecords() in (5_000, 10_000)]
+    assert max(stage.shuffleWriteBytes() / stage.shuffleWriteRecords() for stage in moves) < 32
