@@ -24,13 +24,17 @@ def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
-def parity_sketches(ids: np.ndarray, sizes: np.ndarray, words: int) -> np.ndarray:
+def parity_sketches(
+    ids: np.ndarray, sizes: np.ndarray, words: int, used: np.ndarray | None = None
+) -> np.ndarray:
     """Per set, `words` integers in which each id flips one bit.
 
-    Two sketches differ in no more bits than their sets differ in ids.
+    Two sketches differ in no more bits than their sets differ in ids. With `used`, each set fills
+    only so many words, a power of two. The wider of two sketches must then be folded onto itself.
     """
     hashes = scramble(ids, seed=-2)
-    bits, word_of = np.uint64(1) << (hashes & 63), (hashes >> 6) % words
+    widths = words if used is None else np.repeat(used.astype(np.uint64), sizes)
+    bits, word_of = np.uint64(1) << (hashes & 63), (hashes >> 6) % widths
     flips = (np.bitwise_xor.reduceat(bits * (word_of == w), starts_of(sizes)) for w in range(words))
     return np.stack(list(flips)).view(np.int64)
 

@@ -49,6 +49,9 @@ SHORT_HISTORY = 64
 # similar one in more movies than this also gets a wide sketch, of at most this many 64-bit words.
 PARITY_DIFFERENCES = 100
 WIDE_WORDS = 512
+# Fewer parity words, each with the most movies in which a history may differ from its near copies
+# for those words to tell them from unrelated histories.
+NARROW_PARITY = {1: 10, 2: 30}
 # Postings handed to Spark at a time.
 BATCH_POSTINGS = 10_000
 # The exact search knows the popularity of this many movies and takes all others for rare.
@@ -116,6 +119,24 @@ def exact_keys(histories: DataFrame, threshold: Fraction) -> KeyMaker:
     return keys
 
 
+def _narrow_sizes(threshold: Fraction) -> dict[int, int]:
+    """Per number of parity words, the longest history that fills no more; the narrowest first.
+
+    Below `NEAR_COPY`, unrelated histories come too close to the threshold to spare any.
+    """
+    if not NEAR_COPY <= threshold < 1:
+        return {}
+    return {words: most * threshold // (1 - threshold) for words, most in NARROW_PARITY.items()}
+
+
+def _parity_words(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """The words that each history's parity sketch fills. Blank ones cost a shuffle very little."""
+    used = np.full(len(sizes), len(PARITY))
+    for words, longest in reversed(_narrow_sizes(threshold).items()):
+        used[sizes <= longest] = words
+    return used
+
+
 def _wide_words(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     """The width of each history's wide sketch.
 
@@ -138,7 +159,7 @@ def postings(
         for batch in filter(len, batches):
             movies, sizes = to_ragged(batch["movies"])
             rows, buckets = make_keys(movies, sizes)
-            parity = parity_sketches(movies, sizes, len(PARITY))
+            parity = parity_sketches(movies, sizes, len(PARITY), _parity_words(sizes, threshold))
             minwise = minwise_sketches(movies, sizes, len(MINWISE)) * (sizes > SHORT_HISTORY)
             facts = (*(batch[name].to_numpy() for name in carried), sizes, *parity, *minwise)
             wide = from_words(*wide_sketches(movies, sizes, _wide_words(sizes, threshold)))
@@ -204,13 +225,18 @@ def may_reach(threshold: Fraction, banding: Banding | None) -> Column:
     with a short history take that test later, in `verified`.
     """
 
-    def flipped(sketch: tuple[str, ...]) -> str:
-        return " + ".join(f"bit_count({word} ^ other_{word})" for word in sketch)
+    def flipped(sketch: tuple[str, ...], words: int | None = None) -> str:
+        """The bits in which two sketches differ, once they are folded to `words`."""
+        changes, words = [f"{word} ^ other_{word}" for word in sketch], words or len(sketch)
+        return " + ".join(f"bit_count({' ^ '.join(changes[at::words])})" for at in range(words))
 
+    parity = flipped(PARITY)
+    for words, longest in reversed(_narrow_sizes(threshold).items()):
+        parity = f"if(least(size, other_size) <= {longest}, {flipped(PARITY, words)}, {parity})"
     keep, whole = threshold.numerator, threshold.denominator
     tests = [
         f"least(size, other_size) * {whole} >= greatest(size, other_size) * {keep}",
-        f"({flipped(PARITY)}) * {whole + keep} <= (size + other_size) * {whole - keep}",
+        f"({parity}) * {whole + keep} <= (size + other_size) * {whole - keep}",
     ]
     if banding:
         least_sizes = ", ".join(map(str, banding.least_sizes(threshold)))

@@ -395,3 +395,21 @@ def test_pairs_and_their_users_travel_with_nothing_but_ids_and_movies(spark):
     assert sorted(found) == [(n, n + 1, 1, 0.5) for n in range(0, 10_000, 2)]
     moves = [stage for stage in stages if stage.shuffleWriteRecords() in (5_000, 10_000)]
     assert max(stage.shuffleWriteBytes() / stage.shuffleWriteRecords() for stage in moves) < 32
+
+
+def test_short_histories_are_filed_for_near_copies_with_short_sketches(spark):
+    rows = [(size, list(range(size))) for size in (40, 41, 120, 121)]
+    table = small_frame(spark, rows, "history_id long, movies array<long>")
+    filed = history_search.postings(table, history_search.exact_keys(table, NEAR_COPY), NEAR_COPY)
+    filled = sum((F.col(word) != 0).cast("int") for word in history_search.PARITY)
+    expected = [(40, 1), (41, 2), (120, 2), (121, 4)]
+    assert_same_rows(filed.select("size", filled).distinct(), expected)
+
+
+def test_short_copies_right_at_the_threshold_are_kept_whatever_their_sketch_widths(spark):
+    histories, fifths = {}, range(1, 36)
+    for n in fifths:
+        histories[2 * n] = range(200 * n, 204 * n)
+        histories[2 * n + 1] = range(200 * n, 205 * n)
+    copies = Viewers.of(watched(spark, histories)).pairs(NEAR_COPY, exact=True)
+    assert_same_rows(copies, [(2 * n, 2 * n + 1, 4 * n, 0.8) for n in fifths])
